@@ -1,0 +1,127 @@
+"""Batch jobs that bring stored alarms and figures up to date from the messages that a topic holds."""
+
+import logging
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, StructField, StructType
+
+from stormcell.functions.times import utc_now
+from stormcell.jobs.reporting import with_merge_outcome
+from stormcell.operators.constraints import REJECTED_MESSAGES, accepted_alarms, rejected_messages, screen_messages
+from stormcell.operators.messages import first_of_each_id
+from stormcell.operators.rollups import PLACE, event_day, event_hour, exact_rollup
+from stormcell.scaling.joins import lookup_join, without_stored
+from stormcell.schemas import EVENTS, MESSAGE_KEY, ROLLUP
+from stormcell.sources.parquet_table import ParquetTable
+from stormcell.storage import Folder, materialize, scratch_folder
+
+log = logging.getLogger(__name__)
+
+
+class Screening(NamedTuple):
+    """The messages that the event table can hold, decoded, and the others with raw body and reason."""
+
+    accepted: DataFrame
+    rejected: DataFrame
+
+
+def quarantine(messages: DataFrame, folder: str) -> Screening:
+    """Split messages into ``verdict=accepted`` and ``verdict=rejected`` in a folder that doesn't exist yet.
+
+    One write makes both outputs, so every message is decoded once and lands in exactly one of them.
+    """
+    verdict = F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
+    screened = screen_messages(messages).withColumn("verdict", verdict)
+    screened.write.partitionBy("verdict").parquet(folder)
+    written = messages.sparkSession.read.schema(screened.schema).parquet(folder)
+    return Screening(
+        accepted_alarms(written.where(F.col("verdict") == "accepted")),
+        rejected_messages(written.where(F.col("verdict") == "rejected")),
+    )
+
+
+class AlarmArchive:
+    """Alarms under ``<folder>/alarms``, in one sub-folder per event day. Files are only ever added."""
+
+    _SCHEMA = StructType(
+        [*EVENTS.schema.fields, StructField("backfilled", BooleanType()), StructField("event_day", DateType())]
+    )
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._folder = folder
+        self._alarms = Folder(spark, f"{folder}/alarms")
+
+    def read(self) -> DataFrame:
+        """The archived alarms, with their ``event_day`` and whether they were ``backfilled`` from a topic."""
+        paths = [self._alarms.path] if self._alarms.names() else []
+        return self._spark.read.schema(self._SCHEMA).parquet(*paths)
+
+    def add_events(self, events: DataFrame) -> None:
+        """Archive the rows of an event table whose ids aren't here yet."""
+        self._append(without_stored(events, self.read(), EVENTS.key), backfilled=False)
+
+    def backfill(self, messages: DataFrame) -> None:
+        """Archive the first valid message of each id that isn't here yet, and set aside invalid messages."""
+        self._append(_new_alarms(messages, self.read(), self._folder), backfilled=True)
+
+    def daily_summary(self) -> DataFrame:
+        """For each event day, its alarms, how many of them were backfilled, its stations and its span."""
+        return self.read().groupBy("event_day").agg(
+            F.count("*").alias("alarms"),
+            F.count_if("backfilled").alias("added"),
+            F.count_distinct("numero_estacao").alias("stations"),
+            F.min("timestamp_evento").alias("first_event"),
+            F.max("timestamp_evento").alias("last_event"),
+        )
+
+    def _append(self, alarms: DataFrame, backfilled: bool) -> None:
+        rows = alarms.select(*EVENTS.schema.names, F.lit(backfilled).alias("backfilled"), event_day())
+        # Rebalancing gives a quiet day one file and splits a stormy one among many tasks.
+        rows.hint("rebalance", "event_day").write.mode("append").partitionBy("event_day").parquet(self._alarms.path)
+
+
+class ExactRollup:
+    """The hourly figures with exact station counts, stored in a folder beside the alarms behind them.
+
+    Distinct counts can't be added up, so a merge recomputes the groups that new alarms touch.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._folder = folder
+        self.events = ParquetTable(spark, f"{folder}/{EVENTS.name}", EVENTS.schema, EVENTS.key)
+        self.figures = ParquetTable(spark, f"{folder}/{ROLLUP.name}", ROLLUP.schema, ROLLUP.key)
+
+    def start_from(self, events: DataFrame) -> None:
+        """Let both tables hold just these alarms."""
+        self.events.replace(events)
+        self.figures.replace(self._figures_of(events))
+
+    def merge(self, messages: DataFrame) -> DataFrame:
+        """Merge in the messages whose ids are new, and return all figures with each row's ``outcome``.
+
+        The figures are committed before the alarms, so a merge that stops in between is simply run again.
+        """
+        stored, before = self.events.read(), self.figures.read()
+        new = materialize(_new_alarms(messages, stored, self._folder))
+        touched = new.select(event_hour(), *PLACE).distinct()
+        earlier = lookup_join(stored.select("*", event_hour()), touched, ROLLUP.key, "left_semi")
+        changed = self.figures.upsert(self._figures_of(earlier.drop("janela_inicio").unionByName(new)))
+        log.info("merged %d alarms into %d hourly groups", self.events.append(new), changed)
+        return with_merge_outcome(self.figures.read(), before, ROLLUP.key, "total_alarmes")
+
+    @staticmethod
+    def _figures_of(events: DataFrame) -> DataFrame:
+        return exact_rollup(events.dropna(subset=PLACE)).withColumn(ROLLUP.stamp, utc_now())
+
+
+def _new_alarms(messages: DataFrame, stored: DataFrame, folder: str) -> DataFrame:
+    """The first valid message of each id that isn't stored. Invalid ones go to ``rejected_messages``."""
+    spark = messages.sparkSession
+    accepted, rejected = quarantine(messages, f"{scratch_folder(spark, 'screening')}/messages")
+    rejects = ParquetTable(spark, f"{folder}/rejected_messages", REJECTED_MESSAGES, MESSAGE_KEY)
+    if count := rejects.insert_new(rejected):
+        log.warning("set aside %d invalid messages", count)
+    return without_stored(first_of_each_id(accepted), stored, EVENTS.key).withColumn(EVENTS.stamp, utc_now())
