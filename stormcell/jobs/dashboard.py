@@ -2,8 +2,11 @@
 
 import logging
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stormcell.functions.times import Period
 from stormcell.jobs.publishing import publish_csv_folder
@@ -16,26 +19,44 @@ from stormcell.streaming.runner import Schedule
 
 log = logging.getLogger(__name__)
 
+# The column by which each panel is shown.
+PANEL_ORDER = {
+    "headline_figures": "municipio",
+    "hourly_series": "janela_inicio",
+    "operators": "place",
+    "latest_alarms": "place",
+}
 
-def refresh_dashboard(events: DataFrame, folder: str, period: Period | None = None) -> dict[str, DataFrame]:
-    """Replace the table of each dashboard panel in a folder, and return the tables by name.
+
+def panels(events: DataFrame, period: Period | None = None, municipio: str | None = None) -> dict[str, DataFrame]:
+    """The dashboard's panels by name, for one municipality or for all.
 
     With a ``period`` the hourly series has all of its hours; otherwise it has the hours with alarms.
     """
+    if municipio is not None:
+        events = events.where(F.col("municipio") == municipio)
     if events.isEmpty():
-        log.warning("the event table is empty: publish and consume some alarms first")
-    panels = {
+        log.warning("there are no alarms to show: publish and consume some first")
+    return {
         "headline_figures": dashboard.headline_figures(events),
         "hourly_series": dashboard.hourly_series(events, period),
         "operators": dashboard.operator_summary(events),
         "latest_alarms": dashboard.latest_alarms(events),
     }
-    written = {}
-    for name, rows in panels.items():
-        table = ParquetTable(events.sparkSession, f"{folder}/{name}", rows.schema)
-        log.info("%s: %d rows", name, table.replace(rows))
-        written[name] = table.read()
-    return written
+
+
+def refresh_dashboard(events: DataFrame, folder: str, period: Period | None = None) -> dict[str, DataFrame]:
+    """Replace the table of each panel in a folder, all at the same time, and return the tables by name."""
+    spark, contents = events.sparkSession, panels(events, period)
+
+    def refresh(name: str) -> DataFrame:
+        table = ParquetTable(spark, f"{folder}/{name}", contents[name].schema)
+        log.info("%s: %d rows", name, table.replace(contents[name]))
+        return table.read()
+
+    with ThreadPoolExecutor() as pool:
+        written = {name: pool.submit(inheritable_thread_target(spark)(refresh), name) for name in contents}
+    return {name: future.result() for name, future in written.items()}
 
 
 def outages_to_dashboard(outages: DataFrame, folder: str) -> dict[str, DataFrame]:

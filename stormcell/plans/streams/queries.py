@@ -20,7 +20,7 @@ from stormcell.sources.topics import KafkaTopic
 from stormcell.storage import scratch_folder
 from stormcell.streaming import consumer, enrichment, monitoring, rollups, stations
 from stormcell.streaming.consumer import ConsumerTables
-from stormcell.streaming.replay import arrival_day, replay
+from stormcell.streaming.replay import Backlog, replay_by_day
 from stormcell.streaming.runner import Schedule, await_all
 
 _RESTART_AT = datetime(2026, 2, 23)
@@ -56,7 +56,10 @@ def consumer_restart_job(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = ConsumerTables.at(spark, folder)
     tables.create()
     run = F.when(F.col("msg_timestamp") < at(_RESTART_AT), 1).otherwise(2)
-    replay(Datasets(spark, data_dir).messages, run, lambda stream: consumer.run_consumer(stream, tables, schedule))
+    backlog = Backlog(Datasets(spark, data_dir).messages, run)
+    while backlog.waiting:
+        backlog.release()
+        consumer.run_consumer(backlog.topic.stream(), tables, schedule)
     return tables.counted_and_stored()
 
 
@@ -151,5 +154,5 @@ def _in_one_batch(start: Callable[..., StreamingQuery], messages: DataFrame, *in
 
 def _day_by_day(start: Callable[..., StreamingQuery], messages: DataFrame) -> DataFrame:
     folder, schedule = _workspace(messages.sparkSession)
-    replay(messages, arrival_day(), lambda stream: await_all([start(stream, folder, schedule)]))
+    replay_by_day(messages, lambda stream, timing: start(stream, folder, timing), schedule.checkpoint)
     return ParquetTable.open(messages.sparkSession, folder).read()

@@ -154,3 +154,14 @@ ROLLUP = TableSpec(
     max_lengths={"municipio": 200, "uf": 2},
     indexes=(("janela_inicio",),),
 )
+
+DATA_FOLDER = {
+    "alarm_history": EVENTS.schema,
+    "alarm_messages": MESSAGES,
+    "outage_records": OUTAGES,
+    "rain_files": RAW_FILES,
+    "rain_gauges": GAUGES,
+    "rain_readings": READINGS,
+    "register_files": RAW_FILES,
+    "station_register": REGISTER,
+}

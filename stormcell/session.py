@@ -3,7 +3,6 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 # No result depends on these; they are the settings under which the jobs run best.
@@ -19,8 +18,7 @@ DEFAULT_SETTINGS = {
 
 def build_session(name: str = "stormcell", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the default settings, overridden by ``settings``."""
-    conf = SparkConf().setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
-    return SparkSession.builder.appName(name).config(conf=conf).getOrCreate()
+    return SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 @contextmanager

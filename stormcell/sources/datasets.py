@@ -4,20 +4,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stormcell import schemas
+from stormcell.schemas import DATA_FOLDER
 from stormcell.sources.raw_files import FileTable
 
-_SCHEMAS = {
-    "alarm_history": schemas.EVENTS.schema,
-    "alarm_messages": schemas.MESSAGES,
-    "outage_records": schemas.OUTAGES,
-    "rain_files": schemas.RAW_FILES,
-    "rain_gauges": schemas.GAUGES,
-    "rain_readings": schemas.READINGS,
-    "register_files": schemas.RAW_FILES,
-    "station_register": schemas.REGISTER,
-}
-
 
 @dataclass(frozen=True)
 class Datasets:
@@ -28,12 +17,12 @@ class Datasets:
 
     def read(self, table: str) -> DataFrame:
         """A table by name."""
-        return self.spark.read.schema(_SCHEMAS[table]).parquet(f"{self.folder}/{table}.parquet")
+        return self.spark.read.schema(DATA_FOLDER[table]).parquet(f"{self.folder}/{table}.parquet")
 
     def stream(self, table: str) -> DataFrame:
         """A table as a stream, read in place. Like a broker's backlog, what is there arrives as one batch."""
         # A stream can't be given a single file, but it can be given a pattern that matches one.
-        return self.spark.readStream.schema(_SCHEMAS[table]).parquet(f"{self.folder}/{{{table}.parquet}}")
+        return self.spark.readStream.schema(DATA_FOLDER[table]).parquet(f"{self.folder}/{{{table}.parquet}}")
 
     @property
     def events(self) -> DataFrame:

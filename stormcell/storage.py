@@ -29,6 +29,11 @@ class Folder:
         """The kind of file system, such as ``file``, ``hdfs`` or ``s3a``."""
         return self._files.getUri().getScheme()
 
+    @property
+    def renames_atomically(self) -> bool:
+        """Whether a renamed folder is known to appear all at once, which on object stores it doesn't."""
+        return self.scheme in ("file", "hdfs")
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it doesn't exist."""
         path = self._as_path(self.path)

@@ -1,6 +1,7 @@
 """Starting streams, handing their batches to tables, and waiting for them."""
 
 import logging
+import threading
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -20,6 +21,7 @@ BatchWriter = Callable[[DataFrame, str], int]
 
 _POLL_SECONDS = 0.05
 _STREAMING = "org.apache.spark.sql.execution.streaming"
+_starting = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -27,10 +29,12 @@ class Schedule:
     """Where a stream keeps its checkpoint, and when it runs.
 
     With ``every`` (such as ``10 seconds``) it runs without end; otherwise it catches up and stops.
+    ``closing_batches`` are empty ones that act on a moved watermark at once, not with the next messages.
     """
 
     checkpoint: str
     every: str | None = None
+    closing_batches: bool = True
 
     def for_output(self, name: str) -> "Schedule":
         """The same schedule with a checkpoint of its own, for one of several outputs."""
@@ -40,7 +44,8 @@ class Schedule:
 def start(spark: SparkSession, writer: DataStreamWriter, schedule: Schedule) -> StreamingQuery:
     """Start a stream on its schedule."""
     trigger = {"processingTime": schedule.every} if schedule.every else {"availableNow": True}
-    with session_settings(spark, _stream_settings(spark, schedule.checkpoint)):
+    # A stream copies the session's settings as it starts, so they are changed for just that moment.
+    with _starting, session_settings(spark, _stream_settings(spark, schedule)):
         return writer.trigger(**trigger).start(checkpointLocation=schedule.checkpoint)
 
 
@@ -92,7 +97,7 @@ def await_all(queries: Iterable[StreamingQuery], until: Callable[[StreamingQuery
             ]
 
 
-def _stream_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
+def _stream_settings(spark: SparkSession, schedule: Schedule) -> dict[str, str]:
     settings = {
         # State is kept off the heap, and a batch saves only its changes to it.
         "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
@@ -100,11 +105,12 @@ def _stream_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
         # Each stream has one stateful step. Declaring that makes Spark judge lateness by the batch's own
         # watermark; otherwise it uses the previous one, and what is dropped depends on idle triggers.
         "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+        "spark.sql.streaming.noDataMicroBatches.enabled": str(schedule.closing_batches).lower(),
     }
     if on_one_machine(spark):
         cores = spark.sparkContext.defaultParallelism
         settings["spark.sql.shuffle.partitions"] = str(min(shuffle_partitions(spark), cores))
-    if Folder(spark, checkpoint).scheme == "file":
+    if Folder(spark, schedule.checkpoint).scheme == "file":
         # A plain rename is atomic here, and the default manager would start processes for every file.
         manager = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
         settings["spark.sql.streaming.checkpointFileManagerClass"] = manager
