@@ -30,6 +30,11 @@ def finite_or_null(number: Column) -> Column:
     return F.when(F.abs(number) < float("inf"), number)
 
 
+def floor_to(integer: Column, unit: int) -> Column:
+    """The greatest multiple of ``unit`` that doesn't exceed an integer, without passing through doubles."""
+    return integer - F.pmod(integer, F.lit(unit))
+
+
 def evaluated_once(*names: str) -> Column:
     """Select costly columns in such a way that later filters don't compute them again.
 

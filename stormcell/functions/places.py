@@ -32,12 +32,13 @@ def parse_position(latitude_text: Column, longitude_text: Column) -> Column:
 
 
 def great_circle_km(one: Column, other: Column) -> Column:
-    """The haversine distance between two positions."""
+    """The haversine distance between two positions; null if either is."""
     north = F.sin(F.radians(other["latitude"] - one["latitude"]) / 2)
     east = F.sin(F.radians(other["longitude"] - one["longitude"]) / 2)
     narrowing = F.cos(F.radians(one["latitude"])) * F.cos(F.radians(other["latitude"]))
     haversine = north * north + narrowing * east * east
-    return 2 * EARTH_RADIUS_KM * F.asin(F.least(F.sqrt(haversine), F.lit(1.0)))
+    # Rounding can take the haversine of opposite points just past 1.
+    return 2 * EARTH_RADIUS_KM * F.nanvl(F.asin(F.sqrt(haversine)), F.lit(math.pi / 2))
 
 
 def point_of(position: Column) -> Column:

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 ISO_UTC_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
+MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 
 # Counting from before any four-digit year keeps differences positive, so that truncation floors them.
-_ORIGIN = "0000-01-01"
+EARLIEST_TIME = "0000-01-01"
 _EPOCH = "1970-01-01"
 
 _ISO_CLOCK = r"\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)?"
@@ -47,17 +48,17 @@ def minutes(count: Column | int) -> Column:
 
 def hour_of(time: Column) -> Column:
     """The start of the clock hour that holds a time."""
-    return at(_ORIGIN) + (time - at(_ORIGIN)).cast("interval hour")
+    return at(EARLIEST_TIME) + (time - at(EARLIEST_TIME)).cast("interval hour")
 
 
 def hour_number(time: Column) -> Column:
     """A number for the clock hour that holds a time; consecutive hours differ by one."""
-    return (time - at(_ORIGIN)).cast("interval hour").cast("long")
+    return (time - at(EARLIEST_TIME)).cast("interval hour").cast("long")
 
 
 def minute_number(time: Column) -> Column:
     """A number for the clock minute that holds a time; it is a multiple of 60 on the hour."""
-    return (time - at(_ORIGIN)).cast("interval minute").cast("long")
+    return (time - at(EARLIEST_TIME)).cast("interval minute").cast("long")
 
 
 def hour_text(time: Column) -> Column:
@@ -70,15 +71,24 @@ def micros_between(start: Column, end: Column) -> Column:
     return ((end - start).cast("decimal(18,6)") * MICROS_PER_SECOND).cast("long")
 
 
+def epoch_micros(time: Column) -> Column:
+    """A time as microseconds since 1970."""
+    return micros_between(at(_EPOCH), time)
+
+
+def from_epoch_micros(micros: Column) -> Column:
+    """Microseconds since 1970 as a time."""
+    return F.timestamp_add("MICROSECOND", micros, at(_EPOCH))
+
+
 def to_instant(time: Column) -> Column:
     """A UTC time as Spark's ``timestamp``, the only type that can carry a watermark."""
-    return F.timestamp_micros(micros_between(at(_EPOCH), time))
+    return F.timestamp_micros(epoch_micros(time))
 
 
 def from_instant(instant: Column) -> Column:
     """Spark's ``timestamp`` as a UTC time."""
-    seconds = F.unix_micros(instant).cast("decimal(19,0)") / MICROS_PER_SECOND
-    return at(_EPOCH) + F.make_dt_interval(secs=seconds)
+    return from_epoch_micros(F.unix_micros(instant))
 
 
 def parse_iso(text: Column) -> Column:

@@ -31,7 +31,8 @@ def load_delivery(files: RawFiles, folder: str, zone: str = "UTC") -> DataFrame:
         "imputed",
     )
     table = ParquetTable(lines.sparkSession, folder, lines.schema, ["file_name"])
-    log.info("loaded %d hours of rain", table.upsert(lines))
+    loaded = table.upsert(lines)
+    log.info("loaded %d hours of rain", loaded)
     return table.read()
 
 
@@ -43,5 +44,6 @@ def hourly_rain_table(spark: SparkSession, folder: str) -> ParquetTable:
 def merge_delivery(files: RawFiles, table: ParquetTable) -> DataFrame:
     """Let a delivery's measured hours replace the stored ones, and return the table with each row's outcome."""
     before = table.read()
-    log.info("merged %d hours of rain", table.upsert(latest_delivered_hours(rain_file_readings(files))))
+    merged = table.upsert(latest_delivered_hours(rain_file_readings(files)))
+    log.info("merged %d hours of rain", merged)
     return with_merge_outcome(table.read(), before, GAUGE_HOUR, "chuva_mm")

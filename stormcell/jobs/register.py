@@ -42,7 +42,8 @@ def load_delivery(files: RawFiles, folder: str) -> DataFrame:
     """
     records = register_records(files)
     table = ParquetTable(records.sparkSession, f"{folder}/records", records.schema, ["file_name"])
-    log.info("loaded %d register records", table.upsert(records))
+    loaded = table.upsert(records)
+    log.info("loaded %d register records", loaded)
     _list_refused(refused_register_files(files), folder, "files")
     return table.read()
 
@@ -65,7 +66,8 @@ def merge_delivery(files: RawFiles, folder: str) -> DataFrame:
 
     table = register_table(delivered.sparkSession, folder)
     known = table.read().select("numero_estacao", F.lit("replaced").alias("outcome")).distinct()
-    log.info("merged %d register records", table.upsert(delivered.where(has_station)))
+    merged = table.upsert(delivered.where(has_station))
+    log.info("merged %d register records", merged)
 
     stations = delivered.where(has_station).select("numero_estacao").distinct()
     outcomes = stations.join(known, "numero_estacao", "left").fillna({"outcome": "added"})

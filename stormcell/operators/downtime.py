@@ -1,7 +1,8 @@
 """How long and how often stations are down.
 
 An alarm with a positive duration keeps its station down from its event time for that many minutes, the end
-excluded. Overlapping alarms are merged into episodes first, so that no minute is counted twice.
+excluded. Overlapping alarms are merged into episodes first, so that no minute is counted twice. In between,
+times are whole microseconds since 1970, which keeps the arithmetic exact and cheap.
 """
 
 from collections.abc import Sequence
@@ -9,47 +10,38 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stormcell.functions.columns import total
-from stormcell.functions.times import (
-    MICROS_PER_MINUTE,
-    Period,
-    at,
-    hour_number,
-    hour_of,
-    hours,
-    hours_from,
-    micros_between,
-    minute_number,
-    minutes,
-)
-from stormcell.operators.rollups import PLACE, event_day
+from stormcell.functions.columns import floor_to, total
+from stormcell.functions.times import MICROS_PER_HOUR, MICROS_PER_MINUTE, Period, at, epoch_micros, from_epoch_micros
+from stormcell.operators.rollups import PLACE
 from stormcell.scaling.joins import lookup_join
 from stormcell.scaling.ordering import top_per_group
-from stormcell.scaling.quantiles import values_at_ranks
-from stormcell.scaling.spans import merge_across_slots, merge_within_slots
+from stormcell.scaling.quantiles import MIDDLE_RANKS, values_at_ranks
+from stormcell.scaling.spans import merge_spans
 from stormcell.storage import materialize
 
-_HOURS_PER_PIECE = 1024
+_STATION = ("numero_estacao",)
+_PIECE_MICROS = 1024 * MICROS_PER_HOUR
 
 
 def station_episodes(events: DataFrame) -> DataFrame:
     """Each station's unbroken outages, with their number of alarms and their length."""
-    return _episodes(events, ["numero_estacao"]).select(
+    return _episodes(events, _STATION).select(
         "numero_estacao",
-        F.col("span_start").alias("episode_start"),
-        F.col("span_end").alias("episode_end"),
+        from_epoch_micros(F.col("span_start")).alias("episode_start"),
+        from_epoch_micros(F.col("span_end")).alias("episode_end"),
         F.col("spans").alias("alarms"),
-        _minutes_within(F.col("span_start"), F.col("span_end")).alias("down_minutes"),
+        _minutes_down().alias("down_minutes"),
     )
 
 
 def operator_availability(events: DataFrame, register: DataFrame, period: Period) -> DataFrame:
     """For each operator and state, the share of a period in which its registered stations were up."""
+    start, end = epoch_micros(at(period.start)), epoch_micros(at(period.end))
     downtime = (
-        _episodes(events.where(F.col("timestamp_evento") < at(period.end)), ["numero_estacao"])
-        .where(F.col("span_end") > at(period.start))
+        _episodes(events.where(F.col("timestamp_evento") < at(period.end)), _STATION)
+        .where(F.col("span_end") > start)
         .groupBy("numero_estacao")
-        .agg(F.sum(_minutes_within(at(period.start), at(period.end))).alias("down_minutes"))
+        .agg(F.sum(_minutes_down_between(start, end)).alias("down_minutes"))
     )
     listed = register.where(F.col("numero_estacao").isNotNull()).select("prestadora", "uf", "numero_estacao")
     return (
@@ -65,19 +57,40 @@ def operator_availability(events: DataFrame, register: DataFrame, period: Period
     )
 
 
+def backup_coverage(events: DataFrame, autonomies_minutes: Sequence[int] = (30, 60, 120, 240, 480)) -> DataFrame:
+    """For each operator and size of battery, the episodes that it would bridge and the downtime it would save.
+
+    A battery is taken to be full when an episode starts, and to keep the station up until it runs out.
+    """
+    length, autonomy = _minutes_down(), F.col("autonomy_minutes")
+    return (
+        _episodes(events, ["prestadora", *_STATION])
+        .withColumn("autonomy_minutes", F.explode(F.lit(list(autonomies_minutes))))
+        .groupBy("prestadora", "autonomy_minutes")
+        .agg(
+            F.count("*").alias("episodes"),
+            F.count_if(length <= autonomy).alias("episodes_bridged"),
+            F.sum(length).alias("down_minutes"),
+            F.sum(F.least(length, autonomy)).alias("minutes_saved"),
+        )
+        .withColumn("share_saved", F.col("minutes_saved") / F.col("down_minutes"))
+    )
+
+
 def peak_concurrency(events: DataFrame) -> DataFrame:
     """Each place's greatest number of stations down at one instant, and the first such instant.
 
     The running count is kept within each clock minute, and a minute passes on only its net change and its
     own peak, so that a large city isn't scanned by a single task.
     """
-    ends = [F.struct(F.col(name).alias("instant"), F.lit(step).alias("change")) for name, step in (("span_start", 1), ("span_end", -1))]
+    goes_down = F.struct(F.col("span_start").alias("instant"), F.lit(1).alias("change"))
+    comes_up = F.struct(F.col("span_end").alias("instant"), F.lit(-1).alias("change"))
     changes = (
-        _episodes(events, [*PLACE, "numero_estacao"])
-        .select(*PLACE, F.inline(F.array(*ends)))
+        _episodes(events, [*PLACE, *_STATION])
+        .select(*PLACE, F.inline(F.array(goes_down, comes_up)))
         .groupBy(*PLACE, "instant")
         .agg(F.sum("change").alias("change"))
-        .withColumn("minute", minute_number(F.col("instant")))
+        .withColumn("minute", floor_to(F.col("instant"), MICROS_PER_MINUTE))
     )
     first_peak = F.min_by("instant", F.struct(-F.col("down"), "instant"))
     per_minute = (
@@ -89,27 +102,30 @@ def peak_concurrency(events: DataFrame) -> DataFrame:
     return (
         per_minute.withColumn("down", down_before + F.col("down"))
         .groupBy(*PLACE)
-        .agg(F.max("down").alias("peak_stations"), first_peak.alias("peak_at"))
+        .agg(F.max("down").alias("peak_stations"), from_epoch_micros(first_peak).alias("peak_at"))
     )
 
 
 def down_by_hour(events: DataFrame) -> DataFrame:
     """For each place and clock hour, the stations that are down in it and the minutes that they lose."""
-    first_hour, hour = hour_of(F.col("span_start")), F.col("janela_inicio")
-    covered = F.ceil(micros_between(first_hour, F.col("span_end")) / (60 * MICROS_PER_MINUTE)).cast("int")
+    piece, hour = F.col("piece"), F.col("hour")
     # An absurd duration covers millions of hours, which are listed piece by piece to keep arrays small.
-    skipped = F.explode(F.sequence(F.lit(0), F.col("covered") - 1, F.lit(_HOURS_PER_PIECE)))
-    piece_hours = F.least(F.col("covered") - F.col("skipped"), F.lit(_HOURS_PER_PIECE))
+    pieces = F.sequence(floor_to(F.col("span_start"), MICROS_PER_HOUR), F.col("span_end") - 1, F.lit(_PIECE_MICROS))
+    piece_hours = F.sequence(piece, F.least(piece + _PIECE_MICROS, "span_end") - 1, F.lit(MICROS_PER_HOUR))
+    # A station counts once in an hour: with the first of its episodes that reaches into that hour.
+    previous_end = F.lag("span_end").over(Window.partitionBy(*PLACE, *_STATION).orderBy("span_start"))
+    is_first_in_hour = F.isnull("previous_end") | (F.col("previous_end") <= hour)
     return (
-        _episodes(events, [*PLACE, "numero_estacao"])
-        .withColumn("covered", covered)
-        .withColumn("skipped", skipped)
-        .withColumn("janela_inicio", F.explode(hours_from(first_hour + hours(F.col("skipped")), piece_hours)))
-        .groupBy(*PLACE, "janela_inicio")
+        _episodes(events, [*PLACE, *_STATION])
+        .withColumn("previous_end", previous_end)
+        .withColumn("piece", F.explode(pieces))
+        .withColumn("hour", F.explode(piece_hours))
+        .groupBy(*PLACE, "hour")
         .agg(
-            F.count_distinct("numero_estacao").alias("stations_down"),
-            F.sum(_minutes_within(hour, hour + hours(1))).alias("down_minutes"),
+            F.count_if(is_first_in_hour).alias("stations_down"),
+            F.sum(_minutes_down_between(hour, hour + MICROS_PER_HOUR)).alias("down_minutes"),
         )
+        .select(*PLACE, from_epoch_micros(hour).alias("janela_inicio"), "stations_down", "down_minutes")
     )
 
 
@@ -119,44 +135,51 @@ def worst_stations(events: DataFrame, count: int = 10) -> DataFrame:
     alarms = events.where(F.col("uf").isNotNull()).select(*keys, "timestamp_evento")
     counts = alarms.groupBy(*keys).agg(F.count("*").alias("alarms"))
     worst = materialize(top_per_group(counts, ["uf"], [F.desc("alarms"), F.asc("numero_estacao")], count))
-    instants = materialize(lookup_join(alarms, worst, keys, "left_semi").groupBy(*keys, "timestamp_evento").count())
+    instants = materialize(
+        lookup_join(alarms, worst, keys, "left_semi")
+        .groupBy(*keys, epoch_micros(F.col("timestamp_evento")).alias("instant"))
+        .count()
+    )
 
-    days = instants.groupBy(*keys).agg(F.count_distinct(event_day()).alias("days_hit"))
-    middle = {"lower": lambda size: F.shiftright(size + 1, 1), "upper": lambda size: F.shiftright(size, 1) + 1}
-    median = (F.col("lower") + F.col("upper")) / (2 * MICROS_PER_MINUTE)
+    day = floor_to(F.col("instant"), 24 * MICROS_PER_HOUR)
+    days = instants.groupBy(*keys).agg(F.count_distinct(day).alias("days_hit"))
+    median = (F.col("lower_middle") + F.col("upper_middle")) / (2 * MICROS_PER_MINUTE)
     return (
         worst.join(days, keys)
-        .join(values_at_ranks(_gaps(instants, keys), keys, middle), keys, "left")
+        .join(values_at_ranks(materialize(_gaps(instants, keys)), keys, MIDDLE_RANKS), keys, "left")
         .select(*keys, "place", "alarms", "days_hit", median.alias("median_gap_minutes"))
     )
 
 
 def _episodes(events: DataFrame, keys: Sequence[str]) -> DataFrame:
-    start, duration = F.col("timestamp_evento"), F.col("duracao_estimada_minutos")
-    spans = events.where(duration > 0).withColumns({"span_start": start, "span_end": start + minutes(duration)})
-    return merge_across_slots(merge_within_slots(spans, keys, shortest_minutes=1), keys)
+    start, duration = epoch_micros(F.col("timestamp_evento")), F.col("duracao_estimada_minutos")
+    bounds = {"span_start": start, "span_end": start + duration.cast("long") * MICROS_PER_MINUTE}
+    return merge_spans(events.where(duration > 0).withColumns(bounds), keys, shortest=MICROS_PER_MINUTE)
+
+
+def _minutes_down() -> Column:
+    return (F.col("span_end") - F.col("span_start")) / MICROS_PER_MINUTE
 
 
-def _minutes_within(start: Column, end: Column) -> Column:
-    """The minutes of a span that lie between two times, which it must overlap."""
-    return micros_between(F.greatest("span_start", start), F.least("span_end", end)) / MICROS_PER_MINUTE
+def _minutes_down_between(start: Column, end: Column) -> Column:
+    """The minutes of an episode that lie between two instants, which it must overlap."""
+    return (F.least("span_end", end) - F.greatest("span_start", start)) / MICROS_PER_MINUTE
 
 
 def _gaps(instants: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The microseconds between consecutive alarms, given their ``count`` at each instant.
+    """The microseconds between consecutive alarms, given their ``count`` at each ``instant``.
 
     Gaps lie at one instant, within one clock minute or between minutes, so no task sorts a whole station.
     """
-    time, weight = F.col("timestamp_evento"), F.lit(1).alias("weight")
-    instants = instants.withColumn("minute", minute_number(time))
+    instant, once = F.col("instant"), F.lit(1).alias("weight")
+    instants = instants.withColumn("minute", floor_to(instant, MICROS_PER_MINUTE))
     simultaneous = instants.select(*keys, F.lit(0).alias("value"), (F.col("count") - 1).alias("weight"))
 
-    previous = F.lag(time).over(Window.partitionBy(*keys, "minute").orderBy(time))
-    within = instants.select(*keys, micros_between(previous, time).alias("value"), weight)
+    previous = F.lag(instant).over(Window.partitionBy(*keys, "minute").orderBy(instant))
+    within = instants.select(*keys, (instant - previous).alias("value"), once)
 
-    bounds = instants.groupBy(*keys, "minute").agg(F.min(time).alias("first"), F.max(time).alias("last"))
+    bounds = instants.groupBy(*keys, "minute").agg(F.min(instant).alias("first"), F.max(instant).alias("last"))
     previous_last = F.lag("last").over(Window.partitionBy(*keys).orderBy("minute"))
-    between = bounds.select(*keys, micros_between(previous_last, F.col("first")).alias("value"), weight)
+    between = bounds.select(*keys, (F.col("first") - previous_last).alias("value"), once)
 
-    gaps = simultaneous.union(within).union(between)
-    return materialize(gaps.where(F.col("value").isNotNull() & (F.col("weight") > 0)))
+    return simultaneous.union(within).union(between).where(F.col("value").isNotNull() & (F.col("weight") > 0))

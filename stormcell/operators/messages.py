@@ -4,42 +4,39 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, MapType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from stormcell.functions.columns import evaluated_once, finite_or_null
 from stormcell.functions.text import name_uuid
 from stormcell.functions.times import ISO_UTC_FORMAT, minutes, parse_iso, utc_now
-from stormcell.schemas import ALARM_BODY, ARRIVAL_ORDER, EVENTS, OUTAGES, POWER_FAILURE, TEXT, schema_of
+from stormcell.schemas import ALARM_BODY, ARRIVAL_ORDER, EVENTS, OUTAGES, POWER_FAILURE
 from stormcell.session import shuffle_partitions
 
 PUBLISHING_NEEDS = ("numero_estacao", "timestamp_queda", "duracao_minutos")
 
 _RAIN = "chuva_mm_no_momento"
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_TIMES = ("timestamp_evento", "timestamp_publicacao")
+_END = "timestamp_fim_estimado"
+_END_NEEDS = ("timestamp_evento", "duracao_estimada_minutos")
 _WRITE_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": ISO_UTC_FORMAT}
 
 
 def decode_alarms(messages: DataFrame, *fields: str, keep: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
     """One row per message: the columns to ``keep`` and the typed fields of its alarm.
 
-    The fields are those of the event table, or only the named ones; ``broken`` can be named too, for
-    whether the body isn't a JSON object. A field that is missing or unreadable is null and the others
-    survive, so no message can stop a job.
+    The fields are those of the event table, or only the named ones, in which case the others aren't parsed.
+    ``broken`` can be named too, for whether the body isn't a JSON object. A field that is missing or
+    unreadable is null and the others survive, so no message can stop a job.
     """
-    body = F.col("_body")
-    event_time = parse_iso(body["timestamp_evento"])
-    typed = {name: body[name] for name in ALARM_BODY.names} | {
-        "timestamp_evento": event_time,
-        "timestamp_fim_estimado": event_time + minutes(body["duracao_estimada_minutos"]),
-        "timestamp_publicacao": parse_iso(body["timestamp_publicacao"]),
-        _RAIN: _rain(body[_RAIN]),
-        "broken": body.isNull(),
-    }
     fields = fields or EVENTS.content.names
+    needed = {*fields, *(_END_NEEDS if _END in fields else ())}
+    sent = StructType([field for field in ALARM_BODY if field.name in needed])
+    end = F.col("timestamp_evento") + minutes(F.col("duracao_estimada_minutos"))
     return (
-        messages.withColumn("_body", _parse_object(_body_text(), ALARM_BODY))
-        .select(*keep, *(typed[name].alias(name) for name in fields))
-        .select(*keep, evaluated_once(*fields))
+        with_json_object(messages, "_body", body_text(), sent)
+        .select(*keep, F.isnull("_body").alias("broken"), *(_typed(name).alias(name) for name in sent.names))
+        .select(*keep, evaluated_once("broken", *sent.names))
+        .select(*keep, *(end.alias(_END) if name == _END else name for name in fields))
     )
 
 
@@ -50,36 +47,6 @@ def first_of_each_id(alarms: DataFrame) -> DataFrame:
     return alarms.groupBy("id_alarme").agg(first.alias("first")).select("id_alarme", "first.*")
 
 
-def body_field_types(messages: DataFrame) -> DataFrame:
-    """One row per message and top-level field of its body: ``msg_timestamp``, ``field_name``, ``json_type``.
-
-    Spark's parser hands over a quoted and a bare value as the same text, so every JSON string is given a
-    leading ``s`` beforehand. Of a name that a body repeats, the last counts.
-    """
-    marked = F.regexp_replace(_body_text(), _JSON_STRING, '"s$1"')
-    names, value = F.map_keys("_fields"), F.col("value")
-    json_type = (
-        F.when(value.isNull(), "null")
-        .when(value.startswith("s"), "string")
-        .when(value.startswith("{"), "object")
-        .when(value.startswith("["), "array")
-        .when(value.isin("true", "false"), "boolean")
-        .when(value.rlike(r"\A-?\d+\z"), "integer")
-        .otherwise("decimal")
-    )
-
-    def is_last(entry: Column, position: Column) -> Column:
-        return ~F.array_contains(F.slice(names, position + 2, F.size(names)), entry["key"])
-
-    entries = F.map_entries("_fields")
-    repeats = F.size(F.array_distinct(names)) < F.size(names)
-    return (
-        messages.select("msg_timestamp", _parse_object(marked, MapType(TEXT, TEXT)).alias("_fields"))
-        .select("msg_timestamp", F.inline(F.when(repeats, F.filter(entries, is_last)).otherwise(entries)))
-        .select("msg_timestamp", F.substr("key", F.lit(2)).alias("field_name"), json_type.alias("json_type"))
-    )
-
-
 def outages_as_alarms(outages: DataFrame, copies_per_task: int = 100_000) -> DataFrame:
     """One alarm per outage record, stamped with the present time.
 
@@ -106,24 +73,33 @@ def alarm_body() -> Column:
     return F.to_json(F.struct(*ALARM_BODY.names), _WRITE_OPTIONS)
 
 
-def _body_text() -> Column:
+def body_text() -> Column:
+    """A message's body as text; null unless it is valid UTF-8."""
     return F.try_validate_utf8(F.col("msg_value").cast("string"))
 
 
-def _parse_object(text: Column, shape: DataType) -> Column:
-    """A JSON object in a given shape; null for anything else.
+def with_json_object(rows: DataFrame, name: str, text: Column, shape: DataType) -> DataFrame:
+    """Add a column that holds a text as a JSON object of the given shape, or null if it is anything else.
 
-    On its own, Spark's parser ignores whatever follows an object and gives the same row of nulls for a
-    broken text as for an empty object. Parsed as the first member of an envelope, the three differ.
+    On its own, Spark's parser ignores whatever follows an object, and gives the same row of nulls for a broken
+    text as for an empty object. So the text is parsed as the first of two items in an array, which comes out
+    whole only if the text is exactly one value.
     """
-    wrapped = F.concat(F.lit('{"body":'), text, F.lit(',"whole":true}'))
-    envelope = F.from_json(wrapped, schema_of(body=shape, whole=BooleanType()), {"allowSingleQuotes": "false"})
-    return F.get(F.filter(F.array(envelope), lambda parsed: parsed["whole"]), 0)["body"]
+    wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
+    items = rows.withColumn(name, F.from_json(wrapped, ArrayType(shape), {"allowSingleQuotes": "false"}))
+    return items.withColumn(name, F.when(F.size(name) == 2, F.get(name, 0)))
+
+
+def _typed(name: str) -> Column:
+    sent = F.col("_body")[name]
+    if name in _TIMES:
+        return parse_iso(sent)
+    return _rain(sent) if name == _RAIN else sent
 
 
 def _rain(parsed: Column) -> Column:
     """A finite number or bare NaN. Spark reads quoted ``"NaN"`` as NaN too, so those few are read again."""
-    as_sent = F.from_json(_body_text(), f"{_RAIN} variant")[_RAIN]
+    as_sent = F.from_json(body_text(), f"{_RAIN} variant")[_RAIN]
     bare_nan = F.isnan(parsed) & (F.schema_of_variant(as_sent) != "STRING")
     return F.when(bare_nan, parsed).otherwise(finite_or_null(parsed))
 

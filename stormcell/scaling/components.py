@@ -33,8 +33,8 @@ def _components(edges: DataFrame, task_edges: int) -> DataFrame:
     if slices == 1:
         return local
 
-    # A node appears at most once per slice.
-    local = materialize(local.withColumn("least", F.min("component").over(Window.partitionBy("node"))))
+    # A node has one row for each slice that touches it, so this window is as small as the slices are few.
+    local = materialize(local.withColumn("least", F.min("component").over(Window.partitionBy("node"))).distinct())
     is_least = F.col("component") == F.col("least")
     seams = local.where(~is_least).select(F.col("component").alias("node"), F.col("least").alias("neighbour"))
     merged = _components(materialize(seams.distinct()), task_edges).withColumnRenamed("node", "least")

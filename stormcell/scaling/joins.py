@@ -2,16 +2,47 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, TimestampNTZType
 
 from stormcell.functions.columns import all_of
-from stormcell.scaling.sizes import bucket_sizes, fits_broadcast, hash_bucket
+from stormcell.scaling import sizes
 from stormcell.session import shuffle_partitions
 from stormcell.storage import materialize
 
 _BUCKETS_PER_TASK = 16
+_SALTS_PER_TASK = 4
+# A retried task must salt a row as before, which rules out random numbers and summed doubles.
+_STABLE_TYPES = (IntegralType, StringType, TimestampNTZType)
+
+
+class Lookup:
+    """A table with few rows per key, to be joined to rows of which one key may hold a large share.
+
+    Unless the table is tiny, it is written to scratch space once and measured on the way. Within the broadcast
+    limit it is sent to every executor; beyond it, each join is a shuffle in which frequent keys are salted.
+    """
+
+    def __init__(self, table: DataFrame, keys: Sequence[str]):
+        self._keys = list(keys)
+        self._table = table
+        self.fits_broadcast = sizes.is_tiny(table)
+        if not self.fits_broadcast:
+            written = Observation()
+            self._table = materialize(table.observe(written, sizes.unpacked_bytes(table.schema).alias("bytes")))
+            self.fits_broadcast = written.get["bytes"] <= sizes.broadcast_limit(table.sparkSession)
+
+    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """An inner, left or left semi join of the rows to the table. Null keys match each other."""
+        if self.fits_broadcast:
+            return null_safe_join(rows, F.broadcast(self._table), self._keys, how)
+        return _salted_join(rows, self._table, self._keys, how)
+
+
+def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to a ``Lookup`` that is needed only once."""
+    return Lookup(table, keys).join(rows, how)
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -21,45 +52,33 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(twins), condition, how).drop(*twins.values())
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """A null-safe join to a lookup with few rows per key, where one key may hold much of ``rows``.
-
-    The lookup is broadcast if its size allows it; when the estimate leaves that open, it is written out
-    to be measured. Beyond that size, the frequent keys are salted.
-    """
-    if not fits_broadcast(lookup):
-        lookup = materialize(lookup)
-        if not fits_broadcast(lookup):
-            return _salted_join(rows, lookup, keys, how)
-    return null_safe_join(rows, F.broadcast(lookup), keys, how)
-
-
 def without_stored(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key isn't stored yet, for a key that is unique and non-null on both sides.
 
     A small batch filters the scan of a large table by its keys, so that the table isn't shuffled.
     """
     known, wanted = stored.select(*key), rows.select(*key)
-    if not fits_broadcast(known) and fits_broadcast(wanted):
-        known = known.join(F.broadcast(wanted), list(key), "left_semi")
+    if sizes.is_much_smaller(wanted, known):
+        known = lookup_join(known, wanted, key, "left_semi")
     return rows.join(known, list(key), "left_anti").select(*rows.columns)
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Spread each frequent key over tasks in proportion to its rows, copying only its lookup rows."""
+def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Spread each frequent key over tasks in proportion to its rows, copying only its rows of the table.
+
+    The hint keeps Spark from broadcasting the table after all, on the strength of its compressed size.
+    """
     tasks = shuffle_partitions(rows.sparkSession)
     buckets = tasks * _BUCKETS_PER_TASK
-    sizes = bucket_sizes(rows, keys, buckets)
-    fair_share = sum(sizes.values()) // tasks + 1
-    crowded = {bucket: 4 * size // fair_share for bucket, size in sizes.items() if size > fair_share}
+    counts = sizes.bucket_sizes(rows, keys, buckets)
+    fair_share = sum(counts.values()) // tasks + 1
+    crowded = {bucket: _SALTS_PER_TASK * count // fair_share for bucket, count in counts.items() if count > fair_share}
     if not crowded:
-        return null_safe_join(rows, lookup, keys, how)
+        return null_safe_join(rows, table.hint("merge"), keys, how)
 
     salts_by_bucket = F.map_from_arrays(F.lit(list(crowded)), F.lit(list(crowded.values())))
-    salts = F.coalesce(salts_by_bucket[hash_bucket(keys, buckets).cast("int")], F.lit(1))
-    # A retried task must salt a row as before, which rules out random numbers and summed doubles.
-    stable_types = (IntegralType, StringType, TimestampNTZType)
-    stable = [field.name for field in rows.schema if isinstance(field.dataType, stable_types)]
+    salts = F.coalesce(salts_by_bucket[sizes.hash_bucket(keys, buckets).cast("int")], F.lit(1))
+    stable = [field.name for field in rows.schema if isinstance(field.dataType, _STABLE_TYPES)]
     salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *stable), salts))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return null_safe_join(salted, copied, [*keys, "_salt"], how).drop("_salt")
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return null_safe_join(salted, copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")

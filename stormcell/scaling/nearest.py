@@ -17,7 +17,7 @@ from stormcell.functions.places import (
     straight_km,
 )
 from stormcell.scaling.joins import lookup_join
-from stormcell.scaling.sizes import fits_broadcast
+from stormcell.scaling.sizes import is_tiny
 from stormcell.storage import materialize
 
 _TOP_CELL_DEGREES = 90.0
@@ -49,7 +49,7 @@ def nearest_targets(positions: DataFrame, targets: DataFrame) -> DataFrame:
         else:
             candidates = lookup_join(followed.withColumnRenamed("cell", "parent"), level_cells, ["parent"])
         followed = _promising(candidates)
-        if not fits_broadcast(cells):
+        if not is_tiny(cells):
             followed = materialize(followed)
 
     pairs = lookup_join(followed, places.withColumn("cell", _cell(F.col("place"), F.lit(last))), ["cell"])

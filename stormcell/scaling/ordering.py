@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stormcell.scaling.joins import null_safe_join
+from stormcell.functions.columns import floor_to
 from stormcell.storage import materialize
 
 _HEATS = 256
@@ -42,25 +42,29 @@ def number_rows(frame: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def with_earlier_max(
-    frame: DataFrame, keys: Sequence[str], position: str, value: str, block_size: int = 1 << 22
+    frame: DataFrame, keys: Sequence[str], position: str, value: str, block_size: int = 1 << 15
 ) -> DataFrame:
     """Add ``earlier_max``: the greatest ``value`` of the group's rows at a lower ``position``.
 
-    Positions are integers that are unique within a group, so a block of positions fits one task. Each
-    block is scanned on its own and corrected by the maximum of the blocks before it. The frame is read
-    twice.
+    Positions are non-null integers that are unique within a group, so a block of positions fits one task.
+    Each block is scanned on its own, led by an extra row that carries the maximum of the blocks before it.
+    The frame is read twice.
     """
-    blocks = frame.withColumn("_block", F.floor(F.col(position) / block_size))
-    before_block = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+
+    def earlier_max(order: str, *group: str) -> Column:
+        in_order = Window.partitionBy(*group).orderBy(F.asc_nulls_first(order))
+        return F.max(value).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+
+    blocks = frame.withColumn("_block", floor_to(F.col(position), block_size))
     carried = (
         blocks.groupBy(*keys, "_block")
         .agg(F.max(value).alias(value))
-        .select(*keys, "_block", F.max(value).over(before_block).alias("_carried"))
+        .withColumn(value, earlier_max("_block", *keys))
+        .where(F.col(value).isNotNull())
     )
-    in_block = Window.partitionBy(*keys, "_block").orderBy(position)
-    before_row = in_block.rowsBetween(Window.unboundedPreceding, -1)
     return (
-        null_safe_join(blocks, carried, [*keys, "_block"])
-        .withColumn("earlier_max", F.greatest("_carried", F.max(value).over(before_row)))
-        .drop("_block", "_carried")
+        blocks.unionByName(carried, allowMissingColumns=True)
+        .withColumn("earlier_max", earlier_max(position, *keys, "_block"))
+        .where(F.col(position).isNotNull())
+        .drop("_block")
     )

@@ -13,6 +13,12 @@ Rank = Callable[[Column], Column]
 _BUCKETS_PER_MAGNITUDE = 64
 _BUCKETS_PER_RANGE = 4096
 
+# The two values whose mean is the median; in a group of odd size they are the same one.
+MIDDLE_RANKS: Mapping[str, Rank] = {
+    "lower_middle": lambda size: F.floor((size + 1) / 2),
+    "upper_middle": lambda size: F.floor(size / 2) + 1,
+}
+
 
 def percentile_rank(percent: int) -> Rank:
     """The rank of the least value that ``percent`` of a group's values don't exceed."""

@@ -2,24 +2,44 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from stormcell.functions.columns import total
 
-def estimated_bytes(frame: DataFrame) -> int:
-    """The planner's size estimate, which it takes from files and caches without running a job."""
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+_WORD_BYTES = 8
+# Spark's broadcast threshold is meant for compressed sizes, so unpacked rows may take this many times more.
+_UNPACKED_ALLOWANCE = 8
+# Repetitive Parquet can unpack to many times its size on disk.
+_WORST_COMPRESSION = 64
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes of unpacked rows that may be broadcast: 80 MB by default, negative if broadcasts are off."""
+    return _sql_settings(spark).autoBroadcastJoinThreshold() * _UNPACKED_ALLOWANCE
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether a frame is known to be within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(frame) <= _sql_settings(frame).autoBroadcastJoinThreshold()
+def is_tiny(frame: DataFrame) -> bool:
+    """Whether a frame's inputs are so small that it is within the broadcast limit without being measured."""
+    return _estimated_bytes(frame) * _WORST_COMPRESSION <= broadcast_limit(frame.sparkSession)
+
+
+def is_much_smaller(frame: DataFrame, other: DataFrame) -> bool:
+    """Whether an extra pass over a frame would cost little beside one over another."""
+    return _estimated_bytes(frame) * 10 < _estimated_bytes(other)
 
 
 def leaves_cores_idle(frame: DataFrame) -> bool:
     """Whether a scan is too small to give every core a full split, and so is cheap to shuffle."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return estimated_bytes(frame) < cores * _sql_settings(frame).filesMaxPartitionBytes()
+    spark = frame.sparkSession
+    full_wave = spark.sparkContext.defaultParallelism * _sql_settings(spark).filesMaxPartitionBytes()
+    return _estimated_bytes(frame) < full_wave
+
+
+def unpacked_bytes(schema: StructType) -> Column:
+    """Aggregate: the memory that rows of this schema take."""
+    return total(sum(_value_bytes(F.col(field.name), field.dataType) for field in schema))
 
 
 def hash_bucket(keys: Sequence[str], buckets: int) -> Column:
@@ -35,5 +55,21 @@ def bucket_sizes(frame: DataFrame, keys: Sequence[str], buckets: int) -> dict[in
     return dict(frame.groupBy(hash_bucket(keys, buckets)).count().collect())
 
 
-def _sql_settings(frame: DataFrame):
-    return frame.sparkSession._jsparkSession.sessionState().conf()
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    word = F.lit(_WORD_BYTES).cast("long")
+    if isinstance(kind, StructType):
+        return word + sum(_value_bytes(value[field.name], field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        return F.coalesce(F.aggregate(value, word, lambda size, item: size + _value_bytes(item, kind.elementType)), word)
+    if isinstance(kind, StringType | BinaryType):
+        return word + F.coalesce(F.octet_length(value), F.lit(0))
+    return word
+
+
+def _estimated_bytes(frame: DataFrame) -> int:
+    """The size that ``explain("cost")`` shows, which Spark takes from files and caches without running a job."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _sql_settings(spark: SparkSession):
+    return spark._jsparkSession.sessionState().conf()

@@ -1,40 +1,30 @@
-"""Merging of time spans that overlap or touch.
-
-Spans have a ``span_start`` and a ``span_end``. If each lasts at least some minutes, all that start in one
-slot of that length overlap, so a plain aggregation merges them before any shuffle. What is left to sort
-for a key is bounded by the time covered, however many spans the key has.
-"""
+"""Merging of spans that overlap or touch, for keys with any number of them."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stormcell.functions.times import minute_number
+from stormcell.functions.columns import floor_to
 
 
-def merge_within_slots(spans: DataFrame, keys: Sequence[str], shortest_minutes: int) -> DataFrame:
-    """One span per key and ``slot``, with the number of ``spans`` that it merges. Works on streams."""
-    slot = F.floor(minute_number(F.col("span_start")) / shortest_minutes)
-    return spans.groupBy(*keys, slot.alias("slot")).agg(
-        F.min("span_start").alias("span_start"),
-        F.max("span_end").alias("span_end"),
-        F.count("*").alias("spans"),
-    )
+def merge_spans(spans: DataFrame, keys: Sequence[str], shortest: int) -> DataFrame:
+    """One row per key and chain of overlapping or touching spans, with the number of ``spans`` in it.
 
+    Spans run from an integer ``span_start`` to a ``span_end`` at least ``shortest`` later. All that start in one
+    slot of that length therefore overlap, and a plain aggregation merges them before the shuffle. What is left
+    to sort for a key is bounded by the time covered, however many spans the key has.
+    """
+    bounds = [F.min("span_start").alias("span_start"), F.max("span_end").alias("span_end")]
+    slot = floor_to(F.col("span_start"), shortest).alias("slot")
+    slots = spans.groupBy(*keys, slot).agg(*bounds, F.count("*").alias("spans"))
 
-def merge_across_slots(slots: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One span per key and chain of slots whose spans overlap or touch."""
     in_order = Window.partitionBy(*keys).orderBy("span_start")
     reach = F.max("span_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        slots.withColumn("_opens", F.col("span_start") > reach)
-        .withColumn("_chain", F.count_if("_opens").over(in_order))
-        .groupBy(*keys, "_chain")
-        .agg(
-            F.min("span_start").alias("span_start"),
-            F.max("span_end").alias("span_end"),
-            F.sum("spans").alias("spans"),
-        )
-        .drop("_chain")
+        slots.withColumn("opens_chain", F.col("span_start") > reach)
+        .withColumn("chain", F.count_if("opens_chain").over(in_order))
+        .groupBy(*keys, "chain")
+        .agg(*bounds, F.sum("spans").alias("spans"))
+        .drop("chain")
     )

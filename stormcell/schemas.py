@@ -5,7 +5,9 @@ from dataclasses import dataclass
 
 from pyspark.sql.types import (
     BinaryType,
+    BooleanType,
     DataType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -17,6 +19,8 @@ from pyspark.sql.types import (
 
 TEXT = StringType()
 TIME = TimestampNTZType()
+DATE = DateType()
+FLAG = BooleanType()
 INT = IntegerType()
 LONG = LongType()
 DOUBLE = DoubleType()
@@ -28,6 +32,11 @@ def schema_of(**columns: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in columns.items()])
 
 
+def extended(schema: StructType, **columns: DataType) -> StructType:
+    """A schema with further columns at its end."""
+    return StructType([*schema, *schema_of(**columns)])
+
+
 def _text_schema(*names: str) -> StructType:
     return schema_of(**dict.fromkeys(names, TEXT))
 
@@ -88,7 +97,10 @@ POWER_FAILURE = "FALTA_ENERGIA"
 
 @dataclass(frozen=True)
 class TableSpec:
-    """Columns and constraints of a served table, whether a database or a folder holds it."""
+    """Columns and constraints of a served table, whether a database or a folder holds it.
+
+    ``stamp`` names the column for the time of writing, and ``time_column`` the one by which reads are split.
+    """
 
     name: str
     content: StructType
@@ -102,9 +114,10 @@ class TableSpec:
     @property
     def schema(self) -> StructType:
         """The content columns, followed by the time at which a row was written."""
-        return StructType([*self.content.fields, StructField(self.stamp, TIME)])
+        return extended(self.content, **{self.stamp: TIME})
 
 
+# The names, columns, keys, length limits and indexes of the two served tables.
 EVENTS = TableSpec(
     name="eventos_energia",
     content=schema_of(
@@ -155,6 +168,7 @@ ROLLUP = TableSpec(
     indexes=(("janela_inicio",),),
 )
 
+# The tables of a data folder, which the ready-made queries read.
 DATA_FOLDER = {
     "alarm_history": EVENTS.schema,
     "alarm_messages": MESSAGES,

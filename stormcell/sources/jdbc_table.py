@@ -5,7 +5,7 @@ table, so readers never see half of it, and neither a retried task nor a replaye
 statements are standard SQL.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import timedelta
@@ -70,7 +70,7 @@ class JdbcTable:
         """The rows, read in parallel: one indexed range per day that the table holds."""
         name, time = self._spec.name, f'"{self._spec.time_column}"'
         days = self._read(f'(SELECT DISTINCT CAST({time} AS DATE) AS "day" FROM {name}) AS days').collect()
-        ranges = [f"{time} >= '{day} 00:00:00' AND {time} < '{day + timedelta(1)} 00:00:00'" for day, in days]
+        ranges = [f"{time} >= '{day} 00:00:00' AND {time} < '{day + timedelta(1)} 00:00:00'" for (day,) in days]
         return self._read(name, ranges or None).coalesce(self._database.connections)
 
     def holds(self, batch: str | None) -> bool:
@@ -117,15 +117,19 @@ class JdbcTable:
     def _execute(self, *statements: str) -> int:
         """Run statements in one transaction and return the number of rows that the last one changed."""
         with self._transaction() as connection:
-            return [connection.createStatement().executeUpdate(statement) for statement in statements][-1]
+            changed = [connection.createStatement().executeUpdate(statement) for statement in statements]
+        return changed[-1]
 
     @contextmanager
     def _transaction(self) -> Iterator:
-        java = self._spark._jvm.java
-        login = java.util.Properties()
-        for name, value in self._database.properties.items():
+        jvm, properties = self._spark._jvm, self._database.properties
+        if "driver" in properties:
+            # Java doesn't see a JDBC class that came with --packages until Spark has registered it.
+            jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(properties["driver"])
+        login = jvm.java.util.Properties()
+        for name, value in properties.items():
             login.setProperty(name, value)
-        connection = java.sql.DriverManager.getConnection(self._database.url, login)
+        connection = jvm.java.sql.DriverManager.getConnection(self._database.url, login)
         try:
             connection.setAutoCommit(False)
             yield connection
@@ -135,5 +139,5 @@ class JdbcTable:
             connection.close()
 
 
-def _listed(names) -> str:
+def _listed(names: Iterable[str]) -> str:
     return ", ".join(f'"{name}"' for name in names)

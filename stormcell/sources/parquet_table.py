@@ -1,48 +1,53 @@
-"""Tables on plain Parquet that can be changed while they are read, and again after a crash.
+"""A sink of Parquet folders that can be changed while it is read, and again after a crash.
 
-Every change writes a new sub-folder and then a small JSON snapshot that lists the folders in use. Readers
-follow the newest snapshot, so they never see half a change, and a change that fails leaves no trace in the
-table. A table has one writer at a time.
+Spark's own save modes can't give the jobs this: an overwrite shows readers an empty folder, and an append
+doubles a replayed batch. So each change goes to a new sub-folder, and a small JSON manifest, written last,
+lists the folders in use. Readers follow the newest manifest. A table has one writer at a time.
 """
 
 import json
 import time
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from stormcell.scaling.joins import lookup_join, without_stored
-from stormcell.schemas import LONG
+from stormcell.schemas import LONG, extended
 from stormcell.sources.writes import write_counted
 from stormcell.storage import Folder, OwnEntry
 
+Notes = Mapping[str, str]
+
 _VERSION = "table_version"
 
 
 class _Part(NamedTuple):
+    """One written folder, and whether its rows take the place of earlier ones with their keys."""
+
     version: int
     rows: int
     overrides: bool
 
 
 @dataclass(frozen=True)
-class _Snapshot:
+class _Manifest:
     number: int = 0
     parts: tuple[_Part, ...] = ()
     batch: str | None = None
-    notes: Mapping[str, str | None] = field(default_factory=dict)
+    notes: Notes = field(default_factory=dict)
 
 
 class ParquetTable:
     """A table in a folder.
 
     Changes return the number of rows written. A stream labels them with its ``batch``; a change with the
-    label of the last one is a replay and is skipped. Folders that this object wrote and the table no longer
-    uses are removed once readers have had ``keep_seconds`` to finish.
+    label of the last one is a replay and is skipped. Beyond ``max_parts`` folders, the small ones are merged.
+    Folders that this object wrote and the table no longer uses are removed once readers have had
+    ``keep_seconds`` to finish.
     """
 
     def __init__(
@@ -59,84 +64,82 @@ class ParquetTable:
         self.key = tuple(key)
         self._spark = spark
         self._data = Folder(spark, folder)
-        self._snapshots = Folder(spark, self._data / "snapshots")
+        self._manifests = _manifest_folder(spark, folder)
         self._max_parts = max_parts
         self._keep_seconds = keep_seconds
         self._own_parts: dict[int, OwnEntry] = {}
-        self._own_snapshot: list[OwnEntry] = []
+        self._own_manifest: list[OwnEntry] = []
         self._retired: list[tuple[float, OwnEntry]] = []
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "ParquetTable":
         """An existing table, with the schema and key that its writer declared."""
-        stored = _newest_record(Folder(spark, Folder(spark, folder) / "snapshots"))
+        stored = _newest_record(_manifest_folder(spark, folder))
         if stored is None:
             raise FileNotFoundError(f"{folder} holds no table")
         return cls(spark, folder, StructType.fromJson(stored["schema"]), stored["key"])
 
     def exists(self) -> bool:
         """Whether the table has been created or written."""
-        return self._snapshot().number > 0
+        return self._manifest().number > 0
 
     def read(self) -> DataFrame:
         """The rows as they stand now. Later changes don't affect the returned frame."""
-        return self._scan(self._snapshot().parts)
+        return self._scan(self._manifest().parts)
 
     def holds(self, batch: str | None) -> bool:
         """Whether the last change was made for this batch."""
-        return batch is not None and self._snapshot().batch == batch
+        return batch is not None and self._manifest().batch == batch
 
-    def notes(self) -> Mapping[str, str | None]:
+    def notes(self) -> Notes:
         """The notes that were last committed together with appended rows."""
-        return self._snapshot().notes
+        return self._manifest().notes
 
     def create(self) -> None:
         """Make the table exist and be empty."""
-        self._commit(_Snapshot(self._snapshot().number))
+        self._commit(_Manifest(self._manifest().number))
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> int:
         """Swap the whole content for these rows."""
-        return self._add(rows, batch, onto=())
+        return self._add(rows, batch, keep_stored=False)
 
-    def append(
-        self, rows: DataFrame, batch: str | None = None, notes: Mapping[str, str | None] | None = None
-    ) -> int:
-        """Add rows, and keep any ``notes`` in the same commit."""
+    def append(self, rows: DataFrame, batch: str | None = None, notes: Callable[[], Notes] | None = None) -> int:
+        """Add rows. ``notes`` is called once they are written, and its result is committed together with them."""
         return self._add(rows, batch, notes=notes)
 
     def insert_new(self, rows: DataFrame, batch: str | None = None) -> int:
         """Add the rows, one per key, whose key the table lacks."""
-        return self._add(without_stored(rows, self.read(), self._declared_key()), batch)
+        self._require_key()
+        return self._add(without_stored(rows, self.read(), self.key), batch)
 
     def upsert(self, rows: DataFrame, batch: str | None = None) -> int:
         """Let these rows take the place of all stored rows with their keys. Only they are written."""
-        self._declared_key()
+        self._require_key()
         return self._add(rows, batch, overrides=True)
 
-    def _declared_key(self) -> tuple[str, ...]:
+    def _require_key(self) -> None:
         if not self.key:
             raise ValueError(f"the table in {self._data.path} has no key")
-        return self.key
 
     def _add(
         self,
         rows: DataFrame,
         batch: str | None,
         *,
-        onto: tuple[_Part, ...] | None = None,
+        keep_stored: bool = True,
         overrides: bool = False,
-        notes: Mapping[str, str | None] | None = None,
+        notes: Callable[[], Notes] | None = None,
     ) -> int:
-        before = self._snapshot()
+        before = self._manifest()
         if batch is not None and before.batch == batch:
             return 0
         part = self._write_part(rows, overrides)
-        parts = before.parts if onto is None else onto
+        parts = before.parts if keep_stored else ()
         if part.rows:
-            parts = self._compacted((*parts, part))
+            parts = self._with_few_parts((*parts, part))
         else:
             self._own_parts.pop(part.version).remove()
-        after = replace(before, parts=parts, notes=before.notes if notes is None else notes)
+        after = replace(before, parts=parts, notes=notes() if notes else before.notes)
         if after != before or not before.number:
             self._commit(replace(after, batch=batch))
         return part.rows
@@ -149,17 +152,20 @@ class ParquetTable:
         count = write_counted(rows.select(*self.schema.names), lambda writer: writer.parquet(self._data / name))
         return _Part(version, count, overrides)
 
-    def _compacted(self, parts: tuple[_Part, ...]) -> tuple[_Part, ...]:
+    def _with_few_parts(self, parts: tuple[_Part, ...]) -> tuple[_Part, ...]:
         """Merge the recent small parts when there are too many, leaving the large early ones alone."""
         if len(parts) <= self._max_parts:
             return parts
         kept = 0
-        while kept < len(parts) - 2 and parts[kept].rows > sum(part.rows for part in parts[kept + 1:]):
+        while kept < len(parts) - 2 and parts[kept].rows > sum(part.rows for part in parts[kept + 1 :]):
             kept += 1
         recent = parts[kept:]
         return (*parts[:kept], self._write_part(self._scan(recent), any(part.overrides for part in recent)))
 
     def _scan(self, parts: Sequence[_Part]) -> DataFrame:
+        if not parts:
+            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
+            return self._spark.range(1).select(*nulls).limit(0)
         rows = self._scan_with_versions(parts)
         if overriding := [part for part in parts[1:] if part.overrides]:
             newest = self._scan_with_versions(overriding).groupBy(*self.key).agg(F.max(_VERSION).alias("_newest"))
@@ -168,36 +174,39 @@ class ParquetTable:
         return rows.select(*self.schema.names)
 
     def _scan_with_versions(self, parts: Sequence[_Part]) -> DataFrame:
-        reader = self._spark.read.schema(StructType([*self.schema.fields, StructField(_VERSION, LONG)]))
-        if parts:
-            reader = reader.option("basePath", self._data.path)
+        reader = self._spark.read.schema(extended(self.schema, **{_VERSION: LONG})).option("basePath", self._data.path)
         return reader.parquet(*(self._data / f"{_VERSION}={part.version}" for part in parts))
 
-    def _snapshot(self) -> _Snapshot:
-        stored = _newest_record(self._snapshots)
+    def _manifest(self) -> _Manifest:
+        stored = _newest_record(self._manifests)
         if stored is None:
-            return _Snapshot()
+            return _Manifest()
         parts = tuple(_Part(*part) for part in stored["parts"])
-        return _Snapshot(stored["number"], parts, stored["batch"], stored["notes"])
+        return _Manifest(stored["number"], parts, stored["batch"], stored["notes"])
 
-    def _commit(self, snapshot: _Snapshot) -> None:
-        snapshot = replace(snapshot, number=snapshot.number + 1)
-        name = f"{snapshot.number:012d}.json"
-        entry = self._snapshots.new_entry(name)
-        record = asdict(snapshot) | {"schema": self.schema.jsonValue(), "key": self.key}
-        self._snapshots.write_text(name, json.dumps(record))
+    def _commit(self, manifest: _Manifest) -> None:
+        manifest = replace(manifest, number=manifest.number + 1)
+        name = f"{manifest.number:012d}.json"
+        entry = self._manifests.new_entry(name)
+        record = asdict(manifest) | {"schema": self.schema.jsonValue(), "key": self.key}
+        self._manifests.write_text(name, json.dumps(record))
 
-        unused = self._own_parts.keys() - {part.version for part in snapshot.parts}
-        self._retire([*self._own_snapshot, *(self._own_parts.pop(version) for version in unused)])
-        self._own_snapshot = [entry]
+        unused = self._own_parts.keys() - {part.version for part in manifest.parts}
+        self._retire([*self._own_manifest, *(self._own_parts.pop(version) for version in unused)])
+        self._own_manifest = [entry]
 
     def _retire(self, entries: Sequence[OwnEntry]) -> None:
         now = time.monotonic()
         self._retired += [(now + self._keep_seconds, entry) for entry in entries]
         while self._retired and self._retired[0][0] <= now:
-            self._retired.pop(0)[1].remove()
+            _, entry = self._retired.pop(0)
+            entry.remove()
+
+
+def _manifest_folder(spark: SparkSession, table_folder: str) -> Folder:
+    return Folder(spark, f"{table_folder}/manifests")
 
 
-def _newest_record(snapshots: Folder) -> dict | None:
-    names = [name for name in snapshots.names() if name.endswith(".json")]
-    return json.loads(snapshots.read_text(names[-1])) if names else None
+def _newest_record(manifests: Folder) -> dict | None:
+    names = [name for name in manifests.names() if name.endswith(".json")]
+    return json.loads(manifests.read_text(names[-1])) if names else None

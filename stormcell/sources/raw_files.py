@@ -23,8 +23,11 @@ _FILE = ("file_name", "modified_at")
 class RawFiles(Protocol):
     """A delivery of raw files."""
 
+    def heads(self, head_lines: int) -> DataFrame:
+        """One row with just the ``head`` for each file that has any content."""
+
     def chunks(self, head_lines: int) -> DataFrame:
-        """The files in chunks, at least one for each file that has any content."""
+        """The lines that follow the files' heads, in chunks."""
 
 
 @dataclass(frozen=True)
@@ -34,12 +37,15 @@ class FileTable:
     files: DataFrame
     chunk_lines: int = 2_000
 
+    def heads(self, head_lines: int) -> DataFrame:
+        """The files' heads; the rest of a file isn't decoded."""
+        first_bytes = F.substring_index(F.col("content").cast("string"), "\n", head_lines).cast("binary")
+        return self.files.select(*_FILE, F.transform(_raw_lines(first_bytes), _clean_line).alias("head"))
+
     def chunks(self, head_lines: int) -> DataFrame:
         """The files in chunks. They are shuffled only if the table is too small to occupy every core."""
-        lines = F.col("lines")
-        starts = F.sequence(
-            F.lit(head_lines + 1), F.greatest(F.size(lines), F.lit(head_lines + 1)), F.lit(self.chunk_lines)
-        )
+        lines, first = F.col("lines"), F.lit(head_lines + 1)
+        starts = F.sequence(first, F.greatest(F.size(lines), first), F.lit(self.chunk_lines))
 
         def chunk(start: Column) -> Column:
             return F.struct(
@@ -48,7 +54,7 @@ class FileTable:
                 F.slice(lines, start, self.chunk_lines).alias("lines"),
             )
 
-        split = self.files.select(*_FILE, F.split(_latin1(F.col("content")), "\n").alias("lines"))
+        split = self.files.select(*_FILE, _raw_lines(F.col("content")).alias("lines"))
         chunks = split.select(*_FILE, F.inline(F.transform(starts, chunk)))
         if leaves_cores_idle(self.files):
             chunks = chunks.repartition(shuffle_partitions(chunks.sparkSession), "file_name", "start")
@@ -63,39 +69,48 @@ class FileFolder:
     folder: str
     whole_file_bytes: int = 32 << 20
 
+    def heads(self, head_lines: int) -> DataFrame:
+        """The files' heads; of a large file, only the first split is read."""
+        heads = self._small_files().heads(head_lines)
+        return heads.unionByName(self._large_file_heads(head_lines)) if self._has_large_files() else heads
+
     def chunks(self, head_lines: int) -> DataFrame:
-        """The files in chunks."""
-        files = self.spark.read.format("binaryFile").load(self.folder)
-        is_large = F.col("length") > self.whole_file_bytes
-        chunks = FileTable(files.where(~is_large).select(*_file_columns(), "content")).chunks(head_lines)
-        if files.where(is_large).isEmpty():
+        """The files in chunks; each line of a large file is a chunk of its own."""
+        chunks = self._small_files().chunks(head_lines)
+        if not self._has_large_files():
             return chunks
-        return chunks.unionByName(self._large_file_chunks(head_lines))
+        early = self._numbered_first_splits().where(F.col("number") > head_lines).drop("number")
+        later = self._large_file_lines(F.col("_metadata.file_block_start") > 0)
+        lines = early.unionByName(later).select(*_FILE, F.array("line").alias("lines"))
+        return chunks.unionByName(lookup_join(lines, self._large_file_heads(head_lines), _FILE))
+
+    def _files(self) -> DataFrame:
+        return self.spark.read.format("binaryFile").load(self.folder)
+
+    def _has_large_files(self) -> bool:
+        return not self._files().where(F.col("length") > self.whole_file_bytes).isEmpty()
+
+    def _small_files(self) -> FileTable:
+        small = self._files().where(F.col("length") <= self.whole_file_bytes)
+        return FileTable(small.select(*_file_columns(), "content"))
 
-    def _large_file_chunks(self, head_lines: int) -> DataFrame:
+    def _large_file_lines(self, splits: Column) -> DataFrame:
+        text = self.spark.read.option("lineSep", "\n").text(self.folder)
+        chosen = text.where((F.col("_metadata.file_size") > self.whole_file_bytes) & splits)
+        return chosen.select(*_file_columns(), _latin1(F.col("value").cast("binary")).alias("line"))
+
+    def _numbered_first_splits(self) -> DataFrame:
         """Only the first split of a file is numbered, to tell its head from its other lines."""
-        lines = (
-            self.spark.read.option("lineSep", "\n")
-            .text(self.folder)
-            .where(F.col("_metadata.file_size") > self.whole_file_bytes)
-            .select(
-                *_file_columns(),
-                _latin1(F.col("value").cast("binary")).alias("line"),
-                (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
-            )
+        return (
+            self._large_file_lines(F.col("_metadata.file_block_start") == 0)
+            .withColumn("number", F.monotonically_increasing_id())
+            .withColumn("number", F.row_number().over(Window.partitionBy(*_FILE).orderBy("number")))
         )
-        numbered = (
-            lines.where("in_first_split")
-            .withColumn("slot", F.monotonically_increasing_id())
-            .withColumn("number", F.row_number().over(Window.partitionBy(*_FILE).orderBy("slot")))
-        )
-        in_head = F.col("number") <= head_lines
-        head = F.transform(F.sort_array(F.collect_list(F.struct("number", "line")))["line"], _clean_line)
-        heads = numbered.where(in_head).groupBy(*_FILE).agg(head.alias("head"))
 
-        first = numbered.select(*_FILE, F.when(in_head, F.array()).otherwise(F.array("line")).alias("lines"))
-        later = lines.where(~F.col("in_first_split")).select(*_FILE, F.array("line").alias("lines"))
-        return lookup_join(first.union(later), heads, _FILE)
+    def _large_file_heads(self, head_lines: int) -> DataFrame:
+        head = F.transform(F.sort_array(F.collect_list(F.struct("number", "line")))["line"], _clean_line)
+        first_lines = self._numbered_first_splits().where(F.col("number") <= head_lines)
+        return first_lines.groupBy(*_FILE).agg(head.alias("head"))
 
 
 def explode_lines(chunks: DataFrame) -> DataFrame:
@@ -115,5 +130,9 @@ def _latin1(content: Column) -> Column:
     return F.decode(content, "ISO-8859-1")
 
 
+def _raw_lines(content: Column) -> Column:
+    return F.split(_latin1(content), "\n")
+
+
 def _clean_line(line: Column) -> Column:
     return latin1_to_windows_1252(F.regexp_replace(line, r"\r\z", ""))

@@ -21,8 +21,8 @@ def register_records(files: RawFiles) -> DataFrame:
 
 def refused_register_files(files: RawFiles) -> DataFrame:
     """The ``file_name`` and ``reason`` of each file whose columns would shift if it were read by position."""
-    verdicts = files.chunks(head_lines=1).select("file_name", _refusal().alias("reason"))
-    return verdicts.where(F.col("reason").isNotNull()).distinct()
+    verdicts = files.heads(head_lines=1).select("file_name", _refusal().alias("reason"))
+    return verdicts.where(F.col("reason").isNotNull())
 
 
 def _refusal() -> Column:

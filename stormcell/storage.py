@@ -122,7 +122,7 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Compute a frame once for the length of a block. Its lineage stays, so lost parts are recomputed."""
     frame.persist()
     try:
-        frame.write.format("noop").mode("append").save()
+        frame.count()
         yield frame
     finally:
         frame.unpersist()

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from stormcell.functions.times import utc_now
 from stormcell.operators.constraints import (
@@ -19,18 +19,20 @@ from stormcell.operators.constraints import (
 )
 from stormcell.operators.messages import decode_alarms, first_of_each_id
 from stormcell.operators.rollups import PLACE, event_hour
-from stormcell.schemas import EVENTS, MESSAGE_KEY, MESSAGES, ROLLUP, TEXT, TableSpec
+from stormcell.schemas import EVENTS, MESSAGE_KEY, MESSAGES, ROLLUP, TEXT, TableSpec, extended
 from stormcell.sources.jdbc_table import Database, JdbcTable
 from stormcell.sources.parquet_table import ParquetTable
+from stormcell.sources.tables import Table
 from stormcell.storage import cached
 from stormcell.streaming.rollups import message_rollup
-from stormcell.streaming.runner import Schedule, Table, await_all, start, start_writing
+from stormcell.streaming.runner import Schedule, await_all, start, start_writing
 
 log = logging.getLogger(__name__)
 
 LIVE_INTERVAL = "10 seconds"
 
-_REJECTED_GROUPS = StructType([*ROLLUP.content.fields, StructField("reason", TEXT)])
+_REJECTED_GROUPS = extended(ROLLUP.content, reason=TEXT)
+_LOGGED_EVENTS = StructType([*(MESSAGES[name] for name in MESSAGE_KEY), *EVENTS.content])
 
 
 @dataclass(frozen=True)
@@ -119,7 +121,7 @@ def start_event_log(messages: DataFrame, folder: str, schedule: Schedule) -> Str
 
 def read_event_log(spark: SparkSession, folder: str) -> DataFrame:
     """The events of all batches that have been appended to a folder in full."""
-    return spark.read.schema(StructType([*(MESSAGES[name] for name in MESSAGE_KEY), *EVENTS.content])).parquet(folder)
+    return spark.read.schema(_LOGGED_EVENTS).parquet(folder)
 
 
 def start_console_views(messages: DataFrame, schedule: Schedule, shown_events: int = 10) -> Iterator[StreamingQuery]:

@@ -1,6 +1,8 @@
 """Streamed alarms checked against the register and against streamed gauge readings."""
 
-from pyspark.sql import DataFrame
+from contextlib import nullcontext
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,23 +10,23 @@ from stormcell.functions.columns import nan_as_null
 from stormcell.operators.messages import decode_alarms
 from stormcell.operators.rain import LOCALITY_HOUR, measured_readings
 from stormcell.operators.rollups import event_hour
-from stormcell.operators.stations import STATION_DETAILS, by_locality, one_row_per_station
-from stormcell.scaling.joins import lookup_join
-from stormcell.schemas import DOUBLE, LONG, MESSAGE_KEY, TEXT, TIME, schema_of
+from stormcell.operators.stations import LOCALITY, STATION_DETAILS, by_locality, one_row_per_station
+from stormcell.scaling.joins import Lookup, lookup_join
+from stormcell.schemas import DATE, DOUBLE, LONG, MESSAGE_KEY, TEXT, TIME, schema_of
 from stormcell.sources.parquet_table import ParquetTable
-from stormcell.storage import cached, materialize
+from stormcell.storage import cached
 from stormcell.streaming.rollups import placed_alarms
 from stormcell.streaming.runner import Schedule, start_writing
 
 _REGISTERED = {name: f"register_{name}" for name in STATION_DETAILS}
 _MESSAGE = {"msg_partition": LONG, "msg_offset": LONG}
-_LOCALITY_HOUR = {"uf": TEXT, "municipio": TEXT, "hora": TIME}
+_PLACE_AND_TIME = {"uf": TEXT, "municipio": TEXT, "hora": TIME, "day": DATE}
 
 _ENRICHED = schema_of(
     **_MESSAGE, id_alarme=TEXT, numero_estacao=TEXT, **dict.fromkeys(_REGISTERED.values(), TEXT), status=TEXT
 )
-_SEEN_ALARMS = schema_of(**_MESSAGE, **_LOCALITY_HOUR, reported_mm=DOUBLE, batch=TEXT)
-_SEEN_READINGS = schema_of(**_LOCALITY_HOUR, codigo_posto=TEXT, chuva_mm=DOUBLE)
+_SEEN_ALARMS = schema_of(**_MESSAGE, **_PLACE_AND_TIME, reported_mm=DOUBLE, batch=TEXT)
+_SEEN_READINGS = schema_of(**_PLACE_AND_TIME, codigo_posto=TEXT, chuva_mm=DOUBLE)
 _MATCHES = schema_of(**_MESSAGE, hora=TIME, reported_mm=DOUBLE, gauge_mm=DOUBLE, gauges=LONG)
 
 
@@ -33,19 +35,13 @@ def start_enrichment(messages: DataFrame, register: DataFrame, folder: str, sche
 
     The register is reduced to one row per station once, when the stream starts.
     """
-    stations = materialize(one_row_per_station(register).withColumnsRenamed(_REGISTERED))
+    stations = Lookup(one_row_per_station(register).withColumnsRenamed(_REGISTERED), ["numero_estacao"])
     table = ParquetTable(messages.sparkSession, folder, _ENRICHED)
-    agrees = (
-        F.col("prestadora").eqNullSafe(F.col("register_prestadora"))
-        & F.col("uf").eqNullSafe(F.col("register_uf"))
-        & F.upper("municipio").eqNullSafe(F.upper("register_municipio"))
-    )
-    status = F.when(F.isnull("register_rows"), "unknown").when(agrees, "match").otherwise("mismatch")
 
     def write(batch: DataFrame, label: str) -> int:
-        with cached(batch):
-            enriched = lookup_join(batch, stations, ["numero_estacao"], "left")
-            return table.append(enriched.withColumn("status", status), label)
+        # A salted join reads the batch twice: first to find the busy stations.
+        with nullcontext() if stations.fits_broadcast else cached(batch):
+            return table.append(stations.join(batch, "left").withColumn("status", _register_status()), label)
 
     fields = ("id_alarme", "numero_estacao", "prestadora", "municipio", "uf")
     alarms = decode_alarms(messages, *fields, keep=MESSAGE_KEY).where(F.col("numero_estacao").isNotNull())
@@ -58,29 +54,51 @@ def start_rain_matching(messages: DataFrame, readings: DataFrame, folder: str, s
     Spark's own join of two streams would pair every alarm with every reading of its hour, and keep a large
     city's hour in one state partition. Here both sides are stored as they come, and each batch matches
     alarms with one summary per locality-hour: its own alarms, and earlier ones whose hour has new readings.
+    Filters on the batch's range of days let the scans skip the stored files of other days.
     """
     spark = messages.sparkSession
     seen_alarms = ParquetTable(spark, f"{folder}/alarms", _SEEN_ALARMS)
     seen_readings = ParquetTable(spark, f"{folder}/readings", _SEEN_READINGS)
     matches = ParquetTable(spark, folder, _MATCHES, MESSAGE_KEY)
-    is_reading = F.col("chuva_mm").isNotNull()
+    day, is_reading = F.col("day"), F.col("chuva_mm").isNotNull()
 
     def write(batch: DataFrame, label: str) -> int:
         with cached(batch):
             seen_alarms.append(batch.where(~is_reading).withColumn("batch", F.lit(label)), label)
             seen_readings.append(batch.where(is_reading), label)
+            all_days, reading_days = batch.agg(_range_of(day), _range_of(F.when(is_reading, day))).first()
+
             touched = batch.groupBy(*LOCALITY_HOUR).agg(F.bool_or(is_reading).alias("has_new_readings"))
             summaries = (
-                lookup_join(seen_readings.read(), touched, LOCALITY_HOUR)
+                lookup_join(seen_readings.read().where(day.between(*all_days)), touched, LOCALITY_HOUR)
                 .groupBy(*LOCALITY_HOUR, "has_new_readings")
                 .agg(F.max("chuva_mm").alias("gauge_mm"), F.count_distinct("codigo_posto").alias("gauges"))
             )
-            matched = lookup_join(seen_alarms.read(), summaries, LOCALITY_HOUR)
-            return matches.upsert(matched.where(F.col("has_new_readings") | (F.col("batch") == label)), label)
+            is_new = F.col("batch") == label
+            candidates = seen_alarms.read().where(is_new | day.between(*reading_days))
+            matched = lookup_join(candidates, summaries, LOCALITY_HOUR).where(is_new | F.col("has_new_readings"))
+            return matches.upsert(matched, label)
+
+    return start_writing(_alarms_and_readings(messages, readings), "append", matches, write, schedule)
+
 
-    reported = nan_as_null(F.col("chuva_mm_no_momento")).alias("reported_mm")
-    alarms = by_locality(placed_alarms(messages, "chuva_mm_no_momento", keep=MESSAGE_KEY))
-    both = alarms.select(*MESSAGE_KEY, "uf", "municipio", event_hour("hora"), reported).unionByName(
-        measured_readings(by_locality(readings)).select(*_SEEN_READINGS.names), allowMissingColumns=True
+def _register_status() -> Column:
+    agrees = (
+        F.col("prestadora").eqNullSafe(F.col("register_prestadora"))
+        & F.col("uf").eqNullSafe(F.col("register_uf"))
+        & F.upper("municipio").eqNullSafe(F.upper("register_municipio"))
     )
-    return start_writing(both, "append", matches, write, schedule)
+    return F.when(F.isnull("register_rows"), "unknown").when(agrees, "match").otherwise("mismatch")
+
+
+def _alarms_and_readings(messages: DataFrame, readings: DataFrame) -> DataFrame:
+    """Both streams as one, so that they share a checkpoint. Only the readings have ``chuva_mm``."""
+    alarms = by_locality(placed_alarms(messages, "chuva_mm_no_momento", keep=MESSAGE_KEY)).select(
+        *MESSAGE_KEY, *LOCALITY, event_hour("hora"), nan_as_null(F.col("chuva_mm_no_momento")).alias("reported_mm")
+    )
+    measured = measured_readings(by_locality(readings)).select(*LOCALITY_HOUR, "codigo_posto", "chuva_mm")
+    return alarms.unionByName(measured, allowMissingColumns=True).withColumn("day", F.col("hora").cast("date"))
+
+
+def _range_of(values: Column) -> Column:
+    return F.array(F.min(values), F.max(values))

@@ -1,14 +1,13 @@
 """Side tables that show how the stream is doing: its late alarms and a log of its batches."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType
 
-from stormcell.functions.times import at, hours, minutes
+from stormcell.functions.times import EARLIEST_TIME, at, hours, minutes
 from stormcell.operators.messages import decode_alarms
 from stormcell.operators.rollups import PLACE, event_hour
-from stormcell.schemas import LONG, MESSAGE_KEY, TEXT, TIME, schema_of
+from stormcell.schemas import DATE, LONG, MESSAGE_KEY, TEXT, TIME, schema_of
 from stormcell.sources.parquet_table import ParquetTable
 from stormcell.storage import cached
 from stormcell.streaming.replay import arrival_day
@@ -20,7 +19,7 @@ _LATE_ALARMS = schema_of(
     msg_partition=LONG, msg_offset=LONG, id_alarme=TEXT, municipio=TEXT, uf=TEXT, timestamp_evento=TIME, watermark=TIME
 )
 _BATCH_LOG = schema_of(
-    batch_day=DateType(),
+    batch_day=DATE,
     input_rows=LONG,
     untimed_rows=LONG,
     groups_touched=LONG,
@@ -34,18 +33,17 @@ def start_late_alarms(
 ) -> StreamingQuery:
     """Append the alarms that the watermarked rollups drop, each with the watermark that it fell behind.
 
-    Spark discards such rows without showing them, so this stream keeps a watermark of its own. It is
-    committed together with each batch's rows, and so survives a restart.
+    Spark discards such rows without showing them, so this stream keeps a watermark of its own. It is observed
+    while a batch's rows are written and committed together with them, and so survives a restart.
     """
     table = ParquetTable(messages.sparkSession, folder, _LATE_ALARMS)
 
     def write(alarms: DataFrame, label: str) -> int:
-        watermark = at(table.notes().get("watermark"))
+        watermark = at(table.notes().get("watermark", EARLIEST_TIME))
         moved = F.greatest(watermark, F.max("timestamp_evento") - minutes(lateness_minutes))
-        with cached(alarms):
-            notes = {"watermark": alarms.agg(moved.cast("string")).first()[0]}
-            late = alarms.where(event_hour() + hours(1) <= watermark).withColumn("watermark", watermark)
-            return table.append(late, label, notes)
+        seen = Observation()
+        late = alarms.observe(seen, moved.cast("string").alias("watermark")).where(event_hour() + hours(1) <= watermark)
+        return table.append(late.withColumn("watermark", watermark), label, notes=lambda: seen.get)
 
     return start_writing(placed_alarms(messages, "id_alarme", keep=MESSAGE_KEY), "append", table, write, schedule)
 

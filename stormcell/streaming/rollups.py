@@ -36,9 +36,14 @@ def message_rollup(messages: DataFrame) -> DataFrame:
 
 def start_rollup_view(messages: DataFrame, folder: str, schedule: Schedule) -> StreamingQuery:
     """Write the whole hourly view, ordered by hour, after each batch."""
-    view = message_rollup(messages).orderBy("janela_inicio")
-    table = ParquetTable(messages.sparkSession, folder, view.schema)
-    return start_writing(view, "complete", table, table.replace, schedule)
+    table = ParquetTable(messages.sparkSession, folder, ROLLUP.content)
+
+    def write(view: DataFrame, label: str) -> int:
+        # A sort samples its input first, which would otherwise update and save the state twice.
+        with cached(view):
+            return table.replace(view.orderBy(*ROLLUP.key), label)
+
+    return start_writing(message_rollup(messages), "complete", table, write, schedule)
 
 
 def start_operator_rollup(

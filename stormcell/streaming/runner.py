@@ -10,13 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stormcell.session import on_one_machine, session_settings, shuffle_partitions
-from stormcell.sources.jdbc_table import JdbcTable
-from stormcell.sources.parquet_table import ParquetTable
+from stormcell.sources.tables import Table
 from stormcell.storage import Folder, scratch_scope
 
 log = logging.getLogger(__name__)
 
-Table = ParquetTable | JdbcTable
 BatchWriter = Callable[[DataFrame, str], int]
 
 _POLL_SECONDS = 0.05
@@ -68,7 +66,8 @@ def start_writing(
             log.info("%s: batch %d was written before", schedule.checkpoint, number)
             return
         with scratch_scope():
-            log.info("%s: batch %d wrote %d rows", schedule.checkpoint, number, write(rows, label))
+            written = write(rows, label)
+        log.info("%s: batch %d wrote %d rows", schedule.checkpoint, number, written)
 
     return start(spark, stream.writeStream.outputMode(mode).foreachBatch(write_batch), schedule)
 
@@ -105,6 +104,8 @@ def _stream_settings(spark: SparkSession, schedule: Schedule) -> dict[str, str]:
         # Each stream has one stateful step. Declaring that makes Spark judge lateness by the batch's own
         # watermark; otherwise it uses the previous one, and what is dropped depends on idle triggers.
         "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+        # Sessions are merged before the shuffle as well, so that one station's flood doesn't reach one task.
+        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
         "spark.sql.streaming.noDataMicroBatches.enabled": str(schedule.closing_batches).lower(),
     }
     if on_one_machine(spark):

@@ -7,37 +7,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stormcell.functions.times import minutes
+from stormcell.functions.times import to_instant
 from stormcell.operators.messages import decode_alarms
 from stormcell.operators.rain import LOCALITY_HOUR
 from stormcell.operators.rollups import event_hour
 from stormcell.operators.stations import LOCALITY, locality_sizes, locality_stations
-from stormcell.operators.weather_impact import MassOutage, affected_by_hour
-from stormcell.scaling.joins import lookup_join
-from stormcell.scaling.spans import merge_across_slots, merge_within_slots
+from stormcell.operators.weather_impact import STANDARD_MASS_OUTAGE, MassOutage, affected_by_hour
+from stormcell.scaling.joins import Lookup
 from stormcell.schemas import ARRIVAL_ORDER, LONG, TEXT, TIME, schema_of
 from stormcell.sources.parquet_table import ParquetTable
 from stormcell.storage import cached, materialize
 from stormcell.streaming.runner import Schedule, start_writing
 from stormcell.streaming.state import added_to_stored, new_keys
 
-_STATION = ["numero_estacao"]
-_BURSTS = schema_of(numero_estacao=TEXT, first_event=TIME, last_event=TIME, messages=LONG)
 _AFFECTED = schema_of(uf=TEXT, municipio=TEXT, hora=TIME, affected=LONG)
 _ALERTS = schema_of(uf=TEXT, municipio=TEXT, janela_inicio=TIME, stations=LONG, affected=LONG)
 
 
 def start_station_status(messages: DataFrame, folder: str, schedule: Schedule) -> StreamingQuery:
     """Keep each station's number of messages and its latest alarm: by event time, then by arrival."""
-    shown = ("id_alarme", "tipo_alarme", "timestamp_evento", "timestamp_fim_estimado")
-    latest = F.max_by(F.struct(*shown), F.struct("timestamp_evento", *ARRIVAL_ORDER))
+    details = ("id_alarme", "tipo_alarme", "timestamp_evento", "timestamp_fim_estimado")
+    latest = F.max_by(F.struct(*details), F.struct("timestamp_evento", *ARRIVAL_ORDER))
     status = (
         _station_alarms(messages, "id_alarme", "tipo_alarme", "timestamp_fim_estimado")
-        .groupBy(*_STATION)
+        .groupBy("numero_estacao")
         .agg(F.count("*").alias("messages"), latest.alias("latest"))
-        .select(*_STATION, "messages", "latest.*")
+        .select("numero_estacao", "messages", "latest.*")
     )
-    table = ParquetTable(messages.sparkSession, folder, status.schema, _STATION)
+    table = ParquetTable(messages.sparkSession, folder, status.schema, ["numero_estacao"])
     return start_writing(status, "update", table, table.upsert, schedule)
 
 
@@ -46,34 +43,40 @@ def start_bursts(
 ) -> StreamingQuery:
     """Keep each station's bursts: runs of alarms with no more than ``gap_minutes`` between them.
 
-    The state sums up alarms in fixed slots as long as the gap, which a flood of messages can't enlarge. The
-    bursts of the stations that a batch touches are chained anew from their slots, so a late alarm can join
-    two of them.
+    A late alarm can join two bursts, so the table is replaced after each batch. Every task merges its own
+    alarms into sessions before the shuffle, so a flooding station reaches its state as a few rows per task.
     """
-    spark, time, gap = messages.sparkSession, F.col("timestamp_evento"), minutes(gap_minutes)
-    spans = _station_alarms(messages).withColumns({"span_start": time, "span_end": time + gap})
-    changed_slots = merge_within_slots(spans, _STATION, gap_minutes)
-    slots = ParquetTable(spark, f"{folder}/slots", changed_slots.schema, [*_STATION, "slot"])
-    bursts = ParquetTable(spark, folder, _BURSTS, _STATION)
-
-    def write(changed: DataFrame, label: str) -> int:
-        with cached(changed):
-            slots.upsert(changed, label)
-            touched = lookup_join(slots.read(), changed.select(*_STATION).distinct(), _STATION, "left_semi")
-            chains = merge_across_slots(touched, _STATION).where(F.col("spans") >= least_messages)
-            found = {"first_event": F.col("span_start"), "last_event": F.col("span_end") - gap, "messages": F.col("spans")}
-            return bursts.upsert(chains.withColumns(found), label)
-
-    return start_writing(changed_slots, "update", bursts, write, schedule)
+    session = F.session_window(to_instant(F.col("timestamp_evento")), f"{gap_minutes} minutes")
+    bursts = (
+        _station_alarms(messages)
+        .groupBy("numero_estacao", session)
+        .agg(
+            F.min("timestamp_evento").alias("first_event"),
+            F.max("timestamp_evento").alias("last_event"),
+            F.count("*").alias("messages"),
+        )
+        .where(F.col("messages") >= least_messages)
+        .drop("session_window")
+    )
+    table = ParquetTable(messages.sparkSession, folder, bursts.schema)
+    return start_writing(bursts, "complete", table, table.replace, schedule)
 
 
 def start_mass_outage_alerts(
-    messages: DataFrame, register: DataFrame, folder: str, schedule: Schedule, threshold: MassOutage = MassOutage()
+    messages: DataFrame,
+    register: DataFrame,
+    folder: str,
+    schedule: Schedule,
+    threshold: MassOutage = STANDARD_MASS_OUTAGE,
 ) -> StreamingQuery:
-    """Raise one alert per locality and hour in the batch that makes it a mass outage; later ones update it."""
+    """Raise one alert per locality and hour in the batch that makes it a mass outage; later ones update it.
+
+    The stream's state remembers which station has alarmed in which hour, so that each is counted once, and a
+    working table holds the counts so far. The register is read once, when the stream starts.
+    """
     spark = messages.sparkSession
     stations = materialize(locality_stations(register))
-    sizes = materialize(locality_sizes(stations))
+    sizes = Lookup(locality_sizes(stations), LOCALITY)
     affected = ParquetTable(spark, f"{folder}/affected", _AFFECTED, LOCALITY_HOUR)
     alerts = ParquetTable(spark, folder, _ALERTS, [*LOCALITY, "janela_inicio"])
     if not alerts.exists():
@@ -82,15 +85,15 @@ def start_mass_outage_alerts(
     def write(new_station_hours: DataFrame, label: str) -> int:
         with cached(new_station_hours), cached(affected_by_hour(new_station_hours, stations)) as added:
             totals = added_to_stored(affected, added, F.sum("affected").alias("affected"))
-            reached = lookup_join(totals, sizes, LOCALITY).where(threshold.reached())
+            reached = sizes.join(totals).where(threshold.reached())
             written = alerts.upsert(reached.withColumnRenamed("hora", "janela_inicio"), label)
             affected.upsert(totals, label)
             return written
 
-    station_hours = _station_alarms(messages).select(*_STATION, event_hour("hora"))
+    station_hours = _station_alarms(messages).select("numero_estacao", event_hour("hora"))
     return start_writing(new_keys(station_hours, station_hours.columns), "update", affected, write, schedule)
 
 
 def _station_alarms(messages: DataFrame, *fields: str) -> DataFrame:
-    needed = [*_STATION, "timestamp_evento"]
+    needed = ["numero_estacao", "timestamp_evento"]
     return decode_alarms(messages, *needed, *fields).dropna(subset=needed)
