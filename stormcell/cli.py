@@ -14,8 +14,11 @@ from pyspark.sql import SparkSession
 from stormcell.functions.bands import STANDARD_RULE, Band, RiskRule
 from stormcell.functions.places import Locality
 from stormcell.functions.times import Period
-from stormcell.jobs import backfill, dashboard, publishing, rain, register, storm
+from stormcell.jobs import dashboard, publishing, rain, register, storm
+from stormcell.jobs.archive import AlarmArchive
+from stormcell.jobs.quarantine import split_messages
 from stormcell.jobs.reporting import preview
+from stormcell.jobs.rollup_merge import ExactRollup
 from stormcell.plans import scenario
 from stormcell.plans.catalog import QUERIES
 from stormcell.schemas import OUTAGES
@@ -113,17 +116,17 @@ def keep_view(spark: SparkSession, args: Arguments) -> None:
 
 def quarantine(spark: SparkSession, args: Arguments) -> None:
     """Split the topic's messages into accepted and rejected ones."""
-    backfill.quarantine(_topic(spark, args).read(), args.output)
+    split_messages(_topic(spark, args).read(), args.output)
 
 
 def archive(spark: SparkSession, args: Arguments) -> None:
     """Add the topic's new alarms to an archive with one folder per day."""
-    backfill.AlarmArchive(spark, args.output).backfill(_topic(spark, args).read())
+    AlarmArchive(spark, args.output).backfill(_topic(spark, args).read())
 
 
 def merge_rollup(spark: SparkSession, args: Arguments) -> None:
     """Merge the topic's new alarms into exact hourly figures."""
-    backfill.ExactRollup(spark, args.output).merge(_topic(spark, args).read())
+    ExactRollup(spark, args.output).merge(_topic(spark, args).read())
 
 
 def refresh_dashboard(spark: SparkSession, args: Arguments) -> None:

@@ -26,6 +26,9 @@ class MassOutage:
         return (affected >= self.least_stations) & (affected * 100 >= F.col("stations") * self.least_percent)
 
 
+STANDARD_MASS_OUTAGE = MassOutage()
+
+
 def affected_by_hour(station_hours: DataFrame, stations: DataFrame) -> DataFrame:
     """For each locality and hour, how many of its ``stations`` are among the alarmed ones: ``affected``."""
     located = station_hours.join(stations, "numero_estacao")
@@ -114,7 +117,7 @@ def dry_weather_outages(
     readings: DataFrame,
     events: DataFrame,
     dry_hours: int = 3,
-    threshold: MassOutage = MassOutage(),
+    threshold: MassOutage = STANDARD_MASS_OUTAGE,
     rule: RiskRule = STANDARD_RULE,
 ) -> DataFrame:
     """The mass outages at the end of some hours that were all measured and free of heavy rain."""

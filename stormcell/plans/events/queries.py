@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stormcell.jobs.backfill import AlarmArchive, ExactRollup
+from stormcell.jobs.archive import AlarmArchive
 from stormcell.jobs.dashboard import outages_to_dashboard, refresh_dashboard
+from stormcell.jobs.rollup_merge import ExactRollup
 from stormcell.models.alarm_load import forecast_alarm_load
 from stormcell.operators import dashboard, downtime, estimates, event_audit, rollups
 from stormcell.plans.scenario import HELD_OUT, STORED_DAYS, TRAINING

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormcell.jobs.backfill import quarantine
 from stormcell.jobs.publishing import publish_outages
-from stormcell.operators import estimates, topic_audit
+from stormcell.jobs.quarantine import split_messages
+from stormcell.operators import estimates, schema_drift, topic_audit
 from stormcell.operators.constraints import constraint_report
 from stormcell.operators.messages import decode_alarms
 from stormcell.schemas import ALARM_BODY, EVENTS, MESSAGE_KEY
@@ -33,7 +33,7 @@ def alarm_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alarm_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the messages by whether the event table can hold them, and list the rejects."""
-    screening = quarantine(Datasets(spark, data_dir).messages, f"{scratch_folder(spark, 'screening')}/messages")
+    screening = split_messages(Datasets(spark, data_dir).messages, f"{scratch_folder(spark, 'screening')}/messages")
     return screening.rejected.select(*MESSAGE_KEY, "reason", "id_alarme", F.length("msg_value").alias("body_bytes"))
 
 
@@ -51,7 +51,7 @@ def alarm_redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alarm_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that publishers actually send."""
-    return topic_audit.schema_drift(Datasets(spark, data_dir).messages)
+    return schema_drift.field_types(Datasets(spark, data_dir).messages)
 
 
 def topic_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,7 @@ def test_register_records_are_read_by_position(delivery):
         '"Empresa; nome"' + ";x" * 14,
         'São – “Um”;;007;; MG ;;;;"Rua A; lote 4"',
         "",
-        "#Dois\;" + ";".join(map(str, range(2, 18))) + "\r",
+        "#Dois\\;" + ";".join(map(str, range(2, 18))) + "\r",
         "\r",
         "Três;;9",
     ]

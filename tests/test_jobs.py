@@ -12,9 +12,11 @@ from stormcell.functions.bands import Band, RiskRule
 from stormcell.functions.places import Locality
 from stormcell.functions.times import Period
 from stormcell.jobs import rain, register
-from stormcell.jobs.backfill import AlarmArchive, ExactRollup, quarantine
+from stormcell.jobs.archive import AlarmArchive
 from stormcell.jobs.dashboard import outages_to_dashboard, refresh_dashboard
 from stormcell.jobs.publishing import publish_outages
+from stormcell.jobs.quarantine import split_messages
+from stormcell.jobs.rollup_merge import ExactRollup
 from stormcell.jobs.storm import sample_storm_outages
 from stormcell.operators.rollups import exact_rollup
 from stormcell.plans.topic.queries import alarm_publish_job
@@ -162,7 +164,7 @@ def test_a_station_keeps_one_partition_and_its_order_though_many_tasks_write_it(
 
 def test_every_message_lands_in_exactly_one_output(spark, awkward_data, tmp_path):
     messages = Datasets(spark, awkward_data).messages
-    accepted, rejected = quarantine(messages, str(tmp_path / "out"))
+    accepted, rejected = split_messages(messages, str(tmp_path / "out"))
     assert sorted(rows_of(accepted, *MESSAGE_KEY) + rows_of(rejected, *MESSAGE_KEY)) == rows_of(messages, *MESSAGE_KEY)
     raw = [*MESSAGE_KEY, "msg_value"]
     assert rejected.select(raw).exceptAll(messages.select(raw)).isEmpty()

@@ -7,13 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from stormcell.operators.constraints import constraint_report, screen_messages
-from stormcell.operators.messages import (
-    alarm_body,
-    body_field_types,
-    decode_alarms,
-    first_of_each_id,
-    outages_as_alarms,
-)
+from stormcell.operators.messages import alarm_body, decode_alarms, first_of_each_id, outages_as_alarms
+from stormcell.operators.schema_drift import field_types
 from stormcell.schemas import ALARM_BODY, EVENTS, MESSAGES, OUTAGES, ROLLUP
 from tests.building import body, feb, frame, message, outage, rows_of
 
@@ -96,7 +91,7 @@ def test_field_types_are_those_that_were_written(spark):
     members = ", ".join(f'"{name}": {text}' for name, text, _ in fields)
     messages = messages_of(spark, f'{{"again": 1, {members}, "again": "x"}}'.encode(), b"[1]", b'{"cut": "')
     expected = [("again", "string"), *((name, kind) for name, _, kind in fields)]
-    assert rows_of(body_field_types(messages), "field_name", "json_type") == sorted(expected)
+    assert rows_of(field_types(messages), "field_name", "json_type") == sorted(expected)
 
 
 def test_a_body_has_all_fields_in_plain_utf8(spark):

@@ -76,7 +76,7 @@ def test_a_failed_change_leaves_the_table_as_it_was(table, pairs):
 
 
 def test_replayed_and_empty_batches_write_nothing(tmp_path, table, pairs):
-    table.append(pairs(("a", 1)), "stream/0", notes={"seen": "a"})
+    table.append(pairs(("a", 1)), "stream/0", notes=lambda: {"seen": "a"})
     files = set(tmp_path.rglob("*"))
     assert table.append(pairs(("a", 1)), "stream/0") == 0
     assert table.append(pairs(), "stream/1") == 0
