@@ -21,18 +21,19 @@ from stormcell.jobs.reporting import preview
 from stormcell.jobs.rollup_merge import ExactRollup
 from stormcell.plans import scenario
 from stormcell.plans.catalog import QUERIES
-from stormcell.schemas import OUTAGES
+from stormcell.schemas import OUTAGES, READINGS
 from stormcell.session import build_session
 from stormcell.sources.jdbc_table import Database
 from stormcell.sources.outage_csv import write_outage_csv
 from stormcell.sources.raw_files import FileFolder
 from stormcell.sources.topics import FolderTopic, KafkaTopic, Topic
-from stormcell.streaming import consumer, monitoring, rollups, stations
+from stormcell.streaming import consumer, enrichment, monitoring, rollups, stations
 from stormcell.streaming.runner import Schedule, await_all
 
 Arguments = argparse.Namespace
 
 _VIEWS = {
+    "event-log": consumer.start_event_log,
     "rollup": rollups.start_rollup_view,
     "operator-rollup": rollups.start_operator_rollup,
     "rollup-upserts": rollups.start_rollup_upserts,
@@ -114,6 +115,24 @@ def keep_view(spark: SparkSession, args: Arguments) -> None:
     await_all([_VIEWS[args.view](_topic(spark, args).stream(), args.output, _schedule(args))])
 
 
+def enrich(spark: SparkSession, args: Arguments) -> None:
+    """Keep a table of the topic's alarms with what the stored register says about their stations."""
+    stored = register.stored_register(spark, args.register)
+    await_all([enrichment.start_enrichment(_topic(spark, args).stream(), stored, args.output, _schedule(args))])
+
+
+def alert(spark: SparkSession, args: Arguments) -> None:
+    """Keep a table of the hours in which many of a locality's registered stations alarm."""
+    stored = register.stored_register(spark, args.register)
+    await_all([stations.start_mass_outage_alerts(_topic(spark, args).stream(), stored, args.output, _schedule(args))])
+
+
+def match_rain(spark: SparkSession, args: Arguments) -> None:
+    """Keep a table of the topic's alarms with the gauge readings that arrive in a Parquet folder."""
+    readings = spark.readStream.schema(READINGS).parquet(args.readings)
+    await_all([enrichment.start_rain_matching(_topic(spark, args).stream(), readings, args.output, _schedule(args))])
+
+
 def quarantine(spark: SparkSession, args: Arguments) -> None:
     """Split the topic's messages into accepted and rejected ones."""
     split_messages(_topic(spark, args).read(), args.output)
@@ -135,9 +154,9 @@ def refresh_dashboard(spark: SparkSession, args: Arguments) -> None:
 
 
 def show_dashboard(spark: SparkSession, args: Arguments) -> None:
-    """Print the dashboard's panels for one municipality."""
-    for name, rows in dashboard.panels(_tables(spark, args).events.read(), municipio=args.municipio).items():
-        preview(name, rows.orderBy(dashboard.PANEL_ORDER[name]), 200)
+    """Print one municipality's dashboard straight from the consumer's tables."""
+    for name, rows in dashboard.live_panels(_tables(spark, args), args.municipio).items():
+        preview(name, rows, args.rows)
 
 
 def run_chain(spark: SparkSession, args: Arguments) -> None:
@@ -186,11 +205,14 @@ def build_parser() -> argparse.ArgumentParser:
     command(consume, "tables", "checkpoint", options=[stream])
     command(watch, "checkpoint", options=[stream])
     command(keep_view, "output", "checkpoint", options=[stream]).add_argument("--view", choices=_VIEWS, required=True)
+    command(enrich, "register", "output", "checkpoint", options=[stream])
+    command(alert, "register", "output", "checkpoint", options=[stream])
+    command(match_rain, "readings", "output", "checkpoint", options=[stream])
     command(quarantine, "output", options=[topic])
     command(archive, "output", options=[topic])
     command(merge_rollup, "output", options=[topic])
     command(refresh_dashboard, "tables", "output")
-    command(show_dashboard, "tables", "municipio")
+    command(show_dashboard, "tables", "municipio").add_argument("--rows", type=int, default=200, help="rows per panel")
     command(run_chain, "outages", "output")
     _add_query_options(command(query))
     return parser

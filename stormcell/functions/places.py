@@ -85,5 +85,10 @@ def box_gap_km(one: Column, other: Column) -> Column:
     ])
 
 
+def farthest_km(box: Column, point: Column) -> Column:
+    """The greatest straight distance that a point of a box can have from a given point."""
+    return _length([F.greatest(point[axis] - box["low"][axis], box["high"][axis] - point[axis]) for axis in AXES])
+
+
 def _length(components: list[Column]) -> Column:
     return F.sqrt(sum(F.pow(component, 2) for component in components))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from stormcell.functions.times import Period
 from stormcell.jobs.publishing import publish_csv_folder
 from stormcell.operators import dashboard
+from stormcell.schemas import ROLLUP
 from stormcell.sources.outage_csv import write_outage_csv
 from stormcell.sources.parquet_table import ParquetTable
 from stormcell.sources.topics import FolderTopic
@@ -19,22 +20,12 @@ from stormcell.streaming.runner import Schedule
 
 log = logging.getLogger(__name__)
 
-# The column by which each panel is shown.
-PANEL_ORDER = {
-    "headline_figures": "municipio",
-    "hourly_series": "janela_inicio",
-    "operators": "place",
-    "latest_alarms": "place",
-}
 
-
-def panels(events: DataFrame, period: Period | None = None, municipio: str | None = None) -> dict[str, DataFrame]:
-    """The dashboard's panels by name, for one municipality or for all.
+def panels(events: DataFrame, period: Period | None = None) -> dict[str, DataFrame]:
+    """The dashboard's panels by name, for all municipalities that the events name.
 
     With a ``period`` the hourly series has all of its hours; otherwise it has the hours with alarms.
     """
-    if municipio is not None:
-        events = events.where(F.col("municipio") == municipio)
     if events.isEmpty():
         log.warning("there are no alarms to show: publish and consume some first")
     return {
@@ -45,6 +36,21 @@ def panels(events: DataFrame, period: Period | None = None, municipio: str | Non
     }
 
 
+def live_panels(tables: ConsumerTables, municipio: str) -> dict[str, DataFrame]:
+    """One municipality's panels in the order of display, from the served tables as they stand.
+
+    The hourly series is that of the rollup table. The filter reaches the scans, or the database.
+    """
+    chosen = F.col("municipio") == municipio
+    of_events = panels(tables.events.read().where(chosen))
+    return {
+        "headline_figures": of_events["headline_figures"],
+        "hourly_series": tables.rollup.read().where(chosen).select(*ROLLUP.content.names).orderBy(*ROLLUP.key),
+        "operators": of_events["operators"].orderBy("place"),
+        "latest_alarms": of_events["latest_alarms"].orderBy("place"),
+    }
+
+
 def refresh_dashboard(events: DataFrame, folder: str, period: Period | None = None) -> dict[str, DataFrame]:
     """Replace the table of each panel in a folder, all at the same time, and return the tables by name."""
     spark, contents = events.sparkSession, panels(events, period)

@@ -53,6 +53,11 @@ def register_table(spark: SparkSession, folder: str) -> ParquetTable:
     return ParquetTable(spark, f"{folder}/register", REGISTER, ["numero_estacao"])
 
 
+def stored_register(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of the register that deliveries have been merged into. It is an error if there is none."""
+    return ParquetTable.open(spark, f"{folder}/register").read()
+
+
 def merge_delivery(files: RawFiles, folder: str) -> DataFrame:
     """Give every delivered station its delivered rows in the stored register, and return the result.
 

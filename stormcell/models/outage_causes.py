@@ -10,7 +10,7 @@ from stormcell.functions.times import hour_number, hours_from
 from stormcell.operators.rain import LOCALITY_HOUR, measured_locality_hours
 from stormcell.operators.rollups import event_hour, peak_rain
 from stormcell.operators.stations import LOCALITY, by_locality, locality_sizes
-from stormcell.operators.weather_impact import MassOutage, affected_by_hour
+from stormcell.operators.weather_impact import STANDARD_MASS_OUTAGE, MassOutage, affected_by_hour
 from stormcell.scaling.joins import lookup_join
 from stormcell.storage import materialize
 
@@ -22,14 +22,17 @@ class CauseRules:
     """The thresholds that tell the causes apart."""
 
     risk: RiskRule = STANDARD_RULE
-    mass_outage: MassOutage = MassOutage()
+    mass_outage: MassOutage = STANDARD_MASS_OUTAGE
     rain_hours: int = 3
     past_hours: int = 72
     least_unexplained_alarms: int = 5
 
 
+STANDARD_CAUSE_RULES = CauseRules()
+
+
 def attribute_causes(
-    events: DataFrame, register: DataFrame, readings: DataFrame, rules: CauseRules = CauseRules()
+    events: DataFrame, register: DataFrame, readings: DataFrame, rules: CauseRules = STANDARD_CAUSE_RULES
 ) -> DataFrame:
     """Each alarm with its ``cause`` and the evidence for it. The first cause that fits is given.
 

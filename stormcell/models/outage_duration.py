@@ -9,7 +9,7 @@ from stormcell.functions.columns import nan_as_null
 from stormcell.functions.times import at
 from stormcell.models.evaluation import Evaluated, evaluate
 from stormcell.operators.rollups import PLACE
-from stormcell.scaling.joins import lookup_join
+from stormcell.scaling.joins import Lookup
 from stormcell.storage import materialize
 
 # Single stations come early, so that one that chatters isn't taken for a trait of its operator or town.
@@ -19,6 +19,7 @@ _HIGHEST_RAIN_STEP = 7
 _LEAST_ALARMS = 10
 _PRIOR_ALARMS = 5
 _SHORTEST_MINUTES = 1.0
+_WEEK_MINUTES = 7 * 24 * 60
 
 
 def predict_durations(events: DataFrame, held_out_from: datetime) -> Evaluated:
@@ -40,8 +41,8 @@ def predict_durations(events: DataFrame, held_out_from: datetime) -> Evaluated:
     training = training.withColumn("predicted_minutes", F.lit(median))
     unseen = alarms.where(is_held_out).withColumn("predicted_minutes", F.lit(median))
     for factor in _FACTORS:
-        effects = materialize(_effects(training, factor))
-        training, unseen = _with_effects(training, effects, factor), _with_effects(unseen, effects, factor)
+        effects = Lookup(materialize(_effects(training, factor)), factor)
+        training, unseen = _with_effects(training, effects), _with_effects(unseen, effects)
 
     positive = F.greatest(predicted, F.lit(_SHORTEST_MINUTES)).alias("predicted_minutes")
     predictions = unseen.select("id_alarme", actual, positive)
@@ -49,8 +50,13 @@ def predict_durations(events: DataFrame, held_out_from: datetime) -> Evaluated:
     return evaluate(predictions, "mean absolute error in minutes", *errors)
 
 
-def _median(values: Column) -> Column:
-    return F.percentile_approx(values, 0.5, 200)
+def _median(minutes: Column) -> Column:
+    """Aggregate: the median to the minute, up to a week either way.
+
+    Spark keeps one counter per distinct value, so this is a histogram of bounded size. Unlike an estimate, it
+    gives the same model however the alarms are ordered or split.
+    """
+    return F.median(F.greatest(F.least(F.rint(minutes), F.lit(_WEEK_MINUTES)), F.lit(-_WEEK_MINUTES)).cast("int"))
 
 
 def _effects(training: DataFrame, factor: tuple[str, ...]) -> DataFrame:
@@ -64,6 +70,6 @@ def _effects(training: DataFrame, factor: tuple[str, ...]) -> DataFrame:
     )
 
 
-def _with_effects(alarms: DataFrame, effects: DataFrame, factor: tuple[str, ...]) -> DataFrame:
+def _with_effects(alarms: DataFrame, effects: Lookup) -> DataFrame:
     corrected = F.col("predicted_minutes") + F.coalesce("effect", F.lit(0.0))
-    return lookup_join(alarms, effects, factor, "left").withColumn("predicted_minutes", corrected).drop("effect")
+    return effects.join(alarms, "left").withColumn("predicted_minutes", corrected).drop("effect")

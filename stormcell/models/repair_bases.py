@@ -41,7 +41,8 @@ def _layout(stations: DataFrame, bases: int, seed: int) -> list[Centre]:
     summary = materialize(stations.groupBy(*cells).agg(mean.alias("features"), F.count("*").alias("stations")))
     if bases == 1 or summary.isEmpty():
         return [(0.0, 0.0)]
-    model = KMeans(k=bases, seed=seed, weightCol="stations", maxIter=50, tol=1e-3).fit(summary)
+    # The default solver fails if it finds fewer distinct points than bases.
+    model = KMeans(k=bases, seed=seed, weightCol="stations", maxIter=50, tol=1e-3, solver="row").fit(summary)
     return [tuple(centre.tolist()) for centre in model.clusterCenters()]
 
 

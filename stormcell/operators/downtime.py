@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from stormcell.functions.columns import floor_to, total
 from stormcell.functions.times import MICROS_PER_HOUR, MICROS_PER_MINUTE, Period, at, epoch_micros, from_epoch_micros
 from stormcell.operators.rollups import PLACE
+from stormcell.operators.stations import FLEET, fleet_sizes, fleet_stations
 from stormcell.scaling.joins import lookup_join
-from stormcell.scaling.ordering import top_per_group
+from stormcell.scaling.ordering import top_per_group, with_earlier
 from stormcell.scaling.quantiles import MIDDLE_RANKS, values_at_ranks
 from stormcell.scaling.spans import merge_spans
 from stormcell.storage import materialize
@@ -26,11 +27,7 @@ _PIECE_MICROS = 1024 * MICROS_PER_HOUR
 def station_episodes(events: DataFrame) -> DataFrame:
     """Each station's unbroken outages, with their number of alarms and their length."""
     return _episodes(events, _STATION).select(
-        "numero_estacao",
-        from_epoch_micros(F.col("span_start")).alias("episode_start"),
-        from_epoch_micros(F.col("span_end")).alias("episode_end"),
-        F.col("spans").alias("alarms"),
-        _minutes_down().alias("down_minutes"),
+        "numero_estacao", *_span_times("episode"), F.col("spans").alias("alarms"), _minutes_down().alias("down_minutes")
     )
 
 
@@ -78,31 +75,29 @@ def backup_coverage(events: DataFrame, autonomies_minutes: Sequence[int] = (30,
 
 
 def peak_concurrency(events: DataFrame) -> DataFrame:
-    """Each place's greatest number of stations down at one instant, and the first such instant.
-
-    The running count is kept within each clock minute, and a minute passes on only its net change and its
-    own peak, so that a large city isn't scanned by a single task.
-    """
-    goes_down = F.struct(F.col("span_start").alias("instant"), F.lit(1).alias("change"))
-    comes_up = F.struct(F.col("span_end").alias("instant"), F.lit(-1).alias("change"))
-    changes = (
-        _episodes(events, [*PLACE, *_STATION])
-        .select(*PLACE, F.inline(F.array(goes_down, comes_up)))
-        .groupBy(*PLACE, "instant")
-        .agg(F.sum("change").alias("change"))
-        .withColumn("minute", floor_to(F.col("instant"), MICROS_PER_MINUTE))
-    )
-    first_peak = F.min_by("instant", F.struct(-F.col("down"), "instant"))
-    per_minute = (
-        changes.withColumn("down", F.sum("change").over(Window.partitionBy(*PLACE, "minute").orderBy("instant")))
-        .groupBy(*PLACE, "minute")
-        .agg(F.sum("change").alias("change"), F.max("down").alias("down"), first_peak.alias("instant"))
-    )
-    down_before = F.sum("change").over(Window.partitionBy(*PLACE).orderBy("minute")) - F.col("change")
+    """Each place's greatest number of stations down at one instant, and the first such instant."""
+    first_peak = from_epoch_micros(F.min_by("instant", F.struct(-F.col("down"), "instant")))
     return (
-        per_minute.withColumn("down", down_before + F.col("down"))
+        _stations_down(_episodes(events, [*PLACE, *_STATION]), PLACE)
         .groupBy(*PLACE)
-        .agg(F.max("down").alias("peak_stations"), from_epoch_micros(first_peak).alias("peak_at"))
+        .agg(F.max("down").alias("peak_stations"), first_peak.alias("peak_at"))
+    )
+
+
+def blackouts(events: DataFrame, register: DataFrame) -> DataFrame:
+    """The spans in which all of an operator's registered stations in a locality were down at once."""
+    listed = fleet_stations(register)
+    counts = _stations_down(_episodes(events, _STATION).join(listed, "numero_estacao"), FLEET)
+
+    begins, ends = F.col("down") == F.col("stations"), F.col("down") - F.col("change") == F.col("stations")
+    # Only the instants that begin or end a blackout are sorted, and the larger a fleet, the rarer they are.
+    next_turn = F.lead("instant").over(Window.partitionBy(*FLEET).orderBy("instant"))
+    return (
+        lookup_join(counts, fleet_sizes(listed), FLEET)
+        .where(begins | ends)
+        .withColumns({"span_start": F.col("instant"), "span_end": next_turn})
+        .where(begins)
+        .select(*FLEET, "stations", *_span_times("blackout"), _minutes_down().alias("down_minutes"))
     )
 
 
@@ -157,6 +152,27 @@ def _episodes(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     return merge_spans(events.where(duration > 0).withColumns(bounds), keys, shortest=MICROS_PER_MINUTE)
 
 
+def _stations_down(episodes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each ``instant`` at which a group's number of stations ``down`` changes, with that ``change``.
+
+    The running count is kept minute by minute, so that a large city isn't scanned by a single task.
+    """
+    goes_down = F.struct(F.col("span_start").alias("instant"), F.lit(1).alias("change"))
+    comes_up = F.struct(F.col("span_end").alias("instant"), F.lit(-1).alias("change"))
+    changes = (
+        episodes.select(*keys, F.inline(F.array(goes_down, comes_up)))
+        .groupBy(*keys, "instant")
+        .agg(F.sum("change").alias("change"))
+        .where(F.col("change") != 0)
+    )
+    running = with_earlier(changes, keys, "instant", "change", F.sum, block_size=MICROS_PER_MINUTE)
+    return running.withColumn("down", F.coalesce("earlier", F.lit(0)) + F.col("change")).drop("earlier")
+
+
+def _span_times(name: str) -> list[Column]:
+    return [from_epoch_micros(F.col(f"span_{bound}")).alias(f"{name}_{bound}") for bound in ("start", "end")]
+
+
 def _minutes_down() -> Column:
     return (F.col("span_end") - F.col("span_start")) / MICROS_PER_MINUTE
 

@@ -7,7 +7,7 @@ from stormcell.functions.columns import distinct_sketch, merged_sketch
 from stormcell.operators.rollups import event_day
 from stormcell.scaling.sizes import bucket_sizes, hash_bucket
 
-_QUANTILE_PERCENTS = (50, 90, 99)
+_QUANTILES = {"p50_minutes": 0.5, "p90_minutes": 0.9, "p99_minutes": 0.99}
 _BUCKETS_PER_CANDIDATE = 16
 
 
@@ -35,8 +35,8 @@ def affected_stations(events: DataFrame) -> DataFrame:
 def duration_quantiles(events: DataFrame, accuracy: int = 1000) -> DataFrame:
     """For each operator and state, quantiles of the duration whose rank is off by at most 1 / ``accuracy``."""
     duration = F.col("duracao_estimada_minutos")
-    quantiles = F.percentile_approx(duration, [percent / 100 for percent in _QUANTILE_PERCENTS], accuracy)
-    picked = [F.col("quantiles")[index].alias(f"p{percent}_minutes") for index, percent in enumerate(_QUANTILE_PERCENTS)]
+    quantiles = F.percentile_approx(duration, list(_QUANTILES.values()), accuracy)
+    picked = [F.col("quantiles")[index].alias(name) for index, name in enumerate(_QUANTILES)]
     return (
         events.where(duration.isNotNull())
         .groupBy("prestadora", "uf")

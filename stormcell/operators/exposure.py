@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from stormcell.functions.bands import STANDARD_RULE, RiskRule
 from stormcell.functions.places import Locality
 from stormcell.functions.times import Period, hour_text
-from stormcell.operators.rain import locality_hours
-from stormcell.operators.stations import LOCALITY, by_locality, locality_stations
-from stormcell.scaling.joins import lookup_join
-from stormcell.session import shuffle_partitions
+from stormcell.operators.geography import nearest_gauges
+from stormcell.operators.rain import locality_hours, measured_gauge_hours
+from stormcell.operators.stations import LOCALITY, fleet_sizes, fleet_stations, locality_stations
+from stormcell.scaling.joins import lookup_join, spread
+from stormcell.storage import materialize
 
 
 def storm_hours(readings: DataFrame, period: Period, locality: Locality | None = None) -> DataFrame:
@@ -25,9 +26,7 @@ def storm_hours(readings: DataFrame, period: Period, locality: Locality | None =
 
 def pair_with_hours(stations: DataFrame, hours: DataFrame) -> DataFrame:
     """Each station with each hour of its locality."""
-    # The pairs far outnumber the stations, so the stations are spread over all tasks however few they are.
-    spread = stations.repartition(shuffle_partitions(stations.sparkSession), "numero_estacao")
-    return lookup_join(spread, hours, LOCALITY)
+    return lookup_join(spread(stations, "numero_estacao"), hours, LOCALITY)
 
 
 def exposure_grid(
@@ -63,21 +62,25 @@ def draw_outages(stations: DataFrame, hours: DataFrame, seed: int, rule: RiskRul
 
 def station_exposure(register: DataFrame, readings: DataFrame, rule: RiskRule = STANDARD_RULE) -> DataFrame:
     """Each station with the outages and minutes of downtime to expect from all rain in its locality."""
-    rain = F.col("chuva_mm")
-    probability = rule.probability(rain)
-    per_locality = locality_hours(readings).groupBy(*LOCALITY).agg(
-        F.count("*").alias("hours"),
-        F.sum(probability).alias("expected_outages"),
-        F.sum(probability * rule.mean_minutes(rain)).alias("expected_minutes"),
-        F.max(probability).alias("worst_probability"),
-    )
+    per_locality = locality_hours(readings).groupBy(*LOCALITY).agg(*_expectations(rule))
     return lookup_join(locality_stations(register), per_locality, LOCALITY, "left").fillna({"hours": 0})
 
 
+def nearest_gauge_exposure(
+    register: DataFrame, gauges: DataFrame, readings: DataFrame, rule: RiskRule = STANDARD_RULE
+) -> DataFrame:
+    """Each positioned station with what to expect from the rain of the nearest gauge that measured any.
+
+    Unlike a rating by locality, this covers the municipalities that have no gauge.
+    """
+    per_gauge = materialize(measured_gauge_hours(readings).groupBy("codigo_posto").agg(*_expectations(rule)))
+    stations = nearest_gauges(register, gauges.join(per_gauge, "codigo_posto", "left_semi"))
+    return lookup_join(stations, per_gauge, ["codigo_posto"], "left").fillna({"hours": 0})
+
+
 def operator_exposure(register: DataFrame, readings: DataFrame, rule: RiskRule = STANDARD_RULE) -> DataFrame:
     """For each state, operator and hour, the stations under heavy rain and the outages to expect."""
-    listed = by_locality(register).select(*LOCALITY, "prestadora", "numero_estacao").dropna()
-    fleets = listed.groupBy(*LOCALITY, "prestadora").agg(F.count_distinct("numero_estacao").alias("stations"))
+    fleets = fleet_sizes(fleet_stations(register))
     rain, stations = F.col("chuva_mm"), F.col("stations")
     return (
         fleets.join(locality_hours(readings), list(LOCALITY))
@@ -88,3 +91,14 @@ def operator_exposure(register: DataFrame, readings: DataFrame, rule: RiskRule =
             F.sum(stations * rule.probability(rain)).alias("expected_outages"),
         )
     )
+
+
+def _expectations(rule: RiskRule) -> list[Column]:
+    rain = F.col("chuva_mm")
+    probability = rule.probability(rain)
+    return [
+        F.count("*").alias("hours"),
+        F.sum(probability).alias("expected_outages"),
+        F.sum(probability * rule.mean_minutes(rain)).alias("expected_minutes"),
+        F.max(probability).alias("worst_probability"),
+    ]

@@ -11,7 +11,7 @@ from stormcell.operators.rollups import alarmed_station_hours
 from stormcell.operators.stations import station_positions
 from stormcell.scaling.components import with_components
 from stormcell.scaling.joins import lookup_join
-from stormcell.scaling.nearest import nearest_targets
+from stormcell.scaling.nearest import with_nearest_target
 from stormcell.scaling.proximity import with_proximity_groups
 from stormcell.storage import materialize
 
@@ -21,7 +21,7 @@ def nearest_gauges(register: DataFrame, gauges: DataFrame) -> DataFrame:
     stations = materialize(station_positions(register))
     position = parse_position(F.col("latitude"), F.col("longitude"))
     targets = gauges.select(F.col("codigo_posto").alias("target"), position.alias("position")).dropna()
-    located = lookup_join(stations, nearest_targets(stations, targets), ["position"], "left")
+    located = with_nearest_target(stations, targets)
     return located.select("numero_estacao", F.col("target").alias("codigo_posto"), "distance_km")
 
 

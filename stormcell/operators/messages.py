@@ -9,8 +9,8 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 from stormcell.functions.columns import evaluated_once, finite_or_null
 from stormcell.functions.text import name_uuid
 from stormcell.functions.times import ISO_UTC_FORMAT, minutes, parse_iso, utc_now
+from stormcell.scaling.joins import spread
 from stormcell.schemas import ALARM_BODY, ARRIVAL_ORDER, EVENTS, OUTAGES, POWER_FAILURE
-from stormcell.session import shuffle_partitions
 
 PUBLISHING_NEEDS = ("numero_estacao", "timestamp_queda", "duracao_minutos")
 
@@ -98,9 +98,8 @@ def _typed(name: str) -> Column:
 
 
 def _rain(parsed: Column) -> Column:
-    """A finite number or bare NaN. Spark reads quoted ``"NaN"`` as NaN too, so those few are read again."""
-    as_sent = F.from_json(body_text(), f"{_RAIN} variant")[_RAIN]
-    bare_nan = F.isnan(parsed) & (F.schema_of_variant(as_sent) != "STRING")
+    """A finite number or bare NaN. Spark reads quoted ``"NaN"`` as NaN too, so those few bodies are searched."""
+    bare_nan = F.isnan(parsed) & body_text().rlike(rf'"{_RAIN}"\s*:\s*NaN')
     return F.when(bare_nan, parsed).otherwise(finite_or_null(parsed))
 
 
@@ -109,10 +108,7 @@ def _number_copies(rows: DataFrame, per_task: int) -> DataFrame:
     counted = rows.groupBy(*rows.columns).count()
     count, first = F.col("count"), F.col("first")
     few = counted.where(count <= per_task).withColumn("first", F.lit(1))
-    floods = (
-        counted.where(count > per_task)
-        .withColumn("first", F.explode(F.sequence(F.lit(1), count, F.lit(per_task))))
-        .repartition(shuffle_partitions(rows.sparkSession), *rows.columns, "first")
-    )
+    piece_starts = F.sequence(F.lit(1), count, F.lit(per_task))
+    floods = counted.where(count > per_task).withColumn("first", F.explode(piece_starts))
     copy = F.explode(F.sequence(first, F.least(count, first + per_task - 1)))
-    return few.union(floods).select(*rows.columns, copy.alias("copy"))
+    return few.union(spread(floods, *rows.columns, "first")).select(*rows.columns, copy.alias("copy"))

@@ -4,7 +4,7 @@ Readings are reduced to one row per gauge or locality and hour before any window
 most as many rows as there are hours in the data.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stormcell.functions.bands import STANDARD_RULE, RiskRule
@@ -12,6 +12,8 @@ from stormcell.functions.columns import evaluated_once
 from stormcell.functions.text import parse_decimal
 from stormcell.functions.times import Period, at, hour_number, hours, parse_gauge_hour
 from stormcell.operators.stations import LOCALITY, by_locality
+from stormcell.scaling.joins import lookup_join
+from stormcell.storage import materialize
 
 GAUGE_HOUR = ("codigo_posto", "hora")
 LOCALITY_HOUR = (*LOCALITY, "hora")
@@ -110,10 +112,32 @@ def gauge_completeness(gauges: DataFrame, readings: DataFrame, period: Period) -
     )
 
 
+def filled_gauge_hours(gauges: DataFrame, readings: DataFrame, period: Period, longest_bridge: int = 3) -> DataFrame:
+    """Every listed gauge with every hour of a period, and the ``source`` of its rain.
+
+    An hour that the gauge hasn't ``measured`` takes the mean of the gauges in its ``locality`` that have.
+    Failing that, a gap of up to ``longest_bridge`` hours is ``interpolated``. The rest is ``unknown``, not dry.
+    """
+    places = gauges.select("codigo_posto", "uf", F.upper("municipio").alias("municipio"))
+    measured = materialize(measured_gauge_hours(readings).where(period.contains(F.col("hora"))))
+    nearby = measured.join(places.dropna(), "codigo_posto").groupBy(*LOCALITY_HOUR)
+    own = places.withColumn("hora", period.each_hour()).join(measured, list(GAUGE_HOUR), "left")
+
+    options = lookup_join(
+        own.withColumns({"measured": F.col("chuva_mm"), "interpolated": _bridged(longest_bridge)}),
+        nearby.agg(F.avg("chuva_mm").alias("locality")),
+        LOCALITY_HOUR,
+        "left",
+    )
+    sources = ("measured", "locality", "interpolated")
+    source = F.coalesce(*(F.when(F.col(name).isNotNull(), name) for name in sources), F.lit("unknown"))
+    return options.select(*GAUGE_HOUR, F.coalesce(*sources).alias("chuva_mm"), source.alias("source"))
+
+
 def accumulation(readings: DataFrame) -> DataFrame:
     """Each measured hour of a gauge with the rain of the last 3, 24 and 72 clock hours."""
 
-    def last(span: int) -> Window:
+    def last(span: int) -> WindowSpec:
         return Window.partitionBy("codigo_posto").orderBy("hour").rangeBetween(1 - span, 0)
 
     return (
@@ -148,5 +172,17 @@ def heavy_spells(readings: DataFrame, rule: RiskRule = STANDARD_RULE) -> DataFra
     )
 
 
+def _bridged(longest_gap: int) -> Column:
+    """The rain on the straight line between a gauge's measured hours on either side, if they are close enough."""
+    hour = hour_number(F.col("hora"))
+    known = F.when(F.col("chuva_mm").isNotNull(), F.struct(hour.alias("hour"), F.col("chuva_mm").alias("mm")))
+    in_order = Window.partitionBy("codigo_posto").orderBy("hora")
+    before = F.last(known, ignorenulls=True).over(in_order.rowsBetween(-longest_gap, -1))
+    after = F.first(known, ignorenulls=True).over(in_order.rowsBetween(1, longest_gap))
+    width = after["hour"] - before["hour"]
+    rise = (after["mm"] - before["mm"]) * (hour - before["hour"]) / width
+    return F.when(width - 1 <= longest_gap, before["mm"] + rise)
+
+
 def _peak() -> Column:
     return F.max("chuva_mm").alias("chuva_mm")

@@ -52,7 +52,8 @@ def aggregate_hours(
     """Aggregate alarms in one-hour windows of event time.
 
     With ``lateness_minutes``, a stream forgets the hours that ended at least that long before its newest
-    event, and drops alarms that still come for them.
+    event, and drops alarms that still come for them. Spark's watermark starts at 1970, so earlier hours are
+    dropped from the first batch on.
     """
     timed = alarms.withColumn("_instant", to_instant(F.col("timestamp_evento")))
     if lateness_minutes is not None:

@@ -7,6 +7,8 @@ from stormcell.functions.columns import least_row
 from stormcell.functions.places import Locality, parse_position
 
 LOCALITY = ("uf", "municipio")
+# An operator's stations in one locality.
+FLEET = (*LOCALITY, "prestadora")
 STATION_DETAILS = ("prestadora", "municipio", "uf", "codigo_municipio")
 
 
@@ -41,6 +43,16 @@ def locality_sizes(stations: DataFrame) -> DataFrame:
     return stations.groupBy(*LOCALITY).agg(F.count("*").alias("stations"))
 
 
+def fleet_stations(register: DataFrame) -> DataFrame:
+    """The distinct combinations of locality, operator and station."""
+    return by_locality(register).select(*FLEET, "numero_estacao").dropna().distinct()
+
+
+def fleet_sizes(stations: DataFrame) -> DataFrame:
+    """The number of ``stations`` that each operator has in each locality, given those combinations."""
+    return stations.groupBy(*FLEET).agg(F.count("*").alias("stations"))
+
+
 def station_positions(register: DataFrame) -> DataFrame:
     """Each station that has a readable ``position``, with its least one."""
     position = parse_position(F.col("latitude"), F.col("longitude"))

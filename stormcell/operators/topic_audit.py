@@ -1,6 +1,7 @@
 """Audits of the alarm topic: what arrives, how often, in what order and how late."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from stormcell.functions.times import MICROS_PER_SECOND, micros_between, minute_
 from stormcell.operators.messages import decode_alarms, first_of_each_id
 from stormcell.operators.rollups import PLACE
 from stormcell.scaling.joins import lookup_join
-from stormcell.scaling.ordering import with_earlier_max
+from stormcell.scaling.ordering import with_earlier
 from stormcell.schemas import ALARM_BODY, ARRIVAL_ORDER, MESSAGE_KEY
 from stormcell.storage import materialize
 
@@ -61,13 +62,14 @@ def partition_audit(messages: DataFrame) -> DataFrame:
 
 def _offset_coverage(messages: DataFrame) -> DataFrame:
     """Offsets are packed into 64-bit words, where a run starts at each set bit that follows a clear one."""
-    words = messages.groupBy("msg_partition", F.shiftright("msg_offset", 6).alias("word")).agg(
+    word = F.shiftright("msg_offset", 6)
+    words = messages.groupBy("msg_partition", word.alias("word")).agg(
         F.bit_or(F.expr("shiftleft(1L, int(msg_offset & 63))")).alias("bits"),
         F.min("msg_offset").alias("first_offset"),
         F.max("msg_offset").alias("last_offset"),
     )
     word_ends = messages.where(F.col("msg_offset").bitwiseAND(63) == 63)
-    carries = word_ends.select("msg_partition", (F.shiftright("msg_offset", 6) + 1).alias("word"), F.lit(1).alias("carry"))
+    carries = word_ends.select("msg_partition", (word + 1).alias("word"), F.lit(1).alias("carry"))
     follows_another = F.shiftleft("bits", 1).bitwiseOR(F.coalesce("carry", F.lit(0)))
     run_starts = F.bit_count(F.col("bits").bitwiseAND(F.bitwise_not(follows_another)))
     present = F.sum(F.bit_count("bits"))
@@ -87,11 +89,10 @@ def _offset_coverage(messages: DataFrame) -> DataFrame:
 def station_order(messages: DataFrame) -> DataFrame:
     """For each station, the partitions that it uses and the messages that step back in event time."""
     alarms = decode_alarms(messages, "numero_estacao", "timestamp_evento", keep=MESSAGE_KEY).dropna()
-    ordered = with_earlier_max(
-        materialize(alarms), ["numero_estacao", "msg_partition"], "msg_offset", "timestamp_evento"
-    )
-    behind = F.col("earlier_max") > F.col("timestamp_evento")
-    setback = F.when(behind, micros_between(F.col("timestamp_evento"), F.col("earlier_max"))).otherwise(0)
+    sequence = ["numero_estacao", "msg_partition"]
+    ordered = with_earlier(materialize(alarms), sequence, "msg_offset", "timestamp_evento", F.max)
+    behind = F.col("earlier") > F.col("timestamp_evento")
+    setback = F.when(behind, micros_between(F.col("timestamp_evento"), F.col("earlier"))).otherwise(0)
     return ordered.groupBy("numero_estacao").agg(
         F.count("*").alias("messages"),
         F.count_distinct("msg_partition").alias("partitions_used"),
@@ -100,6 +101,27 @@ def station_order(messages: DataFrame) -> DataFrame:
     )
 
 
+def faulty_clocks(messages: DataFrame, tolerance_seconds: int = 60, reset_days: int = 365) -> DataFrame:
+    """The stations that date alarms ``ahead`` of their arrival, or so far back that their clock was ``reset``.
+
+    A clock that runs ahead moves the watermark for everyone, and one that was reset hides its own alarms.
+    """
+    alarms = decode_alarms(messages, "numero_estacao", "timestamp_evento", keep=["msg_timestamp"]).dropna()
+    lead_seconds = micros_between(F.col("msg_timestamp"), F.col("timestamp_evento")) / MICROS_PER_SECOND
+    ahead, reset = lead_seconds > tolerance_seconds, -lead_seconds > timedelta(reset_days).total_seconds()
+    return (
+        alarms.groupBy("numero_estacao")
+        .agg(
+            F.count("*").alias("messages"),
+            F.count_if(ahead).alias("ahead"),
+            F.count_if(reset).alias("reset"),
+            F.max(F.when(ahead, lead_seconds)).alias("max_ahead_seconds"),
+            F.max(F.when(ahead | reset, F.col("msg_timestamp"))).alias("last_faulty_arrival"),
+        )
+        .where(F.col("last_faulty_arrival").isNotNull())
+    )
+
+
 def reconciliation(messages: DataFrame, events: DataFrame) -> DataFrame:
     """By event day, the ids that are only in the topic, only in the table, or in both, equal or not."""
     alarms = decode_alarms(messages, "id_alarme", *_RECONCILED_FIELDS)
@@ -125,7 +147,8 @@ def lateness_tradeoff(messages: DataFrame, delays_minutes: Sequence[int] = (0, 3
     far enough past it, and an alarm is late if it arrives after the message that closed its hour.
     """
     decoded = decode_alarms(messages, "timestamp_evento", *PLACE).where(F.col("timestamp_evento").isNotNull())
-    alarms = materialize(decoded.select(*ARRIVAL_ORDER, *PLACE, minute_number(F.col("timestamp_evento")).alias("minute")))
+    minute = minute_number(F.col("timestamp_evento"))
+    alarms = materialize(decoded.select(*ARRIVAL_ORDER, *PLACE, minute.alias("minute")))
     alarms = alarms.withColumns({"arrival": F.struct(*ARRIVAL_ORDER), "hour": F.floor(F.col("minute") / 60)})
 
     late = [

@@ -7,10 +7,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stormcell.functions.bands import STANDARD_RULE, RiskRule
-from stormcell.functions.times import at, hour_number, hours
-from stormcell.operators.rain import LOCALITY_HOUR, measured_locality_hours
+from stormcell.functions.times import at, hour_number, hours, hours_from
+from stormcell.operators.rain import LOCALITY_HOUR, heavy_spells, measured_locality_hours
 from stormcell.operators.rollups import alarmed_station_hours, event_hour
 from stormcell.operators.stations import LOCALITY, by_locality, locality_sizes, locality_stations
+from stormcell.scaling.joins import lookup_join
+from stormcell.storage import materialize
 
 
 @dataclass(frozen=True)
@@ -125,3 +127,20 @@ def dry_weather_outages(
     dry = recent.where((F.col("measured_hours") == dry_hours) & ~rule.is_heavy(F.col("peak_mm")))
     outages = with_outcomes(dry, register, events).where(threshold.reached())
     return outages.select(*LOCALITY_HOUR, "stations", "affected", "peak_mm")
+
+
+def spell_impact(readings: DataFrame, events: DataFrame, before: datetime, rule: RiskRule = STANDARD_RULE) -> DataFrame:
+    """Each spell of heavy rain that was over by some time, with the alarms that name its locality and began in it.
+
+    ``recovered_at`` is the last estimated end of their outages.
+    """
+    spell = [*LOCALITY, "spell_start"]
+    spells = materialize(heavy_spells(readings, rule).where(F.col("spell_end") <= at(before)))
+    spell_hours = spells.select(*spell, F.explode(hours_from(F.col("spell_start"), F.col("hours"))).alias("hora"))
+    alarms = by_locality(events).select(*LOCALITY, event_hour("hora"), "numero_estacao", "timestamp_fim_estimado")
+    impact = lookup_join(alarms, spell_hours, LOCALITY_HOUR).groupBy(*spell).agg(
+        F.count("*").alias("alarms"),
+        F.count_distinct("numero_estacao").alias("stations_hit"),
+        F.max("timestamp_fim_estimado").alias("recovered_at"),
+    )
+    return spells.join(impact, spell, "left").fillna({"alarms": 0, "stations_hit": 0})

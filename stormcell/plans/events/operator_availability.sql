@@ -1,7 +1,8 @@
 WITH {{episodes}},
 downtime AS (
     SELECT numero_estacao, sum(greatest(
-        epoch_us(least(episode_end, TIMESTAMP '2026-02-21')) - epoch_us(greatest(episode_start, TIMESTAMP '2026-02-01')),
+        epoch_us(least(episode_end, TIMESTAMP '2026-02-21'))
+        - epoch_us(greatest(episode_start, TIMESTAMP '2026-02-01')),
         0
     )) / 6e7 AS minutes
     FROM episodes GROUP BY numero_estacao

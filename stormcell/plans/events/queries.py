@@ -99,6 +99,17 @@ def stations_down_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return downtime.down_by_hour(Datasets(spark, data_dir).events)
 
 
+def operator_blackouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When an operator had no working station left in a locality."""
+    data = Datasets(spark, data_dir)
+    return downtime.blackouts(data.events, data.register)
+
+
+def battery_backup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each operator's downtime batteries of half an hour to eight hours would have saved."""
+    return downtime.backup_coverage(Datasets(spark, data_dir).events)
+
+
 def worst_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten stations of each state that most need backup power."""
     return downtime.worst_stations(Datasets(spark, data_dir).events, count=10)

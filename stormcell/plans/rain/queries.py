@@ -37,6 +37,12 @@ def rain_gauge_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return rain.gauge_completeness(data.gauges, data.readings, MONTH)
 
 
+def rain_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each gauge's month without holes: missing hours are estimated or marked unknown, never taken as dry."""
+    data = Datasets(spark, data_dir)
+    return rain.filled_gauge_hours(data.gauges, data.readings, MONTH)
+
+
 def rain_accumulation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each gauge's rain over the trailing 3, 24 and 72 hours."""
     return rain.accumulation(Datasets(spark, data_dir).readings)

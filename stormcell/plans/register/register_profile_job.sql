@@ -1,6 +1,8 @@
 WITH {{register_records}},
 ranked AS (
-    SELECT section, row_number() OVER (PARTITION BY section ORDER BY amount DESC, label NULLS LAST) AS place, label, amount
+    SELECT
+        section, row_number() OVER (PARTITION BY section ORDER BY amount DESC, label NULLS LAST) AS place,
+        label, amount
     FROM (
         SELECT 'prestadora' AS section, prestadora AS label, count(*) AS amount FROM register_records GROUP BY ALL
         UNION ALL

@@ -31,6 +31,12 @@ def exposure_by_locality(spark: SparkSession, data_dir: str) -> DataFrame:
     return exposure.station_exposure(data.register, data.readings)
 
 
+def exposure_by_nearest_gauge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outages and downtime that each station should expect from the rain of its nearest working gauge."""
+    data = Datasets(spark, data_dir)
+    return exposure.nearest_gauge_exposure(data.register, data.gauges, data.readings)
+
+
 def expected_outages_by_operator(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each operator's stations at risk and expected outages, by state and hour."""
     data = Datasets(spark, data_dir)
@@ -60,6 +66,12 @@ def rain_alarm_lag_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather_impact.lag_correlations(data.readings, data.events, END_OF_WHOLE_DAYS, max_lag_hours=6)
 
 
+def rain_spell_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each spell of heavy rain cost its locality in alarms and stations, and when it had recovered."""
+    data = Datasets(spark, data_dir)
+    return weather_impact.spell_impact(data.readings, data.events, END_OF_WHOLE_DAYS)
+
+
 def dry_weather_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mass outages without heavy rain, which point to the power grid."""
     data = Datasets(spark, data_dir)

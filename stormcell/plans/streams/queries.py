@@ -64,7 +64,7 @@ def consumer_restart_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_broker_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rollup table once the endless ten-second consumer has caught up, at which point it is stopped.
+    """The rollup table once the endless ten-second consumer has taken in the backlog, when it is stopped.
 
     It uses the broker and the database that the session's ``spark.stormcell.*`` settings name. Where there
     are none, the data folder's messages and a scratch folder stand in for them.

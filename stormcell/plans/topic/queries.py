@@ -8,11 +8,12 @@ from stormcell.jobs.quarantine import split_messages
 from stormcell.operators import estimates, schema_drift, topic_audit
 from stormcell.operators.constraints import constraint_report
 from stormcell.operators.messages import decode_alarms
-from stormcell.schemas import ALARM_BODY, EVENTS, MESSAGE_KEY
+from stormcell.schemas import ALARM_BODY, EVENTS, MESSAGE_KEY, ROLLUP
 from stormcell.sources.datasets import Datasets
 from stormcell.sources.outage_csv import read_outage_csv, write_outage_csv
 from stormcell.sources.topics import FolderTopic
 from stormcell.storage import scratch_folder
+from stormcell.streaming.rollups import message_rollup
 
 
 def outage_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +45,11 @@ def event_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraint_report(alarms, EVENTS, stored=data.events)
 
 
+def rollup_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the messages' hourly groups would break each constraint of the rollup table."""
+    return constraint_report(message_rollup(Datasets(spark, data_dir).messages), ROLLUP)
+
+
 def alarm_redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that arrived more than once, and whether their bodies differ."""
     return topic_audit.redeliveries(Datasets(spark, data_dir).messages)
@@ -64,6 +70,11 @@ def station_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_audit.station_order(Datasets(spark, data_dir).messages)
 
 
+def station_clock_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stations whose clocks run ahead or have been reset."""
+    return topic_audit.faulty_clocks(Datasets(spark, data_dir).messages)
+
+
 def topic_table_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the alarms in the topic compare with those in the event table, day by day."""
     data = Datasets(spark, data_dir)

@@ -45,6 +45,14 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return Lookup(table, keys).join(rows, how)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Share rows among all tasks by their keys, before a step that multiplies them.
+
+    Adaptive execution sizes tasks by their input, and would give few rows to few tasks however much they grow.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join in which null keys match each other. The keys come from the left side."""
     twins = {key: f"_right_{key}" for key in keys}

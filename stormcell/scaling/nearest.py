@@ -1,23 +1,16 @@
 """Exact nearest neighbours on the globe, without comparing every position with every target.
 
-The targets are summarised in ever finer grid cells. Each position descends through the levels and drops
-every cell whose bounding box lies farther away than some target it has already seen, so it follows only
-a handful of cells, whether its nearest target stands next door or on another continent.
+The targets are summarised in ever finer grid cells, and the positions are gathered in small areas. Each area
+descends through the levels and drops every cell that lies farther away than some target it has already seen.
+So it follows only a handful of cells, whether the nearest target stands next door or on another continent,
+and its positions are compared with just the targets that are left.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stormcell.functions.places import (
-    bounding_box,
-    box_at,
-    box_gap_km,
-    great_circle_km,
-    point_of,
-    straight_km,
-)
-from stormcell.scaling.joins import lookup_join
-from stormcell.scaling.sizes import is_tiny
+from stormcell.functions.places import bounding_box, box_at, box_gap_km, farthest_km, great_circle_km, point_of
+from stormcell.scaling.joins import Lookup, lookup_join, spread
 from stormcell.storage import materialize
 
 _TOP_CELL_DEGREES = 90.0
@@ -28,73 +21,68 @@ _FIRST_CELLS = 32
 _ROUNDING_SLACK_KM = 1e-6
 
 
-def nearest_targets(positions: DataFrame, targets: DataFrame) -> DataFrame:
-    """For each distinct ``position``, the nearest ``target`` and its ``distance_km``.
+def with_nearest_target(rows: DataFrame, targets: DataFrame) -> DataFrame:
+    """Add the nearest ``target`` and its ``distance_km`` to distinct rows that have a ``position``.
 
-    ``targets`` has a ``target`` name and a ``position``. Ties go to the least name. There are no rows if
-    there are no targets.
+    ``targets`` has a ``target`` name and a ``position``. Ties go to the least name, and both columns are null
+    if there are no targets. The rows are read more than once.
     """
-    places = materialize(targets.groupBy(F.col("position").alias("place")).agg(F.min("target").alias("target")))
-    cells = materialize(_cells(places))
-    first, last = _useful_levels(cells)
+    places = targets.groupBy(F.col("position").alias("place")).agg(F.min("target").alias("target"))
+    places = materialize(places.withColumn("example", point_of(F.col("place"))))
+    levels = _useful_levels(places)
 
-    first_cells = [F.lit(list(row.cell)) for row in cells.where(F.col("level") == first).collect()]
-    followed = positions.select("position").distinct().withColumn(
-        "cell", F.explode(F.array(*first_cells).cast("array<array<bigint>>"))
-    )
-    for level in range(first, last + 1):
-        level_cells = cells.where(F.col("level") == level).drop("level")
-        if level == first:
-            candidates = lookup_join(followed, level_cells, ["cell"])
-        else:
-            candidates = lookup_join(followed.withColumnRenamed("cell", "parent"), level_cells, ["parent"])
-        followed = _promising(candidates)
-        if not is_tiny(cells):
-            followed = materialize(followed)
-
-    pairs = lookup_join(followed, places.withColumn("cell", _cell(F.col("place"), F.lit(last))), ["cell"])
-    distance = great_circle_km(F.col("position"), F.col("place")).alias("distance_km")
-    nearest = pairs.groupBy("position").agg(F.min(F.struct(distance, "target")).alias("nearest"))
-    return nearest.select("position", "nearest.target", "nearest.distance_km")
-
-
-def _cell(position: Column, level: Column) -> Column:
-    cells_per_top_cell = F.pow(F.lit(_SPLIT), level)
+    position = F.col("position")
+    located = rows.withColumn("area", _cell(position, levels[-1] + 1))
+    areas = materialize(located.groupBy("area").agg(bounding_box(point_of(position)).alias("area_box")))
+    pairs = lookup_join(located, _candidates(areas, places, levels), ["area"], "left")
+
+    distance = great_circle_km(position, F.col("place")).alias("distance_km")
+    nearest = pairs.groupBy(*rows.columns).agg(F.min(F.struct(distance, "target")).alias("nearest"))
+    return nearest.select(*rows.columns, "nearest.target", "nearest.distance_km")
+
+
+def _useful_levels(places: DataFrame) -> range:
+    """From the finest level with few cells to the coarsest level whose cells all have few targets."""
+    at_each_level = places.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(_LEVELS))))
+    cells = at_each_level.groupBy("level", _cell(F.col("place"), F.col("level"))).count()
+    levels = cells.groupBy("level").agg(F.count("*"), F.max("count")).collect()
+    last = min((level for level, _, fullest in levels if fullest <= _CELL_TARGETS), default=_LEVELS)
+    first = max((level for level, count, _ in levels if count <= _FIRST_CELLS), default=last)
+    return range(min(first, last), last + 1)
+
+
+def _candidates(areas: DataFrame, places: DataFrame, levels: range) -> DataFrame:
+    """For each ``area``, the targets that may be the nearest to one of its positions."""
+    first_parents = places.select(_cell(F.col("place"), levels[0] - 1)).distinct().collect()
+    starts = F.array(*(F.lit(cell) for (cell,) in first_parents)).cast("array<array<bigint>>")
+    followed = spread(areas, "area").withColumn("cell", F.explode(starts))
+
+    leaves = places.withColumns({"parent": _cell(F.col("place"), levels[-1]), "box": box_at(F.col("example"))})
+    for cells in [*(_cells(places, level) for level in levels), leaves]:
+        children = Lookup(cells, ["parent"])
+        parents = followed.select("area", "area_box", F.col("cell").alias("parent"))
+        followed = _promising(children.join(parents if children.fits_broadcast else materialize(parents)))
+    return followed.select("area", "place", "target")
+
+
+def _cell(position: Column, level: Column | int) -> Column:
+    cells_per_top_cell = F.pow(F.lit(_SPLIT), F.lit(level))
     return F.array(*(
         F.floor(position[angle] / _TOP_CELL_DEGREES * cells_per_top_cell) for angle in ("latitude", "longitude")
     ))
 
 
-def _cells(places: DataFrame) -> DataFrame:
-    """The occupied cells of all levels, each with its targets' number, bounding box and one example."""
-    place, level = F.col("place"), F.col("level")
-    return (
-        places.withColumn("point", point_of(place))
-        .withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(_LEVELS))))
-        .groupBy("level", _cell(place, level).alias("cell"), _cell(place, level - 1).alias("parent"))
-        .agg(
-            F.count("*").alias("targets"),
-            bounding_box(F.col("point")).alias("box"),
-            F.min("point").alias("example"),
-        )
+def _cells(places: DataFrame, level: int) -> DataFrame:
+    """The occupied cells of a level, each with the bounding box of its targets and one example of them."""
+    place = F.col("place")
+    return places.groupBy(_cell(place, level).alias("cell"), _cell(place, level - 1).alias("parent")).agg(
+        bounding_box(F.col("example")).alias("box"), F.min("example").alias("example")
     )
 
 
-def _useful_levels(cells: DataFrame) -> tuple[int, int]:
-    """The finest level with few cells, and the coarsest level whose cells all have few targets."""
-    levels = cells.groupBy("level").agg(F.count("*"), F.max("targets")).collect()
-    last = min((level for level, _, fullest in levels if fullest <= _CELL_TARGETS), default=_LEVELS)
-    first = max((level for level, count, _ in levels if count <= _FIRST_CELLS), default=last)
-    return min(first, last), last
-
-
-def _promising(candidates: DataFrame) -> DataFrame:
-    point = F.col("point")
-    nearest_seen = F.min(straight_km(point, F.col("example"))).over(Window.partitionBy("position"))
-    return (
-        candidates.withColumn("point", point_of(F.col("position")))
-        .withColumn("gap", box_gap_km(box_at(point), F.col("box")))
-        .withColumn("nearest_seen", nearest_seen)
-        .where(F.col("gap") <= F.col("nearest_seen") + _ROUNDING_SLACK_KM)
-        .select("position", "cell")
-    )
+def _promising(pairs: DataFrame) -> DataFrame:
+    """The pairs of area and cell in which the cell isn't beaten, for the whole area, by another's example."""
+    area_box = F.col("area_box")
+    assured = F.min(farthest_km(area_box, F.col("example"))).over(Window.partitionBy("area"))
+    within_reach = box_gap_km(area_box, F.col("box")) <= F.col("assured_km") + _ROUNDING_SLACK_KM
+    return pairs.withColumn("assured_km", assured).where(within_reach)

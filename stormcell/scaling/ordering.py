@@ -1,6 +1,6 @@
 """Rankings and running figures over groups that are too large to sort in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -41,30 +41,35 @@ def number_rows(frame: DataFrame, order: Sequence[str]) -> DataFrame:
     return sliced.withColumn("place", F.col("_slot") + shift_by_slice[F.col("_slice")]).drop(*positions)
 
 
-def with_earlier_max(
-    frame: DataFrame, keys: Sequence[str], position: str, value: str, block_size: int = 1 << 15
+def with_earlier(
+    frame: DataFrame,
+    keys: Sequence[str],
+    position: str,
+    value: str,
+    combine: Callable[[str], Column],
+    block_size: int = 1 << 15,
 ) -> DataFrame:
-    """Add ``earlier_max``: the greatest ``value`` of the group's rows at a lower ``position``.
+    """Add ``earlier``: the ``value`` of the group's rows at a lower ``position``, combined by sum, min or max.
 
     Positions are non-null integers that are unique within a group, so a block of positions fits one task.
-    Each block is scanned on its own, led by an extra row that carries the maximum of the blocks before it.
-    The frame is read twice.
+    Each block is scanned on its own, led by an extra row that stands for all blocks before it. The frame is
+    read twice.
     """
 
-    def earlier_max(order: str, *group: str) -> Column:
+    def earlier(order: str, *group: str) -> Column:
         in_order = Window.partitionBy(*group).orderBy(F.asc_nulls_first(order))
-        return F.max(value).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        return combine(value).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
 
     blocks = frame.withColumn("_block", floor_to(F.col(position), block_size))
     carried = (
         blocks.groupBy(*keys, "_block")
-        .agg(F.max(value).alias(value))
-        .withColumn(value, earlier_max("_block", *keys))
+        .agg(combine(value).alias(value))
+        .withColumn(value, earlier("_block", *keys))
         .where(F.col(value).isNotNull())
     )
     return (
         blocks.unionByName(carried, allowMissingColumns=True)
-        .withColumn("earlier_max", earlier_max(position, *keys, "_block"))
+        .withColumn("earlier", earlier(position, *keys, "_block"))
         .where(F.col(position).isNotNull())
         .drop("_block")
     )

@@ -22,19 +22,24 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 def is_tiny(frame: DataFrame) -> bool:
     """Whether a frame's inputs are so small that it is within the broadcast limit without being measured."""
-    return _estimated_bytes(frame) * _WORST_COMPRESSION <= broadcast_limit(frame.sparkSession)
+    return estimated_bytes(frame) * _WORST_COMPRESSION <= broadcast_limit(frame.sparkSession)
 
 
 def is_much_smaller(frame: DataFrame, other: DataFrame) -> bool:
     """Whether an extra pass over a frame would cost little beside one over another."""
-    return _estimated_bytes(frame) * 10 < _estimated_bytes(other)
+    return estimated_bytes(frame) * 10 < estimated_bytes(other)
 
 
 def leaves_cores_idle(frame: DataFrame) -> bool:
     """Whether a scan is too small to give every core a full split, and so is cheap to shuffle."""
     spark = frame.sparkSession
     full_wave = spark.sparkContext.defaultParallelism * _sql_settings(spark).filesMaxPartitionBytes()
-    return _estimated_bytes(frame) < full_wave
+    return estimated_bytes(frame) < full_wave
+
+
+def estimated_bytes(frame: DataFrame) -> int:
+    """The size that ``explain("cost")`` shows, which Spark takes from files and caches without running a job."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def unpacked_bytes(schema: StructType) -> Column:
@@ -60,16 +65,12 @@ def _value_bytes(value: Column, kind: DataType) -> Column:
     if isinstance(kind, StructType):
         return word + sum(_value_bytes(value[field.name], field.dataType) for field in kind)
     if isinstance(kind, ArrayType):
-        return F.coalesce(F.aggregate(value, word, lambda size, item: size + _value_bytes(item, kind.elementType)), word)
+        with_items = F.aggregate(value, word, lambda size, item: size + _value_bytes(item, kind.elementType))
+        return F.coalesce(with_items, word)
     if isinstance(kind, StringType | BinaryType):
         return word + F.coalesce(F.octet_length(value), F.lit(0))
     return word
 
 
-def _estimated_bytes(frame: DataFrame) -> int:
-    """The size that ``explain("cost")`` shows, which Spark takes from files and caches without running a job."""
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def _sql_settings(spark: SparkSession):
     return spark._jsparkSession.sessionState().conf()

@@ -4,9 +4,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stormcell.schemas import DATA_FOLDER
+from stormcell.scaling.sizes import estimated_bytes
+from stormcell.schemas import DATA_FOLDER, MESSAGE_KEY
 from stormcell.sources.raw_files import FileTable
 
+# Half a megabyte of stored messages is worth a task to decode, but Spark makes no split below four.
+_DECODING_TASK_BYTES = 512 << 10
+_FEW_SPLITS_BYTES = 16 << 20
+
 
 @dataclass(frozen=True)
 class Datasets:
@@ -32,12 +37,12 @@ class Datasets:
     @property
     def messages(self) -> DataFrame:
         """The messages of the alarm topic."""
-        return self.read("alarm_messages")
+        return self._spread_if_few(self.read("alarm_messages"))
 
     @property
     def message_stream(self) -> DataFrame:
         """The messages of the alarm topic as a stream."""
-        return self.stream("alarm_messages")
+        return self._spread_if_few(self.stream("alarm_messages"))
 
     @property
     def outages(self) -> DataFrame:
@@ -68,3 +73,11 @@ class Datasets:
     def rain_files(self) -> FileTable:
         """A delivery of raw gauge files."""
         return FileTable(self.read("rain_files"))
+
+    def _spread_if_few(self, messages: DataFrame) -> DataFrame:
+        """Share a small topic among the cores. A larger one has enough splits and isn't shuffled."""
+        stored_bytes = estimated_bytes(self.read("alarm_messages"))
+        tasks = min(stored_bytes // _DECODING_TASK_BYTES, self.spark.sparkContext.defaultParallelism)
+        if tasks > 1 and stored_bytes < _FEW_SPLITS_BYTES:
+            return messages.repartition(tasks, *MESSAGE_KEY)
+        return messages

@@ -1,7 +1,7 @@
 """Raw Windows-1252 text files whose first lines describe the rest.
 
 Files come as rows of a table or lie in a folder. Either way they are read as chunks: rows of ``file_name``,
-``modified_at``, ``head`` (the file's first lines) and ``lines`` (some of the others). Every chunk can be
+``modified_at``, ``head`` (the file's first lines) and ``text`` (some of the others). Every chunk can be
 parsed on its own, so a file that dwarfs the others is shared among tasks.
 """
 
@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from stormcell.functions.text import latin1_to_windows_1252
 from stormcell.functions.times import from_instant
-from stormcell.scaling.joins import lookup_join
+from stormcell.scaling.joins import lookup_join, spread
 from stormcell.scaling.sizes import leaves_cores_idle
-from stormcell.session import shuffle_partitions
 
 _FILE = ("file_name", "modified_at")
 
@@ -35,30 +34,26 @@ class FileTable:
     """Files held as rows of ``file_name``, ``modified_at`` and ``content``."""
 
     files: DataFrame
-    chunk_lines: int = 2_000
+    chunk_bytes: int = 256 << 10
 
     def heads(self, head_lines: int) -> DataFrame:
         """The files' heads; the rest of a file isn't decoded."""
-        first_bytes = F.substring_index(F.col("content").cast("string"), "\n", head_lines).cast("binary")
-        return self.files.select(*_FILE, F.transform(_raw_lines(first_bytes), _clean_line).alias("head"))
+        return self._heads_and_rests(head_lines).drop("rest")
 
     def chunks(self, head_lines: int) -> DataFrame:
         """The files in chunks. They are shuffled only if the table is too small to occupy every core."""
-        lines, first = F.col("lines"), F.lit(head_lines + 1)
-        starts = F.sequence(first, F.greatest(F.size(lines), first), F.lit(self.chunk_lines))
-
-        def chunk(start: Column) -> Column:
-            return F.struct(
-                start.alias("start"),
-                F.transform(F.slice(lines, 1, head_lines), _clean_line).alias("head"),
-                F.slice(lines, start, self.chunk_lines).alias("lines"),
-            )
-
-        split = self.files.select(*_FILE, _raw_lines(F.col("content")).alias("lines"))
-        chunks = split.select(*_FILE, F.inline(F.transform(starts, chunk)))
+        whole_lines = rf"(?s).{{1,{self.chunk_bytes}}}[^\n]*"
+        pieces = F.posexplode(F.regexp_extract_all("rest", F.lit(whole_lines), 0)).alias("number", "text")
+        chunks = self._heads_and_rests(head_lines).select(*_FILE, "head", pieces)
         if leaves_cores_idle(self.files):
-            chunks = chunks.repartition(shuffle_partitions(chunks.sparkSession), "file_name", "start")
-        return chunks.drop("start")
+            chunks = spread(chunks, "file_name", "number")
+        return chunks.drop("number")
+
+    def _heads_and_rests(self, head_lines: int) -> DataFrame:
+        head_bytes = F.substring_index(F.col("content").cast("string"), "\n", head_lines).cast("binary")
+        head = F.transform(F.split(_latin1(head_bytes), "\n"), _clean_line)
+        rest = _latin1(F.substr("content", F.length(head_bytes) + 1))
+        return self.files.select(*_FILE, head.alias("head"), rest.alias("rest"))
 
 
 @dataclass(frozen=True)
@@ -81,7 +76,7 @@ class FileFolder:
             return chunks
         early = self._numbered_first_splits().where(F.col("number") > head_lines).drop("number")
         later = self._large_file_lines(F.col("_metadata.file_block_start") > 0)
-        lines = early.unionByName(later).select(*_FILE, F.array("line").alias("lines"))
+        lines = early.unionByName(later).select(*_FILE, F.col("line").alias("text"))
         return chunks.unionByName(lookup_join(lines, self._large_file_heads(head_lines), _FILE))
 
     def _files(self) -> DataFrame:
@@ -114,9 +109,9 @@ class FileFolder:
 
 
 def explode_lines(chunks: DataFrame) -> DataFrame:
-    """One row per ``line`` of the chunks, decoded and without its line ending."""
-    rows = chunks.withColumn("line", F.explode("lines")).drop("head", "lines")
-    return rows.withColumn("line", _clean_line(F.col("line")))
+    """One row per ``line`` of the chunks that isn't blank, decoded and without its line ending."""
+    rows = chunks.withColumn("line", F.explode(F.split("text", "\n"))).drop("head", "text")
+    return rows.where(F.rtrim("line", F.lit(" \r")) != "").withColumn("line", _clean_line(F.col("line")))
 
 
 def _file_columns() -> list[Column]:
@@ -130,9 +125,5 @@ def _latin1(content: Column) -> Column:
     return F.decode(content, "ISO-8859-1")
 
 
-def _raw_lines(content: Column) -> Column:
-    return F.split(_latin1(content), "\n")
-
-
 def _clean_line(line: Column) -> Column:
-    return latin1_to_windows_1252(F.regexp_replace(line, r"\r\z", ""))
+    return latin1_to_windows_1252(F.rtrim(line, F.lit("\r")))

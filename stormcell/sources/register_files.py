@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stormcell.functions.text import empty_as_null
 from stormcell.schemas import REGISTER
 from stormcell.sources.raw_files import RawFiles, explode_lines
 
@@ -12,11 +13,15 @@ _CSV_OPTIONS = {"sep": ";", "escape": '"', "mode": "PERMISSIVE"}
 def register_records(files: RawFiles) -> DataFrame:
     """One row per record of the accepted files: ``file_name`` and the register's fields, as text.
 
-    Fields are named by position. Empty or missing ones are null and surplus ones are dropped.
+    Fields are named by position. Empty or missing ones are null and surplus ones are dropped. Only the few
+    lines with quotes need the CSV parser; splitting the others is several times faster.
     """
+    line = F.col("line")
     lines = explode_lines(files.chunks(head_lines=1).where(_refusal().isNull()))
-    record = F.from_csv("line", REGISTER.simpleString(), _CSV_OPTIONS)
-    return lines.where(F.trim("line") != "").select("file_name", F.inline(F.array(record)))
+    plain = [empty_as_null(F.get("fields", position)).alias(name) for position, name in enumerate(REGISTER.names)]
+    quoted = F.from_csv(line, REGISTER.simpleString(), _CSV_OPTIONS)
+    record = F.when(line.contains('"'), quoted).otherwise(F.struct(*plain))
+    return lines.withColumn("fields", F.split(line, ";")).select("file_name", F.inline(F.array(record)))
 
 
 def refused_register_files(files: RawFiles) -> DataFrame:

@@ -23,7 +23,7 @@ from stormcell.schemas import EVENTS, MESSAGE_KEY, MESSAGES, ROLLUP, TEXT, Table
 from stormcell.sources.jdbc_table import Database, JdbcTable
 from stormcell.sources.parquet_table import ParquetTable
 from stormcell.sources.tables import Table
-from stormcell.storage import cached
+from stormcell.storage import cached, materialize
 from stormcell.streaming.rollups import message_rollup
 from stormcell.streaming.runner import Schedule, await_all, start, start_writing
 
@@ -76,11 +76,11 @@ def start_event_load(messages: DataFrame, tables: ConsumerTables, schedule: Sche
     """Store the first valid message of each id that the event table lacks, and quarantine invalid ones."""
 
     def write(batch: DataFrame, label: str) -> int:
-        with cached(batch):
-            if rejected := tables.rejected_messages.insert_new(rejected_messages(batch), label):
-                log.warning("quarantined %d messages", rejected)
-            alarms = first_of_each_id(accepted_alarms(batch))
-            return tables.events.insert_new(alarms.withColumn(EVENTS.stamp, utc_now()), label)
+        screened = materialize(batch)
+        if rejected := tables.rejected_messages.insert_new(rejected_messages(screened), label):
+            log.warning("quarantined %d messages", rejected)
+        alarms = first_of_each_id(accepted_alarms(screened))
+        return tables.events.insert_new(alarms.withColumn(EVENTS.stamp, utc_now()), label)
 
     return start_writing(screen_messages(messages), "append", tables.events, write, schedule)
 

@@ -1,7 +1,5 @@
 """Streamed alarms checked against the register and against streamed gauge readings."""
 
-from contextlib import nullcontext
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,21 +10,18 @@ from stormcell.operators.rain import LOCALITY_HOUR, measured_readings
 from stormcell.operators.rollups import event_hour
 from stormcell.operators.stations import LOCALITY, STATION_DETAILS, by_locality, one_row_per_station
 from stormcell.scaling.joins import Lookup, lookup_join
-from stormcell.schemas import DATE, DOUBLE, LONG, MESSAGE_KEY, TEXT, TIME, schema_of
+from stormcell.schemas import DOUBLE, LONG, MESSAGE_KEY, TEXT, TIME, extended, schema_of
 from stormcell.sources.parquet_table import ParquetTable
-from stormcell.storage import cached
+from stormcell.storage import materialize
 from stormcell.streaming.rollups import placed_alarms
 from stormcell.streaming.runner import Schedule, start_writing
 
 _REGISTERED = {name: f"register_{name}" for name in STATION_DETAILS}
 _MESSAGE = {"msg_partition": LONG, "msg_offset": LONG}
-_PLACE_AND_TIME = {"uf": TEXT, "municipio": TEXT, "hora": TIME, "day": DATE}
 
 _ENRICHED = schema_of(
     **_MESSAGE, id_alarme=TEXT, numero_estacao=TEXT, **dict.fromkeys(_REGISTERED.values(), TEXT), status=TEXT
 )
-_SEEN_ALARMS = schema_of(**_MESSAGE, **_PLACE_AND_TIME, reported_mm=DOUBLE, batch=TEXT)
-_SEEN_READINGS = schema_of(**_PLACE_AND_TIME, codigo_posto=TEXT, chuva_mm=DOUBLE)
 _MATCHES = schema_of(**_MESSAGE, hora=TIME, reported_mm=DOUBLE, gauge_mm=DOUBLE, gauges=LONG)
 
 
@@ -40,12 +35,12 @@ def start_enrichment(messages: DataFrame, register: DataFrame, folder: str, sche
 
     def write(batch: DataFrame, label: str) -> int:
         # A salted join reads the batch twice: first to find the busy stations.
-        with nullcontext() if stations.fits_broadcast else cached(batch):
-            return table.append(stations.join(batch, "left").withColumn("status", _register_status()), label)
+        alarms = batch if stations.fits_broadcast else materialize(batch)
+        return table.append(stations.join(alarms, "left").withColumn("status", _register_status()), label)
 
     fields = ("id_alarme", "numero_estacao", "prestadora", "municipio", "uf")
-    alarms = decode_alarms(messages, *fields, keep=MESSAGE_KEY).where(F.col("numero_estacao").isNotNull())
-    return start_writing(alarms, "append", table, write, schedule)
+    decoded = decode_alarms(messages, *fields, keep=MESSAGE_KEY)
+    return start_writing(decoded.dropna(subset="numero_estacao"), "append", table, write, schedule)
 
 
 def start_rain_matching(messages: DataFrame, readings: DataFrame, folder: str, schedule: Schedule) -> StreamingQuery:
@@ -56,30 +51,15 @@ def start_rain_matching(messages: DataFrame, readings: DataFrame, folder: str, s
     alarms with one summary per locality-hour: its own alarms, and earlier ones whose hour has new readings.
     Filters on the batch's range of days let the scans skip the stored files of other days.
     """
-    spark = messages.sparkSession
-    seen_alarms = ParquetTable(spark, f"{folder}/alarms", _SEEN_ALARMS)
-    seen_readings = ParquetTable(spark, f"{folder}/readings", _SEEN_READINGS)
+    spark, arrivals = messages.sparkSession, _alarms_and_readings(messages, readings)
+    seen = ParquetTable(spark, f"{folder}/seen", extended(arrivals.schema, batch=TEXT))
     matches = ParquetTable(spark, folder, _MATCHES, MESSAGE_KEY)
-    day, is_reading = F.col("day"), F.col("chuva_mm").isNotNull()
 
     def write(batch: DataFrame, label: str) -> int:
-        with cached(batch):
-            seen_alarms.append(batch.where(~is_reading).withColumn("batch", F.lit(label)), label)
-            seen_readings.append(batch.where(is_reading), label)
-            all_days, reading_days = batch.agg(_range_of(day), _range_of(F.when(is_reading, day))).first()
+        seen.append(batch.withColumn("batch", F.lit(label)), label)
+        return matches.upsert(_changed_matches(seen.read(), F.col("batch") == label), label)
 
-            touched = batch.groupBy(*LOCALITY_HOUR).agg(F.bool_or(is_reading).alias("has_new_readings"))
-            summaries = (
-                lookup_join(seen_readings.read().where(day.between(*all_days)), touched, LOCALITY_HOUR)
-                .groupBy(*LOCALITY_HOUR, "has_new_readings")
-                .agg(F.max("chuva_mm").alias("gauge_mm"), F.count_distinct("codigo_posto").alias("gauges"))
-            )
-            is_new = F.col("batch") == label
-            candidates = seen_alarms.read().where(is_new | day.between(*reading_days))
-            matched = lookup_join(candidates, summaries, LOCALITY_HOUR).where(is_new | F.col("has_new_readings"))
-            return matches.upsert(matched, label)
-
-    return start_writing(_alarms_and_readings(messages, readings), "append", matches, write, schedule)
+    return start_writing(arrivals, "append", matches, write, schedule)
 
 
 def _register_status() -> Column:
@@ -100,5 +80,21 @@ def _alarms_and_readings(messages: DataFrame, readings: DataFrame) -> DataFrame:
     return alarms.unionByName(measured, allowMissingColumns=True).withColumn("day", F.col("hora").cast("date"))
 
 
+def _changed_matches(seen: DataFrame, is_new: Column) -> DataFrame:
+    """The matches that the new ones among the alarms and readings seen so far add or change."""
+    day, is_reading = F.col("day"), F.col("chuva_mm").isNotNull()
+    new = seen.where(is_new)
+    all_days, reading_days = new.agg(_range_of(day), _range_of(F.when(is_reading, day))).first()
+
+    touched = new.groupBy(*LOCALITY_HOUR).agg(F.bool_or(is_reading).alias("has_new_readings"))
+    summaries = (
+        lookup_join(seen.where(is_reading & day.between(*all_days)), touched, LOCALITY_HOUR)
+        .groupBy(*LOCALITY_HOUR, "has_new_readings")
+        .agg(F.max("chuva_mm").alias("gauge_mm"), F.count_distinct("codigo_posto").alias("gauges"))
+    )
+    alarms = seen.where(~is_reading & (is_new | day.between(*reading_days)))
+    return lookup_join(alarms, summaries, LOCALITY_HOUR).where(is_new | F.col("has_new_readings"))
+
+
 def _range_of(values: Column) -> Column:
     return F.array(F.min(values), F.max(values))

@@ -19,6 +19,18 @@ BatchWriter = Callable[[DataFrame, str], int]
 
 _POLL_SECONDS = 0.05
 _STREAMING = "org.apache.spark.sql.execution.streaming"
+_STATE_TUNING = {
+    # State is kept off the heap, and a batch saves only its changes to it.
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Sessions are merged before the shuffle as well, so that one station's flood doesn't reach one task.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+}
+# A plain rename is atomic on a local disk, where the default manager would start processes for every file.
+_LOCAL_DISK_TUNING = {
+    "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+}
+
 _starting = threading.Lock()
 
 
@@ -97,22 +109,14 @@ def await_all(queries: Iterable[StreamingQuery], until: Callable[[StreamingQuery
 
 
 def _stream_settings(spark: SparkSession, schedule: Schedule) -> dict[str, str]:
-    settings = {
-        # State is kept off the heap, and a batch saves only its changes to it.
-        "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        # Each stream has one stateful step. Declaring that makes Spark judge lateness by the batch's own
-        # watermark; otherwise it uses the previous one, and what is dropped depends on idle triggers.
-        "spark.sql.streaming.statefulOperator.allowMultiple": "false",
-        # Sessions are merged before the shuffle as well, so that one station's flood doesn't reach one task.
-        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-        "spark.sql.streaming.noDataMicroBatches.enabled": str(schedule.closing_batches).lower(),
-    }
+    """The settings that results depend on, and the tuning that the session hasn't chosen for itself."""
+    tuning = _STATE_TUNING | (_LOCAL_DISK_TUNING if Folder(spark, schedule.checkpoint).scheme == "file" else {})
+    settings = {name: value for name, value in tuning.items() if spark.conf.get(name, None) is None}
+    # Each stream has one stateful step. Declaring that makes Spark judge lateness by the batch's own
+    # watermark; otherwise it uses the previous one, and what is dropped depends on idle triggers.
+    settings["spark.sql.streaming.statefulOperator.allowMultiple"] = "false"
+    settings["spark.sql.streaming.noDataMicroBatches.enabled"] = str(schedule.closing_batches).lower()
     if on_one_machine(spark):
         cores = spark.sparkContext.defaultParallelism
         settings["spark.sql.shuffle.partitions"] = str(min(shuffle_partitions(spark), cores))
-    if Folder(spark, schedule.checkpoint).scheme == "file":
-        # A plain rename is atomic here, and the default manager would start processes for every file.
-        manager = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
-        settings["spark.sql.streaming.checkpointFileManagerClass"] = manager
     return settings

@@ -73,7 +73,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     return {
         "station_register": [draw.register_row() for _ in range(70)],
         "register_files": draw.register_files(),
-        "rain_gauges": [{"codigo_posto": f"G{number}", **draw.coordinates()} for number in range(2, 9)],
+        "rain_gauges": [draw.gauge(number) for number in range(2, 9)],
         "rain_readings": [draw.reading() for _ in range(260)],
         "rain_files": draw.rain_files(),
         "alarm_history": [draw.event(f"id-{number}") for number in range(500)],
@@ -110,6 +110,10 @@ class _Draw(random.Random):
         texts += ["", ";" * 13 + "\nAlfa;97"]
         return [raw_file(f"register-{number}.csv", text) for number, text in enumerate(texts)]
 
+    def gauge(self, number: int) -> dict:
+        municipio = [None, "Juiz de Fora", "JUIZ DE FORA"][number % 3]
+        return {"codigo_posto": f"G{number}", "uf": "MG", "municipio": municipio, **self.coordinates()}
+
     def reading(self) -> dict:
         uf, municipio = self.choice(PLACES)
         damage = self.choice([{}] * 20 + [{"data_utc": "2026/02/30"}, {"hora_utc": "2400"}, {"hora_utc": None}])
@@ -132,6 +136,7 @@ class _Draw(random.Random):
             tipo_alarme=self.choice(["FALTA_ENERGIA", "FALTA_ENERGIA", None]),
             chuva_mm_no_momento=self.choice(RAIN_VALUES),
             timestamp_publicacao=published,
+            timestamp_fim_estimado=published and published + timedelta(hours=1),
             **self.details(),
         )
 
@@ -139,6 +144,7 @@ class _Draw(random.Random):
         arrival = feb(self.randrange(22, 25)) + timedelta(minutes=30 * self.randrange(-6, 6))
         start = arrival - timedelta(minutes=self.choice([0, 0, 0, 30, 60, 120, 180, 1500]))
         fields = self.event(f"id-{self.randrange(400, 900)}") | {"timestamp_evento": start}
+        del fields["timestamp_fim_estimado"]
         fields |= self.choice([{}] * 40 + ODD_FIELDS)
         return message(
             self.choice([body(**fields)] * 90 + BROKEN_BODIES),

@@ -1,6 +1,8 @@
-"""Comparing a query's result with what its SQL gives in DuckDB."""
+"""Looking at a query: its plan, and its result beside what its SQL gives in DuckDB."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -8,6 +10,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The formatted physical plan."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run SQL with each table of a data folder registered under its name."""
     with duckdb.connect() as database:

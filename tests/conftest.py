@@ -19,11 +19,15 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
         "stormcell-tests",
         {
-            "spark.master": "local[*]",
+            # Two attempts per task, so that tests can lose one.
+            "spark.master": "local[*,2]",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(home / "shared"),
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
+            "spark.driver.memory": "4g",
+            # Tiny inputs never repay the JVM's optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             # Half an hour off UTC and with daylight saving, to expose anything that leans on the zone.
             "spark.sql.session.timeZone": "America/St_Johns",
         },

@@ -32,7 +32,7 @@ def delivery(request, spark, tmp_path):
     def make(texts: dict[str, str]):
         files = [raw_file(name, text) for name, text in texts.items()]
         if request.param == "table":
-            return FileTable(frame(spark, RAW_FILES, files), chunk_lines=3)
+            return FileTable(frame(spark, RAW_FILES, files), chunk_bytes=50)
         for file in files:
             (tmp_path / file["file_name"]).write_bytes(file["content"])
         return FileFolder(spark, str(tmp_path), whole_file_bytes=1 << 20 if request.param == "folder" else 100)
@@ -68,7 +68,8 @@ def test_a_large_file_loses_only_its_header(delivery):
 
 def test_files_of_another_layout_are_refused_with_the_reason(delivery):
     old = REGISTER_HEADER.removesuffix(";Campo 15")
-    files = delivery({"old.csv": old + "\nAlfa;1" * 500, "bare.csv": old, "blank.csv": "\r\n", "ok.csv": REGISTER_HEADER})
+    texts = {"old.csv": old + "\nAlfa;1" * 500, "bare.csv": old, "blank.csv": "\r\n", "ok.csv": REGISTER_HEADER}
+    files = delivery(texts)
     assert register_records(files).isEmpty()
     assert rows_of(refused_register_files(files)) == [
         ("bare.csv", "header has 14 fields, not 15"),

@@ -72,7 +72,8 @@ def test_loading_register_files_again_changes_nothing(files, tmp_path, written):
 def test_a_register_delivery_replaces_whole_stations(spark, files, tmp_path, written):
     table = register.register_table(spark, str(tmp_path))
     table.replace(frame(spark, REGISTER, map(register_row, ["1", "1", "1", "01", None])))
-    delivery = files(raw_file("a.csv", register_text(*(register_row(n, prestadora="New") for n in ["1", "1", "2", None]))))
+    delivered = [register_row(station, prestadora="New") for station in ["1", "1", "2", None]]
+    delivery = files(raw_file("a.csv", register_text(*delivered)))
 
     merged = register.merge_delivery(delivery, str(tmp_path))
     assert rows_of(merged, "numero_estacao", "prestadora", "outcome") == [
@@ -83,7 +84,8 @@ def test_a_register_delivery_replaces_whole_stations(spark, files, tmp_path, wri
         ("2", "New", "added"),
     ]
     assert rows_of(written("refused_records"), "file_name", "prestadora") == [("a.csv", "New")]
-    assert rows_of(register.merge_delivery(delivery, str(tmp_path)), *REGISTER.names) == rows_of(merged, *REGISTER.names)
+    again = register.merge_delivery(delivery, str(tmp_path))
+    assert rows_of(again, *REGISTER.names) == rows_of(merged, *REGISTER.names)
 
 
 def test_gauge_files_in_another_zone_are_stored_in_utc(files, tmp_path):
@@ -150,11 +152,13 @@ def test_a_station_keeps_one_partition_and_its_order_though_many_tasks_write_it(
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         for day in (1, 2):
             incomplete = [outage(None), outage(start=None), outage(duracao_minutos=None)]
-            assert publish_outages(frame(spark, OUTAGES, records(day) + incomplete), topic, str(tmp_path / "aside")) == 400
+            outages = frame(spark, OUTAGES, records(day) + incomplete)
+            assert publish_outages(outages, topic, str(tmp_path / "aside")) == 400
 
     sent = defaultdict(list)
     for row in topic.read().select("*", "_metadata.file_path").orderBy("msg_offset").collect():
-        sent[row.msg_key.decode()].append((row.msg_partition, json.loads(row.msg_value)["timestamp_evento"], row.file_path))
+        event_time = json.loads(row.msg_value)["timestamp_evento"]
+        sent[row.msg_key.decode()].append((row.msg_partition, event_time, row.file_path))
     for partitions, times, _ in (zip(*messages) for messages in sent.values()):
         assert len(set(partitions)) == 1 and list(times) == sorted(times)
     assert max(Counter(file for _, _, file in sent["hot"]).values()) < 100
@@ -202,7 +206,8 @@ def test_a_rollup_merge_equals_a_rebuild_even_if_it_stops_halfway(spark, tmp_pat
     rollup.merge(messages)
     again = rollup.merge(messages)
 
-    assert rows_of(again, "erbs_afetadas", "total_alarmes", "outcome") == [(1, 1, "unchanged")] * 2 + [(2, 3, "unchanged")]
+    assert rows_of(again, "erbs_afetadas", "total_alarmes") == [(1, 1), (1, 1), (2, 3)]
+    assert rows_of(again, "outcome") == [("unchanged",)] * 3
     assert rows_of(again, *ROLLUP.content.names) == rows_of(exact_rollup(rollup.events.read()))
 
 

@@ -27,13 +27,17 @@ def test_anything_but_one_json_object_is_broken(spark):
 
 def test_layout_and_unknown_fields_mean_nothing(spark):
     bodies = [b"{}", b' {\n "origem": {"uf": "ZZ"}, "whole": 1, "uf" : "S\\u00e9" }\r\n']
-    assert decode_alarms(messages_of(spark, *bodies), "broken", "uf", keep=()).collect() == [(False, None), (False, "Sé")]
+    alarms = decode_alarms(messages_of(spark, *bodies), "broken", "uf", keep=())
+    assert alarms.collect() == [(False, None), (False, "Sé")]
 
 
 @pytest.mark.parametrize(
     ("field", "cases"),
     [
-        ("duracao_estimada_minutos", {"-5": -5, "10.7": None, "10.0": None, '"9"': None, "2147483648": None, "[1]": None}),
+        (
+            "duracao_estimada_minutos",
+            {"-5": -5, "10.7": None, "10.0": None, '"9"': None, "2147483648": None, "[1]": None},
+        ),
         ("chuva_mm_no_momento", {"3": 3.0, "1e1": 10.0, '"3.5"': None, '"NaN"': None, '"Infinity"': None, "{}": None}),
         ("numero_estacao", {"42": "42", "true": "true", '""': "", '" 07"': " 07", "null": None}),
         ("timestamp_evento", {'"2026-02-23T14:00:00-03:00"': feb(23, 17), '"ontem"': None, "2026": None}),

@@ -62,7 +62,8 @@ def test_durations_beat_the_median_without_seeing_ahead(data):
     assert model.model_error == pytest.approx(fmean(abs(actual - predicted) for actual, predicted in judged))
     assert model.model_error < 0.8 * fmean(abs(actual - usual) for actual, _ in judged)
 
-    blind = predict_durations(data.events.withColumn("duracao_estimada_minutos", F.when(~is_held_out, duration)), HELD_OUT.start)
+    hidden = data.events.withColumn("duracao_estimada_minutos", F.when(~is_held_out, duration))
+    blind = predict_durations(hidden.repartition(5), HELD_OUT.start)
     assert [row[2] for row in rows_of(blind.predictions)] == pytest.approx([row[2] for row in rows])
 
 
@@ -127,7 +128,11 @@ def test_each_planted_cause_is_found(spark):
         "storm": [event(n, feb(5, 12, 30)) for n in "1234"] + [event("stray", feb(6), chuva_mm_no_momento=25.0)],
         "grid_failure": [event(n, feb(10, 10, 5)) for n in "123"],
         "faulty_station": [event("9", feb(4) + timedelta(minutes=n)) for n in range(5)] + [event("9", feb(5, 10))],
-        "background": [event("1", feb(5, 13)), event("9", feb(20)), event("stray", feb(10, 10), chuva_mm_no_momento=math.nan)],
+        "background": [
+            event("1", feb(5, 13)),
+            event("9", feb(20)),
+            event("stray", feb(10, 10), chuva_mm_no_momento=math.nan),
+        ],
     }
     events = frame(spark, EVENTS.schema, [row for rows in planted.values() for row in rows])
     assert rows_of(attribute_causes(events, register, readings), "id_alarme", "cause") == sorted(

@@ -2,7 +2,7 @@
 
 import hashlib
 import math
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from stormcell.functions.places import Locality
 from stormcell.functions.times import Period
 from stormcell.operators import dashboard, downtime, estimates, exposure, rain, rollups, stations, topic_audit
 from stormcell.operators.register_quality import register_profile
-from stormcell.operators.weather_impact import MassOutage
+from stormcell.operators.weather_impact import MassOutage, spell_impact
 from stormcell.schemas import EVENTS, GAUGES, MESSAGES, READINGS, REGISTER
 from stormcell.sources.datasets import Datasets
 from tests.building import body, event, feb, frame, message, reading, register_row, rows_of
@@ -24,13 +24,16 @@ def events(spark):
 
 
 def test_a_locality_ignores_only_the_case_of_its_name(spark):
-    places = [("MG", "Juiz de Fora"), ("MG", "JUIZ DE FORA"), ("SP", "Juiz de Fora"), ("mg", "Juiz de Fora"), ("MG", None)]
-    register = frame(spark, REGISTER, [register_row(str(n), uf=uf, municipio=name) for n, (uf, name) in enumerate(places)])
+    places = [("MG", name) for name in ("Juiz de Fora", "JUIZ DE FORA", None)]
+    places += [(uf, "Juiz de Fora") for uf in ("SP", "mg")]
+    rows = [register_row(str(number), uf=uf, municipio=name) for number, (uf, name) in enumerate(places)]
+    register = frame(spark, REGISTER, rows)
     assert rows_of(stations.stations_in(register, Locality("MG", "juiz de fora")), "numero_estacao") == [("0",), ("1",)]
 
 
 def test_the_profile_cuts_its_lists_and_ranks_null_last_among_ties(spark):
-    rows = [register_row("1", prestadora=name, latitude=latitude) for name, latitude in [(None, "*"), ("B", "1"), ("A", None)]]
+    latitudes = {None: "*", "B": "1", "A": None}
+    rows = [register_row("1", prestadora=name, latitude=latitude) for name, latitude in latitudes.items()]
     profile = register_profile(frame(spark, REGISTER, rows), top_operators=2)
     assert rows_of(profile) == [
         ("prestadora", 1, "A", 1),
@@ -47,12 +50,53 @@ def test_the_profile_cuts_its_lists_and_ranks_null_last_among_ties(spark):
 def test_gaps_count_at_both_ends_of_the_period(spark):
     rows = [reading(feb(1, 2), "0"), reading(feb(1, 2), None), reading(feb(1, 3), "x"), reading(feb(1, 6), "1")]
     rows += [reading(feb(1, 8), "1", "G2"), reading(feb(2), "1", "G3")]
-    report = rain.gauge_completeness(frame(spark, GAUGES, [("G4",)]), frame(spark, READINGS, rows), Period(feb(1), feb(1, 12)))
+    gauges, readings = frame(spark, GAUGES, [("G4",)]), frame(spark, READINGS, rows)
+    report = rain.gauge_completeness(gauges, readings, Period(feb(1), feb(1, 12)))
     assert rows_of(report) == [("G1", 2, 1, 9, 5), ("G2", 1, 0, 11, 8), ("G3", 0, 0, 12, 12), ("G4", 0, 0, 12, 12)]
 
 
+def test_gaps_are_filled_from_the_locality_before_they_are_bridged(spark):
+    gauges = frame(spark, GAUGES, [("G1", "MG", "Ubá"), ("G2", "MG", "UBÁ"), ("G3", "SP", "UBÁ")])
+    measured = [(0, "0", "G1"), (2, "x", "G1"), (4, "8", "G1"), (9, "1", "G1"), (1, "30", "G2"), (5, "99", "G3")]
+    readings = frame(spark, READINGS, [reading(feb(1, hour), mm, gauge) for hour, mm, gauge in measured])
+    filled = rain.filled_gauge_hours(gauges, readings, Period(feb(1), feb(1, 10))).where("codigo_posto = 'G1'")
+    assert [row[1:] for row in rows_of(filled, "hora", "chuva_mm", "source")] == [
+        (0, "measured"),
+        (30, "locality"),
+        (4, "interpolated"),
+        (6, "interpolated"),
+        (8, "measured"),
+        *[(None, "unknown")] * 4,
+        (1, "measured"),
+    ]
+
+
+def test_a_spell_is_charged_with_the_alarms_that_began_in_it(spark, events):
+    readings = frame(spark, READINGS, [reading(feb(1, hour), "25") for hour in (1, 2, 6, 23)])
+    alarms = events(
+        event("1", feb(1, 1), timestamp_fim_estimado=feb(1, 9)),
+        event("1", feb(1, 2, 59), timestamp_fim_estimado=feb(1, 4)),
+        event("2", feb(1, 3)),
+        event("3", feb(1, 2), uf="SP"),
+    )
+    impact = spell_impact(readings, alarms, before=feb(1, 23))
+    assert rows_of(impact, "spell_start", "alarms", "stations_hit", "recovered_at") == [
+        (feb(1, 1), 2, 1, feb(1, 9)),
+        (feb(1, 6), 0, 0, None),
+    ]
+
+
+def test_a_silent_gauge_is_passed_over_for_the_next_nearest(spark):
+    register = frame(spark, REGISTER, [register_row(municipio="Sem Posto", latitude="0", longitude="0")])
+    gauges = frame(spark, GAUGES, [("near", None, None, "0", "0,1"), ("far", None, None, "0", "1")])
+    readings = frame(spark, READINGS, [reading(feb(1), None, "near"), reading(feb(1), "50", "far")])
+    rated = exposure.nearest_gauge_exposure(register, gauges, readings)
+    assert rows_of(rated, "codigo_posto", "hours", "expected_outages") == [("far", 1, 0.7)]
+
+
 def test_a_light_or_absent_hour_ends_a_spell(spark):
-    rows = [reading(feb(1, hour), mm) for hour, mm in [(0, "20"), (1, "35"), (1, "5"), (2, "19,9"), (3, "50"), (5, "21")]]
+    measured = [(0, "20"), (1, "35"), (1, "5"), (2, "19,9"), (3, "50"), (5, "21")]
+    rows = [reading(feb(1, hour), mm) for hour, mm in measured]
     spells = rain.heavy_spells(frame(spark, READINGS, rows))
     assert rows_of(spells, "spell_start", "spell_end", "total_mm") == [
         (feb(1, 0), feb(1, 2), 55),
@@ -63,14 +107,16 @@ def test_a_light_or_absent_hour_ends_a_spell(spark):
 
 def test_the_draw_follows_the_bands_and_ignores_the_layout(spark):
     fleet = stations.locality_stations(frame(spark, REGISTER, [register_row(str(number)) for number in range(3000)]))
-    readings = frame(spark, READINGS, [reading(feb(1, n), str(band.from_mm)) for n, band in enumerate(STANDARD_RULE.bands)])
+    one_hour_per_band = [reading(feb(1, hour), str(band.from_mm)) for hour, band in enumerate(STANDARD_RULE.bands)]
+    readings = frame(spark, READINGS, one_hour_per_band)
     hours = exposure.storm_hours(readings, Period(feb(1), feb(2)))
     columns = ("hora", "numero_estacao", "duracao_minutos")
     drawn = rows_of(exposure.draw_outages(fleet, hours, 42), *columns)
 
     for hour, band in enumerate(STANDARD_RULE.bands):
         extras = [minutes - band.base_minutes for start, _, minutes in drawn if start.hour == hour]
-        assert abs(len(extras) - 3000 * band.probability) < 4 * math.sqrt(3000 * band.probability * (1 - band.probability))
+        expected = 3000 * band.probability
+        assert abs(len(extras) - expected) < 4 * math.sqrt(expected * (1 - band.probability))
         assert set(extras) <= set(range(-10, 61))
     assert set(extras) == set(range(-10, 61))
     start, station, minutes = drawn[-1]
@@ -80,7 +126,8 @@ def test_the_draw_follows_the_bands_and_ignores_the_layout(spark):
 
 
 def test_nan_never_wins_the_peak_rain(events):
-    alarms = events(event(chuva_mm_no_momento=math.nan), event(chuva_mm_no_momento=3.0), event(uf=None, chuva_mm_no_momento=math.nan))
+    reported = [("MG", math.nan), ("MG", 3.0), (None, math.nan)]
+    alarms = events(*(event(uf=uf, chuva_mm_no_momento=mm) for uf, mm in reported))
     for rollup in (rollups.exact_rollup, rollups.estimated_rollup):
         assert rows_of(rollup(alarms), "uf", "erbs_afetadas", "chuva_maxima_mm") == [(None, 1, None), ("MG", 1, 3.0)]
 
@@ -88,8 +135,10 @@ def test_nan_never_wins_the_peak_rain(events):
 def test_dashboard_means_go_half_to_even(events):
     durations = {"A": [2, 3], "B": [3, 4], "C": [2, 2, 2, 3], "D": [0] * 13 + [1] * 7}
     alarms = events(*(event("1", feb(1), minutes, municipio=name) for name in durations for minutes in durations[name]))
-    assert [row[1] for row in rows_of(dashboard.headline_figures(alarms), "municipio", "duracao_media_min")] == [2, 4, 2, 0]
-    assert [row[1] for row in rows_of(dashboard.operator_summary(alarms), "municipio", "duracao_media_min")] == [2.5, 3.5, 2.2, 0.4]
+    headlines = rows_of(dashboard.headline_figures(alarms), "municipio", "duracao_media_min")
+    assert dict(headlines) == {"A": 2, "B": 4, "C": 2, "D": 0}
+    operators = rows_of(dashboard.operator_summary(alarms), "municipio", "duracao_media_min")
+    assert dict(operators) == {"A": 2.5, "B": 3.5, "C": 2.2, "D": 0.4}
 
 
 def test_touching_spans_merge_and_a_microsecond_parts_them(events):
@@ -107,10 +156,33 @@ def test_touching_spans_merge_and_a_microsecond_parts_them(events):
 
 
 def test_an_outage_that_ends_as_another_starts_does_not_overlap_it(events):
-    alarms = events(event("1", feb(1, 0), 60), event("2", feb(1, 1), 60), event("2", feb(1, 1, 5), 5), event("3", feb(1, 1, 30), 5))
+    spans = [("1", feb(1, 0), 60), ("2", feb(1, 1), 60), ("2", feb(1, 1, 5), 5), ("3", feb(1, 1, 30), 5)]
+    alarms = events(*(event(*span) for span in spans))
     assert rows_of(downtime.peak_concurrency(alarms), "peak_stations", "peak_at") == [(2, feb(1, 1, 30))]
 
 
+def test_a_blackout_lasts_while_every_station_of_the_operator_is_down(spark, events):
+    rows = [register_row("1"), register_row("2"), *(register_row(station, prestadora="Beta") for station in "23")]
+    alarms = events(event("1", feb(1, 0), 60), event("1", feb(1, 1), 60), event("2", feb(1, 0, 30), 600))
+    assert rows_of(downtime.blackouts(alarms, frame(spark, REGISTER, rows))) == [
+        ("MG", "JUIZ DE FORA", "Alfa", 2, feb(1, 0, 30), feb(1, 2), 90)
+    ]
+
+
+def test_a_battery_bridges_short_episodes_and_shortens_long_ones(events):
+    alarms = events(event("1", feb(1), 60), event("2", feb(1), 60), event("2", feb(1, 1), 120))
+    assert rows_of(downtime.backup_coverage(alarms, [60])) == [("Alfa", 60, 2, 1, 240, 120, 0.5)]
+
+
+def test_a_late_alarm_is_not_blamed_on_its_clock(spark):
+    times = {"ahead": feb(20, 0, 5), "close": feb(20, 0, 1), "late": feb(1), "reset": datetime(2000, 1, 1)}
+    messages = frame(spark, MESSAGES, [message(body(*each), msg_timestamp=feb(20)) for each in times.items()])
+    assert rows_of(topic_audit.faulty_clocks(messages)) == [
+        ("ahead", 1, 1, 0, 300, feb(20)),
+        ("reset", 1, 0, 1, None, feb(20)),
+    ]
+
+
 def test_a_very_long_outage_appears_in_each_of_its_hours(events):
     hourly = downtime.down_by_hour(events(event("1", feb(1, 0, 45), 3000 * 60)))
     assert rows_of(hourly, "janela_inicio", "down_minutes") == [
@@ -120,7 +192,8 @@ def test_a_very_long_outage_appears_in_each_of_its_hours(events):
 
 def test_runs_of_offsets_continue_across_words(spark):
     offsets = [*range(60, 130), 191, 193, 2**40]
-    audit = topic_audit.partition_audit(frame(spark, MESSAGES, [message(None, msg_offset=offset) for offset in offsets]))
+    messages = frame(spark, MESSAGES, [message(None, msg_offset=offset) for offset in offsets])
+    audit = topic_audit.partition_audit(messages)
     assert rows_of(audit) == [(0, 73, 60, 2**40, 2**40 - 59 - 73, 3, 73, None, 0)]
 
 

@@ -1,7 +1,9 @@
 """Every ready-made query against the SQL that states its result, on ordinary, awkward and empty data."""
 
+import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -48,3 +50,8 @@ def test_query_gives_what_its_sql_gives(request, results, data, name):
 def test_query_without_sql_has_rows_unless_its_input_is_empty(results, data, name):
     assert sql_of(QUERIES[name]) is None
     assert (results[data, name].result().num_rows == 0) == (data == "empty_data")
+
+
+def test_the_list_of_queries_is_complete():
+    listing = (Path(__file__).parents[1] / "QUERIES.md").read_text("utf-8")
+    assert set(re.findall(r"^\| `(\w+)`", listing, re.MULTILINE)) == set(QUERIES)

@@ -1,6 +1,7 @@
 """The building blocks against brute force, with limits so low that they split their work as on large data."""
 
 import math
+import operator
 import random
 from collections import defaultdict
 from itertools import accumulate, combinations
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 
 from stormcell.scaling.components import with_components
 from stormcell.scaling.joins import lookup_join, without_stored
-from stormcell.scaling.nearest import nearest_targets
-from stormcell.scaling.ordering import number_rows, top_per_group, with_earlier_max
+from stormcell.scaling.nearest import with_nearest_target
+from stormcell.scaling.ordering import number_rows, top_per_group, with_earlier
 from stormcell.scaling.proximity import with_proximity_groups
 from stormcell.scaling.quantiles import percentile_rank, values_at_ranks
 from stormcell.session import session_settings
@@ -75,7 +76,8 @@ def test_a_small_batch_filters_a_large_table_by_its_keys(spark):
 
 
 def test_top_rows_per_group(spark):
-    rows = spark.range(0, 3000, numPartitions=7).withColumn("key", F.when(F.col("id") % 3 == 0, "few").when(F.col("id") < 3, "tiny"))
+    key = F.when(F.col("id") % 3 == 0, "few").when(F.col("id") < 3, "tiny")
+    rows = spark.range(0, 3000, numPartitions=7).withColumn("key", key)
     assert rows_of(top_per_group(rows, ["key"], [F.desc("id")], 3), "key", "place", "id") == [
         *((None, place, value) for place, value in enumerate([2999, 2998, 2996], start=1)),
         *(("few", place, value) for place, value in enumerate([2997, 2994, 2991], start=1)),
@@ -90,16 +92,17 @@ def test_rows_are_numbered_across_slices(spark):
     assert rows_of(numbered, "place", "name") == list(enumerate(sorted(names), start=1))
 
 
-def test_the_earlier_maximum_carries_across_blocks(spark):
+@pytest.mark.parametrize(("combine", "in_python"), [(F.max, max), (F.sum, operator.add)])
+def test_running_figures_carry_across_blocks(spark, combine, in_python):
     draw = random.Random(1)
     rows, expected = [], []
     for key in ("hot", "other", None):
         positions = sorted(draw.sample(range(-50, 400), 150))
         values = [position // 10 + draw.randrange(20) for position in positions]
         rows += [(key, *pair) for pair in zip(positions, values)]
-        expected += [(key, *pair) for pair in zip(positions, [None, *accumulate(values, max)])]
-    result = with_earlier_max(frame(spark, "key string, at long, value long", rows), ["key"], "at", "value", 16)
-    assert set(rows_of(result, "key", "at", "earlier_max")) == set(expected)
+        expected += [(key, *pair) for pair in zip(positions, [None, *accumulate(values, in_python)])]
+    result = with_earlier(frame(spark, "key string, at long, value long", rows), ["key"], "at", "value", combine, 16)
+    assert set(rows_of(result, "key", "at", "earlier")) == set(expected)
 
 
 @pytest.mark.parametrize("task_values", [2, 1_000_000])
@@ -141,9 +144,8 @@ def test_nearest_targets_near_and_far_and_across_the_date_line(spark):
     positions = scattered(draw, (-21, -43), 0.1, 80) + scattered(draw, (0, 0), 180, 80) + places[:5]
     positions += scattered(draw, (10, -179.9), 0.1, 10) + scattered(draw, (89.5, -80), 0.5, 10)
 
-    result = nearest_targets(
-        frame(spark, POSITION, [(position,) for position in positions]), frame(spark, f"target string, {POSITION}", targets)
-    )
+    rows = frame(spark, POSITION, [(position,) for position in set(positions)])
+    result = with_nearest_target(rows, frame(spark, f"target string, {POSITION}", targets))
     expected = {each: min((haversine_km(each, place), name) for name, place in targets) for each in positions}
     assert rows_of(result) == sorted((each, name, pytest.approx(km)) for each, (km, name) in expected.items())
 
@@ -163,4 +165,5 @@ def test_proximity_groups_follow_chains_and_near_misses(spark):
     members = [row[1] for row in grouped.groupBy("group").agg(F.collect_list("id")).collect()]
     ids = range(len(positions))
     links = [(a, b) for a, b in combinations(ids, 2) if haversine_km(positions[a], positions[b]) <= 0.05]
-    assert sorted((each, min(group)) for group in members for each in group) == sorted(least_reachable(ids, links).items())
+    found = sorted((each, min(group)) for group in members for each in group)
+    assert found == sorted(least_reachable(ids, links).items())

@@ -183,7 +183,8 @@ def test_three_answers_to_a_late_alarm(feed, start, after_first, after_second):
 
 @pytest.mark.parametrize("start", [rollups.start_rollup_upserts, rollups.start_closed_hours])
 def test_hours_behind_the_watermark_leave_the_state(tmp_path, topic, schedule, start):
-    deliver(topic, *(body("1", feb(24, hour)) for hour in range(24)), body("1", feb(25, 3)), body("1", feb(28), uf=None))
+    closed = [body("1", feb(24, hour)) for hour in range(24)]
+    deliver(topic, *closed, body("1", feb(25, 3)), body("1", feb(28), uf=None))
     query = start(topic.stream(), str(tmp_path / "view"), schedule)
     await_all([query])
     assert query.lastProgress.eventTime["watermark"] == "2026-02-25T01:00:00.000Z"
@@ -194,7 +195,8 @@ def test_a_repeat_never_counts_however_much_it_differs(feed):
     first = body("1", feb(1), 10, id_alarme="a")
     feed(rollups.start_deduplicated_rollup, [first, body("1", feb(1), 99, id_alarme="a"), body("2", feb(28))])
     table = feed(rollups.start_deduplicated_rollup, [first, body("1", feb(2), id_alarme="a"), body("3", feb(1), 20)])
-    assert rows_of(table, "janela_inicio", "total_alarmes", "duracao_media_minutos") == [(feb(1), 2, 15), (feb(28), 1, 30)]
+    figures = rows_of(table, "janela_inicio", "total_alarmes", "duracao_media_minutos")
+    assert figures == [(feb(1), 2, 15), (feb(28), 1, 30)]
 
 
 def test_a_late_alarm_joins_two_bursts(feed):
@@ -207,7 +209,8 @@ def test_an_alert_is_raised_once_and_then_updated(spark, feed):
     register = frame(spark, REGISTER, [register_row(str(number)) for number in range(10)])
 
     def alerts_after(alarmed):
-        return rows_of(feed(stations.start_mass_outage_alerts, [body(n, uf="XX") for n in alarmed], register), "affected")
+        bodies = [body(station, uf="XX") for station in alarmed]
+        return rows_of(feed(stations.start_mass_outage_alerts, bodies, register), "affected")
 
     assert alerts_after(["0", "0", "1", "unregistered"]) == []
     assert alerts_after(["1", "2"]) == [(3,)]
