@@ -27,9 +27,12 @@ from stormcell.sources.jdbc_table import Database
 from stormcell.sources.outage_csv import write_outage_csv
 from stormcell.sources.raw_files import FileFolder
 from stormcell.sources.topics import FolderTopic, KafkaTopic, Topic
+from stormcell.storage import Folder
 from stormcell.streaming import consumer, enrichment, monitoring, rollups, stations
 from stormcell.streaming.runner import Schedule, await_all
 
+log = logging.getLogger(__name__)
+
 Arguments = argparse.Namespace
 
 _VIEWS = {
@@ -74,15 +77,13 @@ def merge_rain(spark: SparkSession, args: Arguments) -> None:
 
 def storm_outages(spark: SparkSession, args: Arguments) -> None:
     """Draw a city's outages in a storm and overwrite a CSV folder with them."""
-    storm.sample_storm_outages(
-        FileFolder(spark, args.register_files),
-        FileFolder(spark, args.rain_files),
-        args.csv_folder,
-        Locality(args.uf, args.municipio),
-        Period.through(*args.hours) if args.hours else scenario.STORM,
-        args.seed,
-        RiskRule(tuple(args.band)) if args.band else STANDARD_RULE,
-    )
+    try:
+        period = Period.through(*args.hours) if args.hours else scenario.STORM
+        rule = RiskRule(tuple(args.band)) if args.band else STANDARD_RULE
+    except ValueError as mistake:
+        raise SystemExit(f"check --hours and --band: {mistake}") from None
+    files = FileFolder(spark, args.register_files), FileFolder(spark, args.rain_files)
+    storm.sample_storm_outages(*files, args.csv_folder, Locality(args.uf, args.municipio), period, args.seed, rule)
 
 
 def export_outages(spark: SparkSession, args: Arguments) -> None:
@@ -96,7 +97,7 @@ def publish(spark: SparkSession, args: Arguments) -> None:
 
 
 def create_tables(spark: SparkSession, args: Arguments) -> None:
-    """Create the consumer's tables afresh, emptying any that exist."""
+    """Create the consumer's tables afresh. To fill them again, consume with a new checkpoint."""
     _tables(spark, args).create()
 
 
@@ -246,10 +247,13 @@ def _add_query_options(parser: argparse.ArgumentParser) -> None:
 
 
 def _topic(spark: SparkSession, args: Arguments) -> Topic:
-    topic = FolderTopic(spark, args.topic_folder) if args.topic_folder else KafkaTopic.from_settings(spark)
-    if topic is None:
-        raise SystemExit("give --topic-folder, or set spark.stormcell.topic.brokers and spark.stormcell.topic.name")
-    return topic
+    if args.topic_folder:
+        if not Folder(spark, args.topic_folder).names():
+            log.warning("nothing has been published to %s yet", args.topic_folder)
+        return FolderTopic(spark, args.topic_folder)
+    if topic := KafkaTopic.from_settings(spark):
+        return topic
+    raise SystemExit("give --topic-folder, or set spark.stormcell.topic.brokers and spark.stormcell.topic.name")
 
 
 def _tables(spark: SparkSession, args: Arguments) -> consumer.ConsumerTables:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stormcell.functions.times import Period
 from stormcell.operators.rollups import event_hour, peak_rain
+from stormcell.scaling.joins import spread
 from stormcell.scaling.ordering import number_rows, top_per_group
 
 _LISTED_COLUMNS = (
@@ -54,7 +55,7 @@ def hourly_series(events: DataFrame, period: Period | None = None) -> DataFrame:
     )
     if period is None:
         return series
-    axis = _named(events).select("municipio").distinct().withColumn("janela_inicio", period.each_hour())
+    axis = spread(_named(events).select("municipio").distinct()).withColumn("janela_inicio", period.each_hour())
     return axis.join(series, ["municipio", "janela_inicio"], "left").fillna({"erbs_afetadas": 0})
 
 

@@ -12,7 +12,7 @@ from stormcell.functions.columns import evaluated_once
 from stormcell.functions.text import parse_decimal
 from stormcell.functions.times import Period, at, hour_number, hours, parse_gauge_hour
 from stormcell.operators.stations import LOCALITY, by_locality
-from stormcell.scaling.joins import lookup_join
+from stormcell.scaling.joins import lookup_join, spread
 from stormcell.storage import materialize
 
 GAUGE_HOUR = ("codigo_posto", "hora")
@@ -121,7 +121,7 @@ def filled_gauge_hours(gauges: DataFrame, readings: DataFrame, period: Period, l
     places = gauges.select("codigo_posto", "uf", F.upper("municipio").alias("municipio"))
     measured = materialize(measured_gauge_hours(readings).where(period.contains(F.col("hora"))))
     nearby = measured.join(places.dropna(), "codigo_posto").groupBy(*LOCALITY_HOUR)
-    own = places.withColumn("hora", period.each_hour()).join(measured, list(GAUGE_HOUR), "left")
+    own = spread(places).withColumn("hora", period.each_hour()).join(measured, list(GAUGE_HOUR), "left")
 
     options = lookup_join(
         own.withColumns({"measured": F.col("chuva_mm"), "interpolated": _bridged(longest_bridge)}),

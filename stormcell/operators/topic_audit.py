@@ -12,7 +12,7 @@ from stormcell.operators.messages import decode_alarms, first_of_each_id
 from stormcell.operators.rollups import PLACE
 from stormcell.scaling.joins import lookup_join
 from stormcell.scaling.ordering import with_earlier
-from stormcell.schemas import ALARM_BODY, ARRIVAL_ORDER, MESSAGE_KEY
+from stormcell.schemas import ARRIVAL_ORDER, MESSAGE_KEY
 from stormcell.storage import materialize
 
 _RECONCILED_FIELDS = (

@@ -8,7 +8,7 @@ from pyspark.sql.types import IntegralType, StringType, TimestampNTZType
 
 from stormcell.functions.columns import all_of
 from stormcell.scaling import sizes
-from stormcell.session import shuffle_partitions
+from stormcell.session import shuffle_partitions, task_count
 from stormcell.storage import materialize
 
 _BUCKETS_PER_TASK = 16
@@ -37,7 +37,7 @@ class Lookup:
         """An inner, left or left semi join of the rows to the table. Null keys match each other."""
         if self.fits_broadcast:
             return null_safe_join(rows, F.broadcast(self._table), self._keys, how)
-        return _salted_join(rows, self._table, self._keys, how)
+        return _salted_join(rows, _narrowed(self._table, rows, self._keys), self._keys, how)
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -46,11 +46,11 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Share rows among all tasks by their keys, before a step that multiplies them.
+    """Share rows among all tasks, by some keys or in turn, before a step that multiplies them.
 
     Adaptive execution sizes tasks by their input, and would give few rows to few tasks however much they grow.
     """
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -61,16 +61,20 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def without_stored(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key isn't stored yet, for a key that is unique and non-null on both sides.
-
-    A small batch filters the scan of a large table by its keys, so that the table isn't shuffled.
-    """
-    known, wanted = stored.select(*key), rows.select(*key)
-    if sizes.is_much_smaller(wanted, known):
-        known = lookup_join(known, wanted, key, "left_semi")
+    """The rows whose key isn't stored yet, for a key that is unique and non-null on both sides."""
+    known = _narrowed(stored.select(*key), rows, key)
     return rows.join(known, list(key), "left_anti").select(*rows.columns)
 
 
+def _narrowed(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A table that a small batch of rows has filtered by its keys, so that it is scanned but not shuffled."""
+    if sizes.is_much_smaller(rows.select(*keys), table):
+        wanted = Lookup(rows.select(*keys).distinct(), keys)
+        if wanted.fits_broadcast:
+            return wanted.join(table, "left_semi")
+    return table
+
+
 def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Spread each frequent key over tasks in proportion to its rows, copying only its rows of the table.
 

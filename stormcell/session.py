@@ -52,3 +52,9 @@ def on_one_machine(spark: SparkSession) -> bool:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def task_count(spark: SparkSession) -> int:
+    """The number of tasks for a shuffle that Spark won't shrink. On one machine, it is at most one per core."""
+    partitions = shuffle_partitions(spark)
+    return min(partitions, spark.sparkContext.defaultParallelism) if on_one_machine(spark) else partitions

@@ -111,7 +111,7 @@ class FileFolder:
 def explode_lines(chunks: DataFrame) -> DataFrame:
     """One row per ``line`` of the chunks that isn't blank, decoded and without its line ending."""
     rows = chunks.withColumn("line", F.explode(F.split("text", "\n"))).drop("head", "text")
-    return rows.where(F.rtrim("line", F.lit(" \r")) != "").withColumn("line", _clean_line(F.col("line")))
+    return rows.where(~F.trim("line").isin("", "\r")).withColumn("line", _clean_line(F.col("line")))
 
 
 def _file_columns() -> list[Column]:
@@ -126,4 +126,5 @@ def _latin1(content: Column) -> Column:
 
 
 def _clean_line(line: Column) -> Column:
-    return latin1_to_windows_1252(F.rtrim(line, F.lit("\r")))
+    without_ending = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return latin1_to_windows_1252(without_ending)

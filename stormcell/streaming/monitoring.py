@@ -9,7 +9,6 @@ from stormcell.operators.messages import decode_alarms
 from stormcell.operators.rollups import PLACE, event_hour
 from stormcell.schemas import DATE, LONG, MESSAGE_KEY, TEXT, TIME, schema_of
 from stormcell.sources.parquet_table import ParquetTable
-from stormcell.storage import cached
 from stormcell.streaming.replay import arrival_day
 from stormcell.streaming.rollups import LATENESS_MINUTES, placed_alarms
 from stormcell.streaming.runner import Schedule, start_writing

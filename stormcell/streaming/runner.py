@@ -9,7 +9,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from stormcell.session import on_one_machine, session_settings, shuffle_partitions
+from stormcell.session import session_settings, task_count
 from stormcell.sources.tables import Table
 from stormcell.storage import Folder, scratch_scope
 
@@ -116,7 +116,5 @@ def _stream_settings(spark: SparkSession, schedule: Schedule) -> dict[str, str]:
     # watermark; otherwise it uses the previous one, and what is dropped depends on idle triggers.
     settings["spark.sql.streaming.statefulOperator.allowMultiple"] = "false"
     settings["spark.sql.streaming.noDataMicroBatches.enabled"] = str(schedule.closing_batches).lower()
-    if on_one_machine(spark):
-        cores = spark.sparkContext.defaultParallelism
-        settings["spark.sql.shuffle.partitions"] = str(min(shuffle_partitions(spark), cores))
+    settings["spark.sql.shuffle.partitions"] = str(task_count(spark))
     return settings

@@ -18,6 +18,7 @@ from stormcell.scaling.quantiles import percentile_rank, values_at_ranks
 from stormcell.session import session_settings
 from stormcell.storage import materialize
 from tests.building import frame, rows_of
+from tests.comparing import plan_of
 
 POSITION = "position struct<latitude: double, longitude: double>"
 
@@ -72,7 +73,10 @@ def test_a_hot_key_is_spread_over_tasks_and_joined_in_full(spark, how, hot_key):
 def test_a_small_batch_filters_a_large_table_by_its_keys(spark):
     stored, batch = materialize(spark.range(0, 100_000, 2)), spark.range(10)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
-        assert rows_of(without_stored(batch, stored, ["id"])) == [(1,), (3,), (5,), (7,), (9,)]
+        new, known = without_stored(batch, stored, ["id"]), lookup_join(batch, stored, ["id"])
+        assert rows_of(new) == [(1,), (3,), (5,), (7,), (9,)]
+        assert rows_of(known) == [(0,), (2,), (4,), (6,), (8,)]
+        assert all("BroadcastHashJoin LeftSemi" in plan_of(result) for result in (new, known))
 
 
 def test_top_rows_per_group(spark):
