@@ -25,6 +25,7 @@ from stormcell.schemas import OUTAGES, READINGS
 from stormcell.session import build_session
 from stormcell.sources.jdbc_table import Database
 from stormcell.sources.outage_csv import write_outage_csv
+from stormcell.sources.parquet_table import ParquetTable
 from stormcell.sources.raw_files import FileFolder
 from stormcell.sources.topics import FolderTopic, KafkaTopic, Topic
 from stormcell.storage import Folder
@@ -165,6 +166,12 @@ def run_chain(spark: SparkSession, args: Arguments) -> None:
     dashboard.outages_to_dashboard(spark.read.schema(OUTAGES).parquet(args.outages), args.output)
 
 
+def list_unused(spark: SparkSession, args: Arguments) -> None:
+    """Print the folders that a table no longer uses. They can be deleted once nothing is reading them."""
+    for folder in ParquetTable.open(spark, args.table).unused_folders():
+        print(folder)
+
+
 def query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query over a data folder."""
     result = QUERIES[args.name](spark, args.data_dir)
@@ -215,6 +222,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(refresh_dashboard, "tables", "output")
     command(show_dashboard, "tables", "municipio").add_argument("--rows", type=int, default=200, help="rows per panel")
     command(run_chain, "outages", "output")
+    command(list_unused, "table")
     _add_query_options(command(query))
     return parser
 

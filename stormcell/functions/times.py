@@ -18,7 +18,7 @@ MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 
 # Counting from before any four-digit year keeps differences positive, so that truncation floors them.
 EARLIEST_TIME = "0000-01-01"
-_EPOCH = "1970-01-01"
+EPOCH = "1970-01-01"
 
 _ISO_CLOCK = r"\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)?"
 _ISO_ZONE = r"Z|[+-](?:[01]\d|2[0-3])(?::?[0-5]\d)?"
@@ -73,12 +73,12 @@ def micros_between(start: Column, end: Column) -> Column:
 
 def epoch_micros(time: Column) -> Column:
     """A time as microseconds since 1970."""
-    return micros_between(at(_EPOCH), time)
+    return micros_between(at(EPOCH), time)
 
 
 def from_epoch_micros(micros: Column) -> Column:
     """Microseconds since 1970 as a time."""
-    return F.timestamp_add("MICROSECOND", micros, at(_EPOCH))
+    return F.timestamp_add("MICROSECOND", micros, at(EPOCH))
 
 
 def to_instant(time: Column) -> Column:
@@ -92,7 +92,7 @@ def from_instant(instant: Column) -> Column:
 
 
 def parse_iso(text: Column) -> Column:
-    """ISO 8601 text as a UTC time. Text without a zone is UTC; anything unreadable is null."""
+    """ISO 8601 text in its extended form as a UTC time. Text without a zone is UTC; anything unreadable is null."""
     clock = F.regexp_extract(text, rf"\A({_ISO_CLOCK})(?:{_ISO_ZONE})?\z", 1)
     zone = F.replace(F.substr(text, F.length(clock) + 1), F.lit(":"), F.lit(""))
     signed_hhmm = F.when(F.length(zone) > 1, F.rpad(zone, 5, "0").try_cast("int")).otherwise(0)
@@ -107,6 +107,11 @@ def parse_gauge_hour(date_text: Column, time_text: Column) -> Column:
     return F.when(well_formed, iso.try_cast("timestamp_ntz"))
 
 
+def gauge_date_text(moment: datetime) -> Column:
+    """The UTC day of a time as gauges write it. These texts sort like the days, so a scan can filter by them."""
+    return F.replace(at(moment).cast("date").cast("string"), F.lit("-"), F.lit("/"))
+
+
 @dataclass(frozen=True)
 class Period:
     """The clock hours from ``start`` up to ``end``, which is excluded."""

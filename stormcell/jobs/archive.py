@@ -7,7 +7,7 @@ from stormcell.jobs.quarantine import new_alarms
 from stormcell.operators.rollups import event_day
 from stormcell.scaling.joins import without_stored
 from stormcell.schemas import DATE, EVENTS, FLAG, extended
-from stormcell.storage import Folder
+from stormcell.storage import Folder, scratch_scope
 
 _ARCHIVED = extended(EVENTS.schema, backfilled=FLAG, event_day=DATE)
 
@@ -28,10 +28,12 @@ class AlarmArchive:
         paths = [self._alarms.path] if self._alarms.names() else []
         return self._spark.read.schema(_ARCHIVED).parquet(*paths)
 
+    @scratch_scope()
     def add_events(self, events: DataFrame) -> None:
         """Archive the rows of an event table whose ids aren't here yet."""
         self._append(without_stored(events, self.read(), EVENTS.key), backfilled=False)
 
+    @scratch_scope()
     def backfill(self, messages: DataFrame) -> None:
         """Archive the first valid message of each id that isn't here yet, and set aside invalid messages."""
         self._append(new_alarms(messages, self.read(), self._rejects_folder), backfilled=True)

@@ -11,7 +11,7 @@ from stormcell.operators.rollups import PLACE, event_hour, exact_rollup
 from stormcell.scaling.joins import lookup_join
 from stormcell.schemas import EVENTS, ROLLUP
 from stormcell.sources.parquet_table import ParquetTable
-from stormcell.storage import materialize
+from stormcell.storage import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -33,18 +33,21 @@ class ExactRollup:
         self.figures.replace(_figures_of(events))
 
     def merge(self, messages: DataFrame) -> DataFrame:
-        """Merge in the messages whose ids are new, and return all figures with each row's ``outcome``.
+        """Merge in the messages whose ids are new, and return all figures with each row's ``outcome``."""
+        before = self.figures.read()
+        self._store_new(messages)
+        return with_merge_outcome(self.figures.read(), before, ROLLUP.key, "total_alarmes")
 
-        The figures are committed before the alarms, so a merge that stops in between is simply run again.
-        """
-        stored, before = self.events.read(), self.figures.read()
+    @scratch_scope()
+    def _store_new(self, messages: DataFrame) -> None:
+        """Commit the figures before the alarms, so that a merge which stops in between is simply run again."""
+        stored = self.events.read()
         new = materialize(new_alarms(messages, stored, self._rejects_folder))
         touched = new.select(event_hour(), *PLACE).distinct()
         earlier = lookup_join(stored.select("*", event_hour()), touched, ROLLUP.key, "left_semi")
         changed = self.figures.upsert(_figures_of(earlier.drop("janela_inicio").unionByName(new)))
         added = self.events.append(new)
         log.info("merged %d alarms into %d hourly groups", added, changed)
-        return with_merge_outcome(self.figures.read(), before, ROLLUP.key, "total_alarmes")
 
 
 def _figures_of(events: DataFrame) -> DataFrame:

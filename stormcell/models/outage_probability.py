@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stormcell.functions.columns import total
 from stormcell.functions.times import Period, at, hour_number
 from stormcell.models.evaluation import Evaluated, evaluate
-from stormcell.operators.rain import LOCALITY_HOUR, measured_locality_hours
+from stormcell.operators.rain import LOCALITY_HOUR, measured_locality_hours, readings_before
 from stormcell.operators.stations import LOCALITY
 from stormcell.operators.weather_impact import hits_by_rain, with_outcomes
 from stormcell.storage import materialize
@@ -30,7 +30,7 @@ def predict_outage_probability(
     It sees the hour's rain and the peak of the hours just before. The error is the log loss per station-hour,
     and the baseline is the constant rate of the training hours.
     """
-    rain_hours = measured_locality_hours(readings).where(F.col("hora") < at(held_out.end))
+    rain_hours = measured_locality_hours(readings_before(readings, held_out.end))
     earlier = Window.partitionBy(*LOCALITY).orderBy(hour_number(F.col("hora"))).rangeBetween(-_EARLIER_HOURS, -1)
     rain_hours = rain_hours.withColumn("earlier_peak_mm", F.coalesce(F.max("chuva_mm").over(earlier), F.lit(0.0)))
     steps = {f"{name}_from_{mm}": (F.col(name) >= mm).cast("double") for name in _STEPS for mm in _STEPS[name]}

@@ -11,7 +11,7 @@ from stormcell.functions.bands import STANDARD_RULE, RiskRule
 from stormcell.functions.places import Locality
 from stormcell.functions.times import Period, hour_text
 from stormcell.operators.geography import nearest_gauges
-from stormcell.operators.rain import locality_hours, measured_gauge_hours
+from stormcell.operators.rain import locality_hours, measured_gauge_hours, readings_between
 from stormcell.operators.stations import LOCALITY, fleet_sizes, fleet_stations, locality_stations
 from stormcell.scaling.joins import lookup_join, spread
 from stormcell.storage import materialize
@@ -21,7 +21,7 @@ def storm_hours(readings: DataFrame, period: Period, locality: Locality | None =
     """The hourly rain of a period, in one locality or in all."""
     if locality is not None:
         readings = readings.where(locality.matches())
-    return locality_hours(readings).where(period.contains(F.col("hora")))
+    return locality_hours(readings_between(readings, period.start, period.end))
 
 
 def pair_with_hours(stations: DataFrame, hours: DataFrame) -> DataFrame:

@@ -4,13 +4,15 @@ Readings are reduced to one row per gauge or locality and hour before any window
 most as many rows as there are hours in the data.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stormcell.functions.bands import STANDARD_RULE, RiskRule
 from stormcell.functions.columns import evaluated_once
 from stormcell.functions.text import parse_decimal
-from stormcell.functions.times import Period, at, hour_number, hours, parse_gauge_hour
+from stormcell.functions.times import Period, at, gauge_date_text, hour_number, hours, parse_gauge_hour
 from stormcell.operators.stations import LOCALITY, by_locality
 from stormcell.scaling.joins import lookup_join, spread
 from stormcell.storage import materialize
@@ -28,6 +30,22 @@ def parse_readings(readings: DataFrame) -> DataFrame:
     return parsed.select(*readings.columns, evaluated_once("hora", "chuva_mm")).where(F.col("hora").isNotNull())
 
 
+def readings_between(readings: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """The raw readings whose hour, if readable, lies from one time up to another, which is excluded.
+
+    The range of days reaches the scan, so most other readings are neither read nor parsed.
+    """
+    day, first_day, last_day = F.col("data_utc"), gauge_date_text(start), gauge_date_text(end)
+    hour = parse_gauge_hour(day, F.col("hora_utc"))
+    is_inside = ~day.isin(first_day, last_day) | ((hour >= at(start)) & (hour < at(end)))
+    return readings.where(day.between(first_day, last_day) & is_inside)
+
+
+def readings_before(readings: DataFrame, end: datetime) -> DataFrame:
+    """The raw readings whose hour, if readable, lies before a time."""
+    return readings_between(readings, datetime.min, end)
+
+
 def measured_readings(readings: DataFrame) -> DataFrame:
     """The readings that have both a readable ``hora`` and a measured ``chuva_mm``."""
     return parse_readings(readings).where(F.col("chuva_mm").isNotNull())
@@ -119,7 +137,7 @@ def filled_gauge_hours(gauges: DataFrame, readings: DataFrame, period: Period, l
     Failing that, a gap of up to ``longest_bridge`` hours is ``interpolated``. The rest is ``unknown``, not dry.
     """
     places = gauges.select("codigo_posto", "uf", F.upper("municipio").alias("municipio"))
-    measured = materialize(measured_gauge_hours(readings).where(period.contains(F.col("hora"))))
+    measured = materialize(measured_gauge_hours(readings_between(readings, period.start, period.end)))
     nearby = measured.join(places.dropna(), "codigo_posto").groupBy(*LOCALITY_HOUR)
     own = spread(places).withColumn("hora", period.each_hour()).join(measured, list(GAUGE_HOUR), "left")
 

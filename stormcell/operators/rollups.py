@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stormcell.functions.columns import distinct_sketch, nan_as_null
-from stormcell.functions.times import from_instant, hour_of, hours, to_instant
+from stormcell.functions.times import EPOCH, at, hour_of, hours, to_instant
 
 PLACE = ("municipio", "uf")
 
@@ -33,9 +33,7 @@ def alarmed_station_hours(events: DataFrame) -> DataFrame:
 
 def exact_rollup(events: DataFrame, keys: Sequence[str] = PLACE) -> DataFrame:
     """The hourly figures of a table of alarms, with the exact number of affected stations."""
-    figures = events.groupBy(event_hour(), *keys).agg(*_figures(F.count_distinct("numero_estacao")))
-    end = F.col("janela_inicio") + hours(1)
-    return figures.select("janela_inicio", end.alias("janela_fim"), *figures.columns[1:])
+    return aggregate_hours(events, keys, _figures(F.count_distinct("numero_estacao")))
 
 
 def estimated_rollup(
@@ -49,21 +47,20 @@ def estimated_rollup(
 def aggregate_hours(
     alarms: DataFrame, keys: Sequence[str], figures: Sequence[Column], lateness_minutes: int | None = None
 ) -> DataFrame:
-    """Aggregate alarms in one-hour windows of event time.
+    """Aggregate the alarms that have an event time by its clock hour, from ``janela_inicio`` to ``janela_fim``.
 
     With ``lateness_minutes``, a stream forgets the hours that ended at least that long before its newest
-    event, and drops alarms that still come for them. Spark's watermark starts at 1970, so earlier hours are
-    dropped from the first batch on.
+    event, and drops alarms that still come for them.
     """
-    timed = alarms.withColumn("_instant", to_instant(F.col("timestamp_evento")))
+    timed, groups = alarms.where(F.col("timestamp_evento").isNotNull()), [event_hour(), *keys]
     if lateness_minutes is not None:
-        timed = timed.withWatermark("_instant", f"{lateness_minutes} minutes")
-    grouped = timed.groupBy(F.window("_instant", "1 hour"), *keys).agg(*figures)
-    return grouped.select(
-        from_instant(F.col("window.start")).alias("janela_inicio"),
-        from_instant(F.col("window.end")).alias("janela_fim"),
-        *grouped.columns[1:],
-    )
+        # Spark's watermark starts at 1970 and would drop earlier alarms even from the first batch.
+        instant = to_instant(F.greatest("timestamp_evento", at(EPOCH)))
+        timed = timed.withColumn("_instant", instant).withWatermark("_instant", f"{lateness_minutes} minutes")
+        groups.append(F.window("_instant", "1 hour"))
+    hourly = timed.groupBy(*groups).agg(*figures).drop("window")
+    end = F.col("janela_inicio") + hours(1)
+    return hourly.select("janela_inicio", end.alias("janela_fim"), *hourly.columns[1:])
 
 
 def daily_drilldown(events: DataFrame) -> DataFrame:

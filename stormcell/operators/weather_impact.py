@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stormcell.functions.bands import STANDARD_RULE, RiskRule
 from stormcell.functions.times import at, hour_number, hours, hours_from
-from stormcell.operators.rain import LOCALITY_HOUR, heavy_spells, measured_locality_hours
+from stormcell.operators.rain import LOCALITY_HOUR, heavy_spells, measured_locality_hours, readings_before
 from stormcell.operators.rollups import alarmed_station_hours, event_hour
 from stormcell.operators.stations import LOCALITY, by_locality, locality_sizes, locality_stations
 from stormcell.scaling.joins import lookup_join
@@ -52,7 +52,7 @@ def hits_by_rain(
     register: DataFrame, readings: DataFrame, events: DataFrame, before: datetime, classes: list[Column]
 ) -> DataFrame:
     """For each class of ``chuva_mm``, the measured ``station_hours`` before a time and the ``hit_hours``."""
-    rain_hours = measured_locality_hours(readings).where(F.col("hora") < at(before))
+    rain_hours = measured_locality_hours(readings_before(readings, before))
     return (
         with_outcomes(rain_hours, register, events)
         .groupBy(*classes)
@@ -92,8 +92,7 @@ def lag_correlations(readings: DataFrame, events: DataFrame, before: datetime, m
     """For each locality and lag, the correlation of an hour's rain with the alarms that much later."""
     alarms = by_locality(events).groupBy(*LOCALITY, event_hour("hora")).agg(F.count("*").alias("alarms"))
     pairs = (
-        measured_locality_hours(readings)
-        .where(F.col("hora") < at(before))
+        measured_locality_hours(readings_before(readings, before))
         .withColumn("lag_hours", F.explode(F.sequence(F.lit(0), F.lit(max_lag_hours))))
         .withColumn("hora", F.col("hora") + hours(F.col("lag_hours")))
         .join(alarms, list(LOCALITY_HOUR), "left")

@@ -17,7 +17,7 @@ from stormcell.sources.datasets import Datasets
 from stormcell.sources.jdbc_table import Database
 from stormcell.sources.parquet_table import ParquetTable
 from stormcell.sources.topics import KafkaTopic
-from stormcell.storage import scratch_folder
+from stormcell.storage import scratch_folder, scratch_scope
 from stormcell.streaming import consumer, enrichment, monitoring, rollups, stations
 from stormcell.streaming.consumer import ConsumerTables
 from stormcell.streaming.replay import Backlog, replay_by_day
@@ -56,10 +56,11 @@ def consumer_restart_job(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = ConsumerTables.at(spark, folder)
     tables.create()
     run = F.when(F.col("msg_timestamp") < at(_RESTART_AT), 1).otherwise(2)
-    backlog = Backlog(Datasets(spark, data_dir).messages, run)
-    while backlog.waiting:
-        backlog.release()
-        consumer.run_consumer(backlog.topic.stream(), tables, schedule)
+    with scratch_scope():
+        backlog = Backlog(Datasets(spark, data_dir).messages, run)
+        while backlog.waiting:
+            backlog.release()
+            consumer.run_consumer(backlog.topic.stream(), tables, schedule)
     return tables.counted_and_stored()
 
 

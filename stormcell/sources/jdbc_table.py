@@ -37,7 +37,10 @@ class Database:
 
 
 class JdbcTable:
-    """A table with the constraints and indexes of its spec. NaN, which SQL lacks, is stored as null."""
+    """A table with the constraints and indexes of its spec.
+
+    Values that a database may refuse are replaced: NaN by null, and the NUL character by U+FFFD.
+    """
 
     def __init__(self, spark: SparkSession, database: Database, spec: TableSpec):
         self._spark = spark
@@ -106,7 +109,8 @@ class JdbcTable:
     def _stage(self, rows: DataFrame) -> None:
         schema = self._spec.schema
         numbers = {column.name: nan_as_null(F.col(column.name)) for column in schema if column.dataType == DOUBLE}
-        writer = rows.select(*schema.names).withColumns(numbers).write
+        texts = {name: F.replace(name, F.lit("\0"), F.lit("\ufffd")) for name in self._spec.max_lengths}
+        writer = rows.select(*schema.names).withColumns(numbers | texts).write
         writer.options(truncate=True, numPartitions=self._database.connections)
         writer.jdbc(self._database.url, self._staging, "overwrite", dict(self._database.properties))
 

@@ -47,7 +47,7 @@ class ParquetTable:
     Changes return the number of rows written. A stream labels them with its ``batch``; a change with the
     label of the last one is a replay and is skipped. Beyond ``max_parts`` folders, the small ones are merged.
     Folders that this object wrote and the table no longer uses are removed once readers have had
-    ``keep_seconds`` to finish.
+    ``keep_seconds`` to finish. Those of earlier runs are left alone; ``unused_folders`` lists them.
     """
 
     def __init__(
@@ -95,6 +95,12 @@ class ParquetTable:
         """The notes that were last committed together with appended rows."""
         return self._manifest().notes
 
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced content and of failed changes. A change that is under way isn't among them."""
+        in_use = {part.version for part in self._manifest().parts}
+        settled = [version for version in self._versions() if version < max(in_use, default=0)]
+        return [self._data / _folder_name(version) for version in settled if version not in in_use]
+
     def create(self) -> None:
         """Make the table exist and be empty."""
         self._commit(_Manifest(self._manifest().number))
@@ -144,10 +150,12 @@ class ParquetTable:
             self._commit(replace(after, batch=batch))
         return part.rows
 
+    def _versions(self) -> list[int]:
+        return sorted(int(name.split("=")[1]) for name in self._data.names() if name.startswith(f"{_VERSION}="))
+
     def _write_part(self, rows: DataFrame, overrides: bool) -> _Part:
-        taken = [int(name.split("=")[1]) for name in self._data.names() if name.startswith(f"{_VERSION}=")]
-        version = max(taken, default=0) + 1
-        name = f"{_VERSION}={version}"
+        version = max(self._versions(), default=0) + 1
+        name = _folder_name(version)
         self._own_parts[version] = self._data.new_entry(name)
         count = write_counted(rows.select(*self.schema.names), lambda writer: writer.parquet(self._data / name))
         return _Part(version, count, overrides)
@@ -175,7 +183,7 @@ class ParquetTable:
 
     def _scan_with_versions(self, parts: Sequence[_Part]) -> DataFrame:
         reader = self._spark.read.schema(extended(self.schema, **{_VERSION: LONG})).option("basePath", self._data.path)
-        return reader.parquet(*(self._data / f"{_VERSION}={part.version}" for part in parts))
+        return reader.parquet(*(self._data / _folder_name(part.version) for part in parts))
 
     def _manifest(self) -> _Manifest:
         stored = _newest_record(self._manifests)
@@ -203,6 +211,10 @@ class ParquetTable:
             entry.remove()
 
 
+def _folder_name(version: int) -> str:
+    return f"{_VERSION}={version}"
+
+
 def _manifest_folder(spark: SparkSession, table_folder: str) -> Folder:
     return Folder(spark, f"{table_folder}/manifests")
 

@@ -106,7 +106,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders made in a block when it ends, so that an endless stream leaves none."""
+    """Remove the scratch folders made in a block when it ends. Frames that read them must not outlive it."""
     entries: list[OwnEntry] = []
     token = _scoped_entries.set(entries)
     try:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stormcell.functions.columns import nan_as_null
+from stormcell.functions.times import hour_number
 from stormcell.operators.messages import decode_alarms
 from stormcell.operators.rain import LOCALITY_HOUR, measured_readings
 from stormcell.operators.rollups import event_hour
@@ -49,7 +50,7 @@ def start_rain_matching(messages: DataFrame, readings: DataFrame, folder: str, s
     Spark's own join of two streams would pair every alarm with every reading of its hour, and keep a large
     city's hour in one state partition. Here both sides are stored as they come, and each batch matches
     alarms with one summary per locality-hour: its own alarms, and earlier ones whose hour has new readings.
-    Filters on the batch's range of days let the scans skip the stored files of other days.
+    Filters on the batch's range of hours let the scans skip the stored files of other times.
     """
     spark, arrivals = messages.sparkSession, _alarms_and_readings(messages, readings)
     seen = ParquetTable(spark, f"{folder}/seen", extended(arrivals.schema, batch=TEXT))
@@ -77,22 +78,22 @@ def _alarms_and_readings(messages: DataFrame, readings: DataFrame) -> DataFrame:
         *MESSAGE_KEY, *LOCALITY, event_hour("hora"), nan_as_null(F.col("chuva_mm_no_momento")).alias("reported_mm")
     )
     measured = measured_readings(by_locality(readings)).select(*LOCALITY_HOUR, "codigo_posto", "chuva_mm")
-    return alarms.unionByName(measured, allowMissingColumns=True).withColumn("day", F.col("hora").cast("date"))
+    return alarms.unionByName(measured, allowMissingColumns=True).withColumn("hour", hour_number(F.col("hora")))
 
 
 def _changed_matches(seen: DataFrame, is_new: Column) -> DataFrame:
     """The matches that the new ones among the alarms and readings seen so far add or change."""
-    day, is_reading = F.col("day"), F.col("chuva_mm").isNotNull()
+    hour, is_reading = F.col("hour"), F.col("chuva_mm").isNotNull()
     new = seen.where(is_new)
-    all_days, reading_days = new.agg(_range_of(day), _range_of(F.when(is_reading, day))).first()
+    all_hours, reading_hours = new.agg(_range_of(hour), _range_of(F.when(is_reading, hour))).first()
 
     touched = new.groupBy(*LOCALITY_HOUR).agg(F.bool_or(is_reading).alias("has_new_readings"))
     summaries = (
-        lookup_join(seen.where(is_reading & day.between(*all_days)), touched, LOCALITY_HOUR)
+        lookup_join(seen.where(is_reading & hour.between(*all_hours)), touched, LOCALITY_HOUR)
         .groupBy(*LOCALITY_HOUR, "has_new_readings")
         .agg(F.max("chuva_mm").alias("gauge_mm"), F.count_distinct("codigo_posto").alias("gauges"))
     )
-    alarms = seen.where(~is_reading & (is_new | day.between(*reading_days)))
+    alarms = seen.where(~is_reading & (is_new | hour.between(*reading_hours)))
     return lookup_join(alarms, summaries, LOCALITY_HOUR).where(is_new | F.col("has_new_readings"))
 
 

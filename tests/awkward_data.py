@@ -58,6 +58,8 @@ ODD_FIELDS = [
     {"timestamp_evento": "2026-02-21T21:30:00.000-03:00"},
     {"timestamp_evento": "2026-02-22T06:00:00+05:30"},
     {"timestamp_evento": "2000-01-01T00:10:00Z"},
+    {"timestamp_evento": "1969-12-31T21:00:00"},
+    {"timestamp_evento": "1900-01-01T00:00:00Z"},
     {"duracao_estimada_minutos": 10.7},
     {"duracao_estimada_minutos": "9"},
     {"duracao_estimada_minutos": 2**31},

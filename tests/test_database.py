@@ -4,13 +4,18 @@ import math
 import uuid
 
 import pytest
+from pyspark import cloudpickle
 
-from stormcell.schemas import EVENTS, ROLLUP
+from stormcell.jobs.publishing import publish_outages
+from stormcell.plans.streams.queries import live_broker_to_database
+from stormcell.schemas import EVENTS, OUTAGES, ROLLUP
 from stormcell.session import session_settings
+from stormcell.sources import topics
 from stormcell.sources.jdbc_table import Database, JdbcTable
 from stormcell.streaming.consumer import ConsumerTables, run_consumer
 from stormcell.streaming.runner import Schedule
-from tests.building import body, deliver, event, feb, frame, rows_of
+from tests import fake_kafka
+from tests.building import body, deliver, event, feb, frame, outage, rows_of
 
 
 @pytest.fixture
@@ -19,18 +24,25 @@ def database(spark, tmp_path):
     return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=2)
 
 
+@pytest.fixture
+def fake_connector(spark, monkeypatch):
+    cloudpickle.register_pickle_by_value(fake_kafka)
+    spark.dataSource.register(fake_kafka.FakeKafka)
+    monkeypatch.setattr(topics, "KAFKA_FORMAT", fake_kafka.FakeKafka.name())
+
+
 def test_events_are_stored_once_and_read_back_unchanged(spark, database):
     table = JdbcTable(spark, database, EVENTS)
     table.create()
     first = event("007", feb(10, 23, 59, 59, 999999), id_alarme="a", prestadora=None, municipio="São")
-    second = event("2", feb(11), id_alarme="b", chuva_mm_no_momento=math.nan)
+    second = event("2", feb(11), id_alarme="b", chuva_mm_no_momento=math.nan, uf="M\0")
 
     # The repeated row stands for a task that wrote to the staging table twice.
     assert table.insert_new(frame(spark, EVENTS.schema, [first, first])) == 1
     assert table.insert_new(frame(spark, EVENTS.schema, [event(id_alarme="a"), second])) == 1
     assert rows_of(table.read(), *first) == [
         tuple(first.values()),
-        tuple((second | {"chuva_mm_no_momento": None}).values()),
+        tuple((second | {"chuva_mm_no_momento": None, "uf": "M\ufffd"}).values()),
     ]
 
 
@@ -60,6 +72,18 @@ def test_the_consumer_fills_a_database(spark, tmp_path, topic, database):
     assert rows_of(tables.rejected_messages.read(), "reason") == [("broken_body",)]
 
 
+@pytest.mark.usefixtures("fake_connector")
+def test_the_live_consumer_goes_from_the_named_topic_to_the_named_database(spark, tmp_path, database, empty_data):
+    settings = {"topic.brokers": str(tmp_path), "topic.name": "alarms", "database.url": database.url}
+    outages = frame(spark, OUTAGES, [outage("1"), outage("1"), outage("2")])
+    with session_settings(spark, {f"spark.stormcell.{name}": value for name, value in settings.items()}):
+        assert publish_outages(outages, topics.KafkaTopic.from_settings(spark), str(tmp_path / "aside")) == 3
+        rollup = live_broker_to_database(spark, empty_data)
+
+    assert rows_of(rollup, "janela_inicio", "erbs_afetadas", "total_alarmes") == [(feb(23, 14), 2, 3)]
+    assert rows_of(JdbcTable(spark, database, EVENTS).read(), "numero_estacao") == [("1",), ("1",), ("2",)]
+
+
 def test_a_database_is_named_by_settings_and_never_shows_them(spark):
     assert Database.from_settings(spark) is None
     # The address and the password are made up for the test.

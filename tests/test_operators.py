@@ -47,6 +47,13 @@ def test_the_profile_cuts_its_lists_and_ranks_null_last_among_ties(spark):
     ]
 
 
+def test_readings_are_cut_at_the_hour_on_the_first_and_last_day(spark):
+    hours = [feb(day, hour) for day in range(1, 6) for hour in range(24)]
+    readings = frame(spark, READINGS, [reading(hour, "1") for hour in hours])
+    kept = rain.parse_readings(rain.readings_between(readings, feb(2, 5), feb(4, 3)))
+    assert rows_of(kept, "hora") == [(hour,) for hour in hours if feb(2, 5) <= hour < feb(4, 3)]
+
+
 def test_gaps_count_at_both_ends_of_the_period(spark):
     rows = [reading(feb(1, 2), "0"), reading(feb(1, 2), None), reading(feb(1, 3), "x"), reading(feb(1, 6), "1")]
     rows += [reading(feb(1, 8), "1", "G2"), reading(feb(2), "1", "G3")]

@@ -33,6 +33,7 @@ def test_only_the_needed_columns_are_read(plan, name, columns):
 
 def test_filters_reach_the_scan(plan):
     assert re.search(r"PushedFilters: .*EqualTo\(uf,MG\)", plan("exposure_grid"))
+    assert re.search(r"PushedFilters: .*LessThanOrEqual\(data_utc,2026/02/20\)", plan("outage_rate_by_rain_band"))
     assert re.search(r"PushedFilters: .*LessThan\(timestamp_evento", plan("operator_availability"))
 
 

@@ -71,8 +71,10 @@ def test_a_failed_change_leaves_the_table_as_it_was(table, pairs):
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
         table.replace(failing)
     assert rows_of(table.read()) == [("old", 1)]
+    assert table.unused_folders() == []
     table.append(pairs(("next", 2)))
     assert rows_of(table.read()) == [("next", 2), ("old", 1)]
+    assert [Path(folder).name for folder in table.unused_folders()] == ["table_version=2"]
 
 
 def test_replayed_and_empty_batches_write_nothing(tmp_path, table, pairs):

@@ -191,6 +191,20 @@ def test_hours_behind_the_watermark_leave_the_state(tmp_path, topic, schedule, s
     assert query.lastProgress.stateOperators[0].numRowsTotal == 1
 
 
+def test_a_clock_from_before_1970_counts_until_there_is_a_watermark(feed):
+    reset = datetime(1969, 12, 31, 21)
+    for times in ([reset, feb(1)], [reset]):
+        table = feed(rollups.start_rollup_upserts, [body("1", each) for each in times])
+        assert rows_of(table, "janela_inicio", "total_alarmes") == [(reset, 1), (feb(1), 1)]
+
+
+def test_batches_without_alarms_leave_the_watermark_where_it_was(feed):
+    for bodies in ([body("1", feb(25))], [], [b"not json"]):
+        assert feed(monitoring.start_late_alarms, bodies).isEmpty()
+    late = feed(monitoring.start_late_alarms, [body("1", feb(24, 21, 59)), body("1", feb(24, 22))])
+    assert rows_of(late, "timestamp_evento", "watermark") == [(feb(24, 21, 59), feb(24, 22))]
+
+
 def test_a_repeat_never_counts_however_much_it_differs(feed):
     first = body("1", feb(1), 10, id_alarme="a")
     feed(rollups.start_deduplicated_rollup, [first, body("1", feb(1), 99, id_alarme="a"), body("2", feb(28))])
@@ -226,7 +240,7 @@ def test_alarms_and_readings_match_whichever_comes_first(spark, tmp_path, feed,
         table = feed(enrichment.start_rain_matching, [body("1", each) for each in times], stream)
         return [(hour.hour, *rest) for hour, *rest in rows_of(table, "hora", "gauge_mm", "gauges")]
 
-    assert matches_after([reading(feb(1, 1), "5"), reading(feb(1, 2), "x")], [feb(1, 2, 59)]) == []
+    assert matches_after([reading(feb(1, 1), "5"), reading(feb(1, 2), "x")], [feb(1, 2, 59), "0000-01-01"]) == []
     assert matches_after([reading(feb(1, 2), "7")], [feb(1, 1)]) == [(1, 5, 1), (2, 7, 1)]
     forget_last_commits(schedule)
     assert matches_after([reading(feb(1, 1), "9", "G2"), reading(feb(1, 2), "3")], []) == [(1, 9, 2), (2, 7, 1)]
