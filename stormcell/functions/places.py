@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from stormcell.functions.text import parse_decimal
 
 EARTH_RADIUS_KM = 6371.0
+ANGLES = ("latitude", "longitude")
 AXES = ("x", "y", "z")
 
 

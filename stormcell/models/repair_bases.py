@@ -7,12 +7,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stormcell.functions.places import ANGLES
 from stormcell.operators.stations import station_positions
 from stormcell.storage import materialize
 
 Centre = tuple[float, float]
 
-_ANGLES = ("latitude", "longitude")
 _SUMMARY_CELLS_PER_DEGREE = 100
 
 
@@ -36,8 +36,8 @@ def place_bases(register: DataFrame, bases: int = 12, tolerance_degrees: float =
 
 
 def _layout(stations: DataFrame, bases: int, seed: int) -> list[Centre]:
-    cells = [F.floor(F.col(angle) * _SUMMARY_CELLS_PER_DEGREE).alias(f"cell_{angle}") for angle in _ANGLES]
-    mean = array_to_vector(F.array(*(F.avg(angle) for angle in _ANGLES)))
+    cells = [F.floor(F.col(angle) * _SUMMARY_CELLS_PER_DEGREE).alias(f"cell_{angle}") for angle in ANGLES]
+    mean = array_to_vector(F.array(*(F.avg(angle) for angle in ANGLES)))
     summary = materialize(stations.groupBy(*cells).agg(mean.alias("features"), F.count("*").alias("stations")))
     if bases == 1 or summary.isEmpty():
         return [(0.0, 0.0)]
@@ -61,9 +61,9 @@ def _with_nearest_base(stations: DataFrame, centres: list[Centre]) -> DataFrame:
 
 def _service_areas(assigned: DataFrame) -> DataFrame:
     """One row per base that serves stations: their mean, the farthest, and whether they stand apart."""
-    position = F.struct(*_ANGLES)
+    position = F.struct(*ANGLES)
     return assigned.groupBy("base_id").agg(
-        F.array(*(F.avg(angle) for angle in _ANGLES)).alias("mean"),
-        F.max(F.struct("distance", *_ANGLES)).alias("farthest"),
+        F.array(*(F.avg(angle) for angle in ANGLES)).alias("mean"),
+        F.max(F.struct("distance", *ANGLES)).alias("farthest"),
         (F.min(position) != F.max(position)).alias("can_split"),
     )

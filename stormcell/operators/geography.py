@@ -18,10 +18,9 @@ from stormcell.storage import materialize
 
 def nearest_gauges(register: DataFrame, gauges: DataFrame) -> DataFrame:
     """Each positioned station with its nearest gauge, however far away, and the distance to it."""
-    stations = materialize(station_positions(register))
     position = parse_position(F.col("latitude"), F.col("longitude"))
     targets = gauges.select(F.col("codigo_posto").alias("target"), position.alias("position")).dropna()
-    located = with_nearest_target(stations, targets)
+    located = with_nearest_target(station_positions(register), targets)
     return located.select("numero_estacao", F.col("target").alias("codigo_posto"), "distance_km")
 
 

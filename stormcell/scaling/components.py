@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stormcell.scaling.arrays import connected_components
 from stormcell.scaling.joins import lookup_join
 from stormcell.storage import materialize
 
@@ -43,19 +44,9 @@ def _components(edges: DataFrame, task_edges: int) -> DataFrame:
 
 
 def _solve_slices(edges: DataFrame) -> DataFrame:
-    # Nested, so that it travels with the task and executors don't need this package installed.
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-        if not pairs:
-            return
-        nodes, ends = np.unique(np.concatenate(pairs, axis=1), return_inverse=True)
-        ends = ends.reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (ends := ends[:, ends[0] != ends[1]]).size:
-            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-            while not np.array_equal(root, root[root]):
-                root = root[root]
-            ends = root[ends]
-        yield pa.record_batch({"node": nodes, "component": nodes[root]})
+        if pairs := [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]:
+            nodes, components = connected_components(np.concatenate(pairs, axis=1))
+            yield pa.record_batch({"node": nodes, "component": components})
 
     return edges.select("node", "neighbour").mapInArrow(solve, "node long, component long")

@@ -26,18 +26,18 @@ class Lookup:
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self._keys = list(keys)
-        self._table = table
+        self.table = table
         self.fits_broadcast = sizes.is_tiny(table)
         if not self.fits_broadcast:
             written = Observation()
-            self._table = materialize(table.observe(written, sizes.unpacked_bytes(table.schema).alias("bytes")))
+            self.table = materialize(table.observe(written, sizes.unpacked_bytes(table.schema).alias("bytes")))
             self.fits_broadcast = written.get["bytes"] <= sizes.broadcast_limit(table.sparkSession)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """An inner, left or left semi join of the rows to the table. Null keys match each other."""
         if self.fits_broadcast:
-            return null_safe_join(rows, F.broadcast(self._table), self._keys, how)
-        return _salted_join(rows, _narrowed(self._table, rows, self._keys), self._keys, how)
+            return null_safe_join(rows, F.broadcast(self.table), self._keys, how)
+        return _salted_join(rows, _narrowed(self.table, rows, self._keys), self._keys, how)
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

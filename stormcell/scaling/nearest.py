@@ -1,15 +1,17 @@
 """Exact nearest neighbours on the globe, without comparing every position with every target.
 
-The targets are summarised in ever finer grid cells, and the positions are gathered in small areas. Each area
-descends through the levels and drops every cell that lies farther away than some target it has already seen.
-So it follows only a handful of cells, whether the nearest target stands next door or on another continent,
-and its positions are compared with just the targets that are left.
+Targets that fit the broadcast limit are searched in memory by every task. Beyond it, positions are gathered in
+the areas, and targets in the cells, of ever finer grids. An area inherits the cells that the area around it
+followed, and drops those that lie farther away than some target it has already seen. So it follows only a
+handful of cells, whether the nearest target stands next door or on another continent.
 """
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stormcell.functions.places import bounding_box, box_at, box_gap_km, farthest_km, great_circle_km, point_of
+from stormcell.functions.places import ANGLES, bounding_box, box_at, box_gap_km, farthest_km, great_circle_km, point_of
+from stormcell.scaling.arrays import nearest_indices
 from stormcell.scaling.joins import Lookup, lookup_join, spread
 from stormcell.storage import materialize
 
@@ -25,16 +27,36 @@ def with_nearest_target(rows: DataFrame, targets: DataFrame) -> DataFrame:
     """Add the nearest ``target`` and its ``distance_km`` to distinct rows that have a ``position``.
 
     ``targets`` has a ``target`` name and a ``position``. Ties go to the least name, and both columns are null
-    if there are no targets. The rows are read more than once.
+    if there are no targets.
     """
-    places = targets.groupBy(F.col("position").alias("place")).agg(F.min("target").alias("target"))
-    places = materialize(places.withColumn("example", point_of(F.col("place"))))
-    levels = _useful_levels(places)
+    places = Lookup(targets.groupBy(F.col("position").alias("place")).agg(F.min("target").alias("target")), ["place"])
+    if places.fits_broadcast:
+        return _search_in_memory(rows, places.table)
+    return _search_by_grid(materialize(rows), places.table)
 
-    position = F.col("position")
-    located = rows.withColumn("area", _cell(position, levels[-1] + 1))
-    areas = materialize(located.groupBy("area").agg(bounding_box(point_of(position)).alias("area_box")))
-    pairs = lookup_join(located, _candidates(areas, places, levels), ["area"], "left")
+
+def _search_in_memory(rows: DataFrame, places: DataFrame) -> DataFrame:
+    listed = places.select("target", "place.*")
+    in_order = listed.toArrow().sort_by("target").to_pandas()
+    if in_order.empty:
+        return rows.withColumns({"target": F.lit(None).cast("string"), "distance_km": F.lit(None).cast("double")})
+    shared = rows.sparkSession.sparkContext.broadcast(in_order)
+
+    @F.pandas_udf(listed.schema)
+    def nearest(positions: pd.DataFrame) -> pd.DataFrame:
+        targets, angles = shared.value, list(ANGLES)
+        return targets.iloc[nearest_indices(positions[angles].to_numpy(), targets[angles].to_numpy())]
+
+    # Sorted batches lie close together, so each of them rules out most targets at once.
+    found = rows.sortWithinPartitions("position.latitude").withColumn("nearest", nearest("position"))
+    distance = great_circle_km(F.col("position"), F.col("nearest")).alias("distance_km")
+    return found.select(*rows.columns, "nearest.target", distance)
+
+
+def _search_by_grid(rows: DataFrame, places: DataFrame) -> DataFrame:
+    position, levels = F.col("position"), _useful_levels(places)
+    candidates = _candidates(rows.select(position.alias("place")), places, levels)
+    pairs = lookup_join(rows.withColumn("area", _cell(position, levels.stop)), candidates, ["area"], "left")
 
     distance = great_circle_km(position, F.col("place")).alias("distance_km")
     nearest = pairs.groupBy(*rows.columns).agg(F.min(F.struct(distance, "target")).alias("nearest"))
@@ -51,32 +73,36 @@ def _useful_levels(places: DataFrame) -> range:
     return range(min(first, last), last + 1)
 
 
-def _candidates(areas: DataFrame, places: DataFrame, levels: range) -> DataFrame:
-    """For each ``area``, the targets that may be the nearest to one of its positions."""
-    first_parents = places.select(_cell(F.col("place"), levels[0] - 1)).distinct().collect()
-    starts = F.array(*(F.lit(cell) for (cell,) in first_parents)).cast("array<array<bigint>>")
-    followed = spread(areas, "area").withColumn("cell", F.explode(starts))
-
-    leaves = places.withColumns({"parent": _cell(F.col("place"), levels[-1]), "box": box_at(F.col("example"))})
-    for cells in [*(_cells(places, level) for level in levels), leaves]:
+def _candidates(seekers: DataFrame, places: DataFrame, levels: range) -> DataFrame:
+    """For each ``area`` one level below the last, the targets that may be the nearest to a place in it."""
+    place = F.col("place")
+    top_cell = _cell(place, levels.start - 1)
+    tops = F.array(*(F.lit(cell) for (cell,) in places.select(top_cell).distinct().collect()))
+    followed = seekers.select(top_cell.alias("area")).distinct()
+    followed = followed.withColumn("cell", F.explode(tops.cast("array<array<bigint>>")))
+
+    point = point_of(place)
+    singles = places.withColumns({"parent": _cell(place, levels[-1]), "box": box_at(point), "example": point})
+    for level, cells in enumerate([*(_cells(places, each) for each in levels), singles], start=levels.start):
+        areas = _cells(seekers, level).select("cell", "parent", "box").toDF("area", "outer", "area_box")
+        inherited = spread(areas.join(followed.select("area", "cell").toDF("outer", "parent"), "outer"), "area")
         children = Lookup(cells, ["parent"])
-        parents = followed.select("area", "area_box", F.col("cell").alias("parent"))
-        followed = _promising(children.join(parents if children.fits_broadcast else materialize(parents)))
+        followed = _promising(children.join(inherited if children.fits_broadcast else materialize(inherited)))
     return followed.select("area", "place", "target")
 
 
 def _cell(position: Column, level: Column | int) -> Column:
     cells_per_top_cell = F.pow(F.lit(_SPLIT), F.lit(level))
-    return F.array(*(
-        F.floor(position[angle] / _TOP_CELL_DEGREES * cells_per_top_cell) for angle in ("latitude", "longitude")
-    ))
+    return F.array(*(F.floor(position[angle] / _TOP_CELL_DEGREES * cells_per_top_cell) for angle in ANGLES))
 
 
 def _cells(places: DataFrame, level: int) -> DataFrame:
-    """The occupied cells of a level, each with the bounding box of its targets and one example of them."""
+    """The occupied cells of a level, each with the bounding box of its places and one example of them."""
     place = F.col("place")
-    return places.groupBy(_cell(place, level).alias("cell"), _cell(place, level - 1).alias("parent")).agg(
-        bounding_box(F.col("example")).alias("box"), F.min("example").alias("example")
+    return (
+        places.withColumn("point", point_of(place))
+        .groupBy(_cell(place, level).alias("cell"), _cell(place, level - 1).alias("parent"))
+        .agg(bounding_box(F.col("point")).alias("box"), F.min("point").alias("example"))
     )
 
 

@@ -30,8 +30,9 @@ def separate_tasks(spark):
 
 
 def haversine_km(one, other) -> float:
-    (lat1, lon1), (lat2, lon2) = map(math.radians, one), map(math.radians, other)
-    share = math.sin((lat2 - lat1) / 2) ** 2 + math.cos(lat1) * math.cos(lat2) * math.sin((lon2 - lon1) / 2) ** 2
+    # Subtracting in degrees keeps exact ties exact.
+    north, east = (math.sin(math.radians(b - a) / 2) for a, b in zip(one, other))
+    share = north**2 + math.cos(math.radians(one[0])) * math.cos(math.radians(other[0])) * east**2
     return 2 * 6371 * math.asin(min(1, math.sqrt(share)))
 
 
@@ -140,16 +141,19 @@ def test_components_of_paths_stars_and_strays(spark, task_edges):
     assert rows_of(result) == sorted(least_reachable(range(1300), edges).items())
 
 
-def test_nearest_targets_near_and_far_and_across_the_date_line(spark):
+@pytest.mark.parametrize("broadcast_bytes", ["10MB", "1000"], ids=["in memory", "by grid"])
+def test_nearest_targets_near_and_far_and_across_the_date_line(spark, broadcast_bytes):
     draw = random.Random(4)
     places = scattered(draw, (-21, -43), 0.05, 150) + scattered(draw, (-15, -50), 15, 200)
     places += scattered(draw, (10, 179.5), 0.4, 20) + scattered(draw, (89, 100), 0.9, 5)
+    places += [(40.0, 10.5), (40.0, 9.5)]
     targets = [(f"T{number:03d}", place) for number, place in enumerate(places + places[:50])]
     positions = scattered(draw, (-21, -43), 0.1, 80) + scattered(draw, (0, 0), 180, 80) + places[:5]
-    positions += scattered(draw, (10, -179.9), 0.1, 10) + scattered(draw, (89.5, -80), 0.5, 10)
+    positions += scattered(draw, (10, -179.9), 0.1, 10) + scattered(draw, (89.5, -80), 0.5, 10) + [(40.0, 10.0)]
 
     rows = frame(spark, POSITION, [(position,) for position in set(positions)])
-    result = with_nearest_target(rows, frame(spark, f"target string, {POSITION}", targets))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        result = with_nearest_target(rows, frame(spark, f"target string, {POSITION}", targets))
     expected = {each: min((haversine_km(each, place), name) for name, place in targets) for each in positions}
     assert rows_of(result) == sorted((each, name, pytest.approx(km)) for each, (km, name) in expected.items())
 
