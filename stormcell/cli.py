@@ -26,7 +26,7 @@ from stormcell.session import build_session
 from stormcell.sources.jdbc_table import Database
 from stormcell.sources.outage_csv import write_outage_csv
 from stormcell.sources.parquet_table import ParquetTable
-from stormcell.sources.raw_files import FileFolder
+from stormcell.sources.raw_files import DEFAULT_ENCODING, ENCODINGS, FileFolder
 from stormcell.sources.topics import FolderTopic, KafkaTopic, Topic
 from stormcell.storage import Folder
 from stormcell.streaming import consumer, enrichment, monitoring, rollups, stations
@@ -52,28 +52,28 @@ _VIEWS = {
 
 def profile_register(spark: SparkSession, args: Arguments) -> None:
     """Profile a folder of raw register files."""
-    figures = register.profile_delivery(FileFolder(spark, args.files)).figures
+    figures = register.profile_delivery(FileFolder(spark, args.files, args.encoding)).figures
     preview("Profile", figures.orderBy("section", "place"), 50)
 
 
 def load_register(spark: SparkSession, args: Arguments) -> None:
     """Load a folder of raw register files into a table."""
-    register.load_delivery(FileFolder(spark, args.files), args.output)
+    register.load_delivery(FileFolder(spark, args.files, args.encoding), args.output)
 
 
 def merge_register(spark: SparkSession, args: Arguments) -> None:
     """Update the stored register from a folder of raw files."""
-    register.merge_delivery(FileFolder(spark, args.files), args.output)
+    register.merge_delivery(FileFolder(spark, args.files, args.encoding), args.output)
 
 
 def load_rain(spark: SparkSession, args: Arguments) -> None:
     """Load a folder of raw gauge files into a table."""
-    rain.load_delivery(FileFolder(spark, args.files), args.output, args.zone)
+    rain.load_delivery(FileFolder(spark, args.files, args.encoding), args.output, args.zone)
 
 
 def merge_rain(spark: SparkSession, args: Arguments) -> None:
     """Update the stored hourly rain from a folder of raw gauge files."""
-    rain.merge_delivery(FileFolder(spark, args.files), rain.hourly_rain_table(spark, args.output))
+    rain.merge_delivery(FileFolder(spark, args.files, args.encoding), rain.hourly_rain_table(spark, args.output))
 
 
 def storm_outages(spark: SparkSession, args: Arguments) -> None:
@@ -83,7 +83,7 @@ def storm_outages(spark: SparkSession, args: Arguments) -> None:
         rule = RiskRule(tuple(args.band)) if args.band else STANDARD_RULE
     except ValueError as mistake:
         raise SystemExit(f"check --hours and --band: {mistake}") from None
-    files = FileFolder(spark, args.register_files), FileFolder(spark, args.rain_files)
+    files = [FileFolder(spark, folder, args.encoding) for folder in (args.register_files, args.rain_files)]
     storm.sample_storm_outages(*files, args.csv_folder, Locality(args.uf, args.municipio), period, args.seed, rule)
 
 
@@ -195,18 +195,22 @@ def build_parser() -> argparse.ArgumentParser:
             added.add_argument(path)
         return added
 
+    raw = argparse.ArgumentParser(add_help=False)
+    raw.add_argument("--encoding", choices=ENCODINGS, default=DEFAULT_ENCODING, help="of the files (%(default)s)")
     topic = argparse.ArgumentParser(add_help=False)
+    topic.set_defaults(files_per_batch=None)
     topic.add_argument("--topic-folder", help="a folder that stands in for the Kafka topic")
     stream = argparse.ArgumentParser(add_help=False, parents=[topic])
     stream.add_argument("--every", default=consumer.LIVE_INTERVAL, help="trigger interval (%(default)s)")
     stream.add_argument("--once", action="store_true", help="catch up and stop")
-
-    command(profile_register, "files")
-    command(load_register, "files", "output")
-    command(merge_register, "files", "output")
-    command(load_rain, "files", "output").add_argument("--zone", default="UTC", help="zone of the files' clock")
-    command(merge_rain, "files", "output")
-    _add_storm_options(command(storm_outages, "register_files", "rain_files", "csv_folder"))
+    stream.add_argument("--files-per-batch", type=int, help="pace the backlog of a folder topic")
+
+    command(profile_register, "files", options=[raw])
+    command(load_register, "files", "output", options=[raw])
+    command(merge_register, "files", "output", options=[raw])
+    command(load_rain, "files", "output", options=[raw]).add_argument("--zone", default="UTC", help="of their clock")
+    command(merge_rain, "files", "output", options=[raw])
+    _add_storm_options(command(storm_outages, "register_files", "rain_files", "csv_folder", options=[raw]))
     command(export_outages, "outages", "csv_folder")
     command(publish, "csv_folder", "set_aside", options=[topic])
     command(create_tables, "tables")
@@ -258,7 +262,7 @@ def _topic(spark: SparkSession, args: Arguments) -> Topic:
     if args.topic_folder:
         if not Folder(spark, args.topic_folder).names():
             log.warning("nothing has been published to %s yet", args.topic_folder)
-        return FolderTopic(spark, args.topic_folder)
+        return FolderTopic(spark, args.topic_folder, files_per_batch=args.files_per_batch)
     if topic := KafkaTopic.from_settings(spark):
         return topic
     raise SystemExit("give --topic-folder, or set spark.stormcell.topic.brokers and spark.stormcell.topic.name")

@@ -27,6 +27,11 @@ def latin1_to_windows_1252(text: Column) -> Column:
     return F.when(text.rlike(r"[\x80-\x9f]"), repaired).otherwise(text)
 
 
+def latin1_to_utf8(text: Column) -> Column:
+    """Text that was decoded as Latin-1, as if it had been decoded as UTF-8. Invalid bytes become U+FFFD."""
+    return F.make_valid_utf8(F.encode(text, "ISO-8859-1").cast("string"))
+
+
 def empty_as_null(text: Column) -> Column:
     """Null in place of the empty text."""
     return F.nullif(text, F.lit(""))

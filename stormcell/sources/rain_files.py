@@ -19,7 +19,7 @@ def rain_file_readings(files: RawFiles) -> DataFrame:
         name: empty_as_null(F.get(F.split(F.get("head", line - 1), ";"), 1))
         for name, line in _GAUGE_LINES.items()
     }
-    lines = explode_lines(files.chunks(head_lines=_PREAMBLE_LINES + 1).withColumns(gauge))
+    lines = explode_lines(files.chunks(head_lines=_PREAMBLE_LINES + 1).withColumns(gauge), files.encoding)
     split = lines.withColumn("line", F.split("line", ";", len(_READING_FIELDS) + 1))
     fields = {name: F.get("line", position) for position, name in enumerate(_READING_FIELDS)}
     return split.withColumns(fields).drop("line")

@@ -1,8 +1,10 @@
-"""Raw Windows-1252 text files whose first lines describe the rest.
+"""Raw text files whose first lines describe the rest.
 
 Files come as rows of a table or lie in a folder. Either way they are read as chunks: rows of ``file_name``,
 ``modified_at``, ``head`` (the file's first lines) and ``text`` (some of the others). Every chunk can be
 parsed on its own, so a file that dwarfs the others is shared among tasks.
+
+Files are cut up as Latin-1, which gives every byte one character. Lines then get the files' own ``encoding``.
 """
 
 from dataclasses import dataclass
@@ -11,17 +13,22 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stormcell.functions.text import latin1_to_windows_1252
+from stormcell.functions.text import latin1_to_utf8, latin1_to_windows_1252
 from stormcell.functions.times import from_instant
 from stormcell.scaling.joins import lookup_join, spread
 from stormcell.scaling.sizes import leaves_cores_idle
 
+DEFAULT_ENCODING = "windows-1252"
+ENCODINGS = {DEFAULT_ENCODING: latin1_to_windows_1252, "utf-8": latin1_to_utf8}
+
 _FILE = ("file_name", "modified_at")
 
 
 class RawFiles(Protocol):
     """A delivery of raw files."""
 
+    encoding: str
+
     def heads(self, head_lines: int) -> DataFrame:
         """One row with just the ``head`` for each file that has any content."""
 
@@ -31,9 +38,13 @@ class RawFiles(Protocol):
 
 @dataclass(frozen=True)
 class FileTable:
-    """Files held as rows of ``file_name``, ``modified_at`` and ``content``."""
+    """Files held as rows of ``file_name``, ``modified_at`` and ``content``.
+
+    Cutting up a file takes a task about ten times its size in memory, so very large ones belong in a folder.
+    """
 
     files: DataFrame
+    encoding: str = DEFAULT_ENCODING
     chunk_bytes: int = 256 << 10
 
     def heads(self, head_lines: int) -> DataFrame:
@@ -51,7 +62,7 @@ class FileTable:
 
     def _heads_and_rests(self, head_lines: int) -> DataFrame:
         head_bytes = F.substring_index(F.col("content").cast("string"), "\n", head_lines).cast("binary")
-        head = F.transform(F.split(_latin1(head_bytes), "\n"), _clean_line)
+        head = F.transform(F.split(_latin1(head_bytes), "\n"), lambda line: _clean_line(line, self.encoding))
         rest = _latin1(F.substr("content", F.length(head_bytes) + 1))
         return self.files.select(*_FILE, head.alias("head"), rest.alias("rest"))
 
@@ -62,7 +73,8 @@ class FileFolder:
 
     spark: SparkSession
     folder: str
-    whole_file_bytes: int = 32 << 20
+    encoding: str = DEFAULT_ENCODING
+    whole_file_bytes: int = 16 << 20
 
     def heads(self, head_lines: int) -> DataFrame:
         """The files' heads; of a large file, only the first split is read."""
@@ -87,7 +99,7 @@ class FileFolder:
 
     def _small_files(self) -> FileTable:
         small = self._files().where(F.col("length") <= self.whole_file_bytes)
-        return FileTable(small.select(*_file_columns(), "content"))
+        return FileTable(small.select(*_file_columns(), "content"), self.encoding)
 
     def _large_file_lines(self, splits: Column) -> DataFrame:
         text = self.spark.read.option("lineSep", "\n").text(self.folder)
@@ -103,15 +115,16 @@ class FileFolder:
         )
 
     def _large_file_heads(self, head_lines: int) -> DataFrame:
-        head = F.transform(F.sort_array(F.collect_list(F.struct("number", "line")))["line"], _clean_line)
+        in_order = F.sort_array(F.collect_list(F.struct("number", "line")))["line"]
+        head = F.transform(in_order, lambda line: _clean_line(line, self.encoding))
         first_lines = self._numbered_first_splits().where(F.col("number") <= head_lines)
         return first_lines.groupBy(*_FILE).agg(head.alias("head"))
 
 
-def explode_lines(chunks: DataFrame) -> DataFrame:
+def explode_lines(chunks: DataFrame, encoding: str) -> DataFrame:
     """One row per ``line`` of the chunks that isn't blank, decoded and without its line ending."""
     rows = chunks.withColumn("line", F.explode(F.split("text", "\n"))).drop("head", "text")
-    return rows.where(~F.trim("line").isin("", "\r")).withColumn("line", _clean_line(F.col("line")))
+    return rows.where(~F.trim("line").isin("", "\r")).withColumn("line", _clean_line(F.col("line"), encoding))
 
 
 def _file_columns() -> list[Column]:
@@ -125,6 +138,6 @@ def _latin1(content: Column) -> Column:
     return F.decode(content, "ISO-8859-1")
 
 
-def _clean_line(line: Column) -> Column:
+def _clean_line(line: Column, encoding: str) -> Column:
     without_ending = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return latin1_to_windows_1252(without_ending)
+    return ENCODINGS[encoding](without_ending)

@@ -17,7 +17,7 @@ def register_records(files: RawFiles) -> DataFrame:
     lines with quotes need the CSV parser; splitting the others is several times faster.
     """
     line = F.col("line")
-    lines = explode_lines(files.chunks(head_lines=1).where(_refusal().isNull()))
+    lines = explode_lines(files.chunks(head_lines=1).where(_refusal().isNull()), files.encoding)
     plain = [empty_as_null(F.get("fields", position)).alias(name) for position, name in enumerate(REGISTER.names)]
     quoted = F.from_csv(line, REGISTER.simpleString(), _CSV_OPTIONS)
     record = F.when(line.contains('"'), quoted).otherwise(F.struct(*plain))

@@ -1,4 +1,7 @@
-"""The served tables over JDBC, on the in-process, in-memory Derby that ships with Spark."""
+"""The served tables over JDBC, on the in-process, in-memory Derby that ships with Spark.
+
+The messages, damaged ones included, are made up for these tests.
+"""
 
 import math
 import uuid

@@ -29,13 +29,14 @@ from tests.building import (
 def delivery(request, spark, tmp_path):
     """Makes a delivery out of texts by file name, in each of the ways that files are read."""
 
-    def make(texts: dict[str, str]):
-        files = [raw_file(name, text) for name, text in texts.items()]
+    def make(texts: dict[str, str], encoding: str = "windows-1252"):
+        files = [raw_file(name, "") | {"content": text.encode(encoding)} for name, text in texts.items()]
         if request.param == "table":
-            return FileTable(frame(spark, RAW_FILES, files), chunk_bytes=50)
+            return FileTable(frame(spark, RAW_FILES, files), encoding, chunk_bytes=50)
         for file in files:
             (tmp_path / file["file_name"]).write_bytes(file["content"])
-        return FileFolder(spark, str(tmp_path), whole_file_bytes=1 << 20 if request.param == "folder" else 100)
+        whole_file_bytes = 1 << 20 if request.param == "folder" else 100
+        return FileFolder(spark, str(tmp_path), encoding, whole_file_bytes)
 
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         yield make
@@ -59,6 +60,12 @@ def test_register_records_are_read_by_position(delivery):
     assert set(rows_of(records, "file_name")) == {("a b+ç%.csv",)}
 
 
+def test_files_may_be_utf8(delivery):
+    text = gauge_text(reading(feb(1), "—"), municipio="SÃO – ⚡").replace("\n", "\r\n")
+    readings = rain_file_readings(delivery({"a.csv": f"\ufeff{text}"}, "utf-8"))
+    assert rows_of(readings, "municipio", "chuva_mm_raw") == [("SÃO – ⚡", "—")]
+
+
 def test_a_large_file_loses_only_its_header(delivery):
     rows = [register_row(str(number)) for number in range(300)]
     files = delivery({"large.csv": f"{register_text(*rows)}\r\n{REGISTER_HEADER}", "small.csv": ";" * 14 + "\n;;x"})

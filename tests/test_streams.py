@@ -1,4 +1,4 @@
-"""The streaming jobs across batches, restarts and crashes."""
+"""The streaming jobs across batches, restarts and crashes. The damaged bodies are made up for these tests."""
 
 import time
 from datetime import UTC, datetime
