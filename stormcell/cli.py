@@ -9,7 +9,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from stormcell.functions.bands import STANDARD_RULE, Band, RiskRule
 from stormcell.functions.places import Locality
@@ -29,7 +29,7 @@ from stormcell.sources.parquet_table import ParquetTable
 from stormcell.sources.raw_files import DEFAULT_ENCODING, ENCODINGS, FileFolder
 from stormcell.sources.topics import FolderTopic, KafkaTopic, Topic
 from stormcell.storage import Folder
-from stormcell.streaming import consumer, enrichment, monitoring, rollups, stations
+from stormcell.streaming import alerts, consumer, enrichment, monitoring, rollups, stations
 from stormcell.streaming.runner import Schedule, await_all
 
 log = logging.getLogger(__name__)
@@ -126,13 +126,19 @@ def enrich(spark: SparkSession, args: Arguments) -> None:
 def alert(spark: SparkSession, args: Arguments) -> None:
     """Keep a table of the hours in which many of a locality's registered stations alarm."""
     stored = register.stored_register(spark, args.register)
-    await_all([stations.start_mass_outage_alerts(_topic(spark, args).stream(), stored, args.output, _schedule(args))])
+    await_all([alerts.start_mass_outage_alerts(_topic(spark, args).stream(), stored, args.output, _schedule(args))])
+
+
+def warn(spark: SparkSession, args: Arguments) -> None:
+    """Keep a table of heavy-rain warnings from the gauge readings that arrive in a Parquet folder."""
+    stored = register.stored_register(spark, args.register)
+    await_all([alerts.start_rain_warnings(_readings(spark, args), stored, args.output, _schedule(args))])
 
 
 def match_rain(spark: SparkSession, args: Arguments) -> None:
     """Keep a table of the topic's alarms with the gauge readings that arrive in a Parquet folder."""
-    readings = spark.readStream.schema(READINGS).parquet(args.readings)
-    await_all([enrichment.start_rain_matching(_topic(spark, args).stream(), readings, args.output, _schedule(args))])
+    messages, readings = _topic(spark, args).stream(), _readings(spark, args)
+    await_all([enrichment.start_rain_matching(messages, readings, args.output, _schedule(args))])
 
 
 def quarantine(spark: SparkSession, args: Arguments) -> None:
@@ -200,9 +206,10 @@ def build_parser() -> argparse.ArgumentParser:
     topic = argparse.ArgumentParser(add_help=False)
     topic.set_defaults(files_per_batch=None)
     topic.add_argument("--topic-folder", help="a folder that stands in for the Kafka topic")
-    stream = argparse.ArgumentParser(add_help=False, parents=[topic])
-    stream.add_argument("--every", default=consumer.LIVE_INTERVAL, help="trigger interval (%(default)s)")
-    stream.add_argument("--once", action="store_true", help="catch up and stop")
+    timing = argparse.ArgumentParser(add_help=False)
+    timing.add_argument("--every", default=consumer.LIVE_INTERVAL, help="trigger interval (%(default)s)")
+    timing.add_argument("--once", action="store_true", help="catch up and stop")
+    stream = argparse.ArgumentParser(add_help=False, parents=[topic, timing])
     stream.add_argument("--files-per-batch", type=int, help="pace the backlog of a folder topic")
 
     command(profile_register, "files", options=[raw])
@@ -219,6 +226,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(keep_view, "output", "checkpoint", options=[stream]).add_argument("--view", choices=_VIEWS, required=True)
     command(enrich, "register", "output", "checkpoint", options=[stream])
     command(alert, "register", "output", "checkpoint", options=[stream])
+    command(warn, "readings", "register", "output", "checkpoint", options=[timing])
     command(match_rain, "readings", "output", "checkpoint", options=[stream])
     command(quarantine, "output", options=[topic])
     command(archive, "output", options=[topic])
@@ -268,6 +276,10 @@ def _topic(spark: SparkSession, args: Arguments) -> Topic:
     raise SystemExit("give --topic-folder, or set spark.stormcell.topic.brokers and spark.stormcell.topic.name")
 
 
+def _readings(spark: SparkSession, args: Arguments) -> DataFrame:
+    return spark.readStream.schema(READINGS).parquet(args.readings)
+
+
 def _tables(spark: SparkSession, args: Arguments) -> consumer.ConsumerTables:
     return consumer.ConsumerTables.at(spark, args.tables, Database.from_settings(spark))
 

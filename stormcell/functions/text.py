@@ -37,6 +37,11 @@ def empty_as_null(text: Column) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def loosely_compared(name: Column) -> Column:
+    """A name that equals its other spellings: case, accents, Unicode form and surplus spaces don't matter."""
+    return F.collate(F.trim(F.regexp_replace(name, r"\s+", " ")), "UNICODE_CI_AI")
+
+
 def name_uuid(name: Column) -> Column:
     """The version 3 UUID of a name: its MD5 digest with the version and variant digits set."""
     return F.regexp_replace(F.md5(name), "^(.{8})(.{4}).(.{3}).(.{3})(.{12})$", "$1-$2-3$3-8$4-$5")

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stormcell.functions.columns import least_row
+from stormcell.functions.columns import commonest, least_row
+from stormcell.functions.text import loosely_compared
 from stormcell.functions.times import MICROS_PER_SECOND, micros_between
+from stormcell.operators.stations import LOCALITY
 from stormcell.scaling.joins import lookup_join, null_safe_join
 from stormcell.scaling.quantiles import percentile_rank, values_at_ranks
 
@@ -45,3 +47,23 @@ def publish_delays(events: DataFrame) -> DataFrame:
     quantiles = values_at_ranks(delays, keys, {"median": percentile_rank(50), "p95": percentile_rank(95)})
     seconds = [(F.col(name) / MICROS_PER_SECOND).alias(f"{name}_seconds") for name in ("median", "p95", "max")]
     return null_safe_join(counts, quantiles, keys).select(*keys, "alarms", "early", "over_2h", *seconds)
+
+
+def name_variants(events: DataFrame, register: DataFrame) -> DataFrame:
+    """Each spelling of a place in the alarms, with the ``standard_name`` that most of its register rows have.
+
+    Its ``status`` is ``standard``, ``variant``, or ``unknown`` if the register has no such place in that state.
+    """
+
+    def spellings(rows: DataFrame) -> DataFrame:
+        counted = rows.dropna(subset=LOCALITY).groupBy(*LOCALITY).count()
+        return counted.withColumn("name", loosely_compared(F.col("municipio")))
+
+    standard = F.col("standard_name")
+    standards = spellings(register).groupBy("uf", "name").agg(commonest("municipio", "count").alias("standard_name"))
+    status = F.when(standard.isNull(), "unknown").when(standard == F.col("municipio"), "standard").otherwise("variant")
+    return (
+        spellings(events)
+        .join(standards, ["uf", "name"], "left")
+        .select(*LOCALITY, F.col("count").alias("alarms"), standard, status.alias("status"))
+    )

@@ -33,6 +33,27 @@ def shared_sites(register: DataFrame, reach_km: float = 0.05) -> DataFrame:
     return lookup_join(stations, sites, ["group"]).select("numero_estacao", "site_id", "site_stations")
 
 
+def joint_failures(sites: DataFrame, events: DataFrame) -> DataFrame:
+    """For each site of several stations, the hours in which any, several and all of them alarmed.
+
+    A high ``joint_share`` suggests one power supply, where a single battery would protect all its stations.
+    """
+    site, alarmed = ["site_id", "site_stations"], F.col("alarmed")
+    return (
+        sites.where(F.col("site_stations") > 1)
+        .join(alarmed_station_hours(events), "numero_estacao", "left")
+        .groupBy(*site, "hora")
+        .agg(F.count("hora").alias("alarmed"))
+        .groupBy(*site)
+        .agg(
+            F.count_if(alarmed > 0).alias("hours_any"),
+            F.count_if(alarmed > 1).alias("hours_several"),
+            F.count_if(alarmed == F.col("site_stations")).alias("hours_all"),
+        )
+        .withColumn("joint_share", F.try_divide("hours_several", "hours_any"))
+    )
+
+
 def incident_cells(
     register: DataFrame, events: DataFrame, cells_per_degree: int = 4, least_stations: int = 2
 ) -> DataFrame:

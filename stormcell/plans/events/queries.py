@@ -53,6 +53,12 @@ def municipality_choices(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.municipality_choices(Datasets(spark, data_dir).events)
 
 
+def municipality_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spellings that split one municipality into several on the dashboard, and its name in the register."""
+    data = Datasets(spark, data_dir)
+    return event_audit.name_variants(data.events, data.register)
+
+
 def municipality_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's two charts, with a point for every hour of the stored days."""
     return dashboard.hourly_series(Datasets(spark, data_dir).events, STORED_DAYS)

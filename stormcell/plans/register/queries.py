@@ -68,6 +68,11 @@ def shared_site_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return geography.shared_sites(Datasets(spark, data_dir).register, reach_km=0.05)
 
 
+def site_joint_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the stations of each shared site really fail together."""
+    return geography.joint_failures(shared_site_groups(spark, data_dir), Datasets(spark, data_dir).events)
+
+
 def repair_base_placement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twelve bases for repair crews, and the one that serves each station."""
     return place_bases(Datasets(spark, data_dir).register, bases=12, seed=SEED)

@@ -18,7 +18,7 @@ from stormcell.sources.jdbc_table import Database
 from stormcell.sources.parquet_table import ParquetTable
 from stormcell.sources.topics import KafkaTopic
 from stormcell.storage import scratch_folder, scratch_scope
-from stormcell.streaming import consumer, enrichment, monitoring, rollups, stations
+from stormcell.streaming import alerts, consumer, enrichment, monitoring, rollups, stations
 from stormcell.streaming.consumer import ConsumerTables
 from stormcell.streaming.replay import Backlog, replay_by_day
 from stormcell.streaming.runner import Schedule, await_all
@@ -127,7 +127,13 @@ def station_burst_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def mass_outage_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours in which a large share of a locality's stations alarmed."""
     data = Datasets(spark, data_dir)
-    return _in_one_batch(stations.start_mass_outage_alerts, data.message_stream, data.register)
+    return _in_one_batch(alerts.start_mass_outage_alerts, data.message_stream, data.register)
+
+
+def rain_warning_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warnings of the outages to expect, raised as the gauges report heavy rain."""
+    data = Datasets(spark, data_dir)
+    return _in_one_batch(alerts.start_rain_warnings, data.stream("rain_readings"), data.register)
 
 
 def alarm_enrich_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,10 +153,10 @@ def _workspace(spark: SparkSession, every: str | None = None) -> tuple[str, Sche
     return f"{folder}/output", Schedule(f"{folder}/checkpoint", every)
 
 
-def _in_one_batch(start: Callable[..., StreamingQuery], messages: DataFrame, *inputs: DataFrame) -> DataFrame:
-    folder, schedule = _workspace(messages.sparkSession)
-    await_all([start(messages, *inputs, folder, schedule)])
-    return ParquetTable.open(messages.sparkSession, folder).read()
+def _in_one_batch(start: Callable[..., StreamingQuery], stream: DataFrame, *inputs: DataFrame) -> DataFrame:
+    folder, schedule = _workspace(stream.sparkSession)
+    await_all([start(stream, *inputs, folder, schedule)])
+    return ParquetTable.open(stream.sparkSession, folder).read()
 
 
 def _day_by_day(start: Callable[..., StreamingQuery], messages: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
-"""Live views of single stations and of whole localities. No message is dropped as late.
+"""Live views of single stations. No message is dropped as late.
 
-Each job keeps a ``ParquetTable`` in the folder that it is given, and any working table inside that folder.
+Each job keeps a ``ParquetTable`` in the folder that it is given.
 """
 
 from pyspark.sql import DataFrame
@@ -9,19 +9,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stormcell.functions.times import to_instant
 from stormcell.operators.messages import decode_alarms
-from stormcell.operators.rain import LOCALITY_HOUR
-from stormcell.operators.rollups import event_hour
-from stormcell.operators.stations import LOCALITY, locality_sizes, locality_stations
-from stormcell.operators.weather_impact import STANDARD_MASS_OUTAGE, MassOutage, affected_by_hour
-from stormcell.scaling.joins import Lookup
-from stormcell.schemas import ARRIVAL_ORDER, LONG, TEXT, TIME, schema_of
+from stormcell.schemas import ARRIVAL_ORDER
 from stormcell.sources.parquet_table import ParquetTable
-from stormcell.storage import cached, materialize
 from stormcell.streaming.runner import Schedule, start_writing
-from stormcell.streaming.state import added_to_stored, new_keys
 
-_AFFECTED = schema_of(uf=TEXT, municipio=TEXT, hora=TIME, affected=LONG)
-_ALERTS = schema_of(uf=TEXT, municipio=TEXT, janela_inicio=TIME, stations=LONG, affected=LONG)
+
+def station_alarms(messages: DataFrame, *fields: str) -> DataFrame:
+    """The alarms that have a station and an event time, with further fields."""
+    needed = ["numero_estacao", "timestamp_evento"]
+    return decode_alarms(messages, *needed, *fields).dropna(subset=needed)
 
 
 def start_station_status(messages: DataFrame, folder: str, schedule: Schedule) -> StreamingQuery:
@@ -29,7 +25,7 @@ def start_station_status(messages: DataFrame, folder: str, schedule: Schedule) -
     details = ("id_alarme", "tipo_alarme", "timestamp_evento", "timestamp_fim_estimado")
     latest = F.max_by(F.struct(*details), F.struct("timestamp_evento", *ARRIVAL_ORDER))
     status = (
-        _station_alarms(messages, "id_alarme", "tipo_alarme", "timestamp_fim_estimado")
+        station_alarms(messages, "id_alarme", "tipo_alarme", "timestamp_fim_estimado")
         .groupBy("numero_estacao")
         .agg(F.count("*").alias("messages"), latest.alias("latest"))
         .select("numero_estacao", "messages", "latest.*")
@@ -48,7 +44,7 @@ def start_bursts(
     """
     session = F.session_window(to_instant(F.col("timestamp_evento")), f"{gap_minutes} minutes")
     bursts = (
-        _station_alarms(messages)
+        station_alarms(messages)
         .groupBy("numero_estacao", session)
         .agg(
             F.min("timestamp_evento").alias("first_event"),
@@ -60,40 +56,3 @@ def start_bursts(
     )
     table = ParquetTable(messages.sparkSession, folder, bursts.schema)
     return start_writing(bursts, "complete", table, table.replace, schedule)
-
-
-def start_mass_outage_alerts(
-    messages: DataFrame,
-    register: DataFrame,
-    folder: str,
-    schedule: Schedule,
-    threshold: MassOutage = STANDARD_MASS_OUTAGE,
-) -> StreamingQuery:
-    """Raise one alert per locality and hour in the batch that makes it a mass outage; later ones update it.
-
-    The stream's state remembers which station has alarmed in which hour, so that each is counted once, and a
-    working table holds the counts so far. The register is read once, when the stream starts.
-    """
-    spark = messages.sparkSession
-    stations = materialize(locality_stations(register))
-    sizes = Lookup(locality_sizes(stations), LOCALITY)
-    affected = ParquetTable(spark, f"{folder}/affected", _AFFECTED, LOCALITY_HOUR)
-    alerts = ParquetTable(spark, folder, _ALERTS, [*LOCALITY, "janela_inicio"])
-    if not alerts.exists():
-        alerts.create()
-
-    def write(new_station_hours: DataFrame, label: str) -> int:
-        with cached(new_station_hours), cached(affected_by_hour(new_station_hours, stations)) as added:
-            totals = added_to_stored(affected, added, F.sum("affected").alias("affected"))
-            reached = sizes.join(totals).where(threshold.reached())
-            written = alerts.upsert(reached.withColumnRenamed("hora", "janela_inicio"), label)
-            affected.upsert(totals, label)
-            return written
-
-    station_hours = _station_alarms(messages).select("numero_estacao", event_hour("hora"))
-    return start_writing(new_keys(station_hours, station_hours.columns), "update", affected, write, schedule)
-
-
-def _station_alarms(messages: DataFrame, *fields: str) -> DataFrame:
-    needed = ["numero_estacao", "timestamp_evento"]
-    return decode_alarms(messages, *needed, *fields).dropna(subset=needed)

@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import unicodedata
 from datetime import datetime, timedelta
 
 import pytest
@@ -11,6 +12,7 @@ from stormcell.functions.bands import STANDARD_RULE
 from stormcell.functions.places import Locality
 from stormcell.functions.times import Period
 from stormcell.operators import dashboard, downtime, estimates, exposure, rain, rollups, stations, topic_audit
+from stormcell.operators.event_audit import name_variants
 from stormcell.operators.register_quality import register_profile
 from stormcell.operators.weather_impact import MassOutage, spell_impact
 from stormcell.schemas import EVENTS, GAUGES, MESSAGES, READINGS, REGISTER
@@ -132,6 +134,17 @@ def test_the_draw_follows_the_bands_and_ignores_the_layout(spark):
     assert rows_of(exposure.draw_outages(fleet, hours, 43), *columns) != drawn
 
 
+def test_spellings_are_traced_to_the_registers_commonest(spark, events):
+    register = frame(spark, REGISTER, [register_row(municipio=name) for name in ("São João", "São João", "SAO JOAO")])
+    variants = ["SAO JOAO", " são  joão ", unicodedata.normalize("NFD", "São João")]
+    alarms = events(*(event(municipio=name) for name in ["São João", "São José", *variants]))
+    assert rows_of(name_variants(alarms, register), "municipio", "standard_name", "status") == sorted([
+        ("São João", "São João", "standard"),
+        ("São José", None, "unknown"),
+        *((name, "São João", "variant") for name in variants),
+    ])
+
+
 def test_nan_never_wins_the_peak_rain(events):
     reported = [("MG", math.nan), ("MG", 3.0), (None, math.nan)]
     alarms = events(*(event(uf=uf, chuva_mm_no_momento=mm) for uf, mm in reported))

@@ -13,7 +13,7 @@ from stormcell.schemas import EVENTS, READINGS, REGISTER, ROLLUP
 from stormcell.sources.datasets import Datasets
 from stormcell.sources.parquet_table import ParquetTable
 from stormcell.storage import Folder
-from stormcell.streaming import consumer, enrichment, monitoring, rollups, stations
+from stormcell.streaming import alerts, consumer, enrichment, monitoring, rollups, stations
 from stormcell.streaming.consumer import ConsumerTables
 from stormcell.streaming.replay import Backlog, arrival_day
 from stormcell.streaming.runner import Schedule, await_all, running
@@ -32,7 +32,7 @@ VIEWS = {
     "station_burst_stream": stations.start_bursts,
 }
 VIEWS_WITH_REGISTER = {
-    "mass_outage_alert_stream": stations.start_mass_outage_alerts,
+    "mass_outage_alert_stream": alerts.start_mass_outage_alerts,
     "alarm_enrich_stream": enrichment.start_enrichment,
 }
 
@@ -224,13 +224,31 @@ def test_an_alert_is_raised_once_and_then_updated(spark, feed):
 
     def alerts_after(alarmed):
         bodies = [body(station, uf="XX") for station in alarmed]
-        return rows_of(feed(stations.start_mass_outage_alerts, bodies, register), "affected")
+        return rows_of(feed(alerts.start_mass_outage_alerts, bodies, register), "affected")
 
     assert alerts_after(["0", "0", "1", "unregistered"]) == []
     assert alerts_after(["1", "2"]) == [(3,)]
     assert alerts_after(["2", "3"]) == [(4,)]
 
 
+def test_a_rain_warning_rises_with_heavier_readings_and_never_falls(spark, tmp_path, schedule):
+    arriving, folder = str(tmp_path / "readings"), str(tmp_path / "warnings")
+    register = frame(spark, REGISTER, [register_row(str(number)) for number in range(10)])
+
+    def warnings_after(*amounts):
+        readings = [reading(feb(1), mm) for mm in amounts] + [reading(feb(1), "99", uf="SP")]
+        frame(spark, READINGS, readings).write.mode("append").parquet(arriving)
+        stream = spark.readStream.schema(READINGS).parquet(arriving)
+        await_all([alerts.start_rain_warnings(stream, register, folder, schedule)])
+        return rows_of(ParquetTable.open(spark, folder).read(), "chuva_mm", "expected_outages")
+
+    assert warnings_after("19,9", "NaN") == []
+    assert warnings_after("30") == [(30, 4)]
+    forget_last_commits(schedule)
+    assert warnings_after("20") == [(30, 4)]
+    assert warnings_after("50") == [(50, 7)]
+
+
 def test_alarms_and_readings_match_whichever_comes_first(spark, tmp_path, feed, schedule):
     folder = str(tmp_path / "readings")
 
