@@ -137,7 +137,7 @@ def spell_impact(readings: DataFrame, events: DataFrame, before: datetime, rule:
     spells = materialize(heavy_spells(readings, rule).where(F.col("spell_end") <= at(before)))
     spell_hours = spells.select(*spell, F.explode(hours_from(F.col("spell_start"), F.col("hours"))).alias("hora"))
     alarms = by_locality(events).select(*LOCALITY, event_hour("hora"), "numero_estacao", "timestamp_fim_estimado")
-    impact = lookup_join(alarms, spell_hours, LOCALITY_HOUR).groupBy(*spell).agg(
+    impact = lookup_join(alarms, materialize(spell_hours), LOCALITY_HOUR).groupBy(*spell).agg(
         F.count("*").alias("alarms"),
         F.count_distinct("numero_estacao").alias("stations_hit"),
         F.max("timestamp_fim_estimado").alias("recovered_at"),

@@ -52,6 +52,6 @@ def test_query_without_sql_has_rows_unless_its_input_is_empty(results, data, nam
     assert (results[data, name].result().num_rows == 0) == (data == "empty_data")
 
 
-def test_the_list_of_queries_is_complete():
-    listing = (Path(__file__).parents[1] / "QUERIES.md").read_text("utf-8")
+def test_the_readme_lists_every_query():
+    listing = (Path(__file__).parents[1] / "README.md").read_text("utf-8").partition("## List of queries")[2]
     assert set(re.findall(r"^\| `(\w+)`", listing, re.MULTILINE)) == set(QUERIES)

@@ -1,7 +1,11 @@
 """The streaming jobs across batches, restarts and crashes. The damaged bodies are made up for these tests."""
 
+import json
 import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -67,6 +71,21 @@ def forget_last_commits(schedule: Schedule) -> None:
             path.unlink(missing_ok=True)
 
 
+@contextmanager
+def crash_at_second_commit() -> Iterator[None]:
+    """Let a batch commit to one table, and fail as it is about to commit to the next."""
+    write_text, batch_commits = Folder.write_text, count(1)
+
+    def write_or_crash(folder: Folder, name: str, text: str) -> None:
+        if json.loads(text)["batch"] and next(batch_commits) == 2:
+            raise OSError("crashed on purpose")
+        write_text(folder, name, text)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Folder, "write_text", write_or_crash)
+        yield
+
+
 def run_day_by_day_with_a_crash(messages, schedule, catch_up) -> None:
     backlog = Backlog(messages, arrival_day())
     while backlog.waiting:
@@ -114,6 +133,20 @@ def test_the_event_log_survives_restarts_and_a_replayed_batch(spark, tmp_path, s
     assert_as_sql(consumer.read_event_log(spark, folder), "alarm_event_stream", awkward_data)
 
 
+@pytest.mark.parametrize("name", ["mass_outage_alert_stream", "alarm_rain_stream_join"])
+def test_a_crash_between_two_tables_of_one_batch_is_made_good(spark, tmp_path, schedule, awkward_data, name):
+    data, folder = Datasets(spark, awkward_data), str(tmp_path / "view")
+    start, second_input = {
+        "mass_outage_alert_stream": (alerts.start_mass_outage_alerts, data.register),
+        "alarm_rain_stream_join": (enrichment.start_rain_matching, data.stream("rain_readings")),
+    }[name]
+
+    with crash_at_second_commit(), pytest.raises(StreamingQueryException, match="crashed on purpose"):
+        await_all([start(data.message_stream, second_input, folder, schedule)])
+    await_all([start(data.message_stream, second_input, folder, schedule)])
+    assert_as_sql(ParquetTable.open(spark, folder).read(), name, awkward_data)
+
+
 def test_a_backlog_keeps_its_daily_batches_where_renames_are_not_atomic(spark, awkward_data, monkeypatch):
     monkeypatch.setattr(Folder, "renames_atomically", False)
     assert_as_sql(QUERIES["late_alarm_stream"](spark, awkward_data), "late_alarm_stream", awkward_data)
