@@ -23,6 +23,8 @@ _STATE_TUNING = {
     # State is kept off the heap, and a batch saves only its changes to it.
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting state rows for the progress report would cost a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Sessions are merged before the shuffle as well, so that one station's flood doesn't reach one task.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }

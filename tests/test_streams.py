@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from stormcell.plans.catalog import QUERIES, sql_of
 from stormcell.schemas import EVENTS, READINGS, REGISTER, ROLLUP
+from stormcell.session import session_settings
 from stormcell.sources.datasets import Datasets
 from stormcell.sources.parquet_table import ParquetTable
 from stormcell.storage import Folder
@@ -215,10 +216,11 @@ def test_three_answers_to_a_late_alarm(feed, start, after_first, after_second):
 
 
 @pytest.mark.parametrize("start", [rollups.start_rollup_upserts, rollups.start_closed_hours])
-def test_hours_behind_the_watermark_leave_the_state(tmp_path, topic, schedule, start):
+def test_hours_behind_the_watermark_leave_the_state(spark, tmp_path, topic, schedule, start):
     closed = [body("1", feb(24, hour)) for hour in range(24)]
     deliver(topic, *closed, body("1", feb(25, 3)), body("1", feb(28), uf=None))
-    query = start(topic.stream(), str(tmp_path / "view"), schedule)
+    with session_settings(spark, {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}):
+        query = start(topic.stream(), str(tmp_path / "view"), schedule)
     await_all([query])
     assert query.lastProgress.eventTime["watermark"] == "2026-02-25T01:00:00.000Z"
     assert query.lastProgress.stateOperators[0].numRowsTotal == 1
