@@ -9,6 +9,7 @@ Files are cut up as Latin-1, which gives every byte one character. Lines then ge
 
 from dataclasses import dataclass
 from typing import Protocol
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ class RawFiles(Protocol):
     encoding: str
 
     def heads(self, head_lines: int) -> DataFrame:
-        """One row with just the ``head`` for each file that has any content."""
+        """One row with just the ``head`` for each file."""
 
     def chunks(self, head_lines: int) -> DataFrame:
         """The lines that follow the files' heads, in chunks."""
@@ -79,7 +80,11 @@ class FileFolder:
     def heads(self, head_lines: int) -> DataFrame:
         """The files' heads; of a large file, only the first split is read."""
         heads = self._small_files().heads(head_lines)
-        return heads.unionByName(self._large_file_heads(head_lines)) if self._has_large_files() else heads
+        if self._has_large_files():
+            heads = heads.unionByName(self._large_file_heads(head_lines))
+        # Scans pass over empty files, so those are taken from Spark's listing of the folder. Their head is null.
+        listed = [(unquote(path.rpartition("/")[2]),) for path in self._files().inputFiles()]
+        return self.spark.createDataFrame(listed, "file_name string").join(heads, "file_name", "left")
 
     def chunks(self, head_lines: int) -> DataFrame:
         """The files in chunks; each line of a large file is a chunk of its own."""

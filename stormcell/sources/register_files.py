@@ -31,7 +31,7 @@ def refused_register_files(files: RawFiles) -> DataFrame:
 
 
 def _refusal() -> Column:
-    header = F.get("head", 0)
+    header = F.coalesce(F.get("head", 0), F.lit(""))
     fields = F.size(F.split(F.regexp_replace(header, '"[^"]*"', ""), ";"))
     return F.when(F.trim(header) == "", "no header").when(
         fields != len(REGISTER), F.format_string(f"header has %d fields, not {len(REGISTER)}", fields)

@@ -76,11 +76,12 @@ def test_a_large_file_loses_only_its_header(delivery):
 def test_files_of_another_layout_are_refused_with_the_reason(delivery):
     old = REGISTER_HEADER.removesuffix(";Campo 15")
     texts = {"old.csv": old + "\nAlfa;1" * 500, "bare.csv": old, "blank.csv": "\r\n", "ok.csv": REGISTER_HEADER}
-    files = delivery(texts)
+    files = delivery(texts | {"empty +ç%.csv": "", "ok +ç%.csv": REGISTER_HEADER})
     assert register_records(files).isEmpty()
     assert rows_of(refused_register_files(files)) == [
         ("bare.csv", "header has 14 fields, not 15"),
         ("blank.csv", "no header"),
+        ("empty +ç%.csv", "no header"),
         ("old.csv", "header has 14 fields, not 15"),
     ]
 

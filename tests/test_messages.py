@@ -25,6 +25,13 @@ def test_anything_but_one_json_object_is_broken(spark):
     assert rows == [(True, *[None] * len(EVENTS.content))] * len(damaged)
 
 
+def test_a_body_is_broken_wherever_it_is_cut_off(spark):
+    whole = body(minutes=[1, {"a": [2]}], chuva_mm_no_momento=math.nan, uf=["x"], setores=[[1], {"b": "]"}])
+    cut_off = messages_of(spark, *(whole[:length] for length in range(len(whole) + 1)))
+    alarms = decode_alarms(cut_off, "broken", *ALARM_BODY.names).collect()
+    assert [alarm.broken for alarm in alarms] == [True] * len(whole) + [False]
+
+
 def test_layout_and_unknown_fields_mean_nothing(spark):
     bodies = [b"{}", b' {\n "origem": {"uf": "ZZ"}, "whole": 1, "uf" : "S\\u00e9" }\r\n']
     alarms = decode_alarms(messages_of(spark, *bodies), "broken", "uf", keep=())
