@@ -1,8 +1,8 @@
 """The chance that a station fails in an hour, learnt from the rain of its locality."""
 
-from collections.abc import Callable
 from datetime import datetime
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression, IsotonicRegression
 from pyspark.sql import Column, DataFrame, Window
@@ -19,6 +19,7 @@ from stormcell.storage import materialize
 # Rain enters as steps (at least this many mm), which leaves it to the data where the risk jumps.
 _STEPS = {"chuva_mm": range(5, 65, 5), "earlier_peak_mm": (10, 20, 30, 50)}
 _EARLIER_HOURS = 3
+_PRIOR_OUTAGES = 30
 _LEAST_PROBABILITY = 1e-6
 
 
@@ -27,8 +28,8 @@ def predict_outage_probability(
 ) -> Evaluated:
     """Fit a logistic model on the hours before a period, and predict each measured locality-hour in it.
 
-    It sees the hour's rain and the peak of the hours just before. The error is the log loss per station-hour,
-    and the baseline is the constant rate of the training hours.
+    It sees the hour's rain and the peak of the hours just before, and is then corrected for each locality's own
+    record. The error is the log loss per station-hour, and the baseline is the constant rate of the training hours.
     """
     rain_hours = measured_locality_hours(readings_before(readings, held_out.end))
     earlier = Window.partitionBy(*LOCALITY).orderBy(hour_number(F.col("hora"))).rangeBetween(-_EARLIER_HOURS, -1)
@@ -37,18 +38,23 @@ def predict_outage_probability(
     outcomes = materialize(with_outcomes(rain_hours, register, events)).withColumns(steps)
 
     # Hours that reach the same steps are alike to the model, so it is fitted on their sums.
+    is_training = F.col("hora") < at(held_out.start)
     training = materialize(
-        outcomes.where(F.col("hora") < at(held_out.start))
+        outcomes.where(is_training)
         .groupBy(*steps)
         .agg(F.sum("stations").alias("stations"), F.sum("affected").alias("affected"))
     )
     stations, affected = training.agg(total("stations"), total("affected")).first()
     rate = _kept_off_bounds(F.lit(affected / stations if stations else 0.5))
 
-    unseen = outcomes.where(held_out.contains(F.col("hora")))
-    scored = _fit_logistic(training, list(steps), rate)(unseen) if stations else unseen.withColumn("prediction", rate)
+    if stations:
+        scored = _fit_logistic(training, list(steps), rate).transform(outcomes)
+    else:
+        scored = outcomes.withColumn("prediction", rate)
+    scored = scored.withColumn("is_wet", F.col("prediction") > rate)
+    corrected = _corrected_by_locality(scored.where(~is_training), scored.where(is_training))
     probability = _kept_off_bounds(F.col("prediction")).alias("probability")
-    predictions = scored.select(*LOCALITY_HOUR, "stations", "affected", probability)
+    predictions = corrected.select(*LOCALITY_HOUR, "stations", "affected", probability)
     return evaluate(predictions, "log loss", _log_loss(F.col("probability")), _log_loss(rate))
 
 
@@ -62,13 +68,21 @@ def risk_curve(register: DataFrame, readings: DataFrame, events: DataFrame, befo
     return curve.transform(rates).select(*points.columns, "probability")
 
 
-def _fit_logistic(training: DataFrame, features: list[str], rate: Column) -> Callable[[DataFrame], DataFrame]:
+def _fit_logistic(training: DataFrame, features: list[str], rate: Column) -> PipelineModel:
     # One station-hour at the overall rate is added to each sum, so that no share is exactly 0 or 1.
     shares = training.withColumn("label", (F.col("affected") + rate) / (F.col("stations") + 1))
     assembler = VectorAssembler(inputCols=features, outputCol="features")
     regression = GeneralizedLinearRegression(family="binomial", weightCol="stations", regParam=1e-4, tol=1e-3)
-    model = regression.fit(assembler.transform(shares))
-    return lambda rows: model.transform(assembler.transform(rows))
+    return Pipeline(stages=[assembler, regression]).fit(shares)
+
+
+def _corrected_by_locality(unseen: DataFrame, known: DataFrame) -> DataFrame:
+    """Scale the odds by a locality's ratio of observed to predicted outages, in wet and in dry hours apart."""
+    keys, predicted, ratio = [*LOCALITY, "is_wet"], F.col("prediction"), F.coalesce("ratio", F.lit(1.0))
+    observed, expected = F.sum("affected"), F.sum(F.col("stations") * predicted)
+    ratios = known.groupBy(*keys).agg(((observed + _PRIOR_OUTAGES) / (expected + _PRIOR_OUTAGES)).alias("ratio"))
+    corrected = predicted * ratio / (1 - predicted + predicted * ratio)
+    return unseen.join(ratios, keys, "left").withColumn("prediction", corrected)
 
 
 def _kept_off_bounds(probability: Column) -> Column:
