@@ -1,6 +1,6 @@
 """The CSV folder in which outages wait for the publisher."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormcell.functions.times import ISO_UTC_FORMAT, minutes, parse_iso
@@ -33,4 +33,9 @@ def write_outage_csv(outages: DataFrame, folder: str) -> int:
 def read_outage_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The outages in all files of a folder. Times may carry any zone; empty text reads as null."""
     rows = spark.read.schema(_AS_WRITTEN).options(multiLine=True, **_CSV_OPTIONS).csv(folder)
-    return rows.withColumns({name: parse_iso(F.col(name)) for name in _TIMES})
+    return rows.withColumns({name: _parse_time(F.col(name)) for name in _TIMES})
+
+
+def _parse_time(text: Column) -> Column:
+    """An absurd duration can put the end outside the four-digit years, which are then written with a sign."""
+    return F.when(text.rlike(r"\A[+-]\d{4,}-.*Z\z"), text.try_cast("timestamp_ntz")).otherwise(parse_iso(text))

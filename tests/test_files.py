@@ -1,6 +1,7 @@
 """Raw register and gauge files, and the outage CSV folder. The damaged files are made up for these tests."""
 
 import math
+from datetime import datetime
 
 import pytest
 
@@ -118,6 +119,14 @@ def test_nulls_nan_and_empty_text_in_the_csv_folder(spark, tmp_path):
     assert odd.uf is None and math.isnan(odd.chuva_mm_no_momento)
 
 
+def test_the_end_of_an_absurd_duration_survives_the_csv_folder(spark, tmp_path):
+    durations = [-(2**31), 2**31 - 1]
+    records = [outage(start=datetime(year, 1, 1), duracao_minutos=each) for year, each in zip((2026, 9000), durations)]
+    write_outage_csv(frame(spark, OUTAGES, records), str(tmp_path))
+    length = "cast(cast(timestamp_fim_estimado - timestamp_queda AS interval minute) AS long)"
+    assert rows_of(read_outage_csv(spark, str(tmp_path)).selectExpr(length)) == [(each,) for each in durations]
+
+
 def test_csv_times_are_written_with_their_zone_and_read_in_any(spark, tmp_path):
     write_outage_csv(frame(spark, OUTAGES, [outage(start=feb(23, 17))]).coalesce(1), str(tmp_path))
     text = next(tmp_path.glob("part-*.csv")).read_text()
