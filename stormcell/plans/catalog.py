@@ -27,7 +27,9 @@ QUERIES: dict[str, Query] = {
 
 def sql_of(query: Query) -> str | None:
     """DuckDB SQL for a query's result over the data folder's tables; None where SQL can't state it."""
-    statement = files(inspect.getmodule(query).__package__) / f"{query.__name__}.sql"
+    if not (package := inspect.getmodule(query).__package__):
+        return None
+    statement = files(package) / f"{query.__name__}.sql"
     return _expanded(statement) if statement.is_file() else None
 
 

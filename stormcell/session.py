@@ -45,8 +45,8 @@ def settings_under(spark: SparkSession, prefix: str) -> dict[str, str]:
 
 
 def on_one_machine(spark: SparkSession) -> bool:
-    """Whether all executors share the machine that the session runs on."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether all tasks run in the session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

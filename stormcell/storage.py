@@ -135,7 +135,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     folder = scratch_folder(spark, "rows")
-    frame.write.mode("append").parquet(folder)
+    frame.write.mode("append").parquet(folder, compression="zstd")
     return spark.read.schema(frame.schema).parquet(folder)
 
 
