@@ -78,14 +78,17 @@ def _pieces(placed: DataFrame, sequence_length: int, dtype: np.dtype) -> DataFra
 
     first, end = F.col("first"), F.col("first") + F.col("doc_tokens")
 
-    def piece(sequence: Column) -> Column:
+    def piece(ids: Column, sequence: Column) -> Column:
         opening = sequence * sequence_length
         begin = F.greatest(first, opening)
         start, length = begin - first, F.least(end, opening + sequence_length) - begin
-        ids = F.col("ids").substr((start * dtype.itemsize + 1).cast("int"), (length * dtype.itemsize).cast("int"))
-        fields = {"start": start, "length": length, "sequence_id": sequence, "offset": begin - opening, "own": ids}
+        own = ids.substr((start * dtype.itemsize + 1).cast("int"), (length * dtype.itemsize).cast("int"))
+        fields = {"start": start, "length": length, "sequence_id": sequence, "offset": begin - opening, "own": own}
         return F.struct(*(value.alias(name) for name, value in fields.items()))
 
-    cut = placed.select("*", F.inline(F.transform(F.sequence(sequence_at(first), sequence_at(end - 1)), piece)))
+    # As the argument of a lambda, a long document's ids are fetched from its row once and not for every piece.
+    touched = F.sequence(sequence_at(first), sequence_at(end - 1))
+    pieces = F.transform(F.array("ids"), lambda ids: F.transform(touched, lambda sequence: piece(ids, sequence)))[0]
+    cut = placed.select("*", F.inline(pieces))
     places = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "copy", "curve_key"]
     return cut.select(*places, as_array("own").alias("input_ids"))

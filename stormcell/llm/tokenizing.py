@@ -2,21 +2,22 @@
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from stormcell.llm.ragged import Ragged
+from stormcell.llm.text import is_word_byte, word_spans
 
-_REMEMBERED_WORDS = 600_000
+_IS_PUNCTUATION = np.isin(np.arange(256), list(b'!"#$%&()*,.:;?'))
+_REMEMBERED_WORDS = 500_000
 _REMEMBERED_WORD_LENGTH = 40
 
 
 class Encoder:
     """A tokenizer that is read once, where the job starts, and sent to the executors.
 
-    ``by_word`` is for vocabularies that drop white space and never look across it. Each distinct word is then
-    encoded once and remembered, which gives the same ids many times faster.
+    ``by_word`` is for vocabularies that drop white space, and never join across it or from a letter to punctuation.
+    Each distinct word is then encoded once and remembered, which gives the same ids many times faster.
     """
 
     def __init__(self, spark: SparkSession, path: str, by_word: bool = False):
@@ -30,13 +31,12 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text, without special tokens. Null has none."""
-        texts = texts.fill_null("")
         if not self._by_word:
-            return self._as_rows(self._encoded(texts.to_pylist()))
-        words = pc.ascii_split_whitespace(texts)
-        distinct = words.flatten().dictionary_encode()
+            return self._as_rows(self._encoded(texts.fill_null("").to_pylist()))
+        words, offsets = _words(Ragged.of_bytes(texts))
+        distinct = words.dictionary_encode()
         by_word = self._as_rows(self._remembered(distinct.dictionary)).take(distinct.indices.to_numpy())
-        return Ragged(by_word.values, by_word.offsets[words.offsets.to_numpy()])
+        return Ragged(by_word.values, by_word.offsets[offsets])
 
     def _remembered(self, distinct: pa.Array) -> list[bytes]:
         _, memory = self._state.value
@@ -58,3 +58,14 @@ class Encoder:
     def _as_rows(self, encoded: list[bytes]) -> Ragged:
         lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // self.dtype.itemsize
         return Ragged.of_lengths(np.frombuffer(b"".join(encoded), self.dtype), lengths)
+
+
+def _words(raw: Ragged) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, with punctuation parted from the letter before it, and where each text's words begin."""
+    data, begins = raw.values, np.zeros(len(raw.values), bool)
+    after_letters = 1 + np.flatnonzero(((data[:-1] | 0x20) - ord("a") < 26) & (data[1:] > 0x20) & (data[1:] < 0x40))
+    begins[after_letters] = _IS_PUNCTUATION[data[after_letters]]
+    begins[word_spans(raw)[0].values] = True
+    inside = is_word_byte(data)
+    words = Ragged(data[inside], np.flatnonzero(np.append(begins[inside], True)))
+    return words.to_binary().view(pa.string()), raw.positions(begins).offsets
