@@ -81,16 +81,22 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_documents(docs, training=~F.col("held_out"), keep=["doc_id", "held_out"])
 
 
-def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The language of each web page, by its text, its markup, its address and the other pages of its host."""
-    return identify_languages(
-        read_table(spark, data_dir, "pages"),
-        fit_text_model(read_table(spark, data_dir, "documents")),
-        text=markup.visible_text("html"),
-        declared=markup.declared_language("html"),
-        host=markup.host_of("url"),
-        keep=["page_id", "url"],
+def identified_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each web page and each document; a row has either a ``page_id`` or a ``doc_id``.
+
+    A page is judged by its text, its markup, its address and its host's other pages. A document is judged by its
+    text and its source alone, since its ``lang`` is what the text model learns from.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    pages = read_table(spark, data_dir, "pages").select(
+        "page_id",
+        markup.visible_text("html").alias("text"),
+        markup.host_of("url").alias("host"),
+        markup.declared_language("html").alias("declared"),
     )
+    both = docs.select("doc_id", "text", F.col("source").alias("host")).unionByName(pages, allowMissingColumns=True)
+    evidence = (F.col(name) for name in ("text", "declared", "host"))
+    return identify_languages(both, fit_text_model(docs), *evidence, keep=["doc_id", "page_id", "host", "declared"])
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

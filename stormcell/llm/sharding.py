@@ -131,7 +131,7 @@ def _weighted_cuts(points: DataFrame, searches: dict[int, tuple[int, int, float]
 
 
 def _with_positions(rows: DataFrame, lows: list, highs: list, small_group: float) -> DataFrame:
-    """Add ``position``. Copies of a text share their coordinates, and in a small group their tie-break too."""
+    """Add ``position``. Copies of a text lie side by side on every axis, and those of a small group coincide."""
     copies = rows.groupBy("digest").agg(
         F.min("values").alias("shared"),
         F.count("*").alias("copies"),
@@ -140,7 +140,8 @@ def _with_positions(rows: DataFrame, lows: list, highs: list, small_group: float
     points = Lookup(copies.where(F.col("copies") > 1), ["digest"]).join(rows, "left")
     member = F.when(F.col("ids_differ"), F.xxhash64("id")).otherwise(F.col("serial"))
     divisible = F.col("copies") * F.col("size") > small_group
-    tie = F.shiftrightunsigned(F.xxhash64("digest", F.when(divisible, member)), 64 - _TIE_BITS)
+    within_group = F.shiftrightunsigned(F.xxhash64(F.when(divisible, member)), _TIE_BITS // 2)
+    tie = F.shiftrightunsigned(F.col("digest").bitwiseXOR(within_group), 64 - _TIE_BITS)
 
     def position(axis: int) -> Column:
         low, high = lows[axis] or 0.0, highs[axis] or 0.0
