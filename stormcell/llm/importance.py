@@ -14,13 +14,13 @@ from stormcell.llm.text import GOLDEN, scramble, text_function, word_hashes
 _DRAW_BITS = 52
 
 
-def with_log_weights(raw: DataFrame, target: DataFrame, buckets: int = 1 << 18, raw_share: float = 0.2) -> DataFrame:
+def with_log_weights(raw: DataFrame, target: DataFrame, buckets: int = 10_000, raw_share: float = 0.2) -> DataFrame:
     """Add ``log_weight``: the log ratio of each ``text``'s probability under the target's model and the raw one.
 
     Both models are bags of words and word pairs, hashed into ``buckets`` and counted over all rows of their
-    frames. The target's model is mixed with a ``raw_share`` of the raw one, so that an n-gram that a small target
-    happens to lack costs a bounded amount. A text without words weighs 0, and so does every text if the target
-    has no words. Repeated rows count each.
+    frames. More buckets than the paper's 10,000 pay only if the target has dozens of words for each. The target's
+    model is mixed with a ``raw_share`` of the raw one, so that an n-gram that it happens to lack costs a bounded
+    amount. A text without words weighs 0, and so does every text if the target has none. Repeated rows count each.
     """
 
     def features(texts: pa.Array) -> Ragged:
