@@ -20,7 +20,7 @@ MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 EARLIEST_TIME = "0000-01-01"
 EPOCH = "1970-01-01"
 
-_ISO_CLOCK = r"\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)?"
+_ISO_CLOCK = r"\d{4}-\d\d-\d\d(?:[T ]\d\d(?::\d\d(?::\d\d(?:[.,]\d+)?)?)?)?"
 _ISO_ZONE = r"Z|[+-](?:[01]\d|2[0-3])(?::?[0-5]\d)?"
 
 
@@ -92,12 +92,18 @@ def from_instant(instant: Column) -> Column:
 
 
 def parse_iso(text: Column) -> Column:
-    """ISO 8601 text in its extended form as a UTC time. Text without a zone is UTC; anything unreadable is null."""
+    """An ISO 8601 calendar date and time, in basic or extended form, as a UTC time.
+
+    Text without a zone is UTC; anything unreadable is null.
+    """
+    dashed = F.regexp_replace(text, r"\A(\d{4})(\d\d)(\d\d)(?!\d)", "$1-$2-$3")
+    extended = F.regexp_replace(dashed, r"(?<=T\d\d|T\d{4})(?=\d\d)", ":")
+    text = F.when(F.substring(text, 5, 1) == "-", text).otherwise(extended)
     clock = F.regexp_extract(text, rf"\A({_ISO_CLOCK})(?:{_ISO_ZONE})?\z", 1)
     zone = F.replace(F.substr(text, F.length(clock) + 1), F.lit(":"), F.lit(""))
     signed_hhmm = F.when(F.length(zone) > 1, F.rpad(zone, 5, "0").try_cast("int")).otherwise(0)
     offset = F.make_dt_interval(hours=(signed_hhmm / 100).cast("int"), mins=signed_hhmm % 100)
-    return clock.try_cast("timestamp_ntz") - offset
+    return F.replace(clock, F.lit(","), F.lit(".")).try_cast("timestamp_ntz") - offset
 
 
 def parse_gauge_hour(date_text: Column, time_text: Column) -> Column:

@@ -10,10 +10,15 @@ from stormcell.functions.columns import evaluated_once, finite_or_null
 from stormcell.functions.text import name_uuid
 from stormcell.functions.times import ISO_UTC_FORMAT, minutes, parse_iso, utc_now
 from stormcell.scaling.joins import spread
-from stormcell.schemas import ALARM_BODY, ARRIVAL_ORDER, EVENTS, OUTAGES, POWER_FAILURE
+from stormcell.schemas import ALARM_BODY, ARRIVAL_ORDER, EVENTS, OUTAGES, POWER_FAILURE, TEXT, extended
 
 PUBLISHING_NEEDS = ("numero_estacao", "timestamp_queda", "duracao_minutos")
+JSON_STRING_CONTENT = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
 
+_SOUND_STRINGS = rf'\A[^"]*+(?:"{JSON_STRING_CONTENT}"[^"]*+)*+\z'
+_UP_TO_BARE_VALUE = rf'\G((?:[\s{{}}\[\],:]++|"{JSON_STRING_CONTENT}")*+)([^\s{{}}\[\],:"]++)'
+_RESPELLED_NUMBER = r'\A(?:0|-?\d++\.\d++(?:E-?\d++)?|"NaN"|"-?Infinity")\z'
+_SEAL = "_seal"
 _RAIN = "chuva_mm_no_momento"
 _TIMES = ("timestamp_evento", "timestamp_publicacao")
 _END = "timestamp_fim_estimado"
@@ -82,21 +87,38 @@ def with_json_object(rows: DataFrame, name: str, text: Column, shape: DataType)
     """Add a column that holds a text as a JSON object of the given shape, or null if it is anything else.
 
     On its own, Spark's parser ignores whatever follows an object, and gives the same row of nulls for a broken
-    text as for an empty object. So the text is parsed as the first of two items in an array, which comes out
-    whole only if the text is exactly one value.
+    text as for an empty object. So the text is parsed as the first of two items in an array. The second holds a
+    hash of the text, which the text can't supply itself, and is reached only if the text is exactly one value.
+    The parser also reads on after a damaged string, so strings are checked apart.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
-    items = rows.withColumn(name, F.from_json(wrapped, ArrayType(shape), {"allowSingleQuotes": "false"}))
-    return items.withColumn(name, F.when(F.size(name) == 2, F.get(name, 0)))
+    seal, sealed = F.xxhash64(text).cast("string"), shape
+    if isinstance(shape, StructType):
+        sealed = extended(shape, **{_SEAL: TEXT})
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]'))
+    items = rows.withColumn(name, F.from_json(wrapped, ArrayType(sealed), {"allowSingleQuotes": "false"}))
+    whole = (F.size(name) == 2) & (F.get(name, 1)[_SEAL] == seal) & text.rlike(_SOUND_STRINGS)
+    return items.withColumn(name, F.when(whole, F.get(name, 0)))
 
 
 def _typed(name: str) -> Column:
     sent = F.col("_body")[name]
     if name in _TIMES:
         return parse_iso(sent)
+    if ALARM_BODY[name].dataType == TEXT:
+        return _as_written(name, sent)
     return _rain(sent) if name == _RAIN else sent
 
 
+def _as_written(name: str, parsed: Column) -> Column:
+    """A text field. Spark respells a number there, ``1.50`` as ``1.5``, so those few bodies are read again.
+
+    For that, all their bare values are put in quotes.
+    """
+    written = F.get_json_object(F.regexp_replace(body_text(), _UP_TO_BARE_VALUE, '$1"$2"'), f"$.{name}")
+    same_number = written.try_cast("double") == F.btrim(parsed, F.lit('"')).try_cast("double")
+    return F.coalesce(F.when(parsed.rlike(_RESPELLED_NUMBER), F.when(same_number, written)), parsed)
+
+
 def _rain(parsed: Column) -> Column:
     """A finite number or bare NaN. Spark reads quoted ``"NaN"`` as NaN too, so those few bodies are searched."""
     bare_nan = F.isnan(parsed) & body_text().rlike(rf'"{_RAIN}"\s*:\s*NaN')

@@ -8,14 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
-from stormcell.operators.messages import body_text, with_json_object
+from stormcell.operators.messages import JSON_STRING_CONTENT, body_text, with_json_object
 from stormcell.schemas import ALARM_BODY, TEXT
 
 # An outline keeps the captured groups: a text value loses its content, and a number all but its leading digits.
-_STRING_CONTENT = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
-_TEXT_VALUE = rf'("){_STRING_CONTENT}(")'
+_TEXT_VALUE = rf'("){JSON_STRING_CONTENT}(")'
 _NUMBER_VALUE = r"(?:(-?[1-9])\d*+|(-?0))(?:(\.\d)\d*+)?"
-_STRING_OR_MEMBER = rf'("{_STRING_CONTENT}")(?:(\s*+:\s*+)(?:{_TEXT_VALUE}|{_NUMBER_VALUE}))?'
+_STRING_OR_MEMBER = rf'("{JSON_STRING_CONTENT}")(?:(\s*+:\s*+)(?:{_TEXT_VALUE}|{_NUMBER_VALUE}))?'
 _CAPTURED = "$1$2$3$4$5$6$7"
 
 

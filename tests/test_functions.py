@@ -53,6 +53,11 @@ def test_iso_times(spark):
         "2026-02-23 14:00:00+02": feb(23, 12),
         "2026-02-23T14:00Z": feb(23, 14),
         "2026-02-23": feb(23),
+        "20260221T030000Z": feb(21, 3),
+        "20260221T0330-0300": feb(21, 6, 30),
+        "20260221T030405,25+01": feb(21, 2, 4, 5, 250_000),
+        "2026-02-21T03Z": feb(21, 3),
+        "2026-02-21T03:00:00,5Z": feb(21, 3, 0, 0, 500_000),
         "2026-03-08T02:30:00.1234569": IN_THE_CLOCK_GAP,
     }
     others = [None, "", "2026", "14:05", "now", "2026-02-30T00:00:00Z", "2026-02-23T14:00:00+99:00", "2026-02-23Tx"]

@@ -21,6 +21,8 @@ def test_anything_but_one_json_object_is_broken(spark):
     whole = body()
     damaged = [None, b"", b"null", b"42", b'"x"', b"[%s]" % whole, whole[:-1], whole + b" x", whole + b"}"]
     damaged += [whole + whole, whole + b',"x":1', b"{'uf': 'MG'}", '{"uf": "É"}'.encode("cp1252")]
+    damaged += [whole + b",null]junk", whole + b",{}]", whole + b',{"_seal":"0"}]']
+    damaged += [whole.replace(b'Alfa"', b"Alfa\n"), whole.replace(b"Alfa", b"Al\tfa"), whole.replace(b"Alfa", b"\\q")]
     rows = decode_alarms(messages_of(spark, *damaged), "broken", *EVENTS.content.names, keep=()).collect()
     assert rows == [(True, *[None] * len(EVENTS.content))] * len(damaged)
 
@@ -56,6 +58,14 @@ def test_an_unreadable_field_is_null_and_the_others_survive(spark, field, cases)
     assert rows == [("a", value, "MG") for value in cases.values()]
 
 
+def test_a_number_in_a_text_field_keeps_its_spelling(spark):
+    numbers = ["12345678.0", "1.50", "NaN", "-0", "1e3", "-2.50E-7", "0.1234567890123456789012"]
+    cases = {number: number for number in numbers} | {'"1.5"': "1.5", r'"\"NaN\""': '"NaN"'}
+    bodies = [f'{{"x": {{"numero_estacao": 1.5}}, "uf": ": 1", "numero_estacao" : {text}}}'.encode() for text in cases]
+    rows = decode_alarms(messages_of(spark, *bodies), "numero_estacao", keep=()).collect()
+    assert [station for station, in rows] == list(cases.values())
+
+
 def test_bare_nan_is_kept(spark):
     alarms = decode_alarms(messages_of(spark, body(chuva_mm_no_momento=math.nan)))
     assert math.isnan(alarms.first().chuva_mm_no_momento)
