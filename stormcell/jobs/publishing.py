@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stormcell.jobs.reporting import report
 from stormcell.operators.constraints import first_missing
 from stormcell.operators.messages import PUBLISHING_NEEDS, alarm_body, outages_as_alarms
 from stormcell.sources.outage_csv import read_outage_csv
@@ -25,7 +26,7 @@ def publish_outages(outages: DataFrame, topic: Topic, set_aside_folder: str) ->
 
     alarms = outages_as_alarms(outages.dropna(subset=PUBLISHING_NEEDS))
     published = topic.publish(alarms, "numero_estacao", alarm_body(), ["timestamp_evento", "id_alarme"])
-    log.info("published %d alarms", published)
+    report(f"published {published} alarms")
     return published
 
 

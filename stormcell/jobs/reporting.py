@@ -1,15 +1,25 @@
 """What jobs tell the person who runs them."""
 
+import threading
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_printing = threading.Lock()
+
+
+def report(line: str) -> None:
+    """Print a figure that belongs to a job's outcome, whatever the settings for logging."""
+    with _printing:
+        print(line, flush=True)
+
 
 def preview(title: str, frame: DataFrame, rows: int) -> None:
     """Print the first rows of a frame under a title."""
-    print(title)
-    frame.show(rows, truncate=False)
+    with _printing:
+        print(title)
+        frame.show(rows, truncate=False)
 
 
 def with_merge_outcome(after: DataFrame, before: DataFrame, key: Sequence[str], value: str) -> DataFrame:

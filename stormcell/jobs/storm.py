@@ -1,6 +1,5 @@
 """From raw register and gauge files to a risk-weighted sample of one city's outages in a storm."""
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -9,16 +8,14 @@ from pyspark.sql import functions as F
 from stormcell.functions.bands import STANDARD_RULE, RiskRule
 from stormcell.functions.places import Locality
 from stormcell.functions.times import Period
-from stormcell.jobs.reporting import preview
+from stormcell.jobs.reporting import preview, report
 from stormcell.operators.exposure import draw_outages, storm_hours
 from stormcell.operators.stations import by_locality, stations_in
 from stormcell.sources.outage_csv import read_outage_csv, write_outage_csv
 from stormcell.sources.rain_files import rain_file_readings
 from stormcell.sources.raw_files import RawFiles
 from stormcell.sources.register_files import register_records
-from stormcell.storage import materialize
-
-log = logging.getLogger(__name__)
+from stormcell.storage import materialize_counted
 
 
 @dataclass(frozen=True)
@@ -49,15 +46,15 @@ def sample_storm_outages(
 
     The events are counted as they are written, and previewed and returned as they are read back.
     """
-    stations = materialize(stations_in(register_records(register_files), locality))
-    hours = materialize(storm_hours(rain_file_readings(rain_files), period, locality))
+    stations, station_count = materialize_counted(stations_in(register_records(register_files), locality))
+    hours, hour_count = materialize_counted(storm_hours(rain_file_readings(rain_files), period, locality))
     preview("First hours of rain", hours.orderBy("hora"), 5)
 
     drawn = draw_outages(by_locality(stations.withColumn("as_registered", F.col("municipio"))), hours, seed, rule)
     names = {"as_registered": "municipio", "hora": "timestamp_queda", "chuva_mm": "chuva_mm_no_momento"}
     events = write_outage_csv(drawn.drop("municipio").withColumnsRenamed(names), event_folder)
 
-    sample = StormSample(read_outage_csv(drawn.sparkSession, event_folder), stations.count(), hours.count(), events)
-    log.info("%d stations, %d hours, %d pairs, %d events", sample.stations, sample.hours, sample.pairs, events)
+    sample = StormSample(read_outage_csv(drawn.sparkSession, event_folder), station_count, hour_count, events)
+    report(f"{station_count} stations, {hour_count} hours, {sample.pairs} pairs, {events} events")
     preview("First events", sample.outages.orderBy("timestamp_queda", "numero_estacao"), 20)
     return sample

@@ -1,11 +1,10 @@
 """Held-out error of a model, beside that of the simplest thing one could do instead."""
 
-import logging
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 
-log = logging.getLogger(__name__)
+from stormcell.jobs.reporting import report
 
 
 class Evaluated(NamedTuple):
@@ -17,7 +16,7 @@ class Evaluated(NamedTuple):
 
 
 def evaluate(predictions: DataFrame, measure: str, model_error: Column, baseline_error: Column) -> Evaluated:
-    """Compute and log two aggregate errors over held-out predictions."""
+    """Compute and report two aggregate errors over held-out predictions."""
     errors = predictions.agg(model_error, baseline_error).first()
-    log.info("held-out %s: %s for the model, %s for the baseline", measure, *errors)
+    report(f"held-out {measure}: {errors[0]} for the model, {errors[1]} for the baseline")
     return Evaluated(predictions, *errors)

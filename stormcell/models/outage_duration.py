@@ -9,7 +9,8 @@ from stormcell.functions.columns import nan_as_null
 from stormcell.functions.times import at
 from stormcell.models.evaluation import Evaluated, evaluate
 from stormcell.operators.rollups import PLACE
-from stormcell.scaling.joins import Lookup
+from stormcell.scaling.joins import Lookup, null_safe_join
+from stormcell.scaling.quantiles import MIDDLE_RANKS, values_at_ranks
 from stormcell.storage import materialize
 
 # Single stations come early, so that one that chatters isn't taken for a trait of its operator or town.
@@ -19,7 +20,6 @@ _HIGHEST_RAIN_STEP = 7
 _LEAST_ALARMS = 10
 _PRIOR_ALARMS = 5
 _SHORTEST_MINUTES = 1.0
-_WEEK_MINUTES = 7 * 24 * 60
 
 
 def predict_durations(events: DataFrame, held_out_from: datetime) -> Evaluated:
@@ -37,7 +37,8 @@ def predict_durations(events: DataFrame, held_out_from: datetime) -> Evaluated:
     is_held_out = F.col("timestamp_evento") >= at(held_out_from)
 
     training = alarms.where(~is_held_out & (actual > 0))
-    median = float(training.agg(_median(actual)).first()[0] or _SHORTEST_MINUTES)
+    overall = _medians(training.withColumn("everything", F.lit(True)), ("everything",), actual).first()
+    median = overall["median"] if overall else _SHORTEST_MINUTES
     training = training.withColumn("predicted_minutes", F.lit(median))
     unseen = alarms.where(is_held_out).withColumn("predicted_minutes", F.lit(median))
     for factor in _FACTORS:
@@ -50,21 +51,20 @@ def predict_durations(events: DataFrame, held_out_from: datetime) -> Evaluated:
     return evaluate(predictions, "mean absolute error in minutes", *errors)
 
 
-def _median(minutes: Column) -> Column:
-    """Aggregate: the median to the minute, up to a week either way.
-
-    Spark keeps one counter per distinct value, so this is a histogram of bounded size. Unlike an estimate, it
-    gives the same model however the alarms are ordered or split.
-    """
-    return F.median(F.greatest(F.least(F.rint(minutes), F.lit(_WEEK_MINUTES)), F.lit(-_WEEK_MINUTES)).cast("int"))
+def _medians(alarms: DataFrame, keys: tuple[str, ...], minutes: Column) -> DataFrame:
+    """Each group's ``alarms`` and its exact ``median`` to the minute, however the alarms are ordered or split."""
+    counted = alarms.groupBy(*keys, F.rint(minutes).cast("long").alias("value")).agg(F.count("*").alias("weight"))
+    samples = materialize(counted)
+    sizes = samples.groupBy(*keys).agg(F.sum("weight").alias("alarms"))
+    middles = null_safe_join(values_at_ranks(samples, keys, MIDDLE_RANKS), sizes, keys)
+    return middles.select(*keys, "alarms", (sum(map(F.col, MIDDLE_RANKS)) / 2).alias("median"))
 
 
 def _effects(training: DataFrame, factor: tuple[str, ...]) -> DataFrame:
     alarms = F.col("alarms")
     left_over = F.col("actual_minutes") - F.col("predicted_minutes")
     return (
-        training.groupBy(*factor)
-        .agg(F.count("*").alias("alarms"), _median(left_over).alias("median"))
+        _medians(training, factor, left_over)
         .where(alarms >= _LEAST_ALARMS)
         .select(*factor, (F.col("median") * alarms / (alarms + _PRIOR_ALARMS)).alias("effect"))
     )

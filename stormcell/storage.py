@@ -1,12 +1,12 @@
 """File operations on any file system that Spark can reach, and scratch space shared by the cluster."""
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from stormcell.session import on_one_machine
 
@@ -41,6 +41,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(path))
 
+    def has(self, name: str) -> bool:
+        """Whether the folder has an entry of this name."""
+        return self._files.exists(self._as_path(self / name))
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._as_path(self / name))
@@ -95,7 +99,7 @@ class OwnEntry:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder under ``spark.checkpoint.dir``. It lasts until its scope or the application ends."""
-    root = Folder(spark, _shared_root(spark))
+    root = shared_root(spark)
     name = f"stormcell-{purpose}-{uuid.uuid4().hex}"
     entry = root.new_entry(name)
     entry.make_temporary_folder()
@@ -139,12 +143,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
-def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if named:
-        return named
-    if not on_one_machine(spark):
+def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
+    """Materialize a frame, and count its rows on the way."""
+    written = Observation()
+    return materialize(frame.observe(written, F.count(F.lit(1)).alias("rows"))), written.get["rows"]
+
+
+def shared_root(spark: SparkSession) -> Folder:
+    """The folder that ``spark.checkpoint.dir`` names, or else Hadoop's working folder on its default file system."""
+    if named := spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
+        return Folder(spark, named)
+    fallback = Folder(spark, spark._jsc.hadoopConfiguration().get("hadoop.tmp.dir"))
+    if fallback.scheme == "file" and not on_one_machine(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="stormcell-"))
-    return context.getCheckpointDir()
+    return fallback

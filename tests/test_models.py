@@ -77,6 +77,12 @@ def test_durations_are_positive_for_alarms_unlike_any_seen(spark):
     assert model.model_error is None
 
 
+def test_outages_of_weeks_are_learnt_at_their_full_length(spark):
+    history = [event(minutes=20_000) for _ in range(9)] + [event(start=feb(16), minutes=20_000)]
+    model = predict_durations(frame(spark, EVENTS.schema, history), feb(15))
+    assert rows_of(model.predictions, "predicted_minutes") == [(20_000,)] and model.baseline_error == 0
+
+
 def test_the_forecast_beats_the_usual_load_without_seeing_ahead(data):
     model = forecast_alarm_load(data.events, TRAINING, HELD_OUT)
     rows = model.predictions.collect()
