@@ -1,25 +1,21 @@
 """Jobs on deliveries of gauge files."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormcell.jobs.reporting import with_merge_outcome
+from stormcell.jobs.reporting import report, with_merge_outcome
 from stormcell.operators.rain import GAUGE_HOUR, impute_dry, latest_delivered_hours, parse_readings
 from stormcell.schemas import DOUBLE, TEXT, TIME, schema_of
 from stormcell.sources.parquet_table import ParquetTable
 from stormcell.sources.rain_files import rain_file_readings
 from stormcell.sources.raw_files import RawFiles
 
-log = logging.getLogger(__name__)
-
 
 def load_delivery(files: RawFiles, folder: str, zone: str = "UTC") -> DataFrame:
     """Load every readable line of a delivery into the table in a folder, and return that table.
 
-    The files' clock is that of ``zone``; the table's is UTC. A file's lines take the place of those loaded
-    from it before.
+    The files' clock is that of ``zone``; the table's is UTC. A file's lines, even if there are none, take the
+    place of those loaded from it before.
     """
     lines = impute_dry(parse_readings(rain_file_readings(files))).select(
         "file_name",
@@ -31,8 +27,8 @@ def load_delivery(files: RawFiles, folder: str, zone: str = "UTC") -> DataFrame:
         "imputed",
     )
     table = ParquetTable(lines.sparkSession, folder, lines.schema, ["file_name"])
-    loaded = table.upsert(lines)
-    log.info("loaded %d hours of rain", loaded)
+    loaded = table.replace_keys(files.names(), lines)
+    report(f"loaded {loaded} hours of rain")
     return table.read()
 
 
@@ -45,5 +41,5 @@ def merge_delivery(files: RawFiles, table: ParquetTable) -> DataFrame:
     """Let a delivery's measured hours replace the stored ones, and return the table with each row's outcome."""
     before = table.read()
     merged = table.upsert(latest_delivered_hours(rain_file_readings(files)))
-    log.info("merged %d hours of rain", merged)
+    report(f"merged {merged} hours of rain")
     return with_merge_outcome(table.read(), before, GAUGE_HOUR, "chuva_mm")

@@ -6,13 +6,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormcell.jobs.reporting import preview
+from stormcell.jobs.reporting import preview, report
 from stormcell.operators.register_quality import register_profile
 from stormcell.scaling.joins import lookup_join
 from stormcell.schemas import REGISTER
 from stormcell.sources.parquet_table import ParquetTable
 from stormcell.sources.raw_files import RawFiles
-from stormcell.sources.register_files import refused_register_files, register_records
+from stormcell.sources.register_files import accepted_register_files, refused_register_files, register_records
 from stormcell.storage import materialize
 
 log = logging.getLogger(__name__)
@@ -37,13 +37,13 @@ def profile_delivery(files: RawFiles) -> Profile:
 def load_delivery(files: RawFiles, folder: str) -> DataFrame:
     """Load a delivery into the table ``<folder>/records`` and return that table.
 
-    A file's records take the place of those loaded from it before. Refused files are listed in
-    ``<folder>/refused_files``.
+    A file's records, even if there are none, take the place of those loaded from it before. Refused files change
+    nothing and are listed in ``<folder>/refused_files``.
     """
     records = register_records(files)
     table = ParquetTable(records.sparkSession, f"{folder}/records", records.schema, ["file_name"])
-    loaded = table.upsert(records)
-    log.info("loaded %d register records", loaded)
+    loaded = table.replace_keys(accepted_register_files(files), records)
+    report(f"loaded {loaded} register records")
     _list_refused(refused_register_files(files), folder, "files")
     return table.read()
 
@@ -72,7 +72,7 @@ def merge_delivery(files: RawFiles, folder: str) -> DataFrame:
     table = register_table(delivered.sparkSession, folder)
     known = table.read().select("numero_estacao", F.lit("replaced").alias("outcome")).distinct()
     merged = table.upsert(delivered.where(has_station))
-    log.info("merged %d register records", merged)
+    report(f"merged {merged} register records")
 
     stations = delivered.where(has_station).select("numero_estacao").distinct()
     outcomes = stations.join(known, "numero_estacao", "left").fillna({"outcome": "added"})

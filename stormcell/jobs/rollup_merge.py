@@ -1,30 +1,29 @@
 """Exact hourly figures that are brought up to date from the topic instead of being rebuilt."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from stormcell.functions.times import utc_now
 from stormcell.jobs.quarantine import new_alarms
-from stormcell.jobs.reporting import with_merge_outcome
+from stormcell.jobs.reporting import report, with_merge_outcome
 from stormcell.operators.rollups import PLACE, event_hour, exact_rollup
 from stormcell.scaling.joins import lookup_join
 from stormcell.schemas import EVENTS, ROLLUP
 from stormcell.sources.parquet_table import ParquetTable
 from stormcell.storage import materialize, scratch_scope
 
-log = logging.getLogger(__name__)
-
 
 class ExactRollup:
     """The hourly figures with exact station counts, stored in a folder beside the alarms behind them.
 
-    Distinct counts can't be added up, so a merge recomputes the groups that new alarms touch.
+    Distinct counts can't be added up, so a merge recomputes the groups that new alarms touch. Of other days,
+    it reads only the ids.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.events = ParquetTable(spark, f"{folder}/{EVENTS.name}", EVENTS.schema, EVENTS.key)
-        self.figures = ParquetTable(spark, f"{folder}/{ROLLUP.name}", ROLLUP.schema, ROLLUP.key)
+        self.events, self.figures = (
+            ParquetTable(spark, f"{folder}/{spec.name}", spec.schema, spec.key, by_day=spec.time_column)
+            for spec in (EVENTS, ROLLUP)
+        )
         self._rejects_folder = f"{folder}/rejected_messages"
 
     def start_from(self, events: DataFrame) -> None:
@@ -41,13 +40,12 @@ class ExactRollup:
     @scratch_scope()
     def _store_new(self, messages: DataFrame) -> None:
         """Commit the figures before the alarms, so that a merge which stops in between is simply run again."""
-        stored = self.events.read()
-        new = materialize(new_alarms(messages, stored, self._rejects_folder))
+        new = materialize(new_alarms(messages, self.events.read(), self._rejects_folder))
         touched = new.select(event_hour(), *PLACE).distinct()
-        earlier = lookup_join(stored.select("*", event_hour()), touched, ROLLUP.key, "left_semi")
+        earlier = lookup_join(self.events.read_days_of(new).select("*", event_hour()), touched, ROLLUP.key, "left_semi")
         changed = self.figures.upsert(_figures_of(earlier.drop("janela_inicio").unionByName(new)))
         added = self.events.append(new)
-        log.info("merged %d alarms into %d hourly groups", added, changed)
+        report(f"merged {added} alarms into {changed} hourly groups")
 
 
 def _figures_of(events: DataFrame) -> DataFrame:

@@ -6,23 +6,25 @@ lists the folders in use. Readers follow the newest manifest. A table has one wr
 """
 
 import json
-import time
+from collections import deque
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stormcell.scaling.joins import lookup_join, without_stored
-from stormcell.schemas import LONG, extended
+from stormcell.schemas import FLAG, INT, LONG, extended
 from stormcell.sources.writes import write_counted
 from stormcell.storage import Folder, OwnEntry
 
 Notes = Mapping[str, str]
 
 _VERSION = "table_version"
+_DAY = "table_day"
+_CLEARED = "table_cleared"
 
 
 class _Part(NamedTuple):
@@ -46,8 +48,11 @@ class ParquetTable:
 
     Changes return the number of rows written. A stream labels them with its ``batch``; a change with the
     label of the last one is a replay and is skipped. Beyond ``max_parts`` folders, the small ones are merged.
-    Folders that this object wrote and the table no longer uses are removed once readers have had
-    ``keep_seconds`` to finish. Those of earlier runs are left alone; ``unused_folders`` lists them.
+    For readers that are still at work, the last ``keep_versions`` replaced or merged contents stay. Older ones are
+    removed if this object wrote them; ``unused_folders`` lists what earlier runs left.
+
+    With ``by_day``, the files are partitioned by the day of that time column. All versions of a key must then
+    share their day.
     """
 
     def __init__(
@@ -57,19 +62,21 @@ class ParquetTable:
         schema: StructType,
         key: Sequence[str] = (),
         *,
+        by_day: str | None = None,
         max_parts: int = 32,
-        keep_seconds: float = 3600,
+        keep_versions: int = 6,
     ):
         self.schema = schema
         self.key = tuple(key)
+        self.by_day = by_day
         self._spark = spark
         self._data = Folder(spark, folder)
         self._manifests = _manifest_folder(spark, folder)
         self._max_parts = max_parts
-        self._keep_seconds = keep_seconds
+        self._keep_versions = keep_versions
         self._own_parts: dict[int, OwnEntry] = {}
-        self._own_manifest: list[OwnEntry] = []
-        self._retired: list[tuple[float, OwnEntry]] = []
+        self._own_manifests: deque[OwnEntry] = deque()
+        self._retired: deque[list[OwnEntry]] = deque()
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "ParquetTable":
@@ -77,7 +84,7 @@ class ParquetTable:
         stored = _newest_record(_manifest_folder(spark, folder))
         if stored is None:
             raise FileNotFoundError(f"{folder} holds no table")
-        return cls(spark, folder, StructType.fromJson(stored["schema"]), stored["key"])
+        return cls(spark, folder, StructType.fromJson(stored["schema"]), stored["key"], by_day=stored.get("by_day"))
 
     def exists(self) -> bool:
         """Whether the table has been created or written."""
@@ -85,7 +92,17 @@ class ParquetTable:
 
     def read(self) -> DataFrame:
         """The rows as they stand now. Later changes don't affect the returned frame."""
-        return self._scan(self._manifest().parts)
+        return self._visible(self._scan(self._manifest().parts))
+
+    def read_days_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the days on which some rows have their ``by_day`` time. No other file is opened."""
+        days = [day for (day,) in rows.select(self._day()).distinct().collect()]
+        return self._visible(self._scan(self._manifest().parts if days else (), F.col(_DAY).isin(days)))
+
+    def last_change(self) -> tuple[int, str | None] | None:
+        """The rising number and the batch of the last change; None while the table has no rows."""
+        manifest = self._manifest()
+        return (manifest.number, manifest.batch) if manifest.parts else None
 
     def holds(self, batch: str | None) -> bool:
         """Whether the last change was made for this batch."""
@@ -123,6 +140,13 @@ class ParquetTable:
         self._require_key()
         return self._add(rows, batch, overrides=True)
 
+    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> int:
+        """Upsert the rows, and remove the stored rows of the given keys even where there are no new ones."""
+        written = Observation()
+        counted = rows.observe(written, F.count(F.lit(1)).alias("rows"))
+        self.upsert(counted.unionByName(keys.withColumn(_CLEARED, F.lit(True)), allowMissingColumns=True))
+        return written.get["rows"]
+
     def _require_key(self) -> None:
         if not self.key:
             raise ValueError(f"the table in {self._data.path} has no key")
@@ -157,7 +181,9 @@ class ParquetTable:
         version = max(self._versions(), default=0) + 1
         name = _folder_name(version)
         self._own_parts[version] = self._data.new_entry(name)
-        count = write_counted(rows.select(*self.schema.names), lambda writer: writer.parquet(self._data / name))
+        days = {_DAY: self._day()} if self.by_day else {}
+        stored = rows.select(*self.schema.names, *{_CLEARED} & set(rows.columns)).withColumns(days)
+        count = write_counted(stored, lambda writer: writer.partitionBy(*days).parquet(self._data / name))
         return _Part(version, count, overrides)
 
     def _with_few_parts(self, parts: tuple[_Part, ...]) -> tuple[_Part, ...]:
@@ -170,20 +196,29 @@ class ParquetTable:
         recent = parts[kept:]
         return (*parts[:kept], self._write_part(self._scan(recent), any(part.overrides for part in recent)))
 
-    def _scan(self, parts: Sequence[_Part]) -> DataFrame:
+    def _day(self) -> Column:
+        return F.unix_date(F.col(self.by_day).cast("date"))
+
+    def _visible(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.col(_CLEARED).isNull()).select(*self.schema.names)
+
+    def _scan(self, parts: Sequence[_Part], days: Column | None = None) -> DataFrame:
+        """The current rows of some parts, among them those that only mark a key as cleared."""
+        schema = extended(self.schema, **{_CLEARED: FLAG, _VERSION: LONG}, **{_DAY: INT} if self.by_day else {})
         if not parts:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
+            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
             return self._spark.range(1).select(*nulls).limit(0)
-        rows = self._scan_with_versions(parts)
-        if overriding := [part for part in parts[1:] if part.overrides]:
-            newest = self._scan_with_versions(overriding).groupBy(*self.key).agg(F.max(_VERSION).alias("_newest"))
-            current = F.col("_newest").isNull() | (F.col(_VERSION) >= F.col("_newest"))
-            rows = lookup_join(rows, newest, self.key, "left").where(current)
-        return rows.select(*self.schema.names)
 
-    def _scan_with_versions(self, parts: Sequence[_Part]) -> DataFrame:
-        reader = self._spark.read.schema(extended(self.schema, **{_VERSION: LONG})).option("basePath", self._data.path)
-        return reader.parquet(*(self._data / _folder_name(part.version) for part in parts))
+        def files_of(chosen: Sequence[_Part]) -> DataFrame:
+            reader = self._spark.read.schema(schema).option("basePath", self._data.path)
+            rows = reader.parquet(*(self._data / _folder_name(part.version) for part in chosen))
+            return rows if days is None else rows.where(days)
+
+        if not (overriding := [part for part in parts[1:] if part.overrides]):
+            return files_of(parts)
+        newest = files_of(overriding).groupBy(*self.key).agg(F.max(_VERSION).alias("_newest"))
+        current = F.col("_newest").isNull() | (F.col(_VERSION) >= F.col("_newest"))
+        return lookup_join(files_of(parts), newest, self.key, "left").where(current)
 
     def _manifest(self) -> _Manifest:
         stored = _newest_record(self._manifests)
@@ -196,19 +231,18 @@ class ParquetTable:
         manifest = replace(manifest, number=manifest.number + 1)
         name = f"{manifest.number:012d}.json"
         entry = self._manifests.new_entry(name)
-        record = asdict(manifest) | {"schema": self.schema.jsonValue(), "key": self.key}
+        record = asdict(manifest) | {"schema": self.schema.jsonValue(), "key": self.key, "by_day": self.by_day}
         self._manifests.write_text(name, json.dumps(record))
 
-        unused = self._own_parts.keys() - {part.version for part in manifest.parts}
-        self._retire([*self._own_manifest, *(self._own_parts.pop(version) for version in unused)])
-        self._own_manifest = [entry]
-
-    def _retire(self, entries: Sequence[OwnEntry]) -> None:
-        now = time.monotonic()
-        self._retired += [(now + self._keep_seconds, entry) for entry in entries]
-        while self._retired and self._retired[0][0] <= now:
-            _, entry = self._retired.pop(0)
-            entry.remove()
+        # The manifest before this one stays for a reader that has only just listed it.
+        self._own_manifests.append(entry)
+        if len(self._own_manifests) > 2:
+            self._own_manifests.popleft().remove()
+        if unused := self._own_parts.keys() - {part.version for part in manifest.parts}:
+            self._retired.append([self._own_parts.pop(version) for version in unused])
+        if len(self._retired) > self._keep_versions:
+            for folder in self._retired.popleft():
+                folder.remove()
 
 
 def _folder_name(version: int) -> str:

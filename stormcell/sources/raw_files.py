@@ -9,7 +9,6 @@ Files are cut up as Latin-1, which gives every byte one character. Lines then ge
 
 from dataclasses import dataclass
 from typing import Protocol
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,6 +29,9 @@ class RawFiles(Protocol):
 
     encoding: str
 
+    def names(self) -> DataFrame:
+        """The ``file_name`` of each file, empty ones included."""
+
     def heads(self, head_lines: int) -> DataFrame:
         """One row with just the ``head`` for each file."""
 
@@ -41,85 +43,91 @@ class RawFiles(Protocol):
 class FileTable:
     """Files held as rows of ``file_name``, ``modified_at`` and ``content``.
 
-    Cutting up a file takes a task about ten times its size in memory, so very large ones belong in a folder.
+    A file is cut into chunks before it is decoded. Its bytes must still fit a task, so huge ones belong in a folder.
     """
 
     files: DataFrame
     encoding: str = DEFAULT_ENCODING
     chunk_bytes: int = 256 << 10
 
+    def names(self) -> DataFrame:
+        return self.files.select("file_name")
+
     def heads(self, head_lines: int) -> DataFrame:
         """The files' heads; the rest of a file isn't decoded."""
-        return self._heads_and_rests(head_lines).drop("rest")
+        return self.files.select(*_FILE, self._head(head_lines))
 
     def chunks(self, head_lines: int) -> DataFrame:
         """The files in chunks. They are shuffled only if the table is too small to occupy every core."""
-        whole_lines = rf"(?s).{{1,{self.chunk_bytes}}}[^\n]*"
-        pieces = F.posexplode(F.regexp_extract_all("rest", F.lit(whole_lines), 0)).alias("number", "text")
-        chunks = self._heads_and_rests(head_lines).select(*_FILE, "head", pieces)
+        # As the argument of a lambda, the content is fetched from its row once and not for every chunk.
+        pieces = F.transform(F.array("content"), lambda content: self._pieces(content, head_lines))[0]
+        chunks = self.files.select(*_FILE, self._head(head_lines), "content")
+        chunks = chunks.select(*_FILE, "head", F.posexplode(pieces).alias("number", "text"))
         if leaves_cores_idle(self.files):
             chunks = spread(chunks, "file_name", "number")
-        return chunks.drop("number")
+        return chunks.drop("number").withColumn("text", _latin1(F.col("text")))
+
+    def _head(self, head_lines: int) -> Column:
+        lines = F.split(_latin1(_first_lines(F.col("content"), head_lines)), "\n")
+        return F.transform(lines, lambda line: _clean_line(line, self.encoding)).alias("head")
+
+    def _pieces(self, content: Column, head_lines: int) -> Column:
+        """The bytes after the head, cut at the first line feed in each stretch of ``chunk_bytes``."""
+        size, step = F.length(content), F.lit(self.chunk_bytes)
 
-    def _heads_and_rests(self, head_lines: int) -> DataFrame:
-        head_bytes = F.substring_index(F.col("content").cast("string"), "\n", head_lines).cast("binary")
-        head = F.transform(F.split(_latin1(head_bytes), "\n"), lambda line: _clean_line(line, self.encoding))
-        rest = _latin1(F.substr("content", F.length(head_bytes) + 1))
-        return self.files.select(*_FILE, head.alias("head"), rest.alias("rest"))
+        def line_feed_from(start: Column) -> Column:
+            distance = F.length(_first_lines(F.substr(content, start + 1, step), 1))
+            return F.when(distance < step, start + distance)
+
+        stretches = F.sequence(F.length(_first_lines(content, head_lines)), size, step)
+        cuts = F.array_compact(F.transform(stretches, line_feed_from))
+        ends = F.slice(F.array_append(cuts, size), 2, F.size(stretches))
+        return F.zip_with(cuts, ends, lambda cut, end: F.substr(content, cut + 1, end - cut))
 
 
 @dataclass(frozen=True)
 class FileFolder:
-    """The files of a folder. Those above ``whole_file_bytes`` are read in splits, so they can be any size."""
+    """The files of a folder. They are read in splits, so they can be any size, and may be compressed."""
 
     spark: SparkSession
     folder: str
     encoding: str = DEFAULT_ENCODING
-    whole_file_bytes: int = 16 << 20
+
+    def names(self) -> DataFrame:
+        # Scans pass over empty files, so the names come from the scan's own listing, without leaving the JVM.
+        jvm, scan = self.spark._jvm, self.spark.read.text(self.folder)
+        listed = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+        paths = self.spark._jsparkSession.createDataset(listed, jvm.org.apache.spark.sql.Encoders.STRING())
+        return DataFrame(paths.toDF(), self.spark).select(_file_name(F.substring_index("value", "/", -1)))
 
     def heads(self, head_lines: int) -> DataFrame:
-        """The files' heads; of a large file, only the first split is read."""
-        heads = self._small_files().heads(head_lines)
-        if self._has_large_files():
-            heads = heads.unionByName(self._large_file_heads(head_lines))
-        # Scans pass over empty files, so those are taken from Spark's listing of the folder. Their head is null.
-        listed = [(unquote(path.rpartition("/")[2]),) for path in self._files().inputFiles()]
-        return self.spark.createDataFrame(listed, "file_name string").join(heads, "file_name", "left")
+        """The files' heads, from their first splits. That of an empty file is null."""
+        return self.names().join(self._heads(head_lines), "file_name", "left")
 
     def chunks(self, head_lines: int) -> DataFrame:
-        """The files in chunks; each line of a large file is a chunk of its own."""
-        chunks = self._small_files().chunks(head_lines)
-        if not self._has_large_files():
-            return chunks
+        """The files in chunks of one line."""
         early = self._numbered_first_splits().where(F.col("number") > head_lines).drop("number")
-        later = self._large_file_lines(F.col("_metadata.file_block_start") > 0)
+        later = self._lines(F.col("_metadata.file_block_start") > 0)
         lines = early.unionByName(later).select(*_FILE, F.col("line").alias("text"))
-        return chunks.unionByName(lookup_join(lines, self._large_file_heads(head_lines), _FILE))
-
-    def _files(self) -> DataFrame:
-        return self.spark.read.format("binaryFile").load(self.folder)
-
-    def _has_large_files(self) -> bool:
-        return not self._files().where(F.col("length") > self.whole_file_bytes).isEmpty()
-
-    def _small_files(self) -> FileTable:
-        small = self._files().where(F.col("length") <= self.whole_file_bytes)
-        return FileTable(small.select(*_file_columns(), "content"), self.encoding)
-
-    def _large_file_lines(self, splits: Column) -> DataFrame:
-        text = self.spark.read.option("lineSep", "\n").text(self.folder)
-        chosen = text.where((F.col("_metadata.file_size") > self.whole_file_bytes) & splits)
-        return chosen.select(*_file_columns(), _latin1(F.col("value").cast("binary")).alias("line"))
+        return lookup_join(lines, self._heads(head_lines), _FILE)
+
+    def _lines(self, splits: Column) -> DataFrame:
+        text = self.spark.read.option("lineSep", "\n").text(self.folder).where(splits)
+        return text.select(
+            _file_name(F.col("_metadata.file_name")),
+            from_instant(F.col("_metadata.file_modification_time")).alias("modified_at"),
+            _latin1(F.col("value").cast("binary")).alias("line"),
+        )
 
     def _numbered_first_splits(self) -> DataFrame:
         """Only the first split of a file is numbered, to tell its head from its other lines."""
         return (
-            self._large_file_lines(F.col("_metadata.file_block_start") == 0)
+            self._lines(F.col("_metadata.file_block_start") == 0)
             .withColumn("number", F.monotonically_increasing_id())
             .withColumn("number", F.row_number().over(Window.partitionBy(*_FILE).orderBy("number")))
         )
 
-    def _large_file_heads(self, head_lines: int) -> DataFrame:
+    def _heads(self, head_lines: int) -> DataFrame:
         in_order = F.sort_array(F.collect_list(F.struct("number", "line")))["line"]
         head = F.transform(in_order, lambda line: _clean_line(line, self.encoding))
         first_lines = self._numbered_first_splits().where(F.col("number") <= head_lines)
@@ -132,11 +140,13 @@ def explode_lines(chunks: DataFrame, encoding: str) -> DataFrame:
     return rows.where(~F.trim("line").isin("", "\r")).withColumn("line", _clean_line(F.col("line"), encoding))
 
 
-def _file_columns() -> list[Column]:
+def _file_name(in_uri: Column) -> Column:
     # Spark reports the name as part of a URI, where a plus sign stands for itself.
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    modified_at = from_instant(F.col("_metadata.file_modification_time"))
-    return [name.alias("file_name"), modified_at.alias("modified_at")]
+    return F.url_decode(F.replace(in_uri, F.lit("+"), F.lit("%2B"))).alias("file_name")
+
+
+def _first_lines(content: Column, count: int) -> Column:
+    return F.substring_index(content.cast("string"), "\n", count).cast("binary")
 
 
 def _latin1(content: Column) -> Column:

@@ -24,6 +24,11 @@ def register_records(files: RawFiles) -> DataFrame:
     return lines.withColumn("fields", F.split(line, ";")).select("file_name", F.inline(F.array(record)))
 
 
+def accepted_register_files(files: RawFiles) -> DataFrame:
+    """The ``file_name`` of each file with the expected layout, whether or not it has records."""
+    return files.heads(head_lines=1).where(_refusal().isNull()).select("file_name")
+
+
 def refused_register_files(files: RawFiles) -> DataFrame:
     """The ``file_name`` and ``reason`` of each file whose columns would shift if it were read by position."""
     verdicts = files.heads(head_lines=1).select("file_name", _refusal().alias("reason"))

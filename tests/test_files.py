@@ -1,5 +1,6 @@
 """Raw register and gauge files, and the outage CSV folder. The damaged files are made up for these tests."""
 
+import gzip
 import math
 from datetime import datetime
 
@@ -26,7 +27,7 @@ from tests.building import (
 )
 
 
-@pytest.fixture(params=["table", "folder", "folder in splits"])
+@pytest.fixture(params=["table", "folder"])
 def delivery(request, spark, tmp_path):
     """Makes a delivery out of texts by file name, in each of the ways that files are read."""
 
@@ -36,8 +37,7 @@ def delivery(request, spark, tmp_path):
             return FileTable(frame(spark, RAW_FILES, files), encoding, chunk_bytes=50)
         for file in files:
             (tmp_path / file["file_name"]).write_bytes(file["content"])
-        whole_file_bytes = 1 << 20 if request.param == "folder" else 100
-        return FileFolder(spark, str(tmp_path), encoding, whole_file_bytes)
+        return FileFolder(spark, str(tmp_path), encoding)
 
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         yield make
@@ -74,6 +74,22 @@ def test_a_large_file_loses_only_its_header(delivery):
     assert rows_of(register_records(files), "numero_estacao") == sorted((number,) for number in expected)
 
 
+@pytest.mark.parametrize("records", [3, 30_000])
+def test_a_compressed_file_gives_what_the_plain_one_gives_at_any_size(spark, tmp_path, records):
+    content = register_text(*(register_row(str(number)) for number in range(records))).encode()
+    (tmp_path / "a.csv").write_bytes(content)
+    (tmp_path / "a.csv.gz").write_bytes(gzip.compress(content))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "50000"}):
+        counts = register_records(FileFolder(spark, str(tmp_path))).distinct().groupBy("file_name").count()
+        assert rows_of(counts) == [("a.csv", records), ("a.csv.gz", records)]
+
+
+def test_a_line_that_is_longer_than_a_chunk_stays_whole(delivery):
+    rows = [register_row("x" * length) for length in (1, 3_000, 49, 50, 51, 2)]
+    records = register_records(delivery({"a.csv": register_text(*rows)}))
+    assert rows_of(records, "numero_estacao") == sorted((row["numero_estacao"],) for row in rows)
+
+
 def test_files_of_another_layout_are_refused_with_the_reason(delivery):
     old = REGISTER_HEADER.removesuffix(";Campo 15")
     texts = {"old.csv": old + "\nAlfa;1" * 500, "bare.csv": old, "blank.csv": "\r\n", "ok.csv": REGISTER_HEADER}

@@ -1,14 +1,16 @@
 """Scratch space and Parquet tables."""
 
+import re
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from stormcell.schemas import LONG, TEXT, schema_of
+from stormcell.schemas import LONG, TEXT, TIME, schema_of
 from stormcell.sources.parquet_table import ParquetTable
 from stormcell.storage import Folder, materialize, scratch_folder, scratch_scope
-from tests.building import frame, rows_of
+from tests.building import feb, frame, rows_of
+from tests.comparing import plan_of
 
 PAIRS = schema_of(name=TEXT, number=LONG)
 
@@ -88,7 +90,7 @@ def test_replayed_and_empty_batches_write_nothing(tmp_path, table, pairs):
 
 def test_small_parts_are_merged_and_only_the_writers_own_are_removed(spark, tmp_path, table, pairs):
     table.replace(pairs(("from an earlier run", 0)))
-    writer = ParquetTable(spark, str(tmp_path), PAIRS, ["name"], max_parts=3, keep_seconds=0)
+    writer = ParquetTable(spark, str(tmp_path), PAIRS, ["name"], max_parts=3, keep_versions=0)
     writer.replace(pairs(*((str(name), 0) for name in range(50))))
     for number in range(1, 7):
         writer.upsert(pairs((str(number % 2), number)))
@@ -99,6 +101,37 @@ def test_small_parts_are_merged_and_only_the_writers_own_are_removed(spark, tmp_
     assert len(versions) <= 4 and {"table_version=1", "table_version=2"} <= versions
 
 
+def test_replaced_contents_do_not_pile_up_and_a_recent_reader_keeps_its_own(spark, tmp_path):
+    for run in range(2):
+        table = ParquetTable(spark, str(tmp_path), schema_of(id=LONG), keep_versions=2)
+        for number in range(25 * run, 25 * run + 25):
+            table.replace(spark.range(number, number + 1, numPartitions=1), f"stream/{number}")
+            if number == 47:
+                reading = table.read()
+    assert (rows_of(reading), rows_of(table.read())) == ([(47,)], [(49,)])
+    assert len(table.unused_folders()) == 5 and len(list(tmp_path.glob("manifests/*.json"))) == 4
+
+
+def test_a_cleared_key_stays_cleared_when_parts_are_merged(spark, tmp_path, pairs):
+    table = ParquetTable(spark, str(tmp_path), PAIRS, ["name"], max_parts=2)
+    table.replace(pairs(*[("gone", 0)] * 9, ("kept", 0)))
+    assert table.replace_keys(pairs(("gone", 0)).select("name"), pairs()) == 0
+    table.append(pairs(("new", 1)))
+    assert rows_of(table.read()) == [("kept", 0), ("new", 1)]
+
+
+def test_only_the_touched_days_are_read_however_far_apart(spark, tmp_path):
+    timed, reset = schema_of(hour=TIME, number=LONG), feb(1).replace(year=2000)
+    table = ParquetTable(spark, str(tmp_path), timed, ["hour"], by_day="hour")
+    table.replace(frame(spark, timed, [(reset, 0), *((feb(day), 0) for day in range(1, 10))]))
+    table.upsert(frame(spark, timed, [(feb(8), 1), (feb(9), 1)]))
+
+    touched = table.read_days_of(frame(spark, timed, [(reset, 2), (feb(9, 23), 2)]))
+    filters = re.findall(r"PartitionFilters: (.*)", plan_of(touched))
+    assert rows_of(touched) == [(reset, 0), (feb(9), 1)]
+    assert len(filters) == 2 and all(re.search(r"IN \((10988,20493|20493,10988)\)", each) for each in filters)
+
+
 def test_misuse_is_reported(spark, tmp_path, pairs):
     with pytest.raises(FileNotFoundError):
         ParquetTable.open(spark, str(tmp_path))
