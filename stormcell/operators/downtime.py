@@ -14,7 +14,7 @@ from stormcell.functions.columns import floor_to, total
 from stormcell.functions.times import MICROS_PER_HOUR, MICROS_PER_MINUTE, Period, at, epoch_micros, from_epoch_micros
 from stormcell.operators.rollups import PLACE
 from stormcell.operators.stations import FLEET, fleet_sizes, fleet_stations
-from stormcell.scaling.joins import lookup_join
+from stormcell.scaling.joins import lookup_join, spread
 from stormcell.scaling.ordering import top_per_group, with_earlier
 from stormcell.scaling.quantiles import MIDDLE_RANKS, values_at_ranks
 from stormcell.scaling.spans import merge_spans
@@ -104,16 +104,15 @@ def blackouts(events: DataFrame, register: DataFrame) -> DataFrame:
 def down_by_hour(events: DataFrame) -> DataFrame:
     """For each place and clock hour, the stations that are down in it and the minutes that they lose."""
     piece, hour = F.col("piece"), F.col("hour")
-    # An absurd duration covers millions of hours, which are listed piece by piece to keep arrays small.
+    # An absurd duration covers millions of hours, so all tasks share in listing them, piece by piece.
     pieces = F.sequence(floor_to(F.col("span_start"), MICROS_PER_HOUR), F.col("span_end") - 1, F.lit(_PIECE_MICROS))
     piece_hours = F.sequence(piece, F.least(piece + _PIECE_MICROS, "span_end") - 1, F.lit(MICROS_PER_HOUR))
     # A station counts once in an hour: with the first of its episodes that reaches into that hour.
     previous_end = F.lag("span_end").over(Window.partitionBy(*PLACE, *_STATION).orderBy("span_start"))
     is_first_in_hour = F.isnull("previous_end") | (F.col("previous_end") <= hour)
+    episodes = _episodes(events, [*PLACE, *_STATION]).withColumn("previous_end", previous_end)
     return (
-        _episodes(events, [*PLACE, *_STATION])
-        .withColumn("previous_end", previous_end)
-        .withColumn("piece", F.explode(pieces))
+        spread(episodes.withColumn("piece", F.explode(pieces)), *_STATION, "piece")
         .withColumn("hour", F.explode(piece_hours))
         .groupBy(*PLACE, "hour")
         .agg(

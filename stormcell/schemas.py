@@ -110,6 +110,7 @@ class TableSpec:
     required: tuple[str, ...]
     max_lengths: Mapping[str, int]
     indexes: tuple[tuple[str, ...], ...]
+    replaced_whole: bool = False
 
     @property
     def schema(self) -> StructType:
@@ -163,6 +164,7 @@ ROLLUP = TableSpec(
     stamp="atualizado_em",
     key=("janela_inicio", "municipio", "uf"),
     time_column="janela_inicio",
+    replaced_whole=True,
     required=("janela_inicio", "janela_fim", "municipio", "uf"),
     max_lengths={"municipio": 200, "uf": 2},
     indexes=(("janela_inicio",),),

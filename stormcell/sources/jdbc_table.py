@@ -8,7 +8,7 @@ statements are standard SQL.
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from datetime import timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +17,11 @@ from pyspark.sql.types import StructField
 from stormcell.functions.columns import nan_as_null
 from stormcell.schemas import DOUBLE, INT, LONG, TEXT, TIME, TableSpec
 from stormcell.session import settings_under
+from stormcell.storage import materialize
 
 _SQL_TYPES = {TIME: "TIMESTAMP", DOUBLE: "DOUBLE PRECISION", INT: "INTEGER", LONG: "BIGINT"}
+_DIALECTS_WITHOUT_NAN = ("db2", "derby", "mariadb", "mysql", "oracle", "sqlserver", "teradata")
+_PARALLEL_ATTEMPTS = 2
 
 
 @dataclass(frozen=True)
@@ -39,7 +42,7 @@ class Database:
 class JdbcTable:
     """A table with the constraints and indexes of its spec.
 
-    Values that a database may refuse are replaced: NaN by null, and the NUL character by U+FFFD.
+    The NUL character is stored as U+FFFD, and NaN as null in the databases that can't hold it.
     """
 
     def __init__(self, spark: SparkSession, database: Database, spec: TableSpec):
@@ -70,11 +73,26 @@ class JdbcTable:
         self._execute(*statements)
 
     def read(self) -> DataFrame:
-        """The rows, read in parallel: one indexed range per day that the table holds."""
-        name, time = self._spec.name, f'"{self._spec.time_column}"'
-        days = self._read(f'(SELECT DISTINCT CAST({time} AS DATE) AS "day" FROM {name}) AS days').collect()
-        ranges = [f"{time} >= '{day} 00:00:00' AND {time} < '{day + timedelta(1)} 00:00:00'" for (day,) in days]
-        return self._read(name, ranges or None).coalesce(self._database.connections)
+        """The rows, read in parallel over ranges of the indexed time column.
+
+        Each range is a transaction of its own. So a table that is replaced whole is copied to scratch space, and the
+        copy is used only if no replacement came between. If they keep coming, one statement reads it all.
+        """
+        if not self._spec.replaced_whole:
+            return self._read_in_ranges()
+        for _ in range(_PARALLEL_ATTEMPTS):
+            version, rows = self._version(), materialize(self._read_in_ranges())
+            if self._version() == version:
+                return rows
+        return materialize(self._read(self._spec.name))
+
+    def as_staged(self, rows: DataFrame) -> DataFrame:
+        """The rows as they are sent to the database."""
+        schema = self._spec.schema
+        changes = {name: F.replace(name, F.lit("\0"), F.lit("\ufffd")) for name in self._spec.max_lengths}
+        if self._database.url.split(":")[1].lower() in _DIALECTS_WITHOUT_NAN:
+            changes |= {column.name: nan_as_null(F.col(column.name)) for column in schema if column.dataType == DOUBLE}
+        return rows.select(*schema.names).withColumns(changes)
 
     def holds(self, batch: str | None) -> bool:
         """Never: both kinds of change can be repeated without effect, so batches needn't be remembered."""
@@ -107,13 +125,20 @@ class JdbcTable:
         return f"INSERT INTO {self._spec.name} ({_listed(names)}) {source}"
 
     def _stage(self, rows: DataFrame) -> None:
-        schema = self._spec.schema
-        numbers = {column.name: nan_as_null(F.col(column.name)) for column in schema if column.dataType == DOUBLE}
-        texts = {name: F.replace(name, F.lit("\0"), F.lit("\ufffd")) for name in self._spec.max_lengths}
-        writer = rows.select(*schema.names).withColumns(numbers | texts).write
+        writer = self.as_staged(rows).write
         writer.options(truncate=True, numPartitions=self._database.connections)
         writer.jdbc(self._database.url, self._staging, "overwrite", dict(self._database.properties))
 
+    def _version(self) -> tuple:
+        figures = f'MAX("{self._spec.stamp}") AS "stamp", COUNT(*) AS "size"'
+        return tuple(self._read(f"(SELECT {figures} FROM {self._spec.name}) AS newest").collect()[0])
+
+    def _read_in_ranges(self) -> DataFrame:
+        name, time = self._spec.name, f'"{self._spec.time_column}"'
+        day = f"CAST({time} AS DATE)"
+        days = self._read(f'(SELECT {day} AS "day", COUNT(*) AS "size" FROM {name} GROUP BY {day}) AS days').collect()
+        return self._read(name, even_time_ranges(time, dict(days), self._database.connections))
+
     def _read(self, source: str, ranges: list[str] | None = None) -> DataFrame:
         properties = {**self._database.properties, "preferTimestampNTZ": "true", "fetchsize": "10000"}
         return self._spark.read.jdbc(self._database.url, source, predicates=ranges, properties=properties)
@@ -143,5 +168,16 @@ class JdbcTable:
             connection.close()
 
 
+def even_time_ranges(column: str, rows_by_day: Mapping[date, int], count: int) -> list[str]:
+    """Up to ``count`` SQL conditions that share out all times, with about as many rows each. Busy days are divided."""
+    total, before, cuts = sum(rows_by_day.values()), 0, []
+    for day, rows in sorted(rows_by_day.items()):
+        while (wanted := total * (len(cuts) + 1) / count - before) < rows:
+            cuts.append(datetime.fromordinal(day.toordinal()) + timedelta(seconds=86_400 * wanted // rows))
+        before += rows
+    lower = [f"{column} IS NOT NULL", *(f"{column} >= '{cut}'" for cut in cuts)]
+    return [*(f"{start} AND {column} < '{cut}'" for start, cut in zip(lower, cuts)), lower[-1]]
+
+
 def _listed(names: Iterable[str]) -> str:
     return ", ".join(f'"{name}"' for name in names)
