@@ -40,8 +40,12 @@ def estimated_rollup(
     alarms: DataFrame, keys: Sequence[str] = PLACE, lateness_minutes: int | None = None
 ) -> DataFrame:
     """The hourly figures of a stream or table of alarms. A sketch of bounded size counts the stations."""
-    stations = F.theta_sketch_estimate(distinct_sketch("numero_estacao"))
-    return aggregate_hours(alarms, keys, _figures(stations), lateness_minutes)
+    return aggregate_hours(alarms, keys, estimated_figures(), lateness_minutes)
+
+
+def estimated_figures() -> list[Column]:
+    """Aggregates: a group's estimated stations, and its exact alarms, mean duration and peak rain."""
+    return _figures(F.theta_sketch_estimate(distinct_sketch("numero_estacao")))
 
 
 def aggregate_hours(

@@ -4,6 +4,7 @@ A job whose result doesn't depend on batch boundaries takes the whole backlog as
 a broker. The jobs that act on a watermark get one batch per day of arrival.
 """
 
+import hashlib
 from collections.abc import Callable
 from datetime import datetime
 
@@ -17,8 +18,8 @@ from stormcell.sources.datasets import Datasets
 from stormcell.sources.jdbc_table import Database
 from stormcell.sources.parquet_table import ParquetTable
 from stormcell.sources.topics import KafkaTopic
-from stormcell.storage import scratch_folder, scratch_scope
-from stormcell.streaming import alerts, consumer, enrichment, monitoring, rollups, stations
+from stormcell.storage import scratch_folder, scratch_scope, shared_root
+from stormcell.streaming import alerts, console, consumer, enrichment, monitoring, rollups, stations
 from stormcell.streaming.consumer import ConsumerTables
 from stormcell.streaming.replay import Backlog, replay_by_day
 from stormcell.streaming.runner import Schedule, await_all
@@ -64,20 +65,32 @@ def consumer_restart_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.counted_and_stored()
 
 
-def live_broker_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rollup table once the endless ten-second consumer has taken in the backlog, when it is stopped.
+def live_broker_to_database(spark: SparkSession, data_dir: str, endless: bool = False) -> DataFrame:
+    """The rollup table once the consumer has committed all that the topic held at the start, in however many batches.
 
-    It uses the broker and the database that the session's ``spark.stormcell.*`` settings name. Where there
-    are none, the data folder's messages and a scratch folder stand in for them.
+    With ``endless``, it runs every ten seconds instead, until it is stopped. It uses the broker and the database
+    that the session's ``spark.stormcell.*`` settings name, and then keeps its checkpoints in the shared folder, so
+    that the next call resumes. Without either, the data folder's messages and scratch space stand in.
     """
-    folder, schedule = _workspace(spark, consumer.LIVE_INTERVAL)
-    topic = KafkaTopic.from_settings(spark)
+    topic, database = KafkaTopic.from_settings(spark), Database.from_settings(spark)
+    if topic or database:
+        ends = [f"{topic.brokers}/{topic.name}" if topic else data_dir, database.url if database else ""]
+        folder = shared_root(spark) / f"stormcell-live-{hashlib.sha256(repr(ends).encode()).hexdigest()[:16]}"
+    else:
+        folder = scratch_folder(spark, "live")
     messages = topic.stream() if topic else Datasets(spark, data_dir).message_stream
-    tables = ConsumerTables.at(spark, folder, Database.from_settings(spark))
-    await_all(consumer.start_consumer(messages, tables, schedule), until=lambda query: bool(query.recentProgress))
+    tables = ConsumerTables.at(spark, f"{folder}/output", database)
+    consumer.run_consumer(messages, tables, Schedule(f"{folder}/checkpoint", consumer.LIVE_INTERVAL if endless else None))
     return tables.rollup.read().drop(ROLLUP.stamp)
 
 
+def console_views_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that the two console views print while the backlog arrives day by day."""
+    _, schedule = _workspace(spark)
+    replay_by_day(Datasets(spark, data_dir).messages, console.start_console_views, schedule.checkpoint)
+    return console.printed_lines(spark, schedule).orderBy("batch_day", "view_name", "place")
+
+
 def alarm_rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live hourly view per municipality, in which every message counts."""
     return _in_one_batch(rollups.start_rollup_view, Datasets(spark, data_dir).message_stream)
@@ -161,5 +174,5 @@ def _in_one_batch(start: Callable[..., StreamingQuery], stream: DataFrame, *inpu
 
 def _day_by_day(start: Callable[..., StreamingQuery], messages: DataFrame) -> DataFrame:
     folder, schedule = _workspace(messages.sparkSession)
-    replay_by_day(messages, lambda stream, timing: start(stream, folder, timing), schedule.checkpoint)
+    replay_by_day(messages, lambda stream, timing: [start(stream, folder, timing)], schedule.checkpoint)
     return ParquetTable.open(messages.sparkSession, folder).read()

@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # No result depends on these; they are the settings under which the jobs run best.
 DEFAULT_SETTINGS = {
@@ -38,6 +38,21 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+def with_own_session(frame: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """A frame in a copy of its session that has further settings. Listeners to streams hear of the copy's too."""
+    spark = frame.sparkSession
+    own = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
+        own.conf.set(name, value)
+    streams = own._jsparkSession.streams()
+    for listener in streams.listListeners():
+        streams.removeListener(listener)
+    for listener in spark._jsparkSession.streams().listListeners():
+        streams.addListener(listener)
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(own._jsparkSession, frame._jdf.queryExecution().analyzed()), own)
+
+
 def settings_under(spark: SparkSession, prefix: str) -> dict[str, str]:
     """The session's settings whose names start with a prefix, without it."""
     names = [name for name in spark.conf.getAll if name.startswith(prefix)]

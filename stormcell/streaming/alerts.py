@@ -60,7 +60,7 @@ def start_mass_outage_alerts(
     spark = messages.sparkSession
     stations = materialize(locality_stations(register))
     sizes = Lookup(locality_sizes(stations), LOCALITY)
-    affected = ParquetTable(spark, f"{folder}/affected", _AFFECTED, LOCALITY_HOUR)
+    affected = ParquetTable(spark, f"{folder}/affected", _AFFECTED, LOCALITY_HOUR, by_day="hora")
     alerts = ParquetTable(spark, folder, _ALERTS, [*LOCALITY, "janela_inicio"])
     if not alerts.exists():
         alerts.create()

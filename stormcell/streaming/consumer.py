@@ -10,22 +10,17 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from stormcell.functions.times import utc_now
-from stormcell.operators.constraints import (
-    REJECTED_MESSAGES,
-    accepted_alarms,
-    rejected_messages,
-    rejection_reason,
-    screen_messages,
-)
-from stormcell.operators.messages import decode_alarms, first_of_each_id
+from stormcell.operators.constraints import REJECTED_MESSAGES, rejected_messages, rejection_reason, screen_messages
+from stormcell.operators.messages import decode_alarms
 from stormcell.operators.rollups import PLACE, event_hour
-from stormcell.schemas import EVENTS, MESSAGE_KEY, MESSAGES, ROLLUP, TEXT, TableSpec, extended
+from stormcell.schemas import ARRIVAL_ORDER, EVENTS, MESSAGE_KEY, MESSAGES, ROLLUP, TEXT, TableSpec, extended
 from stormcell.sources.jdbc_table import Database, JdbcTable
 from stormcell.sources.parquet_table import ParquetTable
 from stormcell.sources.tables import Table
 from stormcell.storage import cached, materialize
 from stormcell.streaming.rollups import message_rollup
 from stormcell.streaming.runner import Schedule, await_all, start, start_writing
+from stormcell.streaming.state import SeededKeys, new_keys
 
 log = logging.getLogger(__name__)
 
@@ -73,16 +68,30 @@ class ConsumerTables:
 
 
 def start_event_load(messages: DataFrame, tables: ConsumerTables, schedule: Schedule) -> StreamingQuery:
-    """Store the first valid message of each id that the event table lacks, and quarantine invalid ones."""
+    """Store the first valid message of each id that the event table lacks, and quarantine invalid ones once.
+
+    The stream's state remembers every id, since a repeat can carry another time and come days later. So a batch
+    costs what its own messages cost, however large the tables have grown.
+    """
+    spark, is_valid = messages.sparkSession, F.col("reason").isNull()
+    alarm_key, message_key = F.concat(F.lit("id "), "id_alarme"), F.concat_ws(" ", *MESSAGE_KEY)
+    events = SeededKeys(spark, tables.events, alarm_key, schedule, "events")
+    rejects = SeededKeys(spark, tables.rejected_messages, message_key, schedule, "rejects")
+
+    key = F.when(is_valid, alarm_key).otherwise(message_key)
+    arriving = screen_messages(messages).select(key.alias("key"), F.struct("*").alias("message"))
+    # A stored key comes without a message, and so before all messages.
+    first = F.min_by("message", F.struct(*(F.col("message")[name] for name in ARRIVAL_ORDER))).alias("first")
+    known = events.stream().union(rejects.stream())
+    new = new_keys(arriving.unionByName(known, allowMissingColumns=True), ["key"], first).dropna().select("first.*")
 
     def write(batch: DataFrame, label: str) -> int:
         screened = materialize(batch)
-        if rejected := tables.rejected_messages.insert_new(rejected_messages(screened), label):
+        if rejected := rejects.insert(rejected_messages(screened), label):
             log.warning("quarantined %d messages", rejected)
-        alarms = first_of_each_id(accepted_alarms(screened))
-        return tables.events.insert_new(alarms.withColumn(EVENTS.stamp, utc_now()), label)
+        return events.insert(screened.where(is_valid).withColumn(EVENTS.stamp, utc_now()), label)
 
-    return start_writing(screen_messages(messages), "append", tables.events, write, schedule)
+    return start_writing(new, "update", tables.events, write, schedule)
 
 
 def start_rollup_refresh(messages: DataFrame, tables: ConsumerTables, schedule: Schedule) -> StreamingQuery:
@@ -115,19 +124,10 @@ def run_consumer(messages: DataFrame, tables: ConsumerTables, schedule: Schedule
 
 def start_event_log(messages: DataFrame, folder: str, schedule: Schedule) -> StreamingQuery:
     """Append every message to a Parquet folder as a decoded event, valid or not."""
-    writer = decode_alarms(messages, keep=MESSAGE_KEY).writeStream.format("parquet").option("path", folder)
-    return start(messages.sparkSession, writer, schedule)
+    events = decode_alarms(messages, keep=MESSAGE_KEY)
+    return start(events, lambda writer: writer.format("parquet").option("path", folder), schedule)
 
 
 def read_event_log(spark: SparkSession, folder: str) -> DataFrame:
     """The events of all batches that have been appended to a folder in full."""
     return spark.read.schema(_LOGGED_EVENTS).parquet(folder)
-
-
-def start_console_views(messages: DataFrame, schedule: Schedule, shown_events: int = 10) -> Iterator[StreamingQuery]:
-    """Print some events of each batch and the hourly figures so far, to check a topic by eye."""
-    spark = messages.sparkSession
-    events = decode_alarms(messages, keep=()).writeStream.option("numRows", shown_events)
-    figures = message_rollup(messages).orderBy("janela_inicio").writeStream.outputMode("complete")
-    for name, writer in (("events", events), ("rollup", figures)):
-        yield start(spark, writer.format("console").option("truncate", False), schedule.for_output(name))

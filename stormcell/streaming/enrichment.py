@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stormcell.functions.columns import nan_as_null
-from stormcell.functions.times import hour_number
 from stormcell.operators.messages import decode_alarms
 from stormcell.operators.rain import LOCALITY_HOUR, measured_readings
 from stormcell.operators.rollups import event_hour
@@ -48,19 +47,35 @@ def start_rain_matching(messages: DataFrame, readings: DataFrame, folder: str, s
     """Keep, for each alarm, the rain that gauges measured in its locality and hour, whichever arrives first.
 
     Spark's own join of two streams would pair every alarm with every reading of its hour, and keep a large
-    city's hour in one state partition. Here both sides are stored as they come, and each batch matches
-    alarms with one summary per locality-hour: its own alarms, and earlier ones whose hour has new readings.
-    Filters on the batch's range of hours let the scans skip the stored files of other times.
+    city's hour in one state partition. Here the stream's state reduces the readings to one summary for each
+    locality and hour. Summaries and alarms go to tables that are laid out by day, and a batch reads only the days
+    that it touches: the summaries for its alarms, and the earlier alarms for its changed summaries.
     """
-    spark, arrivals = messages.sparkSession, _alarms_and_readings(messages, readings)
-    seen = ParquetTable(spark, f"{folder}/seen", extended(arrivals.schema, batch=TEXT))
+    spark = messages.sparkSession
+    reports = by_locality(placed_alarms(messages, "chuva_mm_no_momento", keep=MESSAGE_KEY)).select(
+        *MESSAGE_KEY, *LOCALITY, event_hour("hora"), nan_as_null(F.col("chuva_mm_no_momento")).alias("reported_mm")
+    )
+    summaries = (
+        measured_readings(by_locality(readings))
+        .groupBy(*LOCALITY_HOUR)
+        .agg(F.max("chuva_mm").alias("gauge_mm"), F.size(F.collect_set("codigo_posto")).cast("long").alias("gauges"))
+    )
+    alarms = ParquetTable(spark, f"{folder}/alarms", extended(reports.schema, batch=TEXT), by_day="hora")
+    rain = ParquetTable(spark, f"{folder}/rain", summaries.schema, LOCALITY_HOUR, by_day="hora")
     matches = ParquetTable(spark, folder, _MATCHES, MESSAGE_KEY)
 
     def write(batch: DataFrame, label: str) -> int:
-        seen.append(batch.withColumn("batch", F.lit(label)), label)
-        return matches.upsert(_changed_matches(seen.read(), F.col("batch") == label), label)
+        arrived, is_alarm = materialize(batch), F.col("gauges").isNull()
+        new_alarms = arrived.where(is_alarm).select(*reports.columns, F.lit(label).alias("batch"))
+        new_rain = arrived.where(~is_alarm).select(*summaries.columns)
+        earlier_alarms = alarms.read_days_of(new_rain).where(F.col("batch") != label)
+        alarms.append(new_alarms, label)
+        rain.upsert(new_rain, label)
+        added = lookup_join(new_alarms, rain.read_days_of(new_alarms), LOCALITY_HOUR)
+        return matches.upsert(added.unionByName(lookup_join(earlier_alarms, new_rain, LOCALITY_HOUR)), label)
 
-    return start_writing(arrivals, "append", matches, write, schedule)
+    # As one stream, both sides share a checkpoint.
+    return start_writing(reports.unionByName(summaries, allowMissingColumns=True), "update", matches, write, schedule)
 
 
 def _register_status() -> Column:
@@ -70,32 +85,3 @@ def _register_status() -> Column:
         & F.upper("municipio").eqNullSafe(F.upper("register_municipio"))
     )
     return F.when(F.isnull("register_rows"), "unknown").when(agrees, "match").otherwise("mismatch")
-
-
-def _alarms_and_readings(messages: DataFrame, readings: DataFrame) -> DataFrame:
-    """Both streams as one, so that they share a checkpoint. Only the readings have ``chuva_mm``."""
-    alarms = by_locality(placed_alarms(messages, "chuva_mm_no_momento", keep=MESSAGE_KEY)).select(
-        *MESSAGE_KEY, *LOCALITY, event_hour("hora"), nan_as_null(F.col("chuva_mm_no_momento")).alias("reported_mm")
-    )
-    measured = measured_readings(by_locality(readings)).select(*LOCALITY_HOUR, "codigo_posto", "chuva_mm")
-    return alarms.unionByName(measured, allowMissingColumns=True).withColumn("hour", hour_number(F.col("hora")))
-
-
-def _changed_matches(seen: DataFrame, is_new: Column) -> DataFrame:
-    """The matches that the new ones among the alarms and readings seen so far add or change."""
-    hour, is_reading = F.col("hour"), F.col("chuva_mm").isNotNull()
-    new = seen.where(is_new)
-    all_hours, reading_hours = new.agg(_range_of(hour), _range_of(F.when(is_reading, hour))).first()
-
-    touched = new.groupBy(*LOCALITY_HOUR).agg(F.bool_or(is_reading).alias("has_new_readings"))
-    summaries = (
-        lookup_join(seen.where(is_reading & hour.between(*all_hours)), touched, LOCALITY_HOUR)
-        .groupBy(*LOCALITY_HOUR, "has_new_readings")
-        .agg(F.max("chuva_mm").alias("gauge_mm"), F.count_distinct("codigo_posto").alias("gauges"))
-    )
-    alarms = seen.where(~is_reading & (is_new | hour.between(*reading_hours)))
-    return lookup_join(alarms, summaries, LOCALITY_HOUR).where(is_new | F.col("has_new_readings"))
-
-
-def _range_of(values: Column) -> Column:
-    return F.array(F.min(values), F.max(values))

@@ -95,7 +95,7 @@ def start_deduplicated_rollup(messages: DataFrame, folder: str, schedule: Schedu
     The stream's state remembers the ids. The table keeps the sum and count behind each mean, so that a
     batch's new alarms can be added to it.
     """
-    fields = ("timestamp_evento", *PLACE, *_MEASURED)
+    fields, hour = ("timestamp_evento", *PLACE, *_MEASURED), ROLLUP.time_column
     alarms = decode_alarms(messages, "id_alarme", *fields).dropna(subset=["id_alarme", "timestamp_evento"])
     first = F.min_by(F.struct(*fields), F.struct(*ARRIVAL_ORDER))
     new_alarms = new_keys(alarms, ["id_alarme"], first.alias("first")).select("first.*")
@@ -109,7 +109,7 @@ def start_deduplicated_rollup(messages: DataFrame, folder: str, schedule: Schedu
             F.count("duracao_estimada_minutos").alias("duration_count"),
         )
 
-    table = ParquetTable(messages.sparkSession, folder, increments(new_alarms).schema, ROLLUP.key)
+    table = ParquetTable(messages.sparkSession, folder, increments(new_alarms).schema, ROLLUP.key, by_day=hour)
     combined = [
         *(F.sum(name).alias(name) for name in ("total_alarmes", "duration_sum", "duration_count")),
         F.try_divide(F.sum("duration_sum"), F.sum("duration_count")).alias("duracao_media_minutos"),

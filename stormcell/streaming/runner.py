@@ -1,7 +1,6 @@
 """Starting streams, handing their batches to tables, and waiting for them."""
 
-import logging
-import threading
+import json
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -9,12 +8,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from stormcell.session import session_settings, task_count
+from stormcell.jobs.reporting import report
+from stormcell.session import task_count, with_own_session
 from stormcell.sources.tables import Table
 from stormcell.storage import Folder, scratch_scope
 
-log = logging.getLogger(__name__)
-
 BatchWriter = Callable[[DataFrame, str], int]
 
 _POLL_SECONDS = 0.05
@@ -33,8 +31,6 @@ _LOCAL_DISK_TUNING = {
     "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
 }
 
-_starting = threading.Lock()
-
 
 @dataclass(frozen=True)
 class Schedule:
@@ -53,12 +49,17 @@ class Schedule:
         return replace(self, checkpoint=f"{self.checkpoint}/{name}")
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, schedule: Schedule) -> StreamingQuery:
-    """Start a stream on its schedule."""
+def start(stream: DataFrame, sink: Callable[[DataStreamWriter], DataStreamWriter], schedule: Schedule) -> StreamingQuery:
+    """Start a stream on its schedule, in a session of its own so that its settings reach no other query."""
     trigger = {"processingTime": schedule.every} if schedule.every else {"availableNow": True}
-    # A stream copies the session's settings as it starts, so they are changed for just that moment.
-    with _starting, session_settings(spark, _stream_settings(spark, schedule)):
-        return writer.trigger(**trigger).start(checkpointLocation=schedule.checkpoint)
+    writer = with_own_session(stream, _stream_settings(stream.sparkSession, schedule)).writeStream
+    return sink(writer).trigger(**trigger).start(checkpointLocation=schedule.checkpoint)
+
+
+def stream_id(spark: SparkSession, schedule: Schedule) -> str | None:
+    """What the labels of a stream's batches begin with; None if it has never run on this checkpoint."""
+    checkpoint = Folder(spark, schedule.checkpoint)
+    return json.loads(checkpoint.read_text("metadata"))["id"] if checkpoint.has("metadata") else None
 
 
 def start_writing(
@@ -77,13 +78,13 @@ def start_writing(
         if table.holds(label):
             # The stream's own state is only saved as its rows are read.
             rows.write.format("noop").mode("append").save()
-            log.info("%s: batch %d was written before", schedule.checkpoint, number)
+            report(f"{schedule.checkpoint}: batch {number} was written before")
             return
         with scratch_scope():
             written = write(rows, label)
-        log.info("%s: batch %d wrote %d rows", schedule.checkpoint, number, written)
+        report(f"{schedule.checkpoint}: batch {number} wrote {written} rows")
 
-    return start(spark, stream.writeStream.outputMode(mode).foreachBatch(write_batch), schedule)
+    return start(stream, lambda writer: writer.outputMode(mode).foreachBatch(write_batch), schedule)
 
 
 @contextmanager

@@ -1,12 +1,16 @@
 """Remembering across batches, in ways that combine a busy key's rows before they are shuffled."""
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormcell.scaling.joins import lookup_join
 from stormcell.sources.parquet_table import ParquetTable
+from stormcell.sources.tables import Table
+from stormcell.storage import Folder
+from stormcell.streaming.runner import Schedule, stream_id
 
 BATCH_STAMP = "batch_stamp"
 
@@ -21,6 +25,11 @@ def first_seen_now() -> Column:
     return F.min(BATCH_STAMP) == F.max(BATCH_STAMP)
 
 
+def seen_now() -> Column:
+    """Aggregate: whether this batch has a row of the group."""
+    return F.max(BATCH_STAMP) >= F.current_timestamp()
+
+
 def new_keys(stream: DataFrame, key: Sequence[str], *figures: Column) -> DataFrame:
     """In update mode, each key once: in the first batch that has it, with figures over its rows there.
 
@@ -30,7 +39,42 @@ def new_keys(stream: DataFrame, key: Sequence[str], *figures: Column) -> DataFra
     return seen.where("_new").drop("_new")
 
 
+class SeededKeys:
+    """Lets a stream add rows to a table once for each key, without looking at the table in every batch.
+
+    The stream passes ``stream()`` through ``new_keys`` together with its own rows, so that its state also knows the
+    keys that others stored. These are copied beside the checkpoint when the stream first starts, and again only if
+    something else has changed the table since. A database needs none of this: its primary key does the work.
+    """
+
+    def __init__(self, spark: SparkSession, table: Table, key: Column, schedule: Schedule, name: str):
+        self._spark, self._table = spark, table
+        self._seeds = Folder(spark, f"{schedule.checkpoint}/stored_keys/{name}")
+        self._may_replay_unseeded = False
+        if isinstance(table, ParquetTable) and (change := table.last_change()):
+            (number, batch), own = change, stream_id(spark, schedule)
+            if not (own and batch and batch.startswith(own)):
+                self._seed(table.read().select(key.alias("key")), f"seed-{number}")
+                self._may_replay_unseeded = own is not None
+
+    def stream(self) -> DataFrame:
+        """The ``key`` of the rows that others have stored."""
+        return self._spark.readStream.schema("key string").parquet(self._seeds / "seed-*")
+
+    def insert(self, rows: DataFrame, batch: str) -> int:
+        """Add rows whose keys are new to the state. A batch that may have been planned before the seed is checked."""
+        checked = self._may_replay_unseeded or not isinstance(self._table, ParquetTable)
+        self._may_replay_unseeded = False
+        return self._table.insert_new(rows, batch) if checked else self._table.append(rows, batch)
+
+    def _seed(self, keys: DataFrame, name: str) -> None:
+        if not self._seeds.has(name):
+            draft = f"draft-{uuid.uuid4().hex}"
+            keys.write.parquet(self._seeds / draft)
+            self._seeds.rename(draft, name)
+
+
 def added_to_stored(table: ParquetTable, increments: DataFrame, *figures: Column) -> DataFrame:
-    """The rows that a table will hold for the keys of some increments, once ``figures`` combine the two."""
-    stored = lookup_join(table.read(), increments.select(*table.key), table.key, "left_semi")
+    """What a table laid out by day will hold for the keys of some increments, once ``figures`` combine the two."""
+    stored = lookup_join(table.read_days_of(increments), increments.select(*table.key), table.key, "left_semi")
     return stored.unionByName(increments).groupBy(*table.key).agg(*figures)

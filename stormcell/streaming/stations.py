@@ -9,9 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stormcell.functions.times import to_instant
 from stormcell.operators.messages import decode_alarms
+from stormcell.scaling.joins import lookup_join
 from stormcell.schemas import ARRIVAL_ORDER
 from stormcell.sources.parquet_table import ParquetTable
+from stormcell.storage import cached
 from stormcell.streaming.runner import Schedule, start_writing
+from stormcell.streaming.state import seen_now, with_batch_stamp
 
 
 def station_alarms(messages: DataFrame, *fields: str) -> DataFrame:
@@ -39,20 +42,28 @@ def start_bursts(
 ) -> StreamingQuery:
     """Keep each station's bursts: runs of alarms with no more than ``gap_minutes`` between them.
 
-    A late alarm can join two bursts, so the table is replaced after each batch. Every task merges its own
-    alarms into sessions before the shuffle, so a flooding station reaches its state as a few rows per task.
+    A late alarm can join two bursts, so a batch writes all bursts of the stations that it changed, and no others.
+    Every task merges its own alarms into sessions before the shuffle, so a flooding station reaches its state as
+    a few rows per task.
     """
     session = F.session_window(to_instant(F.col("timestamp_evento")), f"{gap_minutes} minutes")
     bursts = (
-        station_alarms(messages)
+        with_batch_stamp(station_alarms(messages))
         .groupBy("numero_estacao", session)
         .agg(
             F.min("timestamp_evento").alias("first_event"),
             F.max("timestamp_evento").alias("last_event"),
             F.count("*").alias("messages"),
+            seen_now().alias("changed"),
         )
         .where(F.col("messages") >= least_messages)
         .drop("session_window")
     )
-    table = ParquetTable(messages.sparkSession, folder, bursts.schema)
-    return start_writing(bursts, "complete", table, table.replace, schedule)
+    table = ParquetTable(messages.sparkSession, folder, bursts.drop("changed").schema, ["numero_estacao"])
+
+    def write(all_bursts: DataFrame, label: str) -> int:
+        with cached(all_bursts):
+            changed = all_bursts.where("changed").select(*table.key).distinct()
+            return table.upsert(lookup_join(all_bursts, changed, table.key, "left_semi"), label)
+
+    return start_writing(bursts, "complete", table, write, schedule)

@@ -5,6 +5,7 @@ The messages, damaged ones included, are made up for these tests.
 
 import math
 import uuid
+from datetime import date
 
 import pytest
 from pyspark import cloudpickle
@@ -14,7 +15,7 @@ from stormcell.plans.streams.queries import live_broker_to_database
 from stormcell.schemas import EVENTS, OUTAGES, ROLLUP
 from stormcell.session import session_settings
 from stormcell.sources import topics
-from stormcell.sources.jdbc_table import Database, JdbcTable
+from stormcell.sources.jdbc_table import Database, JdbcTable, even_time_ranges
 from stormcell.streaming.consumer import ConsumerTables, run_consumer
 from stormcell.streaming.runner import Schedule
 from tests import fake_kafka
@@ -49,6 +50,31 @@ def test_events_are_stored_once_and_read_back_unchanged(spark, database):
     ]
 
 
+def test_nan_is_sent_to_a_database_that_can_hold_it(spark):
+    # The address is made up for the test, and nothing connects to it.
+    table = JdbcTable(spark, Database("jdbc:postgresql://db.invalid/outages"), EVENTS)
+    staged = table.as_staged(frame(spark, EVENTS.schema, [event(chuva_mm_no_momento=math.nan)]))
+    assert math.isnan(staged.first().chuva_mm_no_momento)
+
+
+def test_a_busy_day_is_read_by_several_connections():
+    assert even_time_ranges("t", {date(2000, 1, 1): 50, date(2026, 2, 23): 200, date(2026, 2, 24): 50}, 3) == [
+        "t IS NOT NULL AND t < '2026-02-23 06:00:00'",
+        "t >= '2026-02-23 06:00:00' AND t < '2026-02-23 18:00:00'",
+        "t >= '2026-02-23 18:00:00'",
+    ]
+    assert even_time_ranges("t", {}, 3) == ["t IS NOT NULL"]
+
+
+def test_a_read_that_a_replacement_overtakes_is_made_again(spark, monkeypatch):
+    # The address is made up for the test, and the database's answers are scripted.
+    table = JdbcTable(spark, Database("jdbc:postgresql://db.invalid/outages"), ROLLUP)
+    versions, reads = iter([1, 2, 2, 2]), iter([["Old", "New"], ["New", "New"]])
+    monkeypatch.setattr(table, "_version", lambda: next(versions))
+    monkeypatch.setattr(table, "_read_in_ranges", lambda: frame(spark, "municipio string", zip(next(reads))))
+    assert rows_of(table.read()) == [("New",), ("New",)]
+
+
 def test_a_replacement_that_breaks_the_key_leaves_the_old_content(spark, database):
     table = JdbcTable(spark, database, ROLLUP)
     table.create()
@@ -76,12 +102,15 @@ def test_the_consumer_fills_a_database(spark, tmp_path, topic, database):
 
 
 @pytest.mark.usefixtures("fake_connector")
-def test_the_live_consumer_goes_from_the_named_topic_to_the_named_database(spark, tmp_path, database, empty_data):
+def test_the_live_consumer_uses_the_named_topic_and_database_and_resumes(spark, tmp_path, database, empty_data, capsys):
     settings = {"topic.brokers": str(tmp_path), "topic.name": "alarms", "database.url": database.url}
     outages = frame(spark, OUTAGES, [outage("1"), outage("1"), outage("2")])
     with session_settings(spark, {f"spark.stormcell.{name}": value for name, value in settings.items()}):
         assert publish_outages(outages, topics.KafkaTopic.from_settings(spark), str(tmp_path / "aside")) == 3
+        live_broker_to_database(spark, empty_data)
+        assert "batch 0 wrote 3 rows" in capsys.readouterr().out
         rollup = live_broker_to_database(spark, empty_data)
+        assert "batch 0" not in capsys.readouterr().out
 
     assert rows_of(rollup, "janela_inicio", "erbs_afetadas", "total_alarmes") == [(feb(23, 14), 2, 3)]
     assert rows_of(JdbcTable(spark, database, EVENTS).read(), "numero_estacao") == [("1",), ("1",), ("2",)]

@@ -1,6 +1,7 @@
 """The streaming jobs across batches, restarts and crashes. The damaged bodies are made up for these tests."""
 
 import json
+import re
 import time
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -13,12 +14,12 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from stormcell.plans.catalog import QUERIES, sql_of
-from stormcell.schemas import EVENTS, READINGS, REGISTER, ROLLUP
+from stormcell.schemas import EVENTS, MESSAGES, READINGS, REGISTER, ROLLUP
 from stormcell.session import session_settings
 from stormcell.sources.datasets import Datasets
 from stormcell.sources.parquet_table import ParquetTable
 from stormcell.storage import Folder
-from stormcell.streaming import alerts, consumer, enrichment, monitoring, rollups, stations
+from stormcell.streaming import alerts, consumer, enrichment, monitoring, rollups, runner, stations
 from stormcell.streaming.consumer import ConsumerTables
 from stormcell.streaming.replay import Backlog, arrival_day
 from stormcell.streaming.runner import Schedule, await_all, running
@@ -157,7 +158,7 @@ def test_a_restart_reads_only_new_messages_and_a_new_checkpoint_stores_nothing_t
     def rows_read(timing):
         query = consumer.start_event_load(topic.stream(), tables, timing)
         await_all([query])
-        return sum(progress.numInputRows for progress in query.recentProgress)
+        return sum(progress.sources[0].numInputRows for progress in query.recentProgress)
 
     started = datetime.now(UTC).replace(tzinfo=None)
     deliver(topic, body(), body(), b"not json")
@@ -178,12 +179,78 @@ def test_an_invalid_first_message_does_not_take_an_id(spark, topic, tables, sche
     assert rows_of(tables.events.read(), "id_alarme", "numero_estacao") == [("a", "stored"), ("b", "1")]
 
 
-def test_one_failing_output_stops_the_other(spark, topic, tables, schedule, monkeypatch):
+def test_no_batch_reads_the_tables_yet_a_stored_id_is_refused_at_any_time(spark, topic, tables, schedule, monkeypatch):
+    tables.events.replace(frame(spark, EVENTS.schema, [event("stored", feb(1), id_alarme="a")]))
+    deliver(topic, body("first", id_alarme="b"), b"not json")
+    await_all([consumer.start_event_load(topic.stream(), tables, schedule)])
+
+    deliver(topic, *(body("again", feb(27), id_alarme=name) for name in "abc"), b"not json")
+    with monkeypatch.context() as patch:
+        patch.setattr(ParquetTable, "_scan", lambda *_: 1 / 0)
+        await_all([consumer.start_event_load(topic.stream(), tables, schedule)])
+    assert rows_of(tables.events.read(), "id_alarme", "numero_estacao") == [("a", "stored"), ("b", "first"), ("c", "again")]
+    assert tables.rejected_messages.read().count() == 2
+
+
+def test_ids_that_another_job_stores_between_a_crash_and_the_restart_are_refused(spark, topic, tables, schedule):
+    deliver(topic, body(id_alarme="a"))
+    await_all([consumer.start_event_load(topic.stream(), tables, schedule)])
+    forget_last_commits(schedule)
+    tables.events.append(frame(spark, EVENTS.schema, [event(id_alarme="b")]))
+    deliver(topic, body(id_alarme="b"), body(id_alarme="c"))
+    await_all([consumer.start_event_load(topic.stream(), tables, schedule)])
+    assert rows_of(tables.events.read(), "id_alarme") == [("a",), ("b",), ("c",)]
+
+
+def test_the_live_consumer_takes_in_all_of_a_paced_backlog(spark, tmp_path, awkward_data, monkeypatch, capsys):
+    Datasets(spark, awkward_data).messages.repartition(3).write.parquet(str(tmp_path / "paced"))
+    paced = spark.readStream.schema(MESSAGES).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "paced"))
+    monkeypatch.setattr(Datasets, "message_stream", paced)
+    assert_as_sql(QUERIES["live_broker_to_database"](spark, awkward_data), "live_broker_to_database", awkward_data)
+    assert capsys.readouterr().out.count("batch 2 wrote") == 2
+
+
+def test_the_console_views_print_what_they_return(spark, awkward_data, capsys):
+    lines = QUERIES["console_views_job"](spark, awkward_data)
+    printed, events = capsys.readouterr().out, sql_of(QUERIES["alarm_event_stream"])
+    first_figures = f"""
+        WITH alarms AS (
+            SELECT *, msg_timestamp::DATE AS day FROM ({events}) JOIN alarm_messages USING (msg_partition, msg_offset)
+        ), figures AS (
+            SELECT batch_day, date_trunc('hour', timestamp_evento) AS janela_inicio, municipio, uf,
+                count(DISTINCT numero_estacao) AS erbs_afetadas, count(id_alarme) AS total_alarmes
+            FROM (SELECT DISTINCT day AS batch_day FROM alarms) JOIN alarms ON day <= batch_day
+            WHERE timestamp_evento IS NOT NULL GROUP BY ALL
+        )
+        SELECT *, count(*) OVER (PARTITION BY batch_day) AS view_rows,
+            row_number() OVER (PARTITION BY batch_day ORDER BY janela_inicio, municipio, uf)::INTEGER AS place
+        FROM figures QUALIFY place <= 20
+    """
+    expected = run_sql(first_figures, awkward_data)
+    assert_same_table(lines.where("view_name = 'rollup'").select(expected.schema.names), expected)
+
+    shown = lines.where("view_name = 'events'").collect()
+    days = rows_of(Datasets(spark, awkward_data).messages.groupBy(arrival_day()).count())
+    assert [(row.batch_day, row.view_rows, row.place) for row in shown] == [(*day, n) for day in days for n in range(1, 11)]
+    assert re.findall(r"^\|\d +\|(\d{10})", printed, re.MULTILINE) == [str(row.msg_offset) for row in shown]
+
+
+def test_starting_a_stream_leaves_the_callers_settings_alone(spark, tmp_path, topic, schedule):
+    def sink(writer):
+        assert spark.conf.getAll == before
+        return writer.format("noop")
+
+    before = spark.conf.getAll
+    await_all([runner.start(topic.stream(), sink, schedule)])
+
+
+def test_one_failing_output_stops_the_other(topic, tables, schedule, monkeypatch):
     monkeypatch.setattr(tables.rollup, "replace", lambda rows, label: 1 / 0)
     deliver(topic, body())
+    queries = list(consumer.start_consumer(topic.stream(), tables, Schedule(schedule.checkpoint, every="1 second")))
     with pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
-        consumer.run_consumer(topic.stream(), tables, Schedule(schedule.checkpoint, every="1 second"))
-    assert not spark.streams.active
+        await_all(queries)
+    assert not any(query.isActive for query in queries)
 
 
 def test_the_endless_consumer_keeps_its_rollup_current_and_never_empty(topic, tables, schedule):
@@ -254,6 +321,13 @@ def test_a_late_alarm_joins_two_bursts(feed):
     assert rows_of(feed(stations.start_bursts, [body("1", feb(1, 1))])) == [("1", feb(1), feb(1, 1, 32), 7)]
 
 
+def test_a_batch_writes_only_the_bursts_of_its_own_stations(feed, capsys):
+    feed(stations.start_bursts, [body(station) for station in "123" * 3])
+    bursts = feed(stations.start_bursts, [body("2")])
+    assert rows_of(bursts, "numero_estacao", "messages") == [("1", 3), ("2", 4), ("3", 3)]
+    assert "batch 1 wrote 1 rows" in capsys.readouterr().out
+
+
 def test_an_alert_is_raised_once_and_then_updated(spark, feed):
     register = frame(spark, REGISTER, [register_row(str(number)) for number in range(10)])
 
