@@ -16,7 +16,7 @@ from stormcell.functions.places import Locality
 from stormcell.functions.times import Period
 from stormcell.jobs import dashboard, publishing, rain, register, storm
 from stormcell.jobs.archive import AlarmArchive
-from stormcell.jobs.quarantine import split_messages
+from stormcell.jobs.quarantine import replay_quarantine, split_messages
 from stormcell.jobs.reporting import preview
 from stormcell.jobs.rollup_merge import ExactRollup
 from stormcell.plans import scenario
@@ -29,7 +29,7 @@ from stormcell.sources.parquet_table import ParquetTable
 from stormcell.sources.raw_files import DEFAULT_ENCODING, ENCODINGS, FileFolder
 from stormcell.sources.topics import FolderTopic, KafkaTopic, Topic
 from stormcell.storage import Folder
-from stormcell.streaming import alerts, consumer, enrichment, monitoring, rollups, stations
+from stormcell.streaming import alerts, console, consumer, enrichment, monitoring, rollups, stations
 from stormcell.streaming.runner import Schedule, await_all
 
 log = logging.getLogger(__name__)
@@ -109,7 +109,7 @@ def consume(spark: SparkSession, args: Arguments) -> None:
 
 def watch(spark: SparkSession, args: Arguments) -> None:
     """Print the topic's events and hourly figures as they come."""
-    await_all(consumer.start_console_views(_topic(spark, args).stream(), _schedule(args)))
+    await_all(console.start_console_views(_topic(spark, args).stream(), _schedule(args)))
 
 
 def keep_view(spark: SparkSession, args: Arguments) -> None:
@@ -146,6 +146,12 @@ def quarantine(spark: SparkSession, args: Arguments) -> None:
     split_messages(_topic(spark, args).read(), args.output)
 
 
+def repair(spark: SparkSession, args: Arguments) -> None:
+    """Move the consumer's quarantined alarms that can be repaired to its event table. Stop the consumer first."""
+    tables = _tables(spark, args)
+    replay_quarantine(tables.rejected_messages, tables.events)
+
+
 def archive(spark: SparkSession, args: Arguments) -> None:
     """Add the topic's new alarms to an archive with one folder per day."""
     AlarmArchive(spark, args.output).backfill(_topic(spark, args).read())
@@ -163,8 +169,8 @@ def refresh_dashboard(spark: SparkSession, args: Arguments) -> None:
 
 def show_dashboard(spark: SparkSession, args: Arguments) -> None:
     """Print one municipality's dashboard straight from the consumer's tables."""
-    for name, rows in dashboard.live_panels(_tables(spark, args), args.municipio).items():
-        preview(name, rows, args.rows)
+    tables = _tables(spark, args)
+    dashboard.serve_dashboard(tables.events.read(), tables.rollup.read(), args.municipio, args.rows)
 
 
 def run_chain(spark: SparkSession, args: Arguments) -> None:
@@ -229,6 +235,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(warn, "readings", "register", "output", "checkpoint", options=[timing])
     command(match_rain, "readings", "output", "checkpoint", options=[stream])
     command(quarantine, "output", options=[topic])
+    command(repair, "tables")
     command(archive, "output", options=[topic])
     command(merge_rollup, "output", options=[topic])
     command(refresh_dashboard, "tables", "output")
@@ -243,7 +250,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("stormcell").setLevel(logging.INFO)
     args.run(build_session(settings=dict(setting.split("=", 1) for setting in args.conf)), args)
 
 

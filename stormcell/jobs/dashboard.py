@@ -3,52 +3,84 @@
 import logging
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stormcell.functions.times import Period
 from stormcell.jobs.publishing import publish_csv_folder
+from stormcell.jobs.reporting import preview, report
 from stormcell.operators import dashboard
-from stormcell.schemas import ROLLUP
+from stormcell.schemas import DOUBLE, INT, LONG, ROLLUP, TEXT, TIME, schema_of
 from stormcell.sources.outage_csv import write_outage_csv
 from stormcell.sources.parquet_table import ParquetTable
 from stormcell.sources.topics import FolderTopic
+from stormcell.storage import materialize, materialize_counted
 from stormcell.streaming.consumer import ConsumerTables, run_consumer
 from stormcell.streaming.runner import Schedule
 
 log = logging.getLogger(__name__)
 
+_PANEL_LINES = schema_of(
+    panel=TEXT, place=INT, label=TEXT, moment=TIME, total_alarmes=LONG, erbs_distintas=LONG, duracao_media_min=DOUBLE,
+    pico_erbs_approx=LONG, pico_erbs_exact=LONG, erbs_afetadas=LONG, chuva_maxima_mm=DOUBLE,
+)
+
 
 def panels(events: DataFrame, period: Period | None = None) -> dict[str, DataFrame]:
-    """The dashboard's panels by name, for all municipalities that the events name.
+    """The dashboard's panels by name, for all municipalities that the events name. The events are scanned twice.
 
     With a ``period`` the hourly series has all of its hours; otherwise it has the hours with alarms.
     """
-    if events.isEmpty():
+    condensed, size = materialize_counted(dashboard.condensed(events))
+    if not size:
         log.warning("there are no alarms to show: publish and consume some first")
     return {
-        "headline_figures": dashboard.headline_figures(events),
-        "hourly_series": dashboard.hourly_series(events, period),
-        "operators": dashboard.operator_summary(events),
+        "headline_figures": dashboard.headline_figures(condensed),
+        "hourly_series": dashboard.hourly_series(condensed, period),
+        "operators": dashboard.operator_summary(condensed),
         "latest_alarms": dashboard.latest_alarms(events),
     }
 
 
-def live_panels(tables: ConsumerTables, municipio: str) -> dict[str, DataFrame]:
-    """One municipality's panels in the order of display, from the served tables as they stand.
+def live_panels(events: DataFrame, rollup: DataFrame, municipio: str) -> dict[str, DataFrame]:
+    """The choice of municipalities and one municipality's panels, each in its order of display.
 
-    The hourly series is that of the rollup table. The filter reaches the scans, or the database.
+    Each served table is read once. Choices, series and the estimated peak come from the rollup table, the rest
+    from the event table, where the filter reaches the scan or the database.
     """
     chosen = F.col("municipio") == municipio
-    of_events = panels(tables.events.read().where(chosen))
+    of_events = panels(materialize(events.where(chosen)))
+    own = F.when(chosen, F.struct(*ROLLUP.content.names)).alias("own")
+    of_rollup = materialize(rollup.select("municipio", own).distinct())
+    series = of_rollup.where(chosen).select("own.*")
+    peak = series.agg(F.max("erbs_afetadas")).first()[0] or 0
+    headline = of_events["headline_figures"].withColumn("pico_erbs_approx", F.lit(peak).cast("long"))
+    place = F.row_number().over(Window.partitionBy("municipio").orderBy("janela_inicio", "uf"))
     return {
-        "headline_figures": of_events["headline_figures"],
-        "hourly_series": tables.rollup.read().where(chosen).select(*ROLLUP.content.names).orderBy(*ROLLUP.key),
+        "choices": dashboard.municipality_choices(of_rollup).orderBy("place"),
+        "headline": headline.withColumnRenamed("pico_erbs", "pico_erbs_exact"),
+        "series": series.withColumn("place", place).orderBy("place"),
         "operators": of_events["operators"].orderBy("place"),
-        "latest_alarms": of_events["latest_alarms"].orderBy("place"),
+        "latest": of_events["latest_alarms"].orderBy("place"),
+    }
+
+
+def serve_dashboard(events: DataFrame, rollup: DataFrame, municipio: str, shown_rows: int = 200) -> DataFrame:
+    """Print the ``live_panels``, and return the lines of the municipality's four panels as one table."""
+    live = live_panels(events, rollup, municipio)
+    for name, rows in live.items():
+        preview(name, rows, shown_rows)
+    lines = {
+        "headline": live["headline"].withColumn("place", F.lit(1)),
+        "series": live["series"].drop("total_alarmes").withColumnsRenamed({"uf": "label", "janela_inicio": "moment"}),
+        "operators": live["operators"].withColumnRenamed("prestadora", "label"),
+        "latest": live["latest"].withColumnsRenamed({"id_alarme": "label", "timestamp_evento": "moment"}),
     }
+    named = (rows.withColumn("panel", F.lit(name)).to(_PANEL_LINES) for name, rows in lines.items())
+    return reduce(DataFrame.union, named)
 
 
 def refresh_dashboard(events: DataFrame, folder: str, period: Period | None = None) -> dict[str, DataFrame]:
@@ -57,7 +89,7 @@ def refresh_dashboard(events: DataFrame, folder: str, period: Period | None = No
 
     def refresh(name: str) -> DataFrame:
         table = ParquetTable(spark, f"{folder}/{name}", contents[name].schema)
-        log.info("%s: %d rows", name, table.replace(contents[name]))
+        report(f"{name}: {table.replace(contents[name])} rows")
         return table.read()
 
     with ThreadPoolExecutor() as pool:

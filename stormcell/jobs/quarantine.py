@@ -3,16 +3,24 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormcell.functions.times import utc_now
-from stormcell.operators.constraints import REJECTED_MESSAGES, accepted_alarms, rejected_messages, screen_messages
+from stormcell.jobs.reporting import report
+from stormcell.operators.constraints import (
+    REJECTED_MESSAGES,
+    accepted_alarms,
+    rejected_messages,
+    repaired_alarms,
+    screen_messages,
+)
 from stormcell.operators.messages import first_of_each_id
 from stormcell.scaling.joins import without_stored
-from stormcell.schemas import EVENTS, MESSAGE_KEY
+from stormcell.schemas import ARRIVAL_ORDER, EVENTS, MESSAGE_KEY
 from stormcell.sources.parquet_table import ParquetTable
-from stormcell.storage import scratch_folder
+from stormcell.sources.tables import Table
+from stormcell.storage import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -24,6 +32,11 @@ class Screening(NamedTuple):
     rejected: DataFrame
 
 
+def quarantine_table(spark: SparkSession, folder: str) -> ParquetTable:
+    """The messages that the event table couldn't hold, each with its raw bytes and the reason."""
+    return ParquetTable(spark, folder, REJECTED_MESSAGES, MESSAGE_KEY)
+
+
 def split_messages(messages: DataFrame, folder: str) -> Screening:
     """Split messages into ``verdict=accepted`` and ``verdict=rejected`` in a folder that doesn't exist yet.
 
@@ -46,6 +59,25 @@ def new_alarms(messages: DataFrame, stored: DataFrame, rejects_folder: str) -> D
     """
     spark = messages.sparkSession
     accepted, rejected = split_messages(messages, f"{scratch_folder(spark, 'screening')}/messages")
-    if count := ParquetTable(spark, rejects_folder, REJECTED_MESSAGES, MESSAGE_KEY).insert_new(rejected):
+    if count := quarantine_table(spark, rejects_folder).insert_new(rejected):
         log.warning("set aside %d invalid messages", count)
     return without_stored(first_of_each_id(accepted), stored, EVENTS.key).withColumn(EVENTS.stamp, utc_now())
+
+
+def replay_quarantine(quarantine: ParquetTable, events: Table) -> DataFrame:
+    """Add the quarantined alarms that can be repaired to the event table, and keep only the others in quarantine.
+
+    Each message is returned as repaired, with its ``outcome``: ``recovered``, ``duplicate`` if its id is stored or
+    an earlier message had it, or ``unrepairable``. The events are committed first, so a replay that stops halfway
+    is simply run again. The consumer must not write meanwhile.
+    """
+    repaired, is_valid = materialize(repaired_alarms(quarantine.read())), F.col("reason").isNull()
+    firsts = repaired.where(is_valid).groupBy(*EVENTS.key).agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("first"))
+    new = materialize(without_stored(firsts, events.read(), EVENTS.key).select("first.*").select(*MESSAGE_KEY))
+    outcome = F.when(~is_valid, "unrepairable").when(F.col("new"), "recovered").otherwise("duplicate")
+    judged = repaired.join(new.withColumn("new", F.lit(True)), list(MESSAGE_KEY), "left").withColumn("outcome", outcome)
+
+    recovered = events.insert_new(judged.where("new").withColumn(EVENTS.stamp, utc_now()))
+    left = quarantine.replace(quarantine.read().join(repaired.where(~is_valid), list(MESSAGE_KEY), "left_semi"))
+    report(f"recovered {recovered} alarms; {left} messages stay in quarantine")
+    return judged.drop("new", "reason")

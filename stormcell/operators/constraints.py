@@ -10,7 +10,7 @@ from stormcell.operators.messages import decode_alarms
 from stormcell.schemas import ARRIVAL_ORDER, BYTES, EVENTS, LONG, TEXT, TIME, TableSpec, schema_of
 
 REJECTED_MESSAGES = schema_of(
-    msg_timestamp=TIME, msg_partition=LONG, msg_offset=LONG, reason=TEXT, id_alarme=TEXT, msg_value=BYTES
+    msg_timestamp=TIME, msg_partition=LONG, msg_offset=LONG, reason=TEXT, id_alarme=TEXT, msg_key=BYTES, msg_value=BYTES
 )
 
 _REASON_IF_NULL = {
@@ -36,16 +36,30 @@ def rejection_reason(spec: TableSpec) -> Column:
 def screen_messages(messages: DataFrame) -> DataFrame:
     """Decoded messages with the ``reason`` why the event table can't hold them, null if it can.
 
-    Only the rejected ones keep their raw ``msg_value``.
+    Only the rejected ones keep their raw ``msg_key`` and ``msg_value``.
     """
-    alarms = decode_alarms(messages, *EVENTS.content.names, "broken", keep=(*ARRIVAL_ORDER, "msg_value"))
+    raw = ("msg_key", "msg_value")
+    alarms = decode_alarms(messages, *EVENTS.content.names, "broken", keep=(*ARRIVAL_ORDER, *raw))
     return (
         alarms.withColumn("reason", F.when(F.col("broken"), "broken_body").otherwise(rejection_reason(EVENTS)))
-        .withColumn("msg_value", F.when(F.col("reason").isNotNull(), F.col("msg_value")))
+        .withColumns({name: F.when(F.col("reason").isNotNull(), F.col(name)) for name in raw})
         .drop("broken")
     )
 
 
+def repaired_alarms(rejected: DataFrame) -> DataFrame:
+    """Rejected messages decoded again and mended where that is safe, with the ``reason`` that remains, if any.
+
+    The message's key stands in for a missing or overlong station, and overlong optional fields become null.
+    """
+    station, key = F.col("numero_estacao"), F.try_validate_utf8(F.col("msg_key").cast("string"))
+    optional = [name for name in EVENTS.max_lengths if name not in EVENTS.required]
+    repairs = {name: F.when(~_too_long(EVENTS, name), F.col(name)) for name in optional}
+    repairs["numero_estacao"] = F.when(~_too_long(EVENTS, "numero_estacao"), station).otherwise(key)
+    alarms = decode_alarms(rejected, keep=(*ARRIVAL_ORDER, "msg_key")).withColumns(repairs).drop("msg_key")
+    return alarms.withColumn("reason", rejection_reason(EVENTS))
+
+
 def accepted_alarms(screened: DataFrame) -> DataFrame:
     """The screened messages that the event table can hold, with their place in the topic."""
     return screened.where(F.col("reason").isNull()).select(*ARRIVAL_ORDER, *EVENTS.content.names)

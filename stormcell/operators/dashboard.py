@@ -1,10 +1,11 @@
 """The panels of the municipality dashboard, for all municipalities at once.
 
 The dashboard filters by name alone, so namesakes in different states are pooled. To serve one municipality,
-filter the events first; the filter reaches the scan.
+filter the events first; the filter reaches the scan. All panels but the latest alarms give the same result for
+``condensed`` events, so they can share one scan.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stormcell.functions.times import Period
@@ -12,6 +13,7 @@ from stormcell.operators.rollups import event_hour, peak_rain
 from stormcell.scaling.joins import spread
 from stormcell.scaling.ordering import number_rows, top_per_group
 
+_WEIGHTS = ("alarms", "timed_alarms", "minutes")
 _LISTED_COLUMNS = (
     "numero_estacao",
     "prestadora",
@@ -24,6 +26,15 @@ _LISTED_COLUMNS = (
 )
 
 
+def condensed(events: DataFrame) -> DataFrame:
+    """One weighted row for all alarms of a place, operator and station in an hour."""
+    return (
+        _weighted(events)
+        .groupBy("municipio", "uf", "prestadora", "numero_estacao", event_hour("timestamp_evento"))
+        .agg(*(F.sum(name).alias(name) for name in _WEIGHTS), peak_rain().alias("chuva_mm_no_momento"))
+    )
+
+
 def municipality_choices(events: DataFrame) -> DataFrame:
     """The names that have alarms, with their ``place`` in sort order."""
     return number_rows(_named(events).select("municipio").distinct(), ["municipio"])
@@ -31,10 +42,10 @@ def municipality_choices(events: DataFrame) -> DataFrame:
 
 def headline_figures(events: DataFrame) -> DataFrame:
     """Each municipality's alarms, affected stations, mean duration and the stations of its worst hour."""
-    totals = _named(events).groupBy("municipio").agg(
-        F.count("*").alias("total_alarmes"),
+    totals = _weighted(events).groupBy("municipio").agg(
+        F.sum("alarms").alias("total_alarmes"),
         F.count_distinct("numero_estacao").alias("erbs_distintas"),
-        F.bround(F.avg("duracao_estimada_minutos")).cast("long").alias("duracao_media_min"),
+        F.bround(_mean_minutes()).cast("long").alias("duracao_media_min"),
     )
     peaks = (
         _named(events)
@@ -62,13 +73,13 @@ def hourly_series(events: DataFrame, period: Period | None = None) -> DataFrame:
 def operator_summary(events: DataFrame) -> DataFrame:
     """The operators of each municipality, ranked by alarms."""
     figures = (
-        _named(events)
+        _weighted(events)
         .where(F.col("prestadora").isNotNull())
         .groupBy("municipio", "prestadora")
         .agg(
-            F.count("*").alias("total_alarmes"),
+            F.sum("alarms").alias("total_alarmes"),
             F.count_distinct("numero_estacao").alias("erbs_distintas"),
-            F.bround(F.avg("duracao_estimada_minutos"), 1).alias("duracao_media_min"),
+            F.bround(_mean_minutes(), 1).alias("duracao_media_min"),
         )
     )
     place = F.row_number().over(Window.partitionBy("municipio").orderBy(F.desc("total_alarmes"), "prestadora"))
@@ -84,3 +95,15 @@ def latest_alarms(events: DataFrame, count: int = 200) -> DataFrame:
 
 def _named(events: DataFrame) -> DataFrame:
     return events.where(F.col("municipio").isNotNull())
+
+
+def _weighted(events: DataFrame) -> DataFrame:
+    """The named rows with what they stand for, which is one alarm each unless they are condensed."""
+    if set(_WEIGHTS) <= set(events.columns):
+        return events
+    duration = F.col("duracao_estimada_minutos")
+    return _named(events).withColumns(dict(zip(_WEIGHTS, [F.lit(1), duration.isNotNull().cast("int"), duration])))
+
+
+def _mean_minutes() -> Column:
+    return F.try_divide(F.sum("minutes"), F.sum("timed_alarms"))

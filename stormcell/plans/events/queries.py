@@ -2,14 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stormcell.functions.times import utc_now
 from stormcell.jobs.archive import AlarmArchive
-from stormcell.jobs.dashboard import outages_to_dashboard, refresh_dashboard
+from stormcell.jobs.dashboard import outages_to_dashboard, refresh_dashboard, serve_dashboard
 from stormcell.jobs.rollup_merge import ExactRollup
 from stormcell.models.alarm_load import forecast_alarm_load
-from stormcell.operators import dashboard, downtime, estimates, event_audit, rollups
-from stormcell.plans.scenario import HELD_OUT, STORED_DAYS, TRAINING
+from stormcell.operators import dashboard, downtime, estimates, event_audit, rollups, spectrum
+from stormcell.plans.scenario import CITY, HELD_OUT, STORED_DAYS, TRAINING
 from stormcell.schemas import ROLLUP
 from stormcell.sources.datasets import Datasets
+from stormcell.sources.parquet_table import ParquetTable
 from stormcell.storage import scratch_folder
 
 
@@ -43,6 +45,14 @@ def dashboard_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_dashboard(Datasets(spark, data_dir).events, scratch_folder(spark, "dashboard"))["headline_figures"]
 
 
+def served_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the rollup table, then serve the scenario's city's dashboard from it and the event table."""
+    events = Datasets(spark, data_dir).events
+    rollup = ParquetTable(spark, scratch_folder(spark, "rollup"), ROLLUP.schema, ROLLUP.key)
+    rollup.replace(rollups.estimated_rollup(events.dropna(subset=rollups.PLACE)).withColumn(ROLLUP.stamp, utc_now()))
+    return serve_dashboard(events, rollup.read(), CITY.municipio)
+
+
 def outages_to_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the outage records through CSV, topic and consumer to the dashboard's headline figures."""
     return outages_to_dashboard(Datasets(spark, data_dir).outages, scratch_folder(spark, "chain"))["headline_figures"]
@@ -116,6 +126,12 @@ def battery_backup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return downtime.backup_coverage(Datasets(spark, data_dir).events)
 
 
+def station_spectrum_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's licensed spectrum, and how much of it outages took off the air."""
+    data = Datasets(spark, data_dir)
+    return spectrum.spectrum_loss(data.register, data.events)
+
+
 def worst_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten stations of each state that most need backup power."""
     return downtime.worst_stations(Datasets(spark, data_dir).events, count=10)

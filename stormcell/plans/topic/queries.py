@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormcell.jobs.publishing import publish_outages
-from stormcell.jobs.quarantine import split_messages
+from stormcell.jobs.quarantine import new_alarms, quarantine_table, replay_quarantine, split_messages
 from stormcell.operators import estimates, schema_drift, topic_audit
 from stormcell.operators.constraints import constraint_report
 from stormcell.operators.messages import decode_alarms
 from stormcell.schemas import ALARM_BODY, EVENTS, MESSAGE_KEY, ROLLUP
 from stormcell.sources.datasets import Datasets
 from stormcell.sources.outage_csv import read_outage_csv, write_outage_csv
+from stormcell.sources.parquet_table import ParquetTable
 from stormcell.sources.topics import FolderTopic
 from stormcell.storage import scratch_folder
 from stormcell.streaming.rollups import message_rollup
@@ -38,6 +39,15 @@ def alarm_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return screening.rejected.select(*MESSAGE_KEY, "reason", "id_alarme", F.length("msg_value").alias("body_bytes"))
 
 
+def quarantine_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the topic into a copy of the event table, then repair and replay what went into quarantine."""
+    data, folder = Datasets(spark, data_dir), scratch_folder(spark, "replay")
+    events = ParquetTable(spark, f"{folder}/{EVENTS.name}", EVENTS.schema, EVENTS.key)
+    events.replace(data.events.unionByName(new_alarms(data.messages, data.events, f"{folder}/quarantine")))
+    outcomes = replay_quarantine(quarantine_table(spark, f"{folder}/quarantine"), events)
+    return outcomes.select(*MESSAGE_KEY, *EVENTS.max_lengths, "timestamp_evento", "outcome")
+
+
 def event_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many messages would break each constraint of the event table."""
     data = Datasets(spark, data_dir)

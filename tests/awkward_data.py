@@ -41,6 +41,9 @@ RAIN_TEXTS = [
     None,
 ]
 RAIN_VALUES = [0.0, 0.0, 19.99, 20.0, 30.0, 49.99, 50.0, float("nan"), None]
+# Frequency ranges that overlap, nest, touch, run backwards or can't be read, and azimuths in several spellings.
+RANGES = [("700", "710,5"), ("705", "900"), ("706", "707"), ("900", "905.25"), ("20", "10"), ("*", "9"), ("-3", ",5")]
+AZIMUTHS = ["120", "120,0", "0", "x", None]
 DURATIONS = [1, 10, 15, 30, 30, 45, 60, 80, 170, 240, 3000, 0, -15, None]
 # The last day is when the test session's zone skips from 02:00 to 03:00.
 DAYS = [datetime(2026, 1, 31, 20), feb(14, 20), feb(19, 20), feb(20, 20), feb(24, 20), datetime(2026, 3, 8)]
@@ -73,7 +76,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     """The rows of each table."""
     draw = _Draw(seed)
     return {
-        "station_register": [draw.register_row() for _ in range(70)],
+        "station_register": [draw.register_row() | _antenna(number) for number in range(70)],
         "register_files": draw.register_files(),
         "rain_gauges": [draw.gauge(number) for number in range(2, 9)],
         "rain_readings": [draw.reading() for _ in range(260)],
@@ -84,6 +87,11 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     }
 
 
+def _antenna(number: int) -> dict:
+    low, high = RANGES[number % len(RANGES)]
+    return {"freq_inicial_mhz": low, "freq_final_mhz": high, "azimute": AZIMUTHS[number % len(AZIMUTHS)]}
+
+
 class _Draw(random.Random):
     def details(self) -> dict:
         uf, municipio = self.choice(PLACES)

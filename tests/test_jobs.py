@@ -1,7 +1,6 @@
-"""What the batch jobs write and report, and that running them again is safe."""
+"""What the batch jobs write and report, and that running them again is safe. The damaged messages are made up."""
 
 import json
-import logging
 import uuid
 from collections import Counter, defaultdict
 from datetime import UTC, datetime, timedelta
@@ -13,9 +12,9 @@ from stormcell.functions.places import Locality
 from stormcell.functions.times import Period
 from stormcell.jobs import rain, register
 from stormcell.jobs.archive import AlarmArchive
-from stormcell.jobs.dashboard import outages_to_dashboard, refresh_dashboard
+from stormcell.jobs.dashboard import live_panels, outages_to_dashboard, refresh_dashboard
 from stormcell.jobs.publishing import publish_outages
-from stormcell.jobs.quarantine import split_messages
+from stormcell.jobs.quarantine import new_alarms, quarantine_table, replay_quarantine, split_messages
 from stormcell.jobs.rollup_merge import ExactRollup
 from stormcell.jobs.storm import sample_storm_outages
 from stormcell.operators.rollups import exact_rollup
@@ -39,7 +38,7 @@ from tests.building import (
     register_text,
     rows_of,
 )
-from tests.comparing import assert_same_table, run_sql
+from tests.comparing import assert_same_table, plan_of, run_sql
 
 
 @pytest.fixture
@@ -69,6 +68,16 @@ def test_loading_register_files_again_changes_nothing(files, tmp_path, written):
     assert rows_of(written("refused_files")) == [("empty.csv", "no header")]
 
 
+@pytest.mark.parametrize(
+    ("job", "text", "row"), [(register, register_text, register_row()), (rain, gauge_text, reading(feb(1), "1"))]
+)
+def test_a_file_that_comes_again_with_only_its_header_loses_its_rows(files, tmp_path, capsys, job, text, row):
+    job.load_delivery(files(raw_file("a.csv", text(row)), raw_file("b.csv", text(row))), str(tmp_path))
+    assert rows_of(job.load_delivery(files(raw_file("a.csv", text())), str(tmp_path)), "file_name") == [("b.csv",)]
+    assert job.load_delivery(files(raw_file("a.csv", text(row, row, row))), str(tmp_path)).count() == 4
+    assert [line.split()[1] for line in capsys.readouterr().out.splitlines()] == ["2", "0", "3"]
+
+
 def test_a_register_delivery_replaces_whole_stations(spark, files, tmp_path, written):
     table = register.register_table(spark, str(tmp_path))
     table.replace(frame(spark, REGISTER, map(register_row, ["1", "1", "1", "01", None])))
@@ -107,8 +116,7 @@ def test_the_newest_gauge_file_revises_stored_rain(spark, files, tmp_path):
     assert rows_of(rain.merge_delivery(delivery, table), "outcome") == [("unchanged",)] * 3
 
 
-def test_the_storm_job_takes_its_place_period_and_bands(files, tmp_path, capsys, caplog):
-    caplog.set_level(logging.INFO, "stormcell")
+def test_the_storm_job_takes_its_place_period_and_bands(files, tmp_path, capsys):
     (tmp_path / "stale.csv").write_text("header\nleft over")
     sample = sample_storm_outages(
         files(raw_file("r.csv", register_text(*(register_row(n, municipio="Ubá") for n in "112"), register_row("3")))),
@@ -120,8 +128,8 @@ def test_the_storm_job_takes_its_place_period_and_bands(files, tmp_path, capsys,
         rule=RiskRule((Band(0, 0, 5), Band(3, 1, 60)), least_extra_minutes=0, most_extra_minutes=0),
     )
     assert rows_of(sample.outages) == [(n, "Alfa", "Ubá", "MG", feb(3, 3), 3, 60, feb(3, 4)) for n in "12"]
-    assert "2 stations, 3 hours, 6 pairs, 2 events" in caplog.text
-    assert "First events" in capsys.readouterr().out
+    shown = capsys.readouterr().out
+    assert "2 stations, 3 hours, 6 pairs, 2 events" in shown and "First events" in shown
 
 
 @pytest.mark.parametrize("data", ["sample_data", "awkward_data"])
@@ -162,7 +170,9 @@ def test_a_station_keeps_one_partition_and_its_order_though_many_tasks_write_it(
     for partitions, times, _ in (zip(*messages) for messages in sent.values()):
         assert len(set(partitions)) == 1 and list(times) == sorted(times)
     assert max(Counter(file for _, _, file in sent["hot"]).values()) < 100
-    assert topic.read().select(*MESSAGE_KEY).distinct().count() == 800
+    places = rows_of(topic.read(), *MESSAGE_KEY)
+    sizes = Counter(partition for partition, _ in places)
+    assert len(places) == 800 and places == [(each, offset) for each, size in sizes.items() for offset in range(size)]
     assert rows_of(written("aside"), "reason") == [("no_duration",), ("no_event_time",), ("no_station",)]
 
 
@@ -174,6 +184,25 @@ def test_every_message_lands_in_exactly_one_output(spark, awkward_data, tmp_path
     assert rejected.select(raw).exceptAll(messages.select(raw)).isEmpty()
 
 
+def test_a_replay_recovers_each_id_once_and_keeps_what_it_cannot_repair(spark, tmp_path):
+    cases = [
+        (body(None, id_alarme="stored"), b"7", "duplicate"),
+        (body(None, id_alarme="a"), b"\xff", "unrepairable"),
+        (body("9" * 21, id_alarme="a", uf="MGX"), b"7", "recovered"),
+        (body("8", id_alarme="a", uf="MGX"), None, "duplicate"),
+        (b"not json", b"7", "unrepairable"),
+    ]
+    events, folder = ParquetTable(spark, str(tmp_path / "events"), EVENTS.schema, EVENTS.key), str(tmp_path / "aside")
+    events.replace(frame(spark, EVENTS.schema, [event("1", id_alarme="stored")]))
+    new_alarms(frame(spark, MESSAGES, [message(raw, msg_key=key) for raw, key, _ in cases]), events.read(), folder)
+
+    outcomes = replay_quarantine(quarantine_table(spark, folder), events).orderBy("msg_offset")
+    assert [row.outcome for row in outcomes.collect()] == [outcome for _, _, outcome in cases]
+    assert rows_of(replay_quarantine(quarantine_table(spark, folder), events), "outcome") == [("unrepairable",)] * 2
+    assert rows_of(events.read(), "id_alarme", "numero_estacao", "uf") == [("a", "7", None), ("stored", "1", "MG")]
+    assert rows_of(quarantine_table(spark, folder).read(), "msg_value") == [(b"not json",), (cases[1][0],)]
+
+
 def test_a_backfill_touches_only_the_days_of_new_alarms(spark, tmp_path, written):
     def files_by_day():
         return {day.name: set(day.iterdir()) for day in (tmp_path / "alarms").glob("event_day=*")}
@@ -219,6 +248,21 @@ def test_an_empty_event_table_is_reported_and_empties_the_dashboard(spark, tmp_p
     assert all(rows.isEmpty() for rows in panels.values())
 
 
+def test_the_served_panels_are_one_municipalitys_in_order_with_both_peaks(spark):
+    alarms = [event(str(n % 3), feb(1 + n * 7 % 20), prestadora="CAB"[n % 7 % 3]) for n in range(20)]
+    events = frame(spark, EVENTS.schema, [*alarms, event("9", feb(28), municipio="Ubá")])
+    figures = [(feb(day), None, "Juiz de Fora", "MG", day) for day in (5, 9, 1, 7, 3)] + [(feb(2), None, "Ubá", "MG", 99)]
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        panels = live_panels(events, frame(spark, ROLLUP.schema, figures), "Juiz de Fora")
+        shown = {name: rows.collect() for name, rows in panels.items()}
+    assert shown["choices"] == [("Juiz de Fora", 1), ("Ubá", 2)]
+    assert [(row.total_alarmes, row.pico_erbs_exact, row.pico_erbs_approx) for row in shown["headline"]] == [(20, 1, 9)]
+    assert [row.erbs_afetadas for row in shown["series"]] == [1, 3, 5, 7, 9]
+    assert [row.prestadora for row in shown["operators"]] == ["C", "A", "B"]
+    assert [row.timestamp_evento.day for row in shown["latest"]] == list(range(20, 0, -1))
+    assert all("rangepartitioning(place" in plan_of(rows) for name, rows in panels.items() if name != "headline")
+
+
 def test_the_chain_gives_the_same_tables_when_run_again(spark, tmp_path, written):
     records = frame(spark, OUTAGES, [outage(), outage(), outage("2", duracao_minutos=30), outage(uf="MGX"), outage("")])
     for _ in range(2):

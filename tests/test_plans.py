@@ -5,9 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from stormcell.jobs.dashboard import panels
 from stormcell.plans.catalog import QUERIES, sql_of
 from stormcell.scaling.joins import Lookup
 from stormcell.session import session_settings
+from stormcell.sources.datasets import Datasets
 from stormcell.storage import materialize
 from tests.comparing import assert_same_table, plan_of, run_sql
 
@@ -41,6 +43,15 @@ def test_a_body_is_parsed_once_however_its_fields_are_filtered(plan):
     assert plan("topic_table_reconciliation").count("from_json") == 1
 
 
+def test_the_hours_of_a_long_outage_are_listed_by_many_tasks(plan):
+    assert re.search(r"hashpartitioning\(numero_estacao#\d+, piece#", plan("stations_down_by_hour"))
+
+
+def test_only_the_latest_alarms_scan_the_events_again(spark, sample_data):
+    scans = {name: plan_of(rows).count("alarm_history") for name, rows in panels(Datasets(spark, sample_data).events).items()}
+    assert scans == {"headline_figures": 0, "hourly_series": 0, "operators": 0, "latest_alarms": 1}
+
+
 def test_a_table_that_only_compresses_well_is_not_broadcast(spark):
     table = materialize(spark.range(2_000, numPartitions=1).withColumn("text", F.lit("x" * 1_000)))
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50000"}):

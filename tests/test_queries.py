@@ -10,10 +10,11 @@ import pytest
 from stormcell.plans.catalog import QUERIES, sql_of
 from tests.comparing import assert_same_table, run_sql
 
-# These have tests of their own: they estimate, learn, or stamp the present time.
+# These have tests of their own: they estimate, learn, pick any rows, or stamp the present time.
 WITHOUT_SQL = {
     "alarm_load_forecast",
     "alarm_publish_job",
+    "console_views_job",
     "duration_quantiles_approx",
     "outage_cause_attribution",
     "outage_duration_model",
