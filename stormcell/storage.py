@@ -1,7 +1,7 @@
 """File operations on any file system that Spark can reach, and scratch space shared by the cluster."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -137,10 +137,14 @@ def materialize(frame: DataFrame) -> DataFrame:
 
     This cuts its lineage in a way that survives the loss of executors, and tells the planner its true size.
     """
-    spark = frame.sparkSession
+    return _write_and_read(frame, scratch_folder(frame.sparkSession, "rows"))
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what a function returns, and remove the scratch folders that it made on the way."""
     folder = scratch_folder(spark, "rows")
-    frame.write.mode("append").parquet(folder, compression="zstd")
-    return spark.read.schema(frame.schema).parquet(folder)
+    with scratch_scope():
+        return _write_and_read(compute(), folder)
 
 
 def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
@@ -157,3 +161,8 @@ def shared_root(spark: SparkSession) -> Folder:
     if fallback.scheme == "file" and not on_one_machine(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     return fallback
+
+
+def _write_and_read(frame: DataFrame, folder: str) -> DataFrame:
+    frame.write.mode("append").parquet(folder, compression="zstd")
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
