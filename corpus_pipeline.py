@@ -14,7 +14,9 @@ from stormcell.llm.packing import pack_documents
 from stormcell.llm.queries import END_ID, SOURCE_WEIGHTS, read_table, word_encoder
 from stormcell.llm.rows import packed, unpacked
 from stormcell.llm.substring_dedup import without_repeats
-from stormcell.storage import materialize
+from stormcell.llm.text import text_digest
+from stormcell.scaling.joins import lookup_join
+from stormcell.storage import scratch_folder, scratch_scope
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,8 +26,13 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     which its text can overrule, and its ``source`` stands for the host.
     """
     model = fit_text_model(read_table(spark, sf_dir, "documents"))
-    identified = identify_languages(packed(docs), model, F.col("row.text"), F.col("row.lang"), F.col("row.source"))
-    return unpacked(identified.where("kept").withColumnRenamed("language", "lang"), "lang")
+    rows, key = packed(docs, digest=text_digest("text"), declared="lang", host="source"), ["digest", "declared", "host"]
+    verdicts = identify_languages(rows, model, F.col("row.text"), F.col("declared"), F.col("host"), keep=key)
+    # Only the few verdicts that change something go back to the documents, so that these needn't be copied.
+    changes = verdicts.where(~F.col("kept") | ~F.col("language").eqNullSafe(F.col("declared")))
+    judged = lookup_join(rows, changes.select(*key, "kept", "language").distinct(), key, "left")
+    kept = judged.where(F.coalesce("kept", F.lit(True)))
+    return unpacked(kept.withColumn("lang", F.coalesce("language", "declared")), "lang")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,9 +64,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the data folder's documents. Each result is written as Parquet and read by the next."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the data folder's documents, and return the last result.
+
+    Each result is written as Parquet under its stage's name, in a new folder ``output`` or else in scratch space,
+    and read from there by the next stage.
+    """
+    docs, output = read_table(spark, sf_dir, "documents"), output or scratch_folder(spark, "corpus")
+    for name, stage in STAGES:
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
+        docs = spark.read.parquet(f"{output}/{name}")
     return docs
