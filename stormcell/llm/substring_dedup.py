@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from stormcell.llm.ragged import Ragged, changes
 from stormcell.llm.rows import packed, unpacked
 from stormcell.llm.text import GOLDEN, SCRAMBLE_1, WORD, chunks, run_hashes, span_hashes, text_function, word_spans
+from stormcell.scaling.joins import lookup_join
 
 _LAST_RANK = (1 << 63) - 1
 _OCCURRENCE = ("rank", "text_hash", "turn")
@@ -78,7 +79,7 @@ def _cleaned(docs: DataFrame, units: Units, rank: Column | str) -> DataFrame:
         "removed": F.col("cleaned.removed"),
         "removed_chars": F.aggregate("cleaned.removed", F.lit(0), lambda total, span: total + span.end - span.start),
     }
-    return rows.join(spans, ["rank", "text_hash"], "left").withColumn("cleaned", cleaned).withColumns(results)
+    return lookup_join(rows, spans, ["rank", "text_hash"], "left").withColumn("cleaned", cleaned).withColumns(results)
 
 
 def _later(found: DataFrame) -> DataFrame:
