@@ -36,7 +36,8 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int, block_com
     )
     block_rows = max(1, block_components // max(query_width, width, k))
     query_blocks = max(1, math.ceil(query_count / block_rows))
-    for_all_cores = min(vectors.sparkSession.sparkContext.defaultParallelism // query_blocks, count // _LEAST_BLOCK_ROWS)
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    for_all_cores = min(cores // query_blocks, count // _LEAST_BLOCK_ROWS)
     vector_blocks = max(1, math.ceil(count / block_rows), for_all_cores)
 
     def own(blocks: int) -> Column:

@@ -11,7 +11,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, edited, prose
 
 
 def likenesses(spark, pairs, prepare=fingerprint):
-    rows = frame(spark, "one string, other string", pairs).select(prepare("one").alias("a"), prepare("other").alias("b"))
+    rows = frame(spark, "one string, other string", pairs).select(prepare("one"), prepare("other")).toDF("a", "b")
     both_ways = rows.select(likeness(F.col("a"), F.col("b")), likeness(F.col("b"), F.col("a"))).collect()
     assert all(there == back for there, back in both_ways)
     return [there for there, _ in both_ways]

@@ -43,7 +43,7 @@ def test_unseen_documents_like_the_target_are_drawn_and_junk_is_not(spark):
 
 
 def test_draws_follow_the_weights_and_the_seed_but_not_the_partitions(spark):
-    weighted = spark.range(40_000).select(F.col("id").alias("doc_id"), F.log(1 + 2 * (F.col("id") % 2)).alias("log_weight"))
+    weighted = spark.range(40_000).select("id", F.log(1 + 2 * (F.col("id") % 2))).toDF("doc_id", "log_weight")
     first, again, other = (
         rows_of(gumbel_top_k(weighted.repartition(partitions), 1000, seed).where("kept"), "doc_id", "rank")
         for partitions, seed in [(1, 0), (5, 0), (1, 1)]

@@ -28,7 +28,10 @@ def sketches_of(*ranges):
 
 
 def classes_by_brute_force(texts, percent):
-    sets = [{tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))} - {()} for words in map(words_of, texts)]
+    def shingles(words):
+        return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))} - {()}
+
+    sets = [shingles(words_of(text)) for text in texts]
     labels = list(range(len(texts)))
     for one, other in combinations(range(len(texts)), 2):
         if sets[one] and 100 * len(sets[one] & sets[other]) >= percent * len(sets[one] | sets[other]):

@@ -77,10 +77,8 @@ def test_every_id_of_every_row_lies_in_exactly_one_place(spark, name, by_word):
 def test_neighbours_share_a_topic_but_copies_lie_apart_in_any_layout(spark, encoder):
     topics = ["ka lo", "the of", "un der", "mi su", "po re"]
     rows = [(number, prose(number, 150, topics[number % 5])) for number in range(100)] * 2
-    first, again = (
-        rows_of(pack_documents(documents(spark, rows, partitions), encoder, 1).where("start = 0"), "sequence_id", "offset", "doc_id")
-        for partitions in (1, 5)
-    )
+    packings = (pack_documents(documents(spark, rows, partitions), encoder, 1) for partitions in (1, 5))
+    first, again = (rows_of(pieces.where("start = 0"), "sequence_id", "offset", "doc_id") for pieces in packings)
     neighbours = list(pairwise(number for _, _, number in first))
     assert first == again and all(one != other for one, other in neighbours)
     assert sum(one % 5 == other % 5 for one, other in neighbours) > 0.85 * len(neighbours)

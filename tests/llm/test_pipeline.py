@@ -12,7 +12,8 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     clean = {number: prose(number, 60 + number) for number in range(60)}
     sharing = {number: f"{prose(number, 300)} {' '.join(passage)} {prose(-number, 50)}\n{line}" for number in (60, 61)}
     planted = {70: None, 71: "", 72: "12 34 !!", 80: clean[0], 81: edited(clean[59], 1, 0), 90: line}
-    rows = [(n, text, "xx" if n % 9 else None, ["a", "b", None][n % 3]) for n, text in (clean | sharing | planted).items()]
+    given = clean | sharing | planted
+    rows = [(n, text, "xx" if n % 9 else None, ["a", "b", None][n % 3]) for n, text in given.items()]
     with_clashing_columns(documents(spark, [*rows, rows[5]])).write.parquet(str(tmp_path / "documents.parquet"))
 
     docs, results = spark.read.parquet(str(tmp_path / "documents.parquet")), []

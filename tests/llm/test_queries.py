@@ -33,9 +33,11 @@ def test_no_passage_of_fifty_words_is_left_in_two_documents_and_the_others_are_u
     texts = {number: row["text"] for number, row in table("documents").items()}
     cleaned = {row.doc_id: row.text for row in queries.repeats_removed(spark, sample_data).collect()}
     assert cleaned.keys() == texts.keys()
-    assert max(Counter(run for number in texts for run in runs(cleaned[number], 50) & runs(texts[number], 50)).values()) == 1
+    left = Counter(run for number in texts for run in runs(cleaned[number], 50) & runs(texts[number], 50))
+    assert max(left.values()) == 1
 
-    units = {number: [*map(tuple, map(words_of, text.lower().split("\n"))), *runs(text, 36)] for number, text in texts.items()}
+    lines = {number: map(words_of, text.lower().split("\n")) for number, text in texts.items()}
+    units = {number: [*map(tuple, lines[number]), *runs(text, 36)] for number, text in texts.items()}
     counts = Counter(unit for own in units.values() for unit in own)
     unique = [number for number, own in units.items() if all(counts[unit] == 1 for unit in own)]
     assert len(unique) > len(texts) / 4 and all(cleaned[number] == texts[number] for number in unique)
@@ -43,7 +45,8 @@ def test_no_passage_of_fifty_words_is_left_in_two_documents_and_the_others_are_u
 
 def test_the_checksums_of_the_pieces_are_those_of_the_tokenizers_ids(spark, sample_data, table):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    ids = {n: [*tokenizer.encode(row["text"], add_special_tokens=False).ids, 1] for n, row in table("documents").items()}
+    documents = table("documents")
+    ids = {n: [*tokenizer.encode(row["text"], add_special_tokens=False).ids, 1] for n, row in documents.items()}
     placed = 0
     for piece in queries.packed_pieces(spark, sample_data).orderBy("sequence_id", "offset").collect():
         own = ids[piece.doc_id][piece.start : piece.start + piece.length]
@@ -64,7 +67,8 @@ def test_shards_differ_by_less_than_the_largest_document(spark, sample_data, tab
 
 
 def test_the_resample_keeps_good_documents_outside_its_target_and_few_bad_ones(spark, sample_data, table):
-    kept, labels = {row.doc_id: row.kept for row in queries.quality_resample(spark, sample_data).collect()}, table("labels")
+    kept = {row.doc_id: row.kept for row in queries.quality_resample(spark, sample_data).collect()}
+    labels = table("labels")
     assert kept.keys() == table("documents").keys()
     assert mean(kept[number] for number, row in labels.items() if row["quality"] and row["toxic"]) > 0.85
     assert mean(kept[number] for number, row in labels.items() if not row["quality"]) < 0.3
@@ -82,4 +86,5 @@ def test_the_texts_alone_agree_with_the_labels_and_the_markup(spark, sample_data
     of_pages = [row for row in rows if row.page_id is not None]
     assert len(rows) - len(of_pages) == len(documents)
     assert mean(row.language == documents[row.doc_id]["lang"] for row in rows if row.page_id is None) > 0.95
-    assert mean(row.language == row.declared for row in of_pages) >= mean(row.text_language == row.declared for row in of_pages) > 0.95
+    by_text = mean(row.text_language == row.declared for row in of_pages)
+    assert mean(row.language == row.declared for row in of_pages) >= by_text > 0.95

@@ -43,7 +43,8 @@ def test_leaves_are_those_of_a_plain_recursive_split(spark):
 
 
 def test_a_flood_of_copies_is_divided_and_small_groups_stay_together(spark):
-    texts = ["one text for a third of all rows" if n % 3 == 0 else f"text {n // 6} " * (1 + n // 6 % 7) for n in range(6_000)]
+    flood = "one text for a third of all rows"
+    texts = [flood if n % 3 == 0 else f"text {n // 6} " * (1 + n // 6 % 7) for n in range(6_000)]
     rows = [(number, text, "xx", f"source {number % 5}") for number, text in enumerate(texts)]
     total = sum(len(text) + 8 for text in texts)
     sharded, again = (
@@ -53,7 +54,7 @@ def test_a_flood_of_copies_is_divided_and_small_groups_stay_together(spark):
     assert rows_of(sharded, "doc_id", "shard", "slot") == rows_of(again, "doc_id", "shard", "slot")
     shards = by_shard(sharded)
     assert [sum(row.size for row in shards[number]) for number in range(7)] == pytest.approx([total / 7] * 7, rel=0.02)
-    homes = {(row.text, number) for number, own in shards.items() for row in own if row.text != texts[0]}
+    homes = {(row.text, number) for number, own in shards.items() for row in own if row.text != flood}
     assert len(homes) == len(set(texts)) - 1
 
 
@@ -72,5 +73,6 @@ def test_odd_rows_and_the_written_files(spark, tmp_path):
 
 
 def test_fewer_rows_than_shards(spark):
-    assert sorted(map(len, by_shard(assign_shards(documents(spark, ["a", "b"]), ["n_chars"], shards=5)).values())) == [1, 1]
+    shards = by_shard(assign_shards(documents(spark, ["a", "b"]), ["n_chars"], shards=5))
+    assert sorted(map(len, shards.values())) == [1, 1]
     assert assign_shards(documents(spark, []), ["n_chars"], shards=3).collect() == []

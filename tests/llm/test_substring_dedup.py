@@ -1,6 +1,7 @@
 """Repeated lines, paragraphs and passages."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -48,7 +49,8 @@ def test_a_passage_inside_a_line_stays_only_in_its_first_document(spark):
 def test_without_edges_exactly_the_repeated_windows_go(spark):
     passage = prose("shared", 12)
     texts = [f"a b {passage} c", f"d {passage} e f", f"g {passage.rpartition(' ')[0]} h"]
-    assert cleaned_texts(documents(spark, texts), Units(passage_words=12, edge_words=0)) == [texts[0], "d e f", texts[2]]
+    kept = cleaned_texts(documents(spark, texts), Units(passage_words=12, edge_words=0))
+    assert kept == [texts[0], "d e f", texts[2]]
 
 
 def test_paragraphs_and_a_rank_of_the_callers_choice(spark):
@@ -64,7 +66,7 @@ def test_odd_rows(spark):
     docs = with_clashing_columns(documents(spark, [*rows, (None, line), (30, f"{long}\nend")]))
     result = remove_repeats(docs).collect()
     assert_clashing_columns_survive(result)
-    assert sorted(((row.doc_id, row.text) for row in result), key=str) == sorted([*rows, (None, ""), (30, "end")], key=str)
+    assert Counter((row.doc_id, row.text) for row in result) == Counter([*rows, (None, ""), (30, "end")])
 
     remaining = without_repeats(docs)
     assert remaining.columns == docs.columns and remaining.count() == len(rows) + 1

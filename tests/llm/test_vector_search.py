@@ -13,7 +13,7 @@ from tests.llm.corpus import with_clashing_columns
 
 VECTORS = "vec_id long, embedding array<double>"
 SHAPES = {
-    "clusters": lambda draw: draw.integers(-90, 90, (30, 16))[draw.integers(30, size=4000)] + draw.integers(-3, 4, (4000, 16)),
+    "clusters": lambda draw: draw.choice(draw.integers(-90, 90, (30, 16)), 4000) + draw.integers(-3, 4, (4000, 16)),
     "uniform": lambda draw: draw.integers(-9, 9, (3000, 64)),
     "mostly ties": lambda draw: draw.integers(0, 2, (3000, 3)),
     "all equal": lambda draw: np.ones((3000, 4)),
