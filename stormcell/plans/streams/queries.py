@@ -80,7 +80,8 @@ def live_broker_to_database(spark: SparkSession, data_dir: str, endless: bool =
         folder = scratch_folder(spark, "live")
     messages = topic.stream() if topic else Datasets(spark, data_dir).message_stream
     tables = ConsumerTables.at(spark, f"{folder}/output", database)
-    consumer.run_consumer(messages, tables, Schedule(f"{folder}/checkpoint", consumer.LIVE_INTERVAL if endless else None))
+    every = consumer.LIVE_INTERVAL if endless else None
+    consumer.run_consumer(messages, tables, Schedule(f"{folder}/checkpoint", every))
     return tables.rollup.read().drop(ROLLUP.stamp)
 
 
@@ -161,9 +162,9 @@ def alarm_rain_stream_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return _in_one_batch(enrichment.start_rain_matching, data.message_stream, data.stream("rain_readings"))
 
 
-def _workspace(spark: SparkSession, every: str | None = None) -> tuple[str, Schedule]:
+def _workspace(spark: SparkSession) -> tuple[str, Schedule]:
     folder = scratch_folder(spark, "stream")
-    return f"{folder}/output", Schedule(f"{folder}/checkpoint", every)
+    return f"{folder}/output", Schedule(f"{folder}/checkpoint")
 
 
 def _in_one_batch(start: Callable[..., StreamingQuery], stream: DataFrame, *inputs: DataFrame) -> DataFrame:

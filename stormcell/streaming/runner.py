@@ -49,7 +49,9 @@ class Schedule:
         return replace(self, checkpoint=f"{self.checkpoint}/{name}")
 
 
-def start(stream: DataFrame, sink: Callable[[DataStreamWriter], DataStreamWriter], schedule: Schedule) -> StreamingQuery:
+def start(
+    stream: DataFrame, sink: Callable[[DataStreamWriter], DataStreamWriter], schedule: Schedule
+) -> StreamingQuery:
     """Start a stream on its schedule, in a session of its own so that its settings reach no other query."""
     trigger = {"processingTime": schedule.every} if schedule.every else {"availableNow": True}
     writer = with_own_session(stream, _stream_settings(stream.sparkSession, schedule)).writeStream

@@ -251,7 +251,8 @@ def test_an_empty_event_table_is_reported_and_empties_the_dashboard(spark, tmp_p
 def test_the_served_panels_are_one_municipalitys_in_order_with_both_peaks(spark):
     alarms = [event(str(n % 3), feb(1 + n * 7 % 20), prestadora="CAB"[n % 7 % 3]) for n in range(20)]
     events = frame(spark, EVENTS.schema, [*alarms, event("9", feb(28), municipio="Ubá")])
-    figures = [(feb(day), None, "Juiz de Fora", "MG", day) for day in (5, 9, 1, 7, 3)] + [(feb(2), None, "Ubá", "MG", 99)]
+    figures = [(feb(day), None, "Juiz de Fora", "MG", day) for day in (5, 9, 1, 7, 3)]
+    figures.append((feb(2), None, "Ubá", "MG", 99))
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         panels = live_panels(events, frame(spark, ROLLUP.schema, figures), "Juiz de Fora")
         shown = {name: rows.collect() for name, rows in panels.items()}

@@ -48,7 +48,8 @@ def test_the_hours_of_a_long_outage_are_listed_by_many_tasks(plan):
 
 
 def test_only_the_latest_alarms_scan_the_events_again(spark, sample_data):
-    scans = {name: plan_of(rows).count("alarm_history") for name, rows in panels(Datasets(spark, sample_data).events).items()}
+    events = Datasets(spark, sample_data).events
+    scans = {name: plan_of(rows).count("alarm_history") for name, rows in panels(events).items()}
     assert scans == {"headline_figures": 0, "hourly_series": 0, "operators": 0, "latest_alarms": 1}
 
 

@@ -188,7 +188,8 @@ def test_no_batch_reads_the_tables_yet_a_stored_id_is_refused_at_any_time(spark,
     with monkeypatch.context() as patch:
         patch.setattr(ParquetTable, "_scan", lambda *_: 1 / 0)
         await_all([consumer.start_event_load(topic.stream(), tables, schedule)])
-    assert rows_of(tables.events.read(), "id_alarme", "numero_estacao") == [("a", "stored"), ("b", "first"), ("c", "again")]
+    stored = rows_of(tables.events.read(), "id_alarme", "numero_estacao")
+    assert stored == [("a", "stored"), ("b", "first"), ("c", "again")]
     assert tables.rejected_messages.read().count() == 2
 
 
@@ -231,7 +232,8 @@ def test_the_console_views_print_what_they_return(spark, awkward_data, capsys):
 
     shown = lines.where("view_name = 'events'").collect()
     days = rows_of(Datasets(spark, awkward_data).messages.groupBy(arrival_day()).count())
-    assert [(row.batch_day, row.view_rows, row.place) for row in shown] == [(*day, n) for day in days for n in range(1, 11)]
+    places = [(*day, place) for day in days for place in range(1, 11)]
+    assert [(row.batch_day, row.view_rows, row.place) for row in shown] == places
     assert re.findall(r"^\|\d +\|(\d{10})", printed, re.MULTILINE) == [str(row.msg_offset) for row in shown]
 
 
