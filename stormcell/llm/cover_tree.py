@@ -1,51 +1,92 @@
 """Cover trees (Beygelzimer and others 2006) and their dual-tree search for the highest inner products
 (Curtin and Ram 2014), for one block of queries against one block of vectors."""
 
+from typing import NamedTuple, Self
+
 import numpy as np
 
 from stormcell.llm.ragged import Ragged
 
 _FAN_OUT = 8
 _MAX_DEPTH = 24
+_LEAF_SIZE = 96
 _SCAN_QUERIES, _SCAN_POINTS = 256, 2048
 # Distances come from differences of squares, whose roots are off by up to about 1e-8 of the vectors' lengths.
 _ROUNDING_SLACK = 1e-6
 
 
+class Balls(NamedTuple):
+    """Sets of vectors, each within a radius of its centre and none longer than the root of its ``longest``."""
+
+    centres: np.ndarray
+    radii: np.ndarray
+    longest: np.ndarray
+
+    def take(self, indices: np.ndarray | slice) -> Self:
+        """Some of the balls."""
+        return self._make(part[indices] for part in self)
+
+    def upper_bounds(self, others: Self) -> np.ndarray:
+        """The highest inner product that each ball can have with each other: by their radii, and by their gap."""
+        radii, squares = self.radii[:, None], squares_of(self.centres)[:, None]
+        other_squares = squares_of(others.centres)
+        central, longest = self.centres @ others.centres.T, self.longest[:, None] + others.longest
+        by_radii = central + radii * np.sqrt(other_squares) + others.radii * np.sqrt(squares) + radii * others.radii
+        gaps = np.maximum(distances(central, squares, other_squares) - radii - others.radii, 0)
+        return np.minimum(by_radii, (longest - gaps**2) / 2) + _ROUNDING_SLACK * (longest + other_squares)
+
+
+def squares_of(points: np.ndarray) -> np.ndarray:
+    """The squared length of each row."""
+    return np.einsum("ij,ij->i", points, points)
+
+
+def distances(products: np.ndarray, squares: np.ndarray, other_squares: np.ndarray) -> np.ndarray:
+    """The distances between vectors with the given inner products and squared lengths."""
+    return np.sqrt(np.maximum(squares + other_squares - 2 * products, 0))
+
+
+def cover(points: np.ndarray, most: int, shrink: float) -> tuple[list[int], np.ndarray, float]:
+    """Centres among the points, each point's nearest centre, and the radius around the first point.
+
+    The first point is the first centre. Each further one is the point farthest from those so far, so the centres
+    cover the points with a radius that also separates them. They are added until that radius has fallen to the share
+    ``shrink`` of the first, or there are ``most``.
+    """
+    squares, centres, owners = squares_of(points), [0], np.zeros(len(points), np.int64)
+    nearest = distances(points @ points[0], squares, squares[0])
+    radius = nearest.max()
+    while len(centres) < most and nearest.max() > radius * shrink:
+        centres.append(nearest.argmax())
+        from_new = distances(points @ points[centres[-1]], squares, squares[centres[-1]])
+        owners[from_new < nearest] = len(centres) - 1
+        nearest = np.minimum(nearest, from_new)
+    return centres, owners, radius
+
+
 class CoverTree:
     """Nested balls around points of the set, in arrays that are indexed by node. Node 0 is the root.
 
-    A node's first child has the node's own centre. Each further centre is the point farthest from those so far,
-    so the children cover the node with a radius that also separates them. They are added until that radius is
-    halved or there are eight, since in many dimensions halving can take nearly all points.
+    A node's children are a ``cover`` of half its radius, and the first has its centre. In many dimensions, halving can
+    take nearly all points, so there are at most eight.
     """
 
     def __init__(self, points: np.ndarray, leaf_size: int):
         self._order = np.arange(len(points))
-        squares = np.einsum("ij,ij->i", points, points)
-        nodes, radii, longest, child_counts = [(0, 0, len(points), 0)], [], [], []
-        for centre, start, size, depth in nodes:
+        nodes, balls, child_counts = [(0, len(points), 0)], [], []
+        for start, size, depth in nodes:
             members = self._order[start : start + size]
-            own, own_squares = points[members], squares[members]
-            centres, owners = [centre], np.zeros(size, np.int64)
-            nearest = _distances(own @ points[centre], own_squares, squares[centre])
-            radii.append(nearest.max())
-            longest.append(own_squares.max())
-            splits = size > leaf_size and depth < _MAX_DEPTH
-            while splits and len(centres) < _FAN_OUT and nearest.max() > radii[-1] / 2:
-                centres.append(members[nearest.argmax()])
-                distances = _distances(own @ points[centres[-1]], own_squares, squares[centres[-1]])
-                owners[distances < nearest] = len(centres) - 1
-                nearest = np.minimum(nearest, distances)
-            members[:] = members[np.argsort(owners, kind="stable")]
+            own = points[members]
+            centres, owners, radius = cover(own, _FAN_OUT if size > leaf_size and depth < _MAX_DEPTH else 1, 0.5)
+            balls.append((points[members[0]], radius, squares_of(own).max()))
+            members[:] = members[np.lexsort((~np.isin(np.arange(size), centres), owners))]
             sizes = np.bincount(owners)
-            children = [child for child in zip(centres, start + np.cumsum(sizes) - sizes, sizes) if 0 < child[2] < size]
+            children = [child for child in zip(start + np.cumsum(sizes) - sizes, sizes) if 0 < child[1] < size]
             nodes += [(*child, depth + 1) for child in children]
             child_counts.append(len(children))
 
-        centres, self._starts, self.sizes, _ = map(np.array, zip(*nodes))
-        self.centres, self.centre_squares = points[centres], squares[centres]
-        self.radii, self.longest_squares = np.array(radii), np.array(longest)
+        self._starts, self.sizes, _ = map(np.array, zip(*nodes))
+        self.balls = Balls(*map(np.array, zip(*balls)))
         self._children = Ragged.of_lengths(np.arange(1, len(nodes)), np.array(child_counts))
         self.is_leaf = self._children.lengths == 0
 
@@ -61,27 +102,38 @@ class CoverTree:
 class DualTreeSearch:
     """The ``k`` highest inner products of each query with the points of other ids; ties go to the smaller id.
 
-    ``scores`` and ``ids`` have a row for each query, best first. Places that no point fills score minus infinity.
-    ``compared`` counts the pairs that weren't pruned.
+    ``scores`` and ``ids`` have a row for each query, best first, and ``found`` marks the places that a point fills.
+    No point below a query's floor does. ``compared`` counts the pairs that weren't pruned.
     """
 
-    def __init__(self, query_ids: np.ndarray, queries: np.ndarray, point_ids: np.ndarray, points: np.ndarray, k: int):
+    def __init__(
+        self,
+        query_ids: np.ndarray,
+        queries: np.ndarray,
+        point_ids: np.ndarray,
+        points: np.ndarray,
+        k: int,
+        floors: np.ndarray | float = -np.inf,
+    ):
         self._query_ids, self._queries, self._point_ids, self._points = query_ids, queries, point_ids, points
-        self._query_tree, self._point_tree = CoverTree(queries, leaf_size=96), CoverTree(points, leaf_size=96)
-        self.scores, self.ids = np.full((len(queries), k), -np.inf), np.zeros((len(queries), k), np.int64)
+        self._query_tree, self._point_tree = CoverTree(queries, _LEAF_SIZE), CoverTree(points, _LEAF_SIZE)
+        unfilled = np.full((k, len(queries)), np.nextafter(floors, -np.inf)).T
+        self.scores, self.ids = unfilled.copy(), np.zeros(unfilled.shape, np.int64)
         self.compared = 0
         waiting = [(0, np.array([0]))]
         while waiting:
             waiting += self._visit(*waiting.pop())
+        self.found = self.scores > unfilled
 
     def _visit(self, group: int, nodes: np.ndarray) -> list[tuple[int, np.ndarray]]:
         """Prune the point nodes against a query node, then open the wider side. Returns the visits that follow."""
         queries, points = self._query_tree, self._point_tree
         rows = queries.members(np.array([group]))
-        bounds = self._upper_bounds(group, nodes)
+        (bounds,) = queries.balls.take(np.array([group])).upper_bounds(points.balls.take(nodes))
         promising = np.argsort(-bounds)[: np.count_nonzero(bounds >= self.scores[rows, -1].min())]
         nodes = nodes[promising]
-        opened = ~points.is_leaf[nodes] & (queries.is_leaf[group] | (points.radii[nodes] >= queries.radii[group]))
+        wider = points.balls.radii[nodes] >= queries.balls.radii[group]
+        opened = ~points.is_leaf[nodes] & (queries.is_leaf[group] | wider)
         if not len(nodes):
             return []
         if opened.any():
@@ -97,17 +149,6 @@ class DualTreeSearch:
                 self._scan(rows[first_row : first_row + _SCAN_QUERIES], members[first : first + _SCAN_POINTS])
         return [(group, nodes[count:])]
 
-    def _upper_bounds(self, group: int, nodes: np.ndarray) -> np.ndarray:
-        """The most that a query of the group can score in each node: by the covering radii, and by the gap."""
-        queries, points = self._query_tree, self._point_tree
-        radius, radii = queries.radii[group], points.radii[nodes]
-        square, squares = queries.centre_squares[group], points.centre_squares[nodes]
-        central = points.centres[nodes] @ queries.centres[group]
-        by_radii = central + radius * np.sqrt(squares) + radii * np.sqrt(square) + radius * radii
-        longest = queries.longest_squares[group] + points.longest_squares[nodes]
-        gaps = np.maximum(_distances(central, squares, square) - radius - radii, 0)
-        return np.minimum(by_radii, (longest - gaps**2) / 2) + _ROUNDING_SLACK * longest
-
     def _scan(self, rows: np.ndarray, members: np.ndarray) -> None:
         k, found = self.scores.shape[1], self._queries[rows] @ self._points[members].T
         found[self._query_ids[rows, None] == self._point_ids[members]] = -np.inf
@@ -118,7 +159,3 @@ class DualTreeSearch:
         best = np.lexsort((ids, -scores, row))[np.searchsorted(row, np.arange(len(rows)))[:, None] + np.arange(k)]
         self.scores[rows], self.ids[rows] = scores[best], ids[best]
         self.compared += found.size
-
-
-def _distances(products: np.ndarray, squares: np.ndarray, square: float) -> np.ndarray:
-    return np.sqrt(np.maximum(squares + square - 2 * products, 0))

@@ -1,18 +1,30 @@
-"""Exact top-k search by inner product: dual cover trees in each cell of a grid of query and vector blocks."""
+"""Exact top-k search by inner product, with cover trees over both the queries and the vectors.
+
+Spark walks the top level: the vectors are covered by balls, and each query first searches the nearest one. Its k-th
+score there rules out the balls that can't hold anything better, and only the others get the query. Within a ball,
+each task takes one block of queries and one of vectors, and prunes pairs of nodes of their two trees.
+"""
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stormcell.llm.cover_tree import DualTreeSearch
+from stormcell.llm.cover_tree import Balls, DualTreeSearch, cover, distances, squares_of
 from stormcell.llm.ragged import Ragged
-from stormcell.llm.rows import with_serial
+from stormcell.llm.rows import constant, with_serial
+from stormcell.llm.text import struct_of
 from stormcell.scaling.ordering import top_per_group
+from stormcell.storage import materialize
 
-_LEAST_BLOCK_ROWS = 1024
+_MAX_BALLS = 1024
+_BALLS_PER_BLOCK = 4
+_SAMPLES_PER_BALL = 16
+_ROWS_AT_ONCE = 512
+_FOUND = "serial long, query_id long, vec_id long, score double"
 
 
 def is_finite(vector: Column | str) -> Column:
@@ -29,50 +41,103 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int, block_com
     Rows without an id, or whose vector is null or holds a null or non-finite component, take no part. A shorter
     vector counts as padded with zeros. Every row counts: a repeated query is answered twice, and a repeated vector
     takes two ranks. A task holds two blocks of about ``block_components`` numbers, however many rows are equal.
+    The balls' centres come from a sample of at most 16,384 vectors, which doesn't change the result.
     """
     queries, vectors = _usable(queries), _usable(vectors)
-    (query_count, query_width), (count, width) = (
+    (_, query_width), (count, width) = (
         side.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(0))).first() for side in (queries, vectors)
     )
-    block_rows = max(1, block_components // max(query_width, width, k))
-    query_blocks = max(1, math.ceil(query_count / block_rows))
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    for_all_cores = min(cores // query_blocks, count // _LEAST_BLOCK_ROWS)
-    vector_blocks = max(1, math.ceil(count / block_rows), for_all_cores)
-
-    def own(blocks: int) -> Column:
-        return F.pmod(F.hash("serial"), F.lit(blocks))
-
-    cells = query_blocks * vector_blocks
-    grid_row = F.sequence(own(query_blocks) * vector_blocks, (own(query_blocks) + 1) * vector_blocks - 1)
-    grid_column = F.sequence(own(vector_blocks), F.lit(cells - 1), F.lit(vector_blocks))
-    placed = queries.withColumns({"asks": F.lit(True), "cell": F.explode(grid_row)}).unionByName(
-        vectors.withColumns({"asks": F.lit(False), "cell": F.explode(grid_column)})
-    )
+    width = max(width, query_width)
+    block_rows = max(1, block_components // max(width, k))
+    centres = _centres(vectors, count, width, min(_MAX_BALLS, 1 + _BALLS_PER_BLOCK * count // block_rows))
+    queries, vectors = (with_serial(_with_nearest_ball(side, centres)) for side in (queries, vectors))
 
-    def search(cell: pa.Table) -> pa.Table:
-        return _search_cell(cell, k)
+    figures = np.zeros((3, len(centres)))
+    for ball, *own in vectors.groupBy("ball").agg(F.count("*"), F.max("distance"), F.max("square")).collect():
+        figures[:, ball] = own
+    sizes, balls = figures[0], Balls(centres, *figures[1:])
 
-    by_cell = placed.repartitionById(cells, "cell").groupBy("cell")
-    found = by_cell.applyInArrow(search, "serial long, query_id long, vec_id long, score double")
-    best = top_per_group(found, ["serial"], [F.desc("score"), F.asc("vec_id")], k)
-    return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
+    def best(found: DataFrame) -> DataFrame:
+        return top_per_group(found, ["serial"], [F.desc("score"), F.asc("vec_id")], k)
+
+    at_home = queries.withColumns({"floor": F.lit(-math.inf), "visits": F.array("ball")})
+    first = materialize(best(_search(at_home, vectors, sizes, k, block_rows)))
+    floors = first.where(F.col("place") == k).select("serial", F.col("score").alias("floor"))
+    onward = materialize(_with_visits(queries.join(floors, "serial", "left").fillna({"floor": -math.inf}), balls))
+    ranked = best(first.drop("place").unionByName(_search(onward, vectors, sizes, k, block_rows)))
+    return ranked.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
     typed = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
-    return with_serial(typed.where(F.col("vec_id").isNotNull() & is_finite("embedding")))
+    return typed.where(F.col("vec_id").isNotNull() & is_finite("embedding"))
+
+
+def _centres(vectors: DataFrame, count: int, width: int, balls: int) -> np.ndarray:
+    wanted = balls * _SAMPLES_PER_BALL
+    sample = vectors.sample(wanted / max(count, wanted), seed=0).limit(wanted).toArrow()["embedding"]
+    points = _matrix(sample.combine_chunks(), width) if len(sample) else np.zeros((1, width))
+    return points[cover(points, balls, shrink=0)[0]]
+
+
+def _with_nearest_ball(rows: DataFrame, centres: np.ndarray) -> DataFrame:
+    shared = rows.sparkSession.sparkContext.broadcast(centres)
+
+    def locate(points: np.ndarray) -> pa.Array:
+        squares = squares_of(points)
+        apart = distances(points @ shared.value.T, squares[:, None], squares_of(shared.value))
+        return struct_of(ball=apart.argmin(axis=1).astype(np.int32), distance=apart.min(axis=1), square=squares)
+
+    located = _vector_function(locate, "ball int, distance double, square double", centres.shape[1])
+    return rows.withColumn("located", located("embedding")).select("vec_id", "embedding", "located.*")
+
+
+def _with_visits(queries: DataFrame, balls: Balls) -> DataFrame:
+    """Add ``visits``: the balls, other than a query's own, that may hold a score of at least its ``floor``."""
+    shared = queries.sparkSession.sparkContext.broadcast(tuple(balls))
+
+    def reachable(points: np.ndarray, floors: np.ndarray) -> pa.Array:
+        bounds = Balls(points, np.zeros(len(points)), squares_of(points)).upper_bounds(Balls(*shared.value))
+        promising = bounds >= floors[:, None]
+        return Ragged.of_lengths(np.nonzero(promising)[1].astype(np.int32), promising.sum(axis=1)).to_lists()
+
+    visits = _vector_function(reachable, "array<int>", balls.centres.shape[1])("embedding", "floor")
+    return queries.withColumn("visits", F.array_remove(visits, F.col("ball")))
+
+
+def _search(queries: DataFrame, vectors: DataFrame, sizes: np.ndarray, k: int, block_rows: int) -> DataFrame:
+    """Each query's best vectors in each block of the balls that it ``visits``, down to its ``floor``."""
+    visitors, asked = queries.withColumn("ball", F.explode("visits")), np.zeros(len(sizes))
+    for ball, count in visitors.groupBy("ball").count().collect():
+        asked[ball] = count
+    heights, widths = (np.ceil(counts / block_rows).astype(int) for counts in (asked, sizes))
+    cells = heights * widths
+
+    # Each ball has a grid of cells, with a row for each block of its visitors and a column for each of its vectors.
+    layout = (heights, widths, cells.cumsum() - cells)
+    height, width, first = (constant(by_ball.tolist(), "int")[F.col("ball")] for by_ball in layout)
+    row_start, column_start = first + F.pmod(F.hash("serial"), height) * width, first + F.pmod(F.hash("serial"), width)
+    grid_row = F.sequence(row_start, row_start + width - 1)
+    grid_column = F.sequence(column_start, first + height * width - 1, width)
+    columns, has_grid = ["serial", "vec_id", "embedding"], height * width > 0
+    placed = visitors.where(has_grid).select(*columns, "floor", F.explode(grid_row).alias("cell")).unionByName(
+        vectors.where(has_grid).select(*columns, F.explode(grid_column).alias("cell")), allowMissingColumns=True
+    )
+
+    def search(cell: pa.Table) -> pa.Table:
+        return _search_cell(cell, k)
+
+    return placed.repartitionById(max(1, int(cells.sum())), "cell").groupBy("cell").applyInArrow(search, _FOUND)
 
 
 def _search_cell(cell: pa.Table, k: int) -> pa.Table:
-    serials, ids, asks = (cell[name].to_numpy() for name in ("serial", "vec_id", "asks"))
+    serials, ids, floors = (cell[name].to_numpy() for name in ("serial", "vec_id", "floor"))
+    asks = ~np.isnan(floors)
     if asks.all() or not asks.any():
-        return pa.table({"serial": ids[:0], "query_id": ids[:0], "vec_id": ids[:0], "score": np.empty(0)})
-    rows = Ragged.of_lists(cell["embedding"].combine_chunks())
-    points = np.zeros((len(ids), rows.lengths.max()))
-    points[np.arange(points.shape[1]) < rows.lengths[:, None]] = rows.values
-    search = DualTreeSearch(ids[asks], points[asks], ids[~asks], points[~asks], k)
-    query, place = np.nonzero(search.scores > -np.inf)
+        return pa.table({"serial": ids[:0], "query_id": ids[:0], "vec_id": ids[:0], "score": floors[:0]})
+    points = _matrix(cell["embedding"].combine_chunks())
+    search = DualTreeSearch(ids[asks], points[asks], ids[~asks], points[~asks], k, floors[asks])
+    query, place = np.nonzero(search.found)
     return pa.table(
         {
             "serial": serials[asks][query],
@@ -81,3 +146,21 @@ def _search_cell(cell: pa.Table, k: int) -> pa.Table:
             "score": search.scores[query, place],
         }
     )
+
+
+def _vector_function(kernel: Callable[..., pa.Array], returns: str, width: int) -> Callable:
+    """A column function that gives ``kernel`` a few vectors at a time as a matrix, and any further columns."""
+
+    def apply(*columns: pa.Array) -> pa.Array:
+        firsts = range(0, len(columns[0]), _ROWS_AT_ONCE)
+        parts = ([column[first : first + _ROWS_AT_ONCE] for column in columns] for first in firsts)
+        return pa.concat_arrays([kernel(_matrix(part, width), *map(np.asarray, others)) for part, *others in parts])
+
+    return F.arrow_udf(apply, returns)
+
+
+def _matrix(vectors: pa.Array, width: int = 0) -> np.ndarray:
+    rows = Ragged.of_lists(vectors)
+    points = np.zeros((len(vectors), rows.lengths.max(initial=width)))
+    points[np.arange(points.shape[1]) < rows.lengths[:, None]] = rows.values
+    return points

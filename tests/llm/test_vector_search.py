@@ -5,7 +5,9 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from stormcell.llm import vector_search
 from stormcell.llm.cover_tree import CoverTree, DualTreeSearch
 from stormcell.llm.vector_search import top_inner_products
 from tests.building import frame, rows_of
@@ -33,13 +35,14 @@ def by_brute_force(queries, vectors, k):
 def test_a_tree_nests_covers_and_separates():
     points = SHAPES["clusters"](np.random.default_rng(0)).astype(float)
     tree = CoverTree(points, leaf_size=20)
+    centres, radii, _ = tree.balls
     assert sorted(tree.members(np.flatnonzero(tree.is_leaf))) == list(range(len(points)))
-    for node in np.arange(len(tree.radii))[:, None]:
-        assert np.linalg.norm(points[tree.members(node)] - tree.centres[node], axis=1).max() <= tree.radii[node] + 1e-9
+    for node in np.arange(len(radii))[:, None]:
+        assert np.linalg.norm(points[tree.members(node)] - centres[node], axis=1).max() <= radii[node] + 1e-9
         if len(children := tree.children(node)):
-            assert (tree.centres[children[0]] == tree.centres[node]).all()
-            gaps = [np.linalg.norm(one - other) for one, other in combinations(tree.centres[children], 2)]
-            assert min(gaps) >= tree.radii[children].max() - 1e-9
+            assert (centres[children[0]] == centres[node]).all()
+            gaps = [np.linalg.norm(one - other) for one, other in combinations(centres[children], 2)]
+            assert min(gaps) >= radii[children].max() - 1e-9
 
 
 @pytest.mark.parametrize("shape", SHAPES)
@@ -67,6 +70,20 @@ def test_blocks_give_what_one_search_would(spark):
     assert rows_of(found) == by_brute_force(vectors[::2], vectors, 5)
 
 
+def test_queries_travel_only_to_the_balls_of_their_own_cluster(spark, monkeypatch):
+    def counted(queries, vectors, sizes, *rest):
+        visits.append(queries.agg(F.avg(F.size("visits"))).first()[0] / len(sizes))
+        return search(queries, vectors, sizes, *rest)
+
+    visits, search = [], vector_search._search
+    monkeypatch.setattr(vector_search, "_search", counted)
+    points = 100 * np.eye(8)[np.arange(400) % 8] + np.random.default_rng(4).integers(-3, 4, (400, 8))
+    vectors = list(enumerate(points.tolist()))
+    found = top_inner_products(frame(spark, VECTORS, vectors[::5]), frame(spark, VECTORS, vectors), 3, 1600)
+    assert rows_of(found) == by_brute_force(vectors[::5], vectors, 3)
+    assert sum(visits) < 0.25
+
+
 def test_odd_rows(spark):
     usable = [(1, [1.0, 2.0]), (2, [3.0]), (3, []), (4, [0.0, -1.0, 5.0]), (2, [3.0]), (4, [2.0, 2.0])]
     unusable = [(5, None), (6, [1.0, None]), (7, [math.nan, 1.0]), (8, [-math.inf]), (None, [9.0, 9.0])]
