@@ -7,7 +7,7 @@ from stormcell.jobs.archive import AlarmArchive
 from stormcell.jobs.dashboard import outages_to_dashboard, refresh_dashboard, serve_dashboard
 from stormcell.jobs.rollup_merge import ExactRollup
 from stormcell.models.alarm_load import forecast_alarm_load
-from stormcell.operators import dashboard, downtime, estimates, event_audit, rollups, spectrum
+from stormcell.operators import dashboard, downtime, estimates, event_audit, fallback, rollups, spectrum
 from stormcell.plans.scenario import CITY, HELD_OUT, STORED_DAYS, TRAINING
 from stormcell.schemas import ROLLUP
 from stormcell.sources.datasets import Datasets
@@ -126,6 +126,12 @@ def battery_backup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return downtime.backup_coverage(Datasets(spark, data_dir).events)
 
 
+def outage_fallback_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each outage, the nearest station of the same operator that still had power."""
+    data = Datasets(spark, data_dir)
+    return fallback.fallback_stations(data.register, data.events)
+
+
 def station_spectrum_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's licensed spectrum, and how much of it outages took off the air."""
     data = Datasets(spark, data_dir)

@@ -1,8 +1,9 @@
-"""The two steps that tasks do with NumPy, each on a share of the data whose size Spark has bounded."""
+"""The steps that tasks do with NumPy, each on a share of the data whose size Spark has bounded."""
 
 import sys
 
 import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 
 # These functions travel with the tasks, so that executors don't need this package installed.
@@ -51,6 +52,28 @@ def nearest_indices(positions: np.ndarray, targets: np.ndarray) -> np.ndarray:
     return nearest
 
 
+def nearest_available(asking: pa.Table, targets: pa.Table) -> np.ndarray:
+    """For each ``position`` and ``instant``, the index of the nearest target that isn't down then; -1 if all are.
+
+    A target has a ``position`` and the sorted instants at which it goes ``down`` and up in turn. The first wins a tie.
+    """
+    nearest, instants = np.full(len(asking), -1), asking["instant"].to_numpy()
+    places, place_of_row = np.unique(_angles(asking), axis=0, return_inverse=True)
+    rows_by_place = np.split(np.argsort(place_of_row), np.cumsum(np.bincount(place_of_row)))
+    target_places, turns = _angles(targets), [np.array(own or [], np.int64) for own in targets["down"].to_pylist()]
+    for place, waiting in zip(places, rows_by_place):
+        for target in np.argsort(_haversines(place[None], target_places), kind="stable"):
+            is_down = np.searchsorted(turns[target], instants[waiting], side="right") % 2 == 1
+            nearest[waiting[~is_down]] = target
+            if not len(waiting := waiting[is_down]):
+                break
+    return nearest
+
+
+def _angles(rows: pa.Table) -> np.ndarray:
+    return np.column_stack([angle.to_numpy() for angle in rows["position"].flatten()])
+
+
 def _unit_vectors(positions: np.ndarray) -> np.ndarray:
     latitude, longitude = np.radians(positions).T
     from_axis = np.cos(latitude)

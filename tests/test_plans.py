@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stormcell.jobs.dashboard import panels
+from stormcell.operators.fallback import fallback_stations
 from stormcell.plans.catalog import QUERIES, sql_of
 from stormcell.scaling.joins import Lookup
 from stormcell.session import session_settings
@@ -75,3 +76,10 @@ def test_a_table_that_only_compresses_well_is_not_broadcast(spark):
 )
 def test_results_are_the_same_when_nothing_can_be_broadcast(spark, awkward_data, name):
     assert_same_table(QUERIES[name](spark, awkward_data), run_sql(sql_of(QUERIES[name]), awkward_data))
+
+
+@pytest.mark.parametrize(("data", "tile_stations", "task_alarms"), [("sample_data", 16, 200), ("awkward_data", 2, 40)])
+def test_fallback_stations_are_found_across_tiles(request, spark, data, tile_stations, task_alarms):
+    tables = Datasets(spark, request.getfixturevalue(data))
+    found = fallback_stations(tables.register, tables.events, tile_stations, task_alarms)
+    assert_same_table(found, run_sql(sql_of(QUERIES["outage_fallback_station"]), tables.folder))
