@@ -1,6 +1,5 @@
 """Language identification by Bayes' rule over four kinds of evidence: text, declaration, address suffix and host."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
