@@ -49,6 +49,8 @@ def text_function(kernel: Callable[..., pa.Array], returns: str, chunk_bytes: in
 
 def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     """Consecutive slices of whole texts, each within ``chunk_bytes`` but for its last text."""
+    # Arrow would otherwise keep what earlier batches and tasks have freed for as long as the worker lives.
+    pa.default_memory_pool().release_unused()
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
     firsts = np.flatnonzero(changes((np.cumsum(sizes) - sizes) // chunk_bytes))
     return (slice(first, end) for first, end in pairwise([*firsts.tolist(), len(texts)]))
