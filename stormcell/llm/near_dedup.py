@@ -92,8 +92,10 @@ def _bucket_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _full_sets(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """``node``, ``sketch`` and ``shingles`` of the given nodes, each from the one row that stands for it."""
-    own = lookup_join(texts, nodes.select("digest", "id"), ["digest", "id"], "left_semi").dropDuplicates(["digest"])
-    return materialize(own.join(nodes, "digest").select("node", "sketch", similarity.shingles("text").alias("shingles")))
+    wanted = nodes.select(F.xxhash64("digest", "id").alias("key")).distinct()
+    own = lookup_join(texts.withColumn("key", F.xxhash64("digest", "id")), wanted, ["key"], "left_semi")
+    found = own.dropDuplicates(["digest"]).join(nodes, "digest")
+    return materialize(found.select("node", "sketch", similarity.shingles("text").alias("shingles")))
 
 
 def _hub_links(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
