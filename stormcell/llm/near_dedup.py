@@ -3,11 +3,13 @@
 No bucket is capped, and none is expanded into its pairs:
 
 1. Equal texts become one node.
-2. Each member of a bucket is compared with the bucket's hub alone. That joins most families of near copies,
-   however large, at a linear cost.
-3. Where a bucket still holds several classes, members that share too few shingles with other classes drop out.
-4. The rest are compared in tiles of bounded size, which return only the links that join classes. Members of a
-   bucket's largest class aren't compared with each other.
+2. Each bucket elects a hub, and the buckets of one hub merge into its star. Texts that share a bucket then share a
+   star, and a family of near copies that fills one bucket in every band is dealt with once.
+3. Each member of a star is compared with the hub alone, which joins most families at a linear cost.
+4. Where the other members are still in several classes, those that share too few shingles with other classes
+   drop out.
+5. The rest are compared in tiles of bounded size, which return only the links that join classes. Members of a
+   star's largest class aren't compared with each other.
 """
 
 from collections.abc import Sequence
@@ -70,11 +72,13 @@ def _classes(docs: DataFrame, similarity: Similarity, tile_shingles: int) -> Dat
     distinct = sketched.groupBy("digest").agg(F.min("id").alias("id"), F.first("sketch").alias("sketch"))
     nodes = with_serial(distinct).withColumnRenamed("serial", "node")
 
-    members = _bucket_members(nodes, similarity)
-    sets = _full_sets(texts, nodes.join(members, "node", "left_semi"), similarity)
-    hub_links = materialize(_hub_links(members, sets, similarity))
-    labels = materialize(with_components(sets.select("node"), hub_links).withColumnRenamed("component", "label"))
-    unsettled = _unsettled(members.join(labels, "node"), sets, similarity)
+    stars = _stars(nodes, similarity)
+    sets = _full_sets(texts, lookup_join(nodes, stars.select("node").distinct(), ["node"]), similarity)
+    spokes = stars.where(F.col("node") != F.col("hub"))
+    hub_links = materialize(_hub_links(spokes, sets, similarity))
+    labels = with_components(sets.select("node", "sketch.n_shingles"), hub_links)
+    members = materialize(spokes.join(labels.withColumnRenamed("component", "label"), "node"))
+    unsettled = _unsettled(members, sets, similarity)
     links = hub_links.unionByName(_tile_links(unsettled, sets, similarity, tile_shingles))
 
     candidate = F.struct(F.col("id").isNull().alias("unnamed"), "id", "digest").alias("candidate")
@@ -84,10 +88,16 @@ def _classes(docs: DataFrame, similarity: Similarity, tile_shingles: int) -> Dat
     return led.select("digest", "n_shingles", F.coalesce("leader", "candidate").alias("leader"))
 
 
-def _bucket_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """``bucket``, ``node`` and the bucket's ``count``, for the buckets that hold more than one text."""
+def _stars(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``node`` that shares a bucket, beside the ``hub`` of each such bucket, which may be itself.
+
+    A bucket's hub is the member that meets most others in all its buckets, and so is likely to be a family's centre.
+    """
     banded = nodes.select("node", F.explode(similarity.buckets(F.col("sketch.registers"))).alias("bucket"))
-    return materialize(lookup_join(banded, banded.groupBy("bucket").count().where(F.col("count") > 1), ["bucket"]))
+    shared = lookup_join(banded, banded.groupBy("bucket").count().where(F.col("count") > 1), ["bucket"])
+    members = materialize(shared.withColumn("company", F.sum("count").over(Window.partitionBy("node"))))
+    hubs = members.groupBy("bucket").agg(F.max(F.struct("company", "node"))["node"].alias("hub"))
+    return materialize(lookup_join(members, hubs, ["bucket"]).select("node", "hub").distinct())
 
 
 def _full_sets(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -98,51 +108,46 @@ def _full_sets(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
     return materialize(found.select("node", "sketch", similarity.shingles("text").alias("shingles")))
 
 
-def _hub_links(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The confirmed links to each bucket's hub: the member that meets most others in all its buckets."""
-    central = members.withColumn("company", F.sum("count").over(Window.partitionBy("node")))
-    hubs = central.groupBy("bucket").agg(F.max(F.struct("company", "node"))["node"].alias("neighbour"))
-    pairs = lookup_join(members, hubs, ["bucket"]).where(F.col("node") != F.col("neighbour"))
+def _hub_links(spokes: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The links to the hubs. Full sets are fetched only for the pairs whose sketches leave a link possible."""
 
     def with_both(pairs: DataFrame, column: str) -> DataFrame:
-        pairs = materialize(pairs.select("node", "neighbour").distinct())
-        of_hubs = sets.select("node", column).toDF("neighbour", "of_hub")
-        wanted = of_hubs.join(pairs.select("neighbour").distinct(), "neighbour")
-        return lookup_join(pairs.join(sets.select("node", column), "node"), wanted, ["neighbour"])
+        of_nodes = sets.select("node", column)
+        of_hubs = lookup_join(of_nodes.toDF("hub", "of_hub"), pairs.select("hub").distinct(), ["hub"])
+        return lookup_join(lookup_join(of_nodes, pairs, ["node"]), of_hubs, ["hub"])
 
-    likely = with_both(pairs, "sketch").where(similarity.may_link("sketch", "of_hub"))
-    return with_both(likely, "shingles").where(similarity.links("shingles", "of_hub")).select("node", "neighbour")
+    estimated = with_both(spokes, "sketch")
+    likely = materialize(estimated.where(similarity.may_link("sketch", "of_hub")).select("node", "hub"))
+    confirmed = with_both(likely, "shingles").where(similarity.links("shingles", "of_hub"))
+    return confirmed.select("node", F.col("hub").alias("neighbour"))
 
 
 def _unsettled(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that may still be linked to another class in their bucket, with their ``weight`` in a tile.
+    """The members that may still be linked to another class in their star, with their ``weight`` in a tile.
 
-    A link needs ``percent`` of a text's shingles in the other text. So texts that only share a passage, and can
-    fill a bucket without being alike, are ruled out by counting and never compared.
+    A member is out if it would miss the threshold even with the star's smallest set, were that to hold all its
+    shingles that any other class has. So texts that fill a bucket only by sharing a passage are never compared.
     """
-
-    def in_several_classes(rows: DataFrame, key: str) -> DataFrame:
-        mixed = rows.groupBy(key).agg((F.min("label") < F.max("label")).alias("mixed")).where("mixed")
-        return lookup_join(rows, mixed.select(key), [key], "left_semi")
-
-    members = materialize(in_several_classes(materialize(members), "bucket"))
-    shingles = sets.join(members.select("node", "label").distinct(), "node").select(
-        "node", "label", "sketch.n_shingles", F.explode("shingles").alias("shingle")
-    )
-    shared = in_several_classes(shingles, "shingle").groupBy("node", "n_shingles").count()
-    viable = shared.where(100 * F.col("count") >= similarity.percent * F.col("n_shingles"))
-    weights = viable.select("node", F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)).alias("weight"))
-    return materialize(members.join(weights, "node").select("bucket", "node", "label", "weight"))
+    mixed = (F.min("label") < F.max("label")).alias("mixed")
+    open_stars = members.groupBy("hub").agg(mixed, F.min("n_shingles").alias("smallest")).where("mixed")
+    members = lookup_join(members, open_stars.drop("mixed"), ["hub"])
+    labelled = lookup_join(sets, members.select("node", "label").distinct(), ["node"])
+    shingles = labelled.select("node", "label", F.explode("shingles").alias("shingle"))
+    common = shingles.groupBy("shingle").agg(mixed).where("mixed").select("shingle")
+    shared = lookup_join(shingles, common, ["shingle"], "left_semi").groupBy("node").count()
+    viable = similarity.reaches(F.col("count"), F.col("n_shingles") + F.col("smallest"))
+    weight = F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)).alias("weight")
+    return materialize(members.join(shared, "node").where(viable).select("hub", "node", "label", weight))
 
 
 def _tile_links(members: DataFrame, sets: DataFrame, similarity: Similarity, tile_shingles: int) -> DataFrame:
-    """The links between the classes of each bucket.
+    """The links between the classes of each star.
 
-    Members outside the bucket's largest class, the strays, are dealt into its first parts and that class into the
+    Members outside the star's largest class, the strays, are dealt into its first parts and that class into the
     remaining ones. A tile sets one part of strays against itself or against one later part.
     """
-    classes = members.groupBy("bucket", "label").agg(F.sum("weight").alias("weight"))
-    layouts = classes.groupBy("bucket").agg(
+    classes = members.groupBy("hub", "label").agg(F.sum("weight").alias("weight"))
+    layouts = classes.groupBy("hub").agg(
         F.max(F.struct("weight", "label"))["label"].alias("largest"),
         F.ceil((F.sum("weight") - F.max("weight")) / tile_shingles).alias("stray_parts"),
         F.ceil(F.max("weight") / tile_shingles).alias("main_parts"),
@@ -150,13 +155,12 @@ def _tile_links(members: DataFrame, sets: DataFrame, similarity: Similarity, til
     strays, mains, part, other = (F.col(name) for name in ("stray_parts", "main_parts", "part", "other"))
     is_stray, draw = F.col("label") != F.col("largest"), F.xxhash64("node")
     dealt = (
-        lookup_join(members, layouts.where(strays > 0), ["bucket"])
-        .join(sets, "node")
+        lookup_join(sets, lookup_join(members, layouts.where(strays > 0), ["hub"]), ["node"])
         .withColumn("part", F.when(is_stray, F.pmod(draw, strays)).otherwise(strays + F.pmod(draw, mains)))
         .withColumn("other", F.explode(F.sequence(F.lit(0), strays - 1 + F.when(is_stray, mains).otherwise(0))))
     )
     member = F.struct("label", "sketch", "shingles", (part <= other).alias("left"), (part >= other).alias("right"))
-    tile = ["bucket", "low", "high"]
-    placed = dealt.select("bucket", F.least(part, other), F.greatest(part, other), member).toDF(*tile, "member")
+    tile = ["hub", "low", "high"]
+    placed = dealt.select("hub", F.least(part, other), F.greatest(part, other), member).toDF(*tile, "member")
     tiles = spread(placed, *tile).groupBy(*tile).agg(F.collect_list("member").alias("members"))
-    return tiles.select(F.inline(similarity.links_within("bucket", "members"))).distinct()
+    return tiles.select(F.inline(similarity.links_within("members"))).distinct()

@@ -12,7 +12,6 @@ from stormcell.llm.ragged import Ragged, changes
 from stormcell.llm.set_sketch import REGISTER, estimate_jaccard, sketch
 from stormcell.llm.text import run_hashes, struct_of, text_function, word_hashes
 
-_BAND_BITS = 10
 _STANDARD_ERRORS = 6
 
 
@@ -30,8 +29,8 @@ class Similarity:
     miss_chance: float = 1e-5
 
     def __post_init__(self) -> None:
-        if not (0 < self.percent <= 100 and 0 < self.registers <= 1 << _BAND_BITS and self.shingle_words > 0):
-            raise ValueError(f"need 1 to 100 percent, 1 to {1 << _BAND_BITS} registers and at least one word")
+        if not (0 < self.percent <= 100 and self.registers > 0 and self.shingle_words > 0):
+            raise ValueError("need 1 to 100 percent, and at least one register and one word")
 
     @property
     def band_length(self) -> int:
@@ -46,6 +45,10 @@ class Similarity:
         threshold = self.percent / 100
         return threshold - _STANDARD_ERRORS * math.sqrt(max(threshold * (1 - threshold), 0.1) / self.registers)
 
+    def reaches(self, common: Column | np.ndarray, summed_sizes: Column | np.ndarray) -> Column | np.ndarray:
+        """Whether two sets with so many shingles in ``common`` reach the threshold, in exact arithmetic."""
+        return 100 * common >= self.percent * (summed_sizes - common)
+
     def shingles(self, text: Column | str) -> Column:
         """A text's set, as the sorted 64-bit hashes of its distinct shingles."""
         return text_function(lambda texts: self._sets(texts).to_lists(), "array<long>")(text)
@@ -62,11 +65,11 @@ class Similarity:
         return text_function(summarise, "n_shingles long, registers binary", chunk_bytes=1 << 19)(text)
 
     def buckets(self, registers: Column) -> Column:
-        """One key for each band: a hash of its register values, with the band's number in the lowest bits."""
+        """One key for each band: a hash of its number and its register values."""
         width = self.band_length * REGISTER.itemsize
 
         def bucket(band: Column) -> Column:
-            return F.shiftleft(F.xxhash64(registers.substr(band * width + 1, F.lit(width))), _BAND_BITS) + band
+            return F.xxhash64(band, registers.substr(band * width + 1, F.lit(width)))
 
         return F.transform(F.sequence(F.lit(0), F.lit(self.registers // self.band_length - 1)), bucket)
 
@@ -83,46 +86,38 @@ class Similarity:
     def links(self, one: Column | str, other: Column | str) -> Column:
         """Whether two full, non-empty sets reach the threshold."""
         common = F.size(F.array_intersect(one, other)).cast("long")
-        return self._reaches(common, F.size(one).cast("long") + F.size(other))
+        return self.reaches(common, F.size(one).cast("long") + F.size(other))
 
-    def links_within(self, bucket: Column | str, members: Column | str) -> Column:
+    def links_within(self, members: Column | str) -> Column:
         """Enough links (``node``, ``neighbour``) between the members' classes to join all that are linked.
 
         A member has a ``label`` (its class), a ``sketch``, its ``shingles`` and the flags ``left`` and ``right``.
-        Left ones are compared with right ones, but only if ``bucket`` is the first that the two share.
+        Left ones are compared with the right ones that links haven't joined them to yet.
         """
 
         @F.arrow_udf("array<struct<node: long, neighbour: long>>")
-        def spanning(buckets: pa.Array, tiles: pa.Array) -> pa.Array:
-            bands, length = buckets.to_numpy() & (1 << _BAND_BITS) - 1, self.band_length
-            links = [self._spanning_links(tile.values, band, length) for band, tile in zip(bands, tiles)]
+        def spanning(tiles: pa.Array) -> pa.Array:
+            links = [self._spanning_links(tile.values) for tile in tiles]
             return pa.array(links, pa.list_(pa.struct({"node": pa.int64(), "neighbour": pa.int64()})))
 
-        return spanning(bucket, members)
+        return spanning(members)
 
-    def _spanning_links(self, members: pa.StructArray, band: int, band_length: int) -> list[tuple[int, int]]:
+    def _spanning_links(self, members: pa.StructArray) -> list[tuple[int, int]]:
         labels, registers = members.field("label").to_numpy().copy(), self._registers(members.field("sketch"))
         left, right = (members.field(side).to_numpy(zero_copy_only=False) for side in ("left", "right"))
         sets = Ragged.of_lists(members.field("shingles"))
-        firsts = (np.arange(len(labels))[:, None] * self.registers + np.arange(band) * band_length).ravel()
-        earlier_bands = run_hashes(registers.ravel().astype(np.uint64), firsts, firsts + band_length)
-        earlier_bands, sizes, links = earlier_bands.reshape(len(labels), band), sets.lengths, []
+        sizes, links = sets.lengths, []
         for one in np.flatnonzero(left):
             right[one] = False
             others = np.flatnonzero(right & (labels != labels[one]))
-            others = others[(earlier_bands[others] != earlier_bands[one]).all(axis=1)]
-            if len(others):
-                estimates = estimate_jaccard(registers[one], registers[others], sizes[one], sizes[others])
-                others = others[estimates >= self.least_estimate]
-                linked = others[self._reaches(_overlaps(sets.row(one), sets.take(others)), sizes[one] + sizes[others])]
-                for label in set(labels[linked].tolist()):
-                    links.append((int(labels[one]), label))
-                    labels[labels == label] = labels[one]
+            estimates = estimate_jaccard(registers[one], registers[others], sizes[one], sizes[others])
+            others = others[estimates >= self.least_estimate]
+            linked = others[self.reaches(_overlaps(sets.row(one), sets.take(others)), sizes[one] + sizes[others])]
+            for label in set(labels[linked].tolist()):
+                links.append((int(labels[one]), label))
+                labels[labels == label] = labels[one]
         return links
 
-    def _reaches(self, common, summed_sizes):
-        return 100 * common >= self.percent * (summed_sizes - common)
-
     def _registers(self, sketches: pa.StructArray) -> np.ndarray:
         return Ragged.of_bytes(sketches.field("registers")).values.view(REGISTER).reshape(-1, self.registers)
 
