@@ -22,7 +22,7 @@ from stormcell.llm.similarity import Similarity
 from stormcell.llm.text import WORD, text_digest, text_or_empty
 from stormcell.scaling.components import with_components
 from stormcell.scaling.joins import lookup_join, spread
-from stormcell.storage import materialize
+from stormcell.storage import materialize, materialize_result
 
 # In a tile, a member weighs at least as much as a set of this size, which bounds the number of members.
 _LEAST_WEIGHT = 512
@@ -60,13 +60,18 @@ def drop_near_duplicates(
     classes = _classes(docs, similarity, tile_shingles).where(F.col("digest") == F.col("leader.digest"))
     leaders = classes.select("digest", F.xxhash64("leader.id").alias("id_hash"), F.lit(True).alias("leads"))
     rows = packed(docs, digest=text_digest("text"), id_hash=F.xxhash64("doc_id"))
-    repeat = F.row_number().over(Window.partitionBy(*key).orderBy(F.xxhash64(F.to_json("row"))))
+    other_columns = F.xxhash64(F.to_json(F.col("row").dropFields("text")))
+    repeat = F.row_number().over(Window.partitionBy(*key).orderBy(other_columns))
     once = rows.withColumn("repeat", repeat).where(F.col("repeat") == 1)
     return unpacked(once.join(leaders, key, "left").where(F.col("leads") | ~text_or_empty("row.text").rlike(WORD)))
 
 
 def _classes(docs: DataFrame, similarity: Similarity, tile_shingles: int) -> DataFrame:
     """For each distinct text with words: ``digest``, ``n_shingles`` and the ``leader`` (id, digest) of its class."""
+    return materialize_result(docs.sparkSession, lambda: _find_classes(docs, similarity, tile_shingles))
+
+
+def _find_classes(docs: DataFrame, similarity: Similarity, tile_shingles: int) -> DataFrame:
     texts = docs.select(F.col("doc_id").alias("id"), text_digest("text").alias("digest"), "text")
     sketched = texts.where(F.col("text").rlike(WORD)).select("digest", "id", similarity.sketch("text").alias("sketch"))
     distinct = sketched.groupBy("digest").agg(F.min("id").alias("id"), F.first("sketch").alias("sketch"))
