@@ -29,10 +29,10 @@ def _components(edges: DataFrame, task_edges: int) -> DataFrame:
     Slices are ranges of node numbers, so a graph that is numbered by position falls apart along few seams.
     The greatest node never names a component, so every level has fewer nodes than the one before.
     """
-    slices = max(1, math.ceil(edges.count() / task_edges))
+    slices = math.ceil(edges.count() / task_edges)
+    if slices <= 1:
+        return _solve_slices(edges.coalesce(1))
     local = _solve_slices(edges.repartitionByRange(slices, "node", "neighbour"))
-    if slices == 1:
-        return local
 
     # A node has one row for each slice that touches it, so this window is as small as the slices are few.
     local = materialize(local.withColumn("least", F.min("component").over(Window.partitionBy("node"))).distinct())
