@@ -97,7 +97,7 @@ class FeatureValues:
                 rest=found.where(places < 0).to_lists(),
             )
 
-        return text_function(sum_up, "value long, known long, size long, rest array<long>")(text)
+        return text_function(sum_up, "value long, known long, size long, rest array<long>", chunk_bytes=1 << 18)(text)
 
     def completed(self, rows: DataFrame, sums: str) -> DataFrame:
         """For stored rows with a ``serial`` and a column of ``head_sums``, that column over all features."""

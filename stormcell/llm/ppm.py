@@ -28,7 +28,7 @@ _UNIT = 2.0**-32
 def score_documents(
     docs: DataFrame,
     training: Column,
-    order: int = 4,
+    order: int = 6,
     smoothing: float = 0.1,
     keep: Sequence[str] = ("doc_id",),
     head_size: int = 1 << 20,

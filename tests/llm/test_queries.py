@@ -74,10 +74,11 @@ def test_the_resample_keeps_good_documents_outside_its_target_and_few_bad_ones(s
     assert mean(kept[number] for number, row in labels.items() if not row["quality"]) < 0.3
 
 
-def test_held_out_prose_codes_in_well_under_half_its_bytes(spark, sample_data, table):
+def test_the_byte_model_beats_the_unigram_model_on_held_out_documents(spark, sample_data, table):
     rows, documents = queries.language_model_scores(spark, sample_data).collect(), table("documents")
     assert {row.doc_id: row.held_out for row in rows} == {n: zlib.crc32(str(n).encode()) % 10 == 0 for n in documents}
     assert {row.train_tokens for row in rows} == {sum(row.n_tokens for row in rows if not row.held_out)}
+    assert sum(row.score - row.base_score for row in rows if row.held_out) > 0
     assert mean(row.bits_per_byte for row in rows if row.held_out) < 3
 
 
