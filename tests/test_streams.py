@@ -9,6 +9,7 @@ from datetime import UTC, datetime
 from itertools import count
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -295,6 +296,12 @@ def test_hours_behind_the_watermark_leave_the_state(spark, tmp_path, topic, sche
     assert query.lastProgress.stateOperators[0].numRowsTotal == 1
 
 
+def test_the_written_view_is_in_the_order_of_its_hours(feed):
+    view = feed(rollups.start_rollup_view, [body("1", feb(1 + hour * 7 % 20, hour)) for hour in range(20)])
+    hours = [hour for file in sorted(view.inputFiles()) for hour in pq.read_table(file)["janela_inicio"].to_pylist()]
+    assert len(hours) == 20 and hours == sorted(hours)
+
+
 def test_a_clock_from_before_1970_counts_until_there_is_a_watermark(feed):
     reset = datetime(1969, 12, 31, 21)
     for times in ([reset, feb(1)], [reset]):
