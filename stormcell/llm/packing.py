@@ -13,6 +13,9 @@ from stormcell.llm.text import struct_of, text_function, text_or_empty
 from stormcell.llm.tokenizing import Encoder
 from stormcell.scaling.joins import lookup_join
 
+# Long documents gather on parts of the curve, so its ranges are balanced by tokens, in units of this many.
+_LOAD_TOKENS = 512
+
 
 def pack_documents(
     docs: DataFrame, encoder: Encoder, end_id: int, sequence_length: int = 2048, dimensions: int = 6
@@ -36,9 +39,9 @@ def pack_documents(
     digest = F.xxhash64(text_or_empty("text")).alias("digest")
     encoded = docs.select("doc_id", digest, tokens(F.make_valid_utf8("text")).alias("tokens"))
     stored = with_serial(encoded.select("doc_id", "digest", "tokens.*"))
-    along_curve = with_total_before(
-        _with_copy_numbers(stored), "first", F.col("doc_tokens"), ["copy", "curve_key", "doc_id", "digest"]
-    )
+    order, length = ["copy", "curve_key", "doc_id", "digest"], F.col("doc_tokens")
+    load = F.ceil(length / _LOAD_TOKENS).cast("int")
+    along_curve = with_total_before(_with_copy_numbers(stored), "first", length, order, load=load)
     return _pieces(along_curve, sequence_length, encoder.dtype)
 
 

@@ -13,12 +13,16 @@ class KeyRanges:
     """A frame's sort order, cut into one range for each shuffle partition.
 
     Only the key and value columns are read to find the ranges, and two keys for each range leave the executors.
-    The frame is read again later, so it must give the same rows each time. Nulls sort first.
+    The frame is read again later, so it must give the same rows each time. Nulls sort first. The ranges hold equal
+    numbers of rows, or with a ``load``, a small positive integer for each row, equal sums of that.
     """
 
-    def __init__(self, frame: DataFrame, order: Sequence[str], value: Column, group: Sequence[str] = ()):
+    def __init__(
+        self, frame: DataFrame, order: Sequence[str], value: Column, group: Sequence[str] = (), load: Column | int = 1
+    ):
         self.key = F.struct(*group, *order)
-        keys = frame.select(*group, *order, value.alias("_value"))
+        weighted = F.array_append(F.array_repeat(F.lit(0).cast("long"), load - 1), value.cast("long"))
+        keys = frame.select(*group, *order, F.explode(weighted).alias("_value"))
         ranges = (
             keys.repartitionByRange(shuffle_partitions(frame.sparkSession), *group, *order)
             .groupBy(F.spark_partition_id().alias("_range"), *group)
@@ -47,14 +51,14 @@ class KeyRanges:
 
 
 def with_total_before(
-    frame: DataFrame, name: str, value: Column, order: Sequence[str], group: Sequence[str] = ()
+    frame: DataFrame, name: str, value: Column, order: Sequence[str], group: Sequence[str] = (), load: Column | int = 1
 ) -> DataFrame:
     """Add the sum of an integer ``value`` over the earlier rows of each row's group, in one shuffle of the rows.
 
     Each task sums one range of the order, starting from what the ranges before it hold of its first group.
     A group that holds most of the rows therefore spans most of the tasks.
     """
-    ranges, own = KeyRanges(frame, order, value, group), F.col("_range")
+    ranges, own = KeyRanges(frame, order, value, group, load), F.col("_range")
     continues = F.lit(True)
     for column in group:
         continues &= F.get(ranges.firsts, own)[column].eqNullSafe(F.col(column))
