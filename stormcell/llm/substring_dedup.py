@@ -121,15 +121,16 @@ def _units(docs: pa.RecordBatch, units: Units) -> pa.RecordBatch:
     def code_points(position: np.ndarray) -> np.ndarray:
         return (position - np.searchsorted(continuations, position) - text_starts[doc]).astype(np.int32)
 
-    start = code_points(words.values[first])
+    start, is_line = code_points(words.values[first]), np.arange(len(first)) < lines.shape[1]
     return pa.record_batch(
         {
             "high": run_hashes(hashes, first, end, GOLDEN).view(np.int64),
-            "low": run_hashes(hashes, first, end, SCRAMBLE_1).view(np.int64),
+            # A line mustn't pass for a repeat of a run that has just its words.
+            "low": run_hashes(hashes, first, end, SCRAMBLE_1).view(np.int64) ^ is_line,
             "rank": docs["rank"].take(doc),
             "text_hash": docs["text_hash"].take(doc),
             # Runs overlap, so within one document none of them counts as later than another.
-            "turn": start * (np.arange(len(first)) < lines.shape[1]),
+            "turn": start * is_line,
             "start": start,
             "end": code_points(np.minimum(np.append(words.values, len(raw.values))[end], raw.offsets[doc + 1])),
         }

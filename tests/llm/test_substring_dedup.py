@@ -36,6 +36,12 @@ def test_lines_go_as_by_brute_force_and_the_spans_point_into_the_original(spark)
         assert row.text == "".join(char for place, char in enumerate(text) if place not in gone)
 
 
+@pytest.mark.parametrize("units", [Units(), Units(edge_words=0)])
+def test_a_line_of_any_length_is_no_repeat_of_itself(spark, units):
+    texts = ["\n".join(prose((words, line), words) for line in range(30)) for words in range(30, 70)]
+    assert cleaned_texts(documents(spark, texts), units) == texts
+
+
 def test_a_passage_inside_a_line_stays_only_in_its_first_document(spark):
     passages = [[f"p{number}w{place}" for place in range(50 + 3 * number)] for number in range(15)]
     hosts = [(prose(("before", n), 30 + n), " ".join(passages[n % 15]), prose(("after", n), 40)) for n in range(60)]
