@@ -1,7 +1,17 @@
-"""Removing repeated lines, paragraphs and long passages from a corpus, keeping the earliest of each."""
+"""Removing repeated lines, paragraphs and long passages from a corpus, keeping the earliest of each.
 
-from collections.abc import Iterator
+Lines are grouped by their digests. Passages are found exactly too, but without shuffling a digest for every word:
+
+1. Each window of words chooses a shorter run in it by content (winnowing). Equal windows choose equal runs, and so
+   do most neighbours, so only about one word in eight starts such an anchor.
+2. Anchors are grouped by digest. Each carries a hash of its setting: itself and the words on both sides that a window
+   around it can reach. Where the settings of a group agree, all but the earliest are cut.
+3. Where they differ, a passage ends nearby. Only there is every window hashed, and grouped like the lines.
+"""
+
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -11,12 +21,19 @@ from pyspark.sql import functions as F
 
 from stormcell.llm.ragged import Ragged, changes
 from stormcell.llm.rows import packed, unpacked
-from stormcell.llm.text import GOLDEN, SCRAMBLE_1, WORD, chunks, run_hashes, span_hashes, text_function, word_spans
+from stormcell.llm.text import SCRAMBLE_1, WORD, chunks, run_hashes, span_hashes, text_function, word_hashes, word_spans
 from stormcell.scaling.joins import lookup_join
+from stormcell.storage import materialize_result
 
 _LAST_RANK = (1 << 63) - 1
-_OCCURRENCE = ("rank", "text_hash", "turn")
-_UNIT_SCHEMA = "high long, low long, rank long, text_hash long, turn int, start int, end int, beaten boolean"
+# A span of a document's words travels as one number: its start times this, plus its end.
+_SPAN_BASE = 1 << 32
+_DOCUMENT = ("rank", "text_hash")
+_OCCURRENCE = (*_DOCUMENT, "turn")
+_UNIT_SCHEMA = (
+    "high long, low long, setting long, rank long, text_hash long, turn int, start int, end int, "
+    "beaten boolean, varied boolean, competes boolean"
+)
 _CLEANED_SCHEMA = "text string, removed array<struct<start: int, end: int>>"
 
 
@@ -25,10 +42,9 @@ class Units:
     """What is compared. Units are equal if their words are, whatever their case and the white space between them.
 
     Lines, or with ``paragraphs`` the blocks between blank lines, are units if they have ``min_words``; shorter ones
-    repeat by chance. A passage that is pasted into the middle of a line would escape them, so runs of words are
-    units too. Their starts are chosen by content (winnowing), such that each passage of ``passage_words`` is
-    covered by runs that are the same wherever it stands, but for at most ``edge_words`` at either end.
-    ``passage_words=None`` turns the runs off.
+    repeat by chance. A passage that is pasted into the middle of a line would escape them, so every window of
+    ``passage_words`` is a unit too, unless that is None. An anchor is ``edge_words`` shorter than a window, which
+    trades the number of anchors against the windows hashed at a passage's ends, and doesn't change the result.
     """
 
     paragraphs: bool = False
@@ -64,77 +80,120 @@ def _cleaned(docs: DataFrame, units: Units, rank: Column | str) -> DataFrame:
     rows = packed(docs, rank=rank).withColumns(
         {"rank": F.coalesce(F.col("rank").cast("long"), F.lit(_LAST_RANK)), "text_hash": F.xxhash64("row.text")}
     )
-    text = F.make_valid_utf8("row.text")
-
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_occurrences(batch, units) for batch in batches if batch.num_rows)
-
-    found = rows.select("rank", "text_hash", text.alias("text")).mapInArrow(find, _UNIT_SCHEMA)
-    spans = _later(found).groupBy("rank", "text_hash").agg(F.collect_set(_span_number()).alias("spans"))
     # Marked so that a later filter doesn't make Spark cut each text a second time.
     cut = text_function(_without_spans, _CLEANED_SCHEMA).asNondeterministic()
-    cleaned = cut(F.when(F.col("spans").isNotNull(), text), "spans")
+    cleaned = cut(F.when(F.array_size("spans") > 0, F.make_valid_utf8("row.text")), "spans")
     results = {
         "text": F.coalesce("cleaned.text", "row.text"),
         "removed": F.col("cleaned.removed"),
         "removed_chars": F.aggregate("cleaned.removed", F.lit(0), lambda total, span: total + span.end - span.start),
     }
-    return lookup_join(rows, spans, ["rank", "text_hash"], "left").withColumn("cleaned", cleaned).withColumns(results)
+    return _with_spans(rows, units).withColumn("cleaned", cleaned).withColumns(results)
+
+
+def _with_spans(rows: DataFrame, units: Units) -> DataFrame:
+    """Add the ``spans`` to cut. Only documents in which a passage ends are read and joined a second time."""
+    text = F.make_valid_utf8("row.text").alias("text")
+    marks = _repeats(rows.select(*_DOCUMENT, text), _lines_and_anchors, units)
+    marked = materialize_result(rows.sparkSession, lambda: lookup_join(rows, marks, _DOCUMENT, "left"))
 
+    doubtful = marked.where("in_doubt")
+    edges = _repeats(doubtful.select(*_DOCUMENT, "doubts", text), _windows_in_doubt, units)
+    resolved = lookup_join(doubtful, edges.select(*_DOCUMENT, F.col("spans").alias("edges")), _DOCUMENT, "left")
+    completed = resolved.select("row", F.coalesce(F.concat("spans", "edges"), "spans").alias("spans"))
+    return marked.where(~F.col("in_doubt").eqNullSafe(True)).select("row", "spans").union(completed)
 
-def _later(found: DataFrame) -> DataFrame:
-    """The occurrences that aren't the earliest of their digest.
 
-    Only the earliest of each batch compete. Those already beaten there are spread by their documents, so a line
-    that a third of the corpus shares brings one document for each batch to its task.
+def _repeats(texts: DataFrame, find: Callable[[pa.RecordBatch, Units], pa.RecordBatch], units: Units) -> DataFrame:
+    """For each document, the ``spans`` that an earlier one has, and the ``doubts``: settings whose groups disagree.
+
+    Only one occurrence from each batch competes for a digest. The others are settled there and spread by their
+    documents, so a line that a third of the corpus shares brings one document for each batch to its task.
     """
-    spread = F.when(F.col("beaten"), F.hash("rank", "text_hash"))
-    place = F.rank().over(Window.partitionBy("high", "low", spread).orderBy(*_OCCURRENCE))
-    return found.withColumn("place", place).where(F.col("beaten") | (F.col("place") > 1))
 
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            yield _compared_in_batch(pa.concat_batches([find(batch[part], units) for part in chunks(batch["text"])]))
+
+    found = texts.mapInArrow(look, _UNIT_SCHEMA).withColumn("spread", F.when(~F.col("competes"), F.hash(*_DOCUMENT)))
+    in_order = Window.partitionBy("high", "low", "spread").orderBy(*_OCCURRENCE)
+    group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    varied = F.max("varied").over(group) | (F.min("setting").over(group) < F.max("setting").over(group))
+    judged = found.withColumns({"place": F.rank().over(in_order), "varied": varied})
+
+    repeated = F.col("beaten") | ((F.col("place") > 1) & ~F.col("varied"))
+    span = F.col("start").cast("long") * _SPAN_BASE + F.col("end")
+    return (
+        judged.where(repeated | F.col("varied"))
+        .groupBy(*_DOCUMENT)
+        .agg(
+            F.collect_set(F.when(repeated, span)).alias("spans"),
+            F.collect_set(F.when(~repeated, span)).alias("doubts"),
+            F.max(~repeated).alias("in_doubt"),
+        )
+    )
 
-def _span_number() -> Column:
-    return F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")
 
+def _compared_in_batch(found: pa.RecordBatch) -> pa.RecordBatch:
+    """A batch's distinct units, with what the batch alone tells of them.
 
-def _occurrences(batch: pa.RecordBatch, units: Units) -> pa.RecordBatch:
-    """The units of a batch, each marked ``beaten`` if the batch holds an earlier one with the same digest."""
-    found = pa.concat_batches([_units(batch[part], units) for part in chunks(batch["text"])])
-    found = found.sort_by([(name, "ascending") for name in ("high", "low", *_OCCURRENCE)])
-    new_digest = changes(found["high"].to_numpy(), found["low"].to_numpy())
-    occurrence = np.cumsum(new_digest | changes(*(found[name].to_numpy() for name in _OCCURRENCE)))
-    return found.append_column("beaten", pa.array(occurrence > np.maximum.accumulate(occurrence * new_digest)))
+    A unit is ``beaten`` by an earlier one with its digest and setting, and ``varied`` if its digest has several
+    settings. The earliest of a digest's first setting ``competes`` with the other batches.
+    """
+    found = found.sort_by([(name, "ascending") for name in found.schema.names])
+
+    def new(*names: str) -> np.ndarray:
+        return changes(*(found[name].to_numpy() for name in names))
+
+    new_digest = new("high", "low")
+    new_setting = new_digest | new("setting")
+    new_occurrence = new_setting | new(*_OCCURRENCE)
+    digest, occurrence = np.cumsum(new_digest), np.cumsum(new_occurrence)
+    flags = {
+        "beaten": occurrence > np.maximum.accumulate(occurrence * new_setting),
+        "varied": np.bincount(digest[new_setting])[digest] > 1,
+        "competes": occurrence == np.maximum.accumulate(occurrence * new_digest),
+    }
+    return pa.record_batch(dict(zip(found.schema.names, found.columns)) | flags).filter(new_occurrence | new("start"))
 
 
-def _units(docs: pa.RecordBatch, units: Units) -> pa.RecordBatch:
-    """Each unit's 128-bit digest, its document and its span. Arrow's lower case keeps the number of code points."""
+def _lines_and_anchors(docs: pa.RecordBatch, units: Units) -> pa.RecordBatch:
+    """An anchor's digest is ``high`` alone: if two collide, their settings differ and their windows decide."""
     raw = Ragged.of_bytes(pc.utf8_lower(docs["text"]))
-    words, word_ends = word_spans(raw)
-    hashes = span_hashes(raw.values, words.values, word_ends)
-    lines, runs = _lines(raw, words, units), _runs(words.holding(hashes), units)
-    first, end = np.concatenate([lines, runs], axis=1)
-    doc = np.searchsorted(words.offsets, first, side="right") - 1
+    starts, ends = word_spans(raw)
+    words = starts.holding(span_hashes(raw.values, starts.values, ends))
+    lines = _described(docs, words, *_lines(raw, starts, units))
+    found = [lines | {"turn": lines["start"]}]
+    if units.passage_words and words.lengths.max() >= units.passage_words:
+        first, end, digests = _anchors(words, units)
+        settings = _described(docs, words, first, end)
+        found.append(settings | {"high": digests, "low": np.zeros_like(digests), "setting": settings["low"]})
+    return pa.concat_batches(map(pa.record_batch, found))
 
-    continuations = np.flatnonzero(raw.values >> 6 == 0b10)
-    text_starts = raw.starts - np.searchsorted(continuations, raw.starts)
-
-    def code_points(position: np.ndarray) -> np.ndarray:
-        return (position - np.searchsorted(continuations, position) - text_starts[doc]).astype(np.int32)
-
-    start, is_line = code_points(words.values[first]), np.arange(len(first)) < lines.shape[1]
-    return pa.record_batch(
-        {
-            "high": run_hashes(hashes, first, end, GOLDEN).view(np.int64),
-            # A line mustn't pass for a repeat of a run that has just its words.
-            "low": run_hashes(hashes, first, end, SCRAMBLE_1).view(np.int64) ^ is_line,
-            "rank": docs["rank"].take(doc),
-            "text_hash": docs["text_hash"].take(doc),
-            # Runs overlap, so within one document none of them counts as later than another.
-            "turn": start * is_line,
-            "start": start,
-            "end": code_points(np.minimum(np.append(words.values, len(raw.values))[end], raw.offsets[doc + 1])),
-        }
-    )
+
+def _windows_in_doubt(docs: pa.RecordBatch, units: Units) -> pa.RecordBatch:
+    words, doubts = word_hashes(pc.utf8_lower(docs["text"])), Ragged.of_lists(docs["doubts"])
+    start, end = np.divmod(doubts.values, _SPAN_BASE)
+    first = np.sort(Ragged.of_ranges(words.starts[doubts.owners] + start, end - start - units.passage_words + 1).values)
+    first = first[changes(first)]
+    return pa.record_batch(_described(docs, words, first, first + units.passage_words))
+
+
+def _described(docs: pa.RecordBatch, words: Ragged, first: np.ndarray, end: np.ndarray) -> dict:
+    """For runs of word hashes: their 128-bit digests, their documents and the numbers of their words there.
+
+    Windows overlap, so they all have the same ``turn``: within one document, none is later than another.
+    """
+    doc = np.searchsorted(words.offsets, first, side="right") - 1
+    return {
+        "high": run_hashes(words.values, first, end).view(np.int64),
+        "low": run_hashes(words.values, first, end, SCRAMBLE_1).view(np.int64),
+        "setting": np.zeros(len(doc), np.int64),
+        **{name: docs[name].take(doc) for name in _DOCUMENT},
+        "turn": np.zeros(len(doc), np.int32),
+        "start": (first - words.starts[doc]).astype(np.int32),
+        "end": (end - words.starts[doc]).astype(np.int32),
+    }
 
 
 def _lines(raw: Ragged, words: Ragged, units: Units) -> np.ndarray:
@@ -144,31 +203,41 @@ def _lines(raw: Ragged, words: Ragged, units: Units) -> np.ndarray:
     return np.stack([cuts[:-1], cuts[1:]])[:, np.diff(cuts) >= units.min_words]
 
 
-def _runs(words: Ragged, units: Units) -> np.ndarray:
-    """Likewise for runs: of those that fit into each window of ``passage_words``, the one with the least hash."""
-    if not units.passage_words or words.lengths.max() < units.passage_words:
-        return np.empty((2, 0), np.int64)
+def _anchors(words: Ragged, units: Units) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of the runs that fit into each window, the one with the least hash: its setting's bounds, and that hash."""
     length = units.passage_words - units.edge_words
     starts = np.arange(len(words.values) - length + 1)
-    least = run_hashes(words.values, starts, starts + length).view(np.int64) << 32 | starts
+    digests = run_hashes(words.values, starts, starts + length).view(np.int64)
+    least = digests << 32 | starts
     for _ in range(units.edge_words):
         least = np.minimum(least[:-1], least[1:])
     windows = Ragged.of_ranges(words.starts, np.maximum(words.lengths - units.passage_words + 1, 0))
-    chosen = least[windows.values] & 0xFFFFFFFF
-    chosen = chosen[changes(chosen)]
-    return np.stack([chosen, chosen + length])
+    choices = windows.holding(least[windows.values] & 0xFFFFFFFF)
+    chosen = choices.where(changes(choices.values))
+    first = np.maximum(chosen.values - units.edge_words, words.offsets[chosen.owners])
+    end = np.minimum(chosen.values + units.passage_words, words.offsets[chosen.owners + 1])
+    return first, end, digests[chosen.values]
 
 
 def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    """Merge each text's overlapping spans and cut them out."""
-    numbers, cleaned = Ragged.of_lists(spans), []
-    for row, text in enumerate(texts.to_pylist()):
-        removed, kept, reached = [], [], 0
-        for start, end in (divmod(number, 1 << 32) for number in sorted(numbers.row(row).tolist())):
-            if start > reached or not removed:
-                kept.append(text[reached:start])
-                removed.append({"start": start})
-            removed[-1]["end"] = reached = max(reached, end)
-        cleaned.append({"text": text and "".join(kept) + text[reached:], "removed": removed})
+    """Cut spans of words out of each text, and tell where they stood. A text without spans comes back as null."""
+    raw, numbers = Ragged.of_bytes(texts), Ragged.of_lists(spans)
+    words, cleaned = word_spans(raw)[0], [(None, [])] * len(texts)
+    for row in np.flatnonzero(numbers.lengths):
+        cuts = np.append(words.row(row), raw.offsets[row + 1])[_merged_bounds(numbers.row(row))] - raw.offsets[row]
+        parts = [part.tobytes().decode() for part in np.split(raw.row(row), cuts)]
+        places = list(accumulate(map(len, parts)))
+        cleaned[row] = ("".join(parts[::2]), list(zip(places[::2], places[1::2])))
     span = pa.struct({"start": pa.int32(), "end": pa.int32()})
     return pa.array(cleaned, pa.struct({"text": pa.string(), "removed": pa.list_(span)}))
+
+
+def _merged_bounds(spans: np.ndarray) -> list[int]:
+    """In turn, the start and the end of each stretch that the spans cover."""
+    bounds = []
+    for start, end in (divmod(span, _SPAN_BASE) for span in sorted(spans.tolist())):
+        if bounds and start <= bounds[-1]:
+            bounds[-1] = max(bounds[-1], end)
+        else:
+            bounds += [start, end]
+    return bounds

@@ -42,6 +42,25 @@ def edited(text: str, changes: int, seed: object) -> str:
     return " ".join(words)
 
 
+def without_repeats_by_brute_force(texts: Iterable[str], passage_words: int = 50, min_words: int = 4) -> list[str]:
+    """Each text without the lines that came before and the windows that an earlier text has."""
+    seen_lines, seen_windows, cleaned = set(), set(), []
+    for text in texts:
+        spaced = re.findall(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*", text)
+        words, gone = [], set()
+        for line in (tuple(words_of(line)) for line in text.lower().split("\n")):
+            if len(line) >= min_words and line in seen_lines:
+                gone.update(range(len(words), len(words) + len(line)))
+            seen_lines.add(line)
+            words += line
+        windows = [tuple(words[at : at + passage_words]) for at in range(len(words) - passage_words + 1)]
+        gone.update(*(range(at, at + passage_words) for at, window in enumerate(windows) if window in seen_windows))
+        seen_windows.update(windows)
+        indent = text[: len(text) - sum(map(len, spaced))]
+        cleaned.append(indent + "".join(word for at, word in enumerate(spaced) if at not in gone))
+    return cleaned
+
+
 def documents(spark: SparkSession, rows: Iterable[tuple | str | None], partitions: int = 3) -> DataFrame:
     """Documents from bare texts, which are numbered from 0, or from tuples of id, text, language and source."""
     given = [row if isinstance(row, tuple) else (number, row) for number, row in enumerate(rows)]

@@ -28,7 +28,7 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
 
     texts = {row.doc_id: row.text for row in cut}
     assert texts == clean | {60: sharing[60], 61: texts[61]} and all(row.n_chars == len(row.text) for row in cut)
-    assert passage[32] not in texts[61] and line not in texts[61] and texts[61].startswith(prose(61, 300))
+    assert texts[61] == f"{prose(61, 300)} {prose(-61, 50)}\n"
 
     assert_clashing_columns_survive(mixed)
     words = Counter(row.source for row in mixed for _ in words_of(row.text))

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from stormcell.llm import queries
 from stormcell.plans.catalog import sql_of
 from tests.comparing import assert_same_table, run_sql
-from tests.llm.corpus import words_of
+from tests.llm.corpus import without_repeats_by_brute_force
 
 
 @pytest.fixture(scope="module")
@@ -25,22 +25,11 @@ def test_query_gives_what_its_sql_gives(spark, sample_data, query):
     assert_same_table(query(spark, sample_data), run_sql(sql_of(query), sample_data))
 
 
-def test_no_passage_of_fifty_words_is_left_in_two_documents_and_the_others_are_untouched(spark, sample_data, table):
-    def runs(text, length):
-        words = words_of(text.lower())
-        return {tuple(words[at : at + length]) for at in range(len(words) - length + 1)}
-
-    texts = {number: row["text"] for number, row in table("documents").items()}
+def test_exactly_the_repeated_lines_and_passages_go(spark, sample_data, table):
+    texts = {number: row["text"] for number, row in sorted(table("documents").items())}
     cleaned = {row.doc_id: row.text for row in queries.repeats_removed(spark, sample_data).collect()}
-    assert cleaned.keys() == texts.keys()
-    left = Counter(run for number in texts for run in runs(cleaned[number], 50) & runs(texts[number], 50))
-    assert max(left.values()) == 1
-
-    lines = {number: map(words_of, text.lower().split("\n")) for number, text in texts.items()}
-    units = {number: [*map(tuple, lines[number]), *runs(text, 36)] for number, text in texts.items()}
-    counts = Counter(unit for own in units.values() for unit in own)
-    unique = [number for number, own in units.items() if all(counts[unit] == 1 for unit in own)]
-    assert len(unique) > len(texts) / 4 and all(cleaned[number] == texts[number] for number in unique)
+    assert cleaned == dict(zip(texts, without_repeats_by_brute_force(texts.values())))
+    assert len(texts) / 4 < len(cleaned.items() & texts.items()) < len(texts)
 
 
 def test_the_checksums_of_the_pieces_are_those_of_the_tokenizers_ids(spark, sample_data, table):

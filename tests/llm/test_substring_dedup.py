@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 from stormcell.llm.substring_dedup import Units, remove_repeats, without_repeats
 from stormcell.session import session_settings
 from tests.building import rows_of
-from tests.llm.corpus import ODD_TEXTS, assert_clashing_columns_survive, documents, prose, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    assert_clashing_columns_survive,
+    documents,
+    prose,
+    with_clashing_columns,
+    without_repeats_by_brute_force,
+)
 
 
 def cleaned_texts(docs, *args):
@@ -47,9 +54,22 @@ def test_a_passage_inside_a_line_stays_only_in_its_first_document(spark):
     hosts = [(prose(("before", n), 30 + n), " ".join(passages[n % 15]), prose(("after", n), 40)) for n in range(60)]
     texts = cleaned_texts(documents(spark, map(" ".join, hosts)))
     assert texts[:15] == [" ".join(parts) for parts in hosts[:15]]
-    for (before, passage, after), text in zip(hosts[15:], texts[15:], strict=True):
-        assert text.startswith(before) and text.endswith(after)
-        assert not set(passage.split()[14:-14]) & set(text.split())
+    assert texts[15:] == [f"{before} {after}" for before, _, after in hosts[15:]]
+
+
+@pytest.mark.parametrize(("edge_words", "batch_rows"), [(5, 1), (5, 9), (2, 1000)])
+def test_overlapping_passages_go_as_by_brute_force_in_any_batches(spark, no_broadcasts, edge_words, batch_rows):
+    draw, sources = random.Random(2), [prose(number, 60).split() for number in range(8)] + [["so", "É"] * 30]
+
+    def excerpt():
+        start = draw.randrange(50)
+        return " ".join(draw.choice(sources)[start : start + draw.randint(3, 30)]) + draw.choice("  \n")
+
+    texts = ["".join(excerpt() for _ in range(draw.randint(1, 4))) for _ in range(90)]
+    texts += [*texts[:5], *(f"{text[20:]} {text[:20]}".upper() for text in texts[:25])]
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)}):
+        kept = cleaned_texts(documents(spark, texts), Units(passage_words=12, edge_words=edge_words))
+    assert kept == without_repeats_by_brute_force(texts, passage_words=12)
 
 
 def test_without_edges_exactly_the_repeated_windows_go(spark):
