@@ -1,5 +1,6 @@
 """Counting the features of texts, and summing per-feature values over each text."""
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -9,26 +10,33 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stormcell.llm.ragged import Ragged, changes, tally
+from stormcell.llm.ragged import Ragged, tally
 from stormcell.llm.text import chunks, struct_of, text_function
 
 # Turns texts into their features, each a signed 64-bit number.
 Features = Callable[[pa.Array], Ragged]
 
-_MERGE_ABOVE = 1 << 21
+_MOST_TALLIED = 1 << 21
+_ROWS_PER_BATCH = 1 << 16
 
 
 def count_features(frame: DataFrame, text: Column, label: Column, features: Features) -> DataFrame:
     """Partial counts (``label``, ``feature``, ``count``) over all texts that have an integer label.
 
-    Each batch of texts gives about one row for each of its distinct features; the caller sums them up.
+    A task gives one row for each of its distinct features, and starts afresh whenever it holds two million of them.
+    The caller sums the rows up.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tallies = defaultdict(_Tally)
         for batch in batches:
-            for own in batch["label"].unique():
-                for found, counts in _tallies(batch["text"].filter(pc.equal(batch["label"], own)), features):
-                    yield pa.record_batch({"label": pa.repeat(own, len(found)), "feature": found, "count": counts})
+            for own in batch["label"].unique().to_pylist():
+                texts = batch["text"].filter(pc.equal(batch["label"], own))
+                for part in chunks(texts):
+                    tallies[own].add(features(texts[part]).values)
+                    if sum(len(each.features) for each in tallies.values()) > _MOST_TALLIED:
+                        yield from _drained(tallies)
+        yield from _drained(tallies)
 
     labelled = frame.select(text.alias("text"), label.cast("int").alias("label")).where(F.col("label").isNotNull())
     return labelled.mapInArrow(count, "label int, feature long, count long")
@@ -42,23 +50,29 @@ def count_matrix(partial_counts: DataFrame, labels: int, buckets: int) -> np.nda
     return matrix
 
 
-def _tallies(texts: pa.Array, features: Features) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    waiting = []
-    for part in chunks(texts):
-        waiting.append(tally(features(texts[part]).values))
-        if sum(len(found) for found, _ in waiting) > _MERGE_ABOVE:
-            waiting = [_merged(waiting)]
-            if len(waiting[0][0]) > _MERGE_ABOVE // 2:
-                yield waiting.pop()
-    if waiting:
-        yield _merged(waiting)
+class _Tally:
+    """Distinct features in ascending order, and how often each was added."""
 
+    def __init__(self) -> None:
+        self.features, self.counts = np.empty((2, 0), np.int64)
 
-def _merged(tallies: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    found, counts = map(np.concatenate, zip(*tallies))
-    order = np.argsort(found, kind="stable")
-    firsts = np.flatnonzero(changes(found[order]))
-    return found[order[firsts]], np.add.reduceat(counts[order], firsts)
+    def add(self, occurrences: np.ndarray) -> None:
+        """Count more features, with room for one more copy of an array and no sort of those already here."""
+        found, counts = tally(occurrences)
+        places = np.searchsorted(self.features, found)
+        known = places < len(self.features)
+        known[known] = self.features[places[known]] == found[known]
+        self.counts[places[known]] += counts[known]
+        self.features = np.insert(self.features, places[~known], found[~known])
+        self.counts = np.insert(self.counts, places[~known], counts[~known])
+
+
+def _drained(tallies: dict[int, _Tally]) -> Iterator[pa.RecordBatch]:
+    while tallies:
+        label, own = tallies.popitem()
+        whole = pa.table({"feature": own.features, "count": own.counts})
+        for part in whole.to_batches(_ROWS_PER_BATCH):
+            yield part.add_column(0, "label", pa.repeat(pa.scalar(label, pa.int32()), len(part)))
 
 
 class FeatureValues:
