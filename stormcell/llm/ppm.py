@@ -1,8 +1,8 @@
 """Language-model scores by prediction by partial matching (Cleary and Witten 1984, with Howard's escape rule).
 
 The byte-context trie is a table. An edge is a number whose base-256 digits are a context and then a symbol, so
-dropping the highest digit leads to the next shorter context. No context has more than 256 edges, which bounds
-every group below however large the corpus is.
+dropping the highest digit leads to the next shorter context. No context has more than 256 edges or 256 longer
+contexts, so no group below exceeds 65,536 rows however large the corpus is.
 """
 
 from collections.abc import Sequence
@@ -16,7 +16,7 @@ from stormcell.llm.features import Features, FeatureValues, count_features
 from stormcell.llm.ragged import Ragged
 from stormcell.llm.rows import packed, unpacked, with_serial
 from stormcell.llm.text import byte_grams, folded_bytes, is_word_byte, word_hashes, word_spans
-from stormcell.storage import materialize
+from stormcell.storage import materialize, materialize_result
 
 _ALPHABET = 256
 _END_BYTE = ord("\n")
@@ -53,11 +53,13 @@ def score_documents(
     def edges(texts: pa.Array) -> Ragged:
         return byte_grams(_coded_bytes(texts), order + 1)
 
-    trie = _with_probabilities(_counts(docs, training, edges), order)
+    def trie() -> DataFrame:
+        return _log_values(_with_probabilities(_counts(docs, training, edges), order), F.col("probability"))
+
+    byte_model = FeatureValues(materialize_result(docs.sparkSession, trie), edges, head_size)
     vocabulary = _counts(docs, training, _tokens)
     total, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0)).first()
     unigram = (F.col("count") + smoothing) / (total + smoothing * (distinct + 1))
-    byte_model = FeatureValues(materialize(_log_values(trie, F.col("probability"))), edges, head_size)
     word_model = FeatureValues(_log_values(vocabulary, unigram), _tokens, head_size)
 
     text = F.col("text")
@@ -84,17 +86,21 @@ def _with_probabilities(edges: DataFrame, order: int) -> DataFrame:
     A context gives half a count of each symbol that it knows to the escape. After an escape, those symbols are
     excluded, so the rest share the escape's probability in the proportions of the shorter context. A symbol counts
     in a shorter context once for each longer one in which it was new (update exclusion).
+
+    Edges are joined to the next shorter level by their ``parent``, the shorter context. That brings each context's
+    edges together too, so the sums over them need no shuffle of their own.
     """
-    seen = F.col("count") > 0
+    seen, suffix = F.col("count") > 0, F.col("feature").bitwiseAND(_ALPHABET**order - 1)
+    edges = edges.withColumn("parent", F.shiftright(suffix, 8))
     if order == 0:
         edges = edges.withColumn("fallback", F.lit(1 / _ALPHABET))
     else:
-        edges = edges.withColumn("suffix", F.col("feature").bitwiseAND(_ALPHABET**order - 1))
-        suffixes = edges.groupBy(F.col("suffix").alias("feature")).agg(F.count_if(seen).alias("count"))
-        shorter = _with_probabilities(suffixes, order - 1).select("feature", "probability").toDF("suffix", "fallback")
-        edges = edges.join(shorter, "suffix")
+        suffixes = materialize(edges.groupBy(suffix.alias("feature")).agg(F.count_if(seen).alias("count")))
+        parents = _distributions(_with_probabilities(suffixes, order - 1)).toDF("parent", "by_symbol")
+        edges = edges.join(parents, "parent").withColumn("fallback", F.col("by_symbol")[_symbol()]).drop("by_symbol")
 
-    context = Window.partitionBy(F.shiftright("feature", 8)).orderBy("feature")
+    edges = edges.withColumn("context", F.shiftright("feature", 8))
+    context = Window.partitionBy("parent", "context").orderBy("feature")
     context = context.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     total = F.sum("count").over(context)
     escape = F.count_if(seen).over(context) / 2 / total
@@ -107,6 +113,16 @@ def _with_probabilities(edges: DataFrame, order: int) -> DataFrame:
     return edges.withColumn("probability", probability)
 
 
+def _distributions(edges: DataFrame) -> DataFrame:
+    """Each ``context`` with a map from its symbols to their probabilities."""
+    by_symbol = F.map_from_entries(F.collect_list(F.struct(_symbol(), "probability")))
+    return edges.groupBy("parent", "context").agg(by_symbol).drop("parent")
+
+
+def _symbol() -> Column:
+    return F.col("feature").bitwiseAND(_ALPHABET - 1).cast("short")
+
+
 def _counts(docs: DataFrame, training: Column, features: Features) -> DataFrame:
     """Each feature with its ``occurrences`` in all texts and its ``count`` in those trained on."""
     partial = count_features(docs, F.col("text"), F.coalesce(training, F.lit(False)), features)
