@@ -95,9 +95,9 @@ class ParquetTable:
         return self._visible(self._scan(self._manifest().parts))
 
     def read_days_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the days on which some rows have their ``by_day`` time. No other file is opened."""
-        days = [day for (day,) in rows.select(self._day()).distinct().collect()]
-        return self._visible(self._scan(self._manifest().parts if days else (), F.col(_DAY).isin(days)))
+        """The stored rows of the days on which some rows have their ``by_day`` time. No other file is listed."""
+        days = [day for (day,) in rows.select(self._day()).dropna().distinct().collect()]
+        return self._visible(self._scan(self._manifest().parts if days else (), days))
 
     def last_change(self) -> tuple[int, str | None] | None:
         """The rising number and the batch of the last change; None while the table has no rows."""
@@ -202,17 +202,18 @@ class ParquetTable:
     def _visible(self, rows: DataFrame) -> DataFrame:
         return rows.where(F.col(_CLEARED).isNull()).select(*self.schema.names)
 
-    def _scan(self, parts: Sequence[_Part], days: Column | None = None) -> DataFrame:
-        """The current rows of some parts, among them those that only mark a key as cleared."""
+    def _scan(self, parts: Sequence[_Part], days: Sequence[int] | None = None) -> DataFrame:
+        """The current rows of some parts or of some of their days, among them those that only mark a key as cleared."""
         schema = extended(self.schema, **{_CLEARED: FLAG, _VERSION: LONG}, **{_DAY: INT} if self.by_day else {})
-        if not parts:
+        folders = {part: self._folders(part, days) for part in parts}
+        if not (parts := [part for part in parts if folders[part]]):
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
             return self._spark.range(1).select(*nulls).limit(0)
 
         def files_of(chosen: Sequence[_Part]) -> DataFrame:
             reader = self._spark.read.schema(schema).option("basePath", self._data.path)
-            rows = reader.parquet(*(self._data / _folder_name(part.version) for part in chosen))
-            return rows if days is None else rows.where(days)
+            rows = reader.parquet(*(folder for part in chosen for folder in folders[part]))
+            return rows if days is None else rows.where(F.col(_DAY).isin(*days))
 
         if not (overriding := [part for part in parts[1:] if part.overrides]):
             return files_of(parts)
@@ -220,6 +221,14 @@ class ParquetTable:
         current = F.col("_newest").isNull() | (F.col(_VERSION) >= F.col("_newest"))
         return lookup_join(files_of(parts), newest, self.key, "left").where(current)
 
+    def _folders(self, part: _Part, days: Sequence[int] | None) -> list[str]:
+        """A part's folder, or those of some days in it. Spark lists all files under a folder before it prunes any."""
+        path = self._data / _folder_name(part.version)
+        if days is None:
+            return [path]
+        folder = Folder(self._spark, path)
+        return [folder / name for name in folder.names(f"{_DAY}={{{','.join(map(str, days))}}}")]
+
     def _manifest(self) -> _Manifest:
         stored = _newest_record(self._manifests)
         if stored is None:

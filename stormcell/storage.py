@@ -19,6 +19,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
         self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._as_filter = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")
         self._files = self._as_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> str:
@@ -34,12 +35,12 @@ class Folder:
         """Whether a renamed folder is known to appear all at once, which on object stores it doesn't."""
         return self.scheme in ("file", "hdfs")
 
-    def names(self) -> list[str]:
-        """The sorted names of the folder's entries; none if it doesn't exist."""
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted names of the folder's entries that match a glob pattern; none if it doesn't exist."""
         path = self._as_path(self.path)
         if not self._files.exists(path):
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(path))
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(path, self._as_filter(pattern)))
 
     def has(self, name: str) -> bool:
         """Whether the folder has an entry of this name."""

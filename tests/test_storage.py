@@ -130,6 +130,16 @@ def test_only_the_touched_days_are_read_however_far_apart(spark, tmp_path):
     filters = re.findall(r"PartitionFilters: (.*)", plan_of(touched))
     assert rows_of(touched) == [(reset, 0), (feb(9), 1)]
     assert len(filters) == 2 and all(re.search(r"IN \((10988,20493|20493,10988)\)", each) for each in filters)
+    assert {Path(file).parent.name for file in touched.inputFiles()} == {"table_day=10988", "table_day=20493"}
+
+
+def test_days_that_only_later_parts_or_no_parts_hold(spark, tmp_path):
+    timed, early = schema_of(hour=TIME, number=LONG), feb(1).replace(year=1960)
+    table = ParquetTable(spark, str(tmp_path), timed, ["hour"], by_day="hour")
+    for number, hour in enumerate([feb(1), early, feb(2), early]):
+        table.upsert(frame(spark, timed, [(hour, number)]))
+    assert rows_of(table.read_days_of(frame(spark, timed, [(early, 0), (None, 0)]))) == [(early, 3)]
+    assert rows_of(table.read_days_of(frame(spark, timed, [(feb(3), 0)]))) == []
 
 
 def test_misuse_is_reported(spark, tmp_path, pairs):
