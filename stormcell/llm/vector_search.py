@@ -18,11 +18,13 @@ from stormcell.llm.ragged import Ragged
 from stormcell.llm.rows import constant, with_serial
 from stormcell.llm.text import struct_of
 from stormcell.scaling.ordering import top_per_group
+from stormcell.session import shuffle_partitions
 from stormcell.storage import materialize
 
 _MAX_BALLS = 1024
 _BALLS_PER_BLOCK = 4
 _SAMPLES_PER_BALL = 16
+_TASKS_PER_PARTITION = 4
 _ROWS_AT_ONCE = 512
 _FOUND = "serial long, query_id long, vec_id long, score double"
 
@@ -127,7 +129,9 @@ def _search(queries: DataFrame, vectors: DataFrame, sizes: np.ndarray, k: int, b
     def search(cell: pa.Table) -> pa.Table:
         return _search_cell(cell, k)
 
-    return placed.repartitionById(max(1, int(cells.sum())), "cell").groupBy("cell").applyInArrow(search, _FOUND)
+    # Cells can grow with the product of both sides, so beyond a number of tasks each takes several, one at a time.
+    tasks = int(np.clip(cells.sum(), 1, _TASKS_PER_PARTITION * shuffle_partitions(queries.sparkSession)))
+    return placed.repartitionById(tasks, "cell").groupBy("cell").applyInArrow(search, _FOUND)
 
 
 def _search_cell(cell: pa.Table, k: int) -> pa.Table:
