@@ -5,8 +5,8 @@ Lines are grouped by their digests. Passages are found exactly too, but without
 1. Each window of words chooses a shorter run in it by content (winnowing). Equal windows choose equal runs, and so
    do most neighbours, so only about one word in eight starts such an anchor.
 2. Anchors are grouped by digest. Each carries a hash of its setting: itself and the words on both sides that a window
-   around it can reach. Where the settings of a group agree, all but the earliest are cut.
-3. Where they differ, a passage ends nearby. Only there is every window hashed, and grouped like the lines.
+   around it can reach. Of equal settings, all but the earliest are cut.
+3. Where a group's settings differ, a passage ends nearby. Only there is every window hashed, and grouped like lines.
 """
 
 from collections.abc import Callable, Iterator
@@ -107,21 +107,24 @@ def _with_spans(rows: DataFrame, units: Units) -> DataFrame:
 def _repeats(texts: DataFrame, find: Callable[[pa.RecordBatch, Units], pa.RecordBatch], units: Units) -> DataFrame:
     """For each document, the ``spans`` that an earlier one has, and the ``doubts``: settings whose groups disagree.
 
-    Only one occurrence from each batch competes for a digest. The others are settled there and spread by their
-    documents, so a line that a third of the corpus shares brings one document for each batch to its task.
+    Only one occurrence from each batch competes for a digest. Those beaten there are spread by their documents, and
+    the rest by their settings, so a unit that a third of the corpus shares brings one document a batch to its task.
     """
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             yield _compared_in_batch(pa.concat_batches([find(batch[part], units) for part in chunks(batch["text"])]))
 
-    found = texts.mapInArrow(look, _UNIT_SCHEMA).withColumn("spread", F.when(~F.col("competes"), F.hash(*_DOCUMENT)))
-    in_order = Window.partitionBy("high", "low", "spread").orderBy(*_OCCURRENCE)
-    group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    spread = F.when(F.col("beaten"), F.hash(*_DOCUMENT)).when(~F.col("competes"), F.hash("setting"))
+    found = texts.mapInArrow(look, _UNIT_SCHEMA).withColumn("spread", spread)
+    # This order also suits the second window, so that the rows are sorted once.
+    group = Window.partitionBy("high", "low", "spread").orderBy("setting", *_OCCURRENCE)
+    group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     varied = F.max("varied").over(group) | (F.min("setting").over(group) < F.max("setting").over(group))
-    judged = found.withColumns({"place": F.rank().over(in_order), "varied": varied})
+    place = F.rank().over(Window.partitionBy("high", "low", "spread", "setting").orderBy(*_OCCURRENCE))
+    judged = found.withColumn("varied", varied).withColumn("place", place)
 
-    repeated = F.col("beaten") | ((F.col("place") > 1) & ~F.col("varied"))
+    repeated = F.col("beaten") | (F.col("place") > 1)
     span = F.col("start").cast("long") * _SPAN_BASE + F.col("end")
     return (
         judged.where(repeated | F.col("varied"))
