@@ -41,14 +41,13 @@ _CLEANED_SCHEMA = "text string, removed array<struct<start: int, end: int>>"
 class Units:
     """What is compared. Units are equal if their words are, whatever their case and the white space between them.
 
-    Lines, or with ``paragraphs`` the blocks between blank lines, are units if they have ``min_words``; shorter ones
-    repeat by chance. A passage that is pasted into the middle of a line would escape them, so every window of
+    Lines, or with ``paragraphs`` the blocks between blank lines, are units if they have a word, however short
+    they are. A passage that is pasted into the middle of a line would escape them, so every window of
     ``passage_words`` is a unit too, unless that is None. An anchor is ``edge_words`` shorter than a window, which
     trades the number of anchors against the windows hashed at a passage's ends, and doesn't change the result.
     """
 
     paragraphs: bool = False
-    min_words: int = 4
     passage_words: int | None = 50
     edge_words: int = 14
 
@@ -200,10 +199,10 @@ def _described(docs: pa.RecordBatch, words: Ragged, first: np.ndarray, end: np.n
 
 
 def _lines(raw: Ragged, words: Ragged, units: Units) -> np.ndarray:
-    """The first word of each line or paragraph that is long enough, above the word after its last."""
+    """The first word of each line or paragraph that has one, above the word after its last."""
     following = np.searchsorted(words.values, np.flatnonzero(raw.values == ord("\n")))
     cuts = np.union1d(following[~changes(following)] if units.paragraphs else following, words.offsets)
-    return np.stack([cuts[:-1], cuts[1:]])[:, np.diff(cuts) >= units.min_words]
+    return np.stack([cuts[:-1], cuts[1:]])
 
 
 def _anchors(words: Ragged, units: Units) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -42,14 +42,14 @@ def edited(text: str, changes: int, seed: object) -> str:
     return " ".join(words)
 
 
-def without_repeats_by_brute_force(texts: Iterable[str], passage_words: int = 50, min_words: int = 4) -> list[str]:
+def without_repeats_by_brute_force(texts: Iterable[str], passage_words: int = 50) -> list[str]:
     """Each text without the lines that came before and the windows that an earlier text has."""
     seen_lines, seen_windows, cleaned = set(), set(), []
     for text in texts:
         spaced = re.findall(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*", text)
         words, gone = [], set()
         for line in (tuple(words_of(line)) for line in text.lower().split("\n")):
-            if len(line) >= min_words and line in seen_lines:
+            if line in seen_lines:
                 gone.update(range(len(words), len(words) + len(line)))
             seen_lines.add(line)
             words += line

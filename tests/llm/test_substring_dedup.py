@@ -34,7 +34,7 @@ def test_lines_go_as_by_brute_force_and_the_spans_point_into_the_original(spark)
     for text, row in zip(texts, result, strict=True):
         expected = []
         for line in text.split("\n"):
-            if len(line.split()) < 4 or tuple(line.lower().split()) not in seen:
+            if tuple(line.lower().split()) not in seen:
                 expected += line.split()
             seen.add(tuple(line.lower().split()))
         assert row.text.split() == expected
@@ -43,6 +43,16 @@ def test_lines_go_as_by_brute_force_and_the_spans_point_into_the_original(spark)
         assert row.text == "".join(char for place, char in enumerate(text) if place not in gone)
 
 
+@pytest.mark.parametrize(("units", "gap"), [(Units(), "\n"), (Units(paragraphs=True), "\n\n")])
+def test_short_and_unspaced_lines_stay_only_the_first_time(spark, units, gap):
+    # The footers are made up for the test.
+    footers = ["All rights reserved.", "版权所有，未经许可不得转载。", "Share"]
+    bodies = [prose(number, 9) + gap for number in range(9)]
+    texts = [body + footers[number % 3] for number, body in enumerate(bodies)]
+    kept = cleaned_texts(documents(spark, [*texts, f"read more{gap}" * 5]), units)
+    assert kept == [*texts[:3], *bodies[3:], f"read more{gap}"]
+
+
 @pytest.mark.parametrize("units", [Units(), Units(edge_words=0)])
 def test_a_line_of_any_length_is_no_repeat_of_itself(spark, units):
     texts = ["\n".join(prose((words, line), words) for line in range(30)) for words in range(30, 70)]
@@ -92,10 +102,11 @@ def test_odd_rows(spark):
     docs = with_clashing_columns(documents(spark, [*rows, (None, line), (30, f"{long}\nend")]))
     result = remove_repeats(docs).collect()
     assert_clashing_columns_survive(result)
-    assert Counter((row.doc_id, row.text) for row in result) == Counter([*rows, (None, ""), (30, "end")])
+    kept = [row for row in rows if row != (13, "x")] + [(30, "end")]
+    assert Counter((row.doc_id, row.text) for row in result) == Counter([*kept, (13, ""), (None, "")])
 
     remaining = without_repeats(docs)
-    assert remaining.columns == docs.columns and remaining.count() == len(rows) + 1
+    assert remaining.columns == docs.columns and remaining.count() == len(kept)
 
 
 def test_equal_ranks_keep_a_line_once_and_an_empty_table_stays_empty(spark):
