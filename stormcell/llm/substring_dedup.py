@@ -7,6 +7,7 @@ Lines are grouped by their digests. Passages are found exactly too, but without
 2. Anchors are grouped by digest. Each carries a hash of its setting: itself and the words on both sides that a window
    around it can reach. Of equal settings, all but the earliest are cut.
 3. Where a group's settings differ, a passage ends nearby. Only there is every window hashed, and grouped like lines.
+4. A document that has an anchor twice may repeat a passage of its own. Its windows are compared within its task.
 """
 
 from collections.abc import Callable, Iterator
@@ -59,9 +60,9 @@ class Units:
 def remove_repeats(docs: DataFrame, units: Units = Units(), rank: Column | str = "doc_id") -> DataFrame:
     """Cut every unit out of ``text`` that a document of lower ``rank``, an integer, also has.
 
-    A line that a document repeats itself goes too, after its first time. All rows are returned, with the remaining
-    ``text``, the spans ``removed`` (``start`` and exclusive ``end`` in code points of the original text, sorted and
-    disjoint) and ``removed_chars``. A span takes the white space after it along.
+    A unit that a document repeats itself goes too, once its first time has ended. All rows are returned, with the
+    remaining ``text``, the spans ``removed`` (``start`` and exclusive ``end`` in code points of the original text,
+    sorted and disjoint) and ``removed_chars``. A span takes the white space after it along.
 
     Null and empty texts stay as they are. A null rank comes last, and equal ranks go by a hash of the text. Rows
     with the same rank and text are one document, and all get its result.
@@ -104,7 +105,7 @@ def _with_spans(rows: DataFrame, units: Units) -> DataFrame:
 
 
 def _repeats(texts: DataFrame, find: Callable[[pa.RecordBatch, Units], pa.RecordBatch], units: Units) -> DataFrame:
-    """For each document, the ``spans`` that an earlier one has, and the ``doubts``: settings whose groups disagree.
+    """For each document, the ``spans`` that came before, and the ``doubts``: settings whose groups disagree.
 
     Only one occurrence from each batch competes for a digest. Those beaten there are spread by their documents, and
     the rest by their settings, so a unit that a third of the corpus shares brings one document a batch to its task.
@@ -139,8 +140,8 @@ def _repeats(texts: DataFrame, find: Callable[[pa.RecordBatch, Units], pa.Record
 def _compared_in_batch(found: pa.RecordBatch) -> pa.RecordBatch:
     """A batch's distinct units, with what the batch alone tells of them.
 
-    A unit is ``beaten`` by an earlier one with its digest and setting, and ``varied`` if its digest has several
-    settings. The earliest of a digest's first setting ``competes`` with the other batches.
+    A unit is ``beaten`` by an earlier one with its digest and setting, unless it already is, and ``varied`` if its
+    digest has several settings. The earliest of a digest's first setting ``competes`` with the other batches.
     """
     found = found.sort_by([(name, "ascending") for name in found.schema.names])
 
@@ -152,7 +153,7 @@ def _compared_in_batch(found: pa.RecordBatch) -> pa.RecordBatch:
     new_occurrence = new_setting | new(*_OCCURRENCE)
     digest, occurrence = np.cumsum(new_digest), np.cumsum(new_occurrence)
     flags = {
-        "beaten": occurrence > np.maximum.accumulate(occurrence * new_setting),
+        "beaten": pc.or_(found["beaten"], occurrence > np.maximum.accumulate(occurrence * new_setting)),
         "varied": np.bincount(digest[new_setting])[digest] > 1,
         "competes": occurrence == np.maximum.accumulate(occurrence * new_digest),
     }
@@ -170,9 +171,35 @@ def _lines_and_anchors(docs: pa.RecordBatch, units: Units) -> pa.RecordBatch:
         first, end, digests = _anchors(words, units)
         settings = _described(docs, words, first, end)
         found.append(settings | {"high": digests, "low": np.zeros_like(digests), "setting": settings["low"]})
+        if len(suspects := _with_an_anchor_twice(words, first, digests)):
+            found.append(_own_repeats(docs.select(_DOCUMENT).take(suspects), words.take(suspects), units))
     return pa.concat_batches(map(pa.record_batch, found))
 
 
+def _with_an_anchor_twice(words: Ragged, first: np.ndarray, digests: np.ndarray) -> np.ndarray:
+    doc = np.searchsorted(words.offsets, first, side="right") - 1
+    order = np.argsort(digests, kind="stable")
+    return np.unique(doc[order][~changes(doc[order], digests[order])])
+
+
+def _own_repeats(docs: pa.RecordBatch, words: Ragged, units: Units) -> dict:
+    """The stretches of windows that start after an equal window of their document has ended.
+
+    They are beaten from the outset, and have no digest, so that they can't take the place of an equal line.
+    """
+    width = units.passage_words
+    windows = Ragged.of_ranges(words.starts, words.lengths - width + 1)
+    bounds = windows.values, windows.values + width
+    keys = windows.owners, run_hashes(words.values, *bounds), run_hashes(words.values, *bounds, SCRAMBLE_1)
+    order = np.lexsort(keys)
+    starts, new = windows.values[order], changes(*(key[order] for key in keys))
+    repeated = np.sort(starts[starts >= starts[new][np.cumsum(new) - 1] + width])
+    opens = np.diff(repeated, prepend=-width) > width
+    stretches = _described(docs, words, repeated[opens], repeated[np.roll(opens, -1)] + width)
+    nothing = np.zeros(opens.sum(), np.int64)
+    return stretches | {"high": nothing, "low": nothing, "beaten": np.ones(len(nothing), bool)}
+
+
 def _windows_in_doubt(docs: pa.RecordBatch, units: Units) -> pa.RecordBatch:
     words, doubts = word_hashes(pc.utf8_lower(docs["text"])), Ragged.of_lists(docs["doubts"])
     start, end = np.divmod(doubts.values, _SPAN_BASE)
@@ -184,7 +211,7 @@ def _windows_in_doubt(docs: pa.RecordBatch, units: Units) -> pa.RecordBatch:
 def _described(docs: pa.RecordBatch, words: Ragged, first: np.ndarray, end: np.ndarray) -> dict:
     """For runs of word hashes: their 128-bit digests, their documents and the numbers of their words there.
 
-    Windows overlap, so they all have the same ``turn``: within one document, none is later than another.
+    Windows overlap, so they all have the same ``turn``; ``_own_repeats`` compares those of one document.
     """
     doc = np.searchsorted(words.offsets, first, side="right") - 1
     return {
@@ -195,6 +222,7 @@ def _described(docs: pa.RecordBatch, words: Ragged, first: np.ndarray, end: np.n
         "turn": np.zeros(len(doc), np.int32),
         "start": (first - words.starts[doc]).astype(np.int32),
         "end": (end - words.starts[doc]).astype(np.int32),
+        "beaten": np.zeros(len(doc), bool),
     }
 
 

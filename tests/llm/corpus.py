@@ -43,7 +43,7 @@ def edited(text: str, changes: int, seed: object) -> str:
 
 
 def without_repeats_by_brute_force(texts: Iterable[str], passage_words: int = 50) -> list[str]:
-    """Each text without the lines that came before and the windows that an earlier text has."""
+    """Each text without the lines and the windows that came before, in an earlier text or wholly before in its own."""
     seen_lines, seen_windows, cleaned = set(), set(), []
     for text in texts:
         spaced = re.findall(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*", text)
@@ -55,6 +55,10 @@ def without_repeats_by_brute_force(texts: Iterable[str], passage_words: int = 50
             words += line
         windows = [tuple(words[at : at + passage_words]) for at in range(len(words) - passage_words + 1)]
         gone.update(*(range(at, at + passage_words) for at, window in enumerate(windows) if window in seen_windows))
+        firsts = {}
+        for at, window in enumerate(windows):
+            if firsts.setdefault(window, at) + passage_words <= at:
+                gone.update(range(at, at + passage_words))
         seen_windows.update(windows)
         indent = text[: len(text) - sum(map(len, spaced))]
         cleaned.append(indent + "".join(word for at, word in enumerate(spaced) if at not in gone))

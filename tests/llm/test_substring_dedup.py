@@ -67,6 +67,14 @@ def test_a_passage_inside_a_line_stays_only_in_its_first_document(spark):
     assert texts[15:] == [f"{before} {after}" for before, _, after in hosts[15:]]
 
 
+def test_a_passage_that_a_document_repeats_itself_stays_only_the_first_time(spark):
+    passage, short, line = prose("passage", 50), prose("short", 49), prose("line", 60)
+    texts = [f"a {passage} b {passage} {passage} c", f"d {line} e\n{line}", "so " * 100]
+    untouched = [f"f {short} g {short} h", "no " * 99]
+    kept = cleaned_texts(documents(spark, [*texts, *untouched], partitions=1))
+    assert kept == [f"a {passage} b c", f"d {line} e\n", "so " * 50, *untouched]
+
+
 @pytest.mark.parametrize(("edge_words", "batch_rows"), [(5, 1), (5, 9), (2, 1000)])
 def test_overlapping_passages_go_as_by_brute_force_in_any_batches(spark, no_broadcasts, edge_words, batch_rows):
     draw, sources = random.Random(2), [prose(number, 60).split() for number in range(8)] + [["so", "É"] * 30]
@@ -102,7 +110,7 @@ def test_odd_rows(spark):
     docs = with_clashing_columns(documents(spark, [*rows, (None, line), (30, f"{long}\nend")]))
     result = remove_repeats(docs).collect()
     assert_clashing_columns_survive(result)
-    kept = [row for row in rows if row != (13, "x")] + [(30, "end")]
+    kept = [row for row in rows if row[0] not in (13, 21)] + [(21, "so " * 50), (30, "end")]
     assert Counter((row.doc_id, row.text) for row in result) == Counter([*kept, (13, ""), (None, "")])
 
     remaining = without_repeats(docs)
