@@ -34,7 +34,7 @@ class Lookup:
             self.fits_broadcast = written.get["bytes"] <= sizes.broadcast_limit(table.sparkSession)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """An inner, left or left semi join of the rows to the table. Null keys match each other."""
+        """An inner, left, left semi or left anti join of the rows to the table. Null keys match each other."""
         if self.fits_broadcast:
             return null_safe_join(rows, F.broadcast(self.table), self._keys, how)
         return _salted_join(rows, _narrowed(self.table, rows, self._keys), self._keys, how)

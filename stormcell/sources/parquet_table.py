@@ -11,20 +11,19 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stormcell.scaling.joins import lookup_join, without_stored
-from stormcell.schemas import FLAG, INT, LONG, extended
+from stormcell.schemas import INT, LONG, extended
 from stormcell.sources.writes import write_counted
-from stormcell.storage import Folder, OwnEntry
+from stormcell.storage import Folder, OwnEntry, materialize_counted, scratch_scope
 
 Notes = Mapping[str, str]
 
 _VERSION = "table_version"
 _DAY = "table_day"
-_CLEARED = "table_cleared"
 
 
 class _Part(NamedTuple):
@@ -92,12 +91,12 @@ class ParquetTable:
 
     def read(self) -> DataFrame:
         """The rows as they stand now. Later changes don't affect the returned frame."""
-        return self._visible(self._scan(self._manifest().parts))
+        return self._scan(self._manifest().parts)
 
     def read_days_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the days on which some rows have their ``by_day`` time. No other file is listed."""
         days = [day for (day,) in rows.select(self._day()).dropna().distinct().collect()]
-        return self._visible(self._scan(self._manifest().parts if days else (), days))
+        return self._scan(self._manifest().parts if days else (), days)
 
     def last_change(self) -> tuple[int, str | None] | None:
         """The rising number and the batch of the last change; None while the table has no rows."""
@@ -141,11 +140,15 @@ class ParquetTable:
         return self._add(rows, batch, overrides=True)
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> int:
-        """Upsert the rows, and remove the stored rows of the given keys even where there are no new ones."""
-        written = Observation()
-        counted = rows.observe(written, F.count(F.lit(1)).alias("rows"))
-        self.upsert(counted.unionByName(keys.withColumn(_CLEARED, F.lit(True)), allowMissingColumns=True))
-        return written.get["rows"]
+        """Rewrite the table with these rows in place of those with their keys or the given ones. Only they count."""
+        self._require_key()
+        if not self._manifest().parts:
+            return self.replace(rows)
+        with scratch_scope():
+            new, count = materialize_counted(rows.select(*self.schema.names))
+            replaced = keys.select(*self.key).union(new.select(*self.key)).distinct()
+            self.replace(lookup_join(self.read(), replaced, self.key, "left_anti").unionByName(new))
+        return count
 
     def _require_key(self) -> None:
         if not self.key:
@@ -182,7 +185,7 @@ class ParquetTable:
         name = _folder_name(version)
         self._own_parts[version] = self._data.new_entry(name)
         days = {_DAY: self._day()} if self.by_day else {}
-        stored = rows.select(*self.schema.names, *{_CLEARED} & set(rows.columns)).withColumns(days)
+        stored = rows.select(*self.schema.names).withColumns(days)
         count = write_counted(stored, lambda writer: writer.partitionBy(*days).parquet(self._data / name))
         return _Part(version, count, overrides)
 
@@ -199,15 +202,12 @@ class ParquetTable:
     def _day(self) -> Column:
         return F.unix_date(F.col(self.by_day).cast("date"))
 
-    def _visible(self, rows: DataFrame) -> DataFrame:
-        return rows.where(F.col(_CLEARED).isNull()).select(*self.schema.names)
-
     def _scan(self, parts: Sequence[_Part], days: Sequence[int] | None = None) -> DataFrame:
-        """The current rows of some parts or of some of their days, among them those that only mark a key as cleared."""
-        schema = extended(self.schema, **{_CLEARED: FLAG, _VERSION: LONG}, **{_DAY: INT} if self.by_day else {})
+        """The current rows of some parts or of some of their days."""
+        schema = extended(self.schema, **{_VERSION: LONG}, **{_DAY: INT} if self.by_day else {})
         folders = {part: self._folders(part, days) for part in parts}
         if not (parts := [part for part in parts if folders[part]]):
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
             return self._spark.range(1).select(*nulls).limit(0)
 
         def files_of(chosen: Sequence[_Part]) -> DataFrame:
@@ -216,10 +216,10 @@ class ParquetTable:
             return rows if days is None else rows.where(F.col(_DAY).isin(*days))
 
         if not (overriding := [part for part in parts[1:] if part.overrides]):
-            return files_of(parts)
+            return files_of(parts).select(*self.schema.names)
         newest = files_of(overriding).groupBy(*self.key).agg(F.max(_VERSION).alias("_newest"))
         current = F.col("_newest").isNull() | (F.col(_VERSION) >= F.col("_newest"))
-        return lookup_join(files_of(parts), newest, self.key, "left").where(current)
+        return lookup_join(files_of(parts), newest, self.key, "left").where(current).select(*self.schema.names)
 
     def _folders(self, part: _Part, days: Sequence[int] | None) -> list[str]:
         """A part's folder, or those of some days in it. Spark lists all files under a folder before it prunes any."""

@@ -120,6 +120,14 @@ def test_a_cleared_key_stays_cleared_when_parts_are_merged(spark, tmp_path, pair
     assert rows_of(table.read()) == [("kept", 0), ("new", 1)]
 
 
+def test_replaced_keys_leave_plain_rows_that_any_reader_can_take(spark, no_broadcasts, table, pairs):
+    assert table.replace_keys(pairs().select("name"), pairs(("gone", 0), (None, 0), ("kept", 0), ("changed", 0))) == 4
+    assert table.replace_keys(pairs(("gone", 0), (None, 0)).select("name"), pairs(("changed", 1), ("new", 1))) == 2
+    plain = spark.read.parquet(*table.read().inputFiles())
+    assert plain.columns == PAIRS.names
+    assert rows_of(plain) == rows_of(table.read()) == [("changed", 1), ("kept", 0), ("new", 1)]
+
+
 def test_only_the_touched_days_are_read_however_far_apart(spark, tmp_path):
     timed, reset = schema_of(hour=TIME, number=LONG), feb(1).replace(year=2000)
     table = ParquetTable(spark, str(tmp_path), timed, ["hour"], by_day="hour")
