@@ -12,7 +12,7 @@ from stormcell.operators.stations import LOCALITY, STATION_DETAILS, by_locality,
 from stormcell.scaling.joins import Lookup, lookup_join
 from stormcell.schemas import DOUBLE, LONG, MESSAGE_KEY, TEXT, TIME, extended, schema_of
 from stormcell.sources.parquet_table import ParquetTable
-from stormcell.storage import materialize
+from stormcell.storage import materialize, materialize_in_slices
 from stormcell.streaming.rollups import placed_alarms
 from stormcell.streaming.runner import Schedule, start_writing
 
@@ -65,7 +65,7 @@ def start_rain_matching(messages: DataFrame, readings: DataFrame, folder: str, s
     matches = ParquetTable(spark, folder, _MATCHES, MESSAGE_KEY)
 
     def write(batch: DataFrame, label: str) -> int:
-        arrived, is_alarm = materialize(batch), F.col("gauges").isNull()
+        arrived, is_alarm = materialize_in_slices(batch), F.col("gauges").isNull()
         new_alarms = arrived.where(is_alarm).select(*reports.columns, F.lit(label).alias("batch"))
         new_rain = arrived.where(~is_alarm).select(*summaries.columns)
         earlier_alarms = alarms.read_days_of(new_rain).where(F.col("batch") != label)

@@ -8,6 +8,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def plan_of(frame: DataFrame) -> str:
@@ -17,6 +18,12 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+def most_rows_of_one_task(stored: DataFrame) -> int:
+    """The most rows of a scan that one task wrote, going by the task's number in the names of the files."""
+    task = F.regexp_extract(F.input_file_name(), r"/part-(\d+)-", 1)
+    return stored.select(task.alias("task")).groupBy("task").count().agg(F.max("count")).first()[0]
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run SQL with each table of a data folder registered under its name."""
     with duckdb.connect() as database:

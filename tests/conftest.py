@@ -52,6 +52,13 @@ def no_broadcasts(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def two_files_per_task(spark: SparkSession) -> Iterator[None]:
+    """Let a scan's tasks be full with two small files, so that limits on their rows show on little data."""
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "8m", "spark.sql.files.openCostInBytes": "4m"}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def awkward_data(tmp_path_factory: pytest.TempPathFactory) -> str:
     """A data folder full of edge cases."""

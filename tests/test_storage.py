@@ -6,11 +6,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from stormcell.functions.times import at
 from stormcell.schemas import LONG, TEXT, TIME, schema_of
 from stormcell.sources.parquet_table import ParquetTable
 from stormcell.storage import Folder, materialize, scratch_folder, scratch_scope
 from tests.building import feb, frame, rows_of
-from tests.comparing import plan_of
+from tests.comparing import most_rows_of_one_task, plan_of
 
 PAIRS = schema_of(name=TEXT, number=LONG)
 
@@ -150,6 +151,18 @@ def test_days_that_only_later_parts_or_no_parts_hold(spark, tmp_path):
     assert rows_of(table.read_days_of(frame(spark, timed, [(feb(3), 0)]))) == []
 
 
+def test_a_large_write_by_day_is_shared_among_tasks_even_if_its_rows_are_copies(spark, tmp_path, two_files_per_task):
+    shared, timed = Path(spark.conf.get("spark.checkpoint.dir")), schema_of(hour=TIME, number=LONG)
+    table, scratch = ParquetTable(spark, str(tmp_path), timed, by_day="hour"), set(shared.glob("*"))
+    hour = F.when(F.col("id") >= 10, at(feb(2))).when(F.col("id") >= 3, at(feb(1)))
+    rows = spark.range(200_000, numPartitions=1).select(hour.alias("hour"), F.lit(7).cast("long").alias("number"))
+
+    assert table.append(rows) == 200_000
+    assert most_rows_of_one_task(table.read()) <= 64_000
+    assert rows_of(table.read().groupBy(*timed.names).count()) == [(None, 7, 3), (feb(1), 7, 7), (feb(2), 7, 199_990)]
+    assert set(shared.glob("*")) == scratch
+
+
 def test_misuse_is_reported(spark, tmp_path, pairs):
     with pytest.raises(FileNotFoundError):
         ParquetTable.open(spark, str(tmp_path))

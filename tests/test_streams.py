@@ -24,8 +24,8 @@ from stormcell.streaming import alerts, consumer, enrichment, monitoring, rollup
 from stormcell.streaming.consumer import ConsumerTables
 from stormcell.streaming.replay import Backlog, arrival_day
 from stormcell.streaming.runner import Schedule, await_all, running
-from tests.building import body, deliver, event, feb, frame, reading, register_row, rows_of
-from tests.comparing import assert_same_table, run_sql
+from tests.building import body, deliver, event, feb, frame, message, reading, register_row, rows_of
+from tests.comparing import assert_same_table, most_rows_of_one_task, run_sql
 
 VIEWS = {
     "alarm_rollup_stream": rollups.start_rollup_view,
@@ -380,3 +380,19 @@ def test_alarms_and_readings_match_whichever_comes_first(spark, tmp_path, feed,
     assert matches_after([reading(feb(1, 2), "7")], [feb(1, 1)]) == [(1, 5, 1), (2, 7, 1)]
     forget_last_commits(schedule)
     assert matches_after([reading(feb(1, 1), "9", "G2"), reading(feb(1, 2), "3")], []) == [(1, 9, 2), (2, 7, 1)]
+
+
+def test_a_backlog_of_alarms_in_one_file_is_matched_by_many_tasks(spark, tmp_path, schedule, two_files_per_task):
+    data, folder = Datasets(spark, str(tmp_path)), str(tmp_path / "view")
+    alarm = frame(spark, MESSAGES, [message(body("1", feb(1, 1)))]).drop("msg_offset")
+    backlog = spark.range(100_000, numPartitions=1).toDF("msg_offset").crossJoin(F.broadcast(alarm))
+    backlog.write.parquet(f"{data.folder}/alarm_messages.parquet")
+    frame(spark, READINGS, [reading(feb(1, 1), "5")]).write.parquet(f"{data.folder}/rain_readings.parquet")
+
+    streams = data.stream("alarm_messages"), data.stream("rain_readings")
+    await_all([enrichment.start_rain_matching(*streams, folder, schedule)])
+    matches, alarms = (ParquetTable.open(spark, path).read() for path in (folder, f"{folder}/alarms"))
+    counts = matches.groupBy("gauge_mm", "gauges").agg(F.count("*"), F.count_distinct("msg_offset"))
+    assert rows_of(counts) == [(5, 1, 100_000, 100_000)]
+    assert most_rows_of_one_task(alarms) <= 64_000
+    assert most_rows_of_one_task(matches) <= 64_000
