Sweep ordinary stations' spectrum in one shuffle

Symptom: station_spectrum_loss shuffled 142 MB for 0.03 GB of input.
Evidence: Each range became four points, and every station took the block sweep that only huge ones need: six shuffles, 122 of the 142 MB.
Fix: Shuffle each range once, by station, and take the running highest end there. Only stations with more than one task's share of the register are still swept in blocks. Nothing is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 488 -> 236 s, shuffle 1.63 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.09 GB, longest task 9 -> 3 s, peak JVM execution memory of a task 336 -> 275 MB; at 6 GB of input CPU 1669 -> 511 s, shuffle 10.19 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 0.56 GB, longest task 21 -> 8 s, peak JVM execution memory of a task 872 -> 780 MB; with hot keys, at 1 GB of input CPU 420 -> 232 s, shuffle 1.60 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.09 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 336 -> 267 MB.

@@ -1,16 +1,19 @@
 """Outages weighed by licensed spectrum, since a station with many bands and sectors carries more traffic."""
 
-from collections.abc import Sequence
+import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stormcell.functions.text import parse_decimal
 from stormcell.operators.downtime import station_episodes
 from stormcell.scaling.ordering import with_earlier
+from stormcell.scaling.sizes import is_crowded
+from stormcell.session import shuffle_partitions
 from stormcell.storage import materialize
 
 _BLOCK_MHZ = 64
+_GROUP = ("numero_estacao", "is_sector", "azimuth")
 
 
 def spectrum_loss(register: DataFrame, events: DataFrame) -> DataFrame:
@@ -24,20 +27,20 @@ def spectrum_loss(register: DataFrame, events: DataFrame) -> DataFrame:
     ranges = (
         register.where(F.col("numero_estacao").isNotNull() & (low < high))
         .withColumns({"low": low, "high": high, "azimuth": azimuth})
-        .withColumn("is_sector", F.explode(F.lit([True, False])))
-        .withColumn("azimuth", F.when(is_sector, F.col("azimuth")))
     )
-    stations = (
-        _covered(ranges, ["numero_estacao", "is_sector", "azimuth"])
+    # Written out, so that no task holds its sorted ranges and its sorted outages at the same time.
+    stations = materialize(
+        _covered(ranges, is_crowded(register.dropna(subset="numero_estacao"), ["numero_estacao"]))
         .groupBy("numero_estacao")
         .agg(
-            F.count_if(is_sector).alias("sectors"),
+            F.count_if(is_sector & F.col("is_first")).alias("sectors"),
             F.sum(F.when(is_sector, F.col("mhz"))).alias("sector_mhz"),
             F.sum(F.when(~is_sector, F.col("mhz"))).alias("spectrum_mhz"),
         )
     )
     downtime = station_episodes(events).groupBy("numero_estacao").agg((F.sum("down_minutes") / 60).alias("hours"))
-    return stations.join(downtime, "numero_estacao", "left").select(
+    # Downtime grows with the stations and is partitioned by them already, so it is never broadcast.
+    return stations.join(downtime.hint("merge"), "numero_estacao", "left").select(
         "numero_estacao",
         "sectors",
         "sector_mhz",
@@ -46,11 +49,26 @@ def spectrum_loss(register: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def _covered(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``mhz`` that each group's ranges cover: where cover ends, summed, less where it begins."""
-    bounds = F.stack(F.lit(2), "low", F.lit(1), "high", F.lit(-1)).alias("point", "change")
-    steps = materialize(ranges.select(*keys, bounds).groupBy(*keys, "point").agg(F.sum("change").alias("change")))
-    before = F.coalesce("earlier", F.lit(0))
-    turn = F.signum(before) - F.signum(before + F.col("change"))
-    swept = with_earlier(steps, keys, "point", "change", F.sum, _BLOCK_MHZ)
-    return swept.groupBy(*keys).agg(F.sum(turn * F.col("point")).alias("mhz"))
+def _covered(ranges: DataFrame, crowded: Column) -> DataFrame:
+    """The ``mhz`` that each range adds to the lower ones of its group, and whether it ``is_first`` there.
+
+    One shuffle by station serves all the groups of a station. Only ``crowded`` stations are shared among tasks,
+    in blocks of frequencies, after all but the longest range from each start have been dropped.
+    """
+    # Given no number, Spark would size the tasks by their rows before these are doubled.
+    few = _in_groups(ranges.where(~crowded).repartition(shuffle_partitions(ranges.sparkSession), "numero_estacao"))
+    many = _in_groups(ranges.where(crowded)).groupBy(*_GROUP, "low").agg(F.max("high").alias("high"))
+    whole = with_earlier(few, _GROUP, "low", "high", F.max, block_size=None)
+    in_blocks = with_earlier(many, _GROUP, "low", "high", F.max, _BLOCK_MHZ)
+
+    low, high = F.col("low"), F.col("high")
+    # A start with too many digits for a double has no place among the blocks. Its range is endless in any order.
+    start = F.when(low > -math.inf, F.greatest(low, "earlier")).otherwise(low)
+    added = F.when(high > start, high - start).otherwise(0.0)
+    return whole.unionByName(in_blocks).select(*_GROUP, added.alias("mhz"), F.isnull("earlier").alias("is_first"))
+
+
+def _in_groups(ranges: DataFrame) -> DataFrame:
+    """Each range twice: in the group of its sector, and in that of its whole station."""
+    both = ranges.withColumn("is_sector", F.explode(F.lit([True, False])))
+    return both.withColumn("azimuth", F.when(F.col("is_sector"), F.col("azimuth"))).select(*_GROUP, "low", "high")

@@ -47,19 +47,25 @@ def with_earlier(
     position: str,
     value: str,
     combine: Callable[[str], Column],
-    block_size: int = 1 << 15,
+    block_size: int | None = 1 << 15,
 ) -> DataFrame:
     """Add ``earlier``: the ``value`` of the group's rows at a lower ``position``, combined by sum, min or max.
 
     Positions are non-null integers that are unique within a group, so a block of positions fits one task.
     Each block is scanned on its own, led by an extra row that stands for all blocks before it. The frame is
     read twice.
+
+    Groups that are known to fit one task need no ``block_size``. The frame is then read once and shuffled at most
+    once, and positions may repeat: rows that share one follow each other in any order.
     """
 
     def earlier(order: str, *group: str) -> Column:
         in_order = Window.partitionBy(*group).orderBy(F.asc_nulls_first(order))
         return combine(value).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
 
+    if block_size is None:
+        return frame.withColumn("earlier", earlier(position, *keys))
+
     blocks = frame.withColumn("_block", floor_to(F.col(position), block_size))
     carried = (
         blocks.groupBy(*keys, "_block")

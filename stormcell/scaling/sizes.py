@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from stormcell.functions.columns import total
+from stormcell.session import shuffle_partitions
 
 _WORD_BYTES = 8
 # Spark's broadcast threshold is meant for compressed sizes, so unpacked rows may take this many times more.
 _UNPACKED_ALLOWANCE = 8
 # Repetitive Parquet can unpack to many times its size on disk.
 _WORST_COMPRESSION = 64
+_BUCKETS_PER_TASK = 16
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -60,6 +62,15 @@ def bucket_sizes(frame: DataFrame, keys: Sequence[str], buckets: int) -> dict[in
     return dict(frame.groupBy(hash_bucket(keys, buckets)).count().collect())
 
 
+def is_crowded(frame: DataFrame, keys: Sequence[str]) -> Column:
+    """Whether a row's key may have more of the frame's rows than one task's fair share. Only the keys are read."""
+    tasks = shuffle_partitions(frame.sparkSession)
+    buckets = tasks * _BUCKETS_PER_TASK
+    counts = bucket_sizes(frame, keys, buckets)
+    fair_share = sum(counts.values()) // tasks + 1
+    return hash_bucket(keys, buckets).isin([bucket for bucket, count in counts.items() if count > fair_share])
+
+
 def _value_bytes(value: Column, kind: DataType) -> Column:
     word = F.lit(_WORD_BYTES).cast("long")
     if isinstance(kind, StructType):

@@ -2,12 +2,14 @@
 
 import io
 import math
-from contextlib import redirect_stdout
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -24,6 +26,19 @@ def most_rows_of_one_task(stored: DataFrame) -> int:
     return stored.select(task.alias("task")).groupBy("task").count().agg(F.max("count")).first()[0]
 
 
+@contextmanager
+def counted_work(spark: SparkSession) -> Iterator[Counter]:
+    """Once a block has ended: its ``stages``, the rows they ``read`` from files, and the rows they ``shuffled``."""
+    context, work = spark.sparkContext._jsc.sc(), Counter()
+    first_stage = context.dagScheduler().nextStageId()
+    yield work
+    context.listenerBus().waitUntilEmpty()
+    for number in range(first_stage, context.dagScheduler().nextStageId()):
+        stage = context.statusStore().lastStageAttempt(number)
+        if stage.numCompleteTasks():
+            work.update(stages=1, read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run SQL with each table of a data folder registered under its name."""
     with duckdb.connect() as database:
