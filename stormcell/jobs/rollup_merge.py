@@ -9,7 +9,7 @@ from stormcell.operators.rollups import PLACE, event_hour, exact_rollup
 from stormcell.scaling.joins import lookup_join
 from stormcell.schemas import EVENTS, ROLLUP
 from stormcell.sources.parquet_table import ParquetTable
-from stormcell.storage import materialize, scratch_scope
+from stormcell.storage import scratch_scope
 
 
 class ExactRollup:
@@ -40,10 +40,10 @@ class ExactRollup:
     @scratch_scope()
     def _store_new(self, messages: DataFrame) -> None:
         """Commit the figures before the alarms, so that a merge which stops in between is simply run again."""
-        new = materialize(new_alarms(messages, self.events.read(), self._rejects_folder))
-        touched = new.select(event_hour(), *PLACE).distinct()
+        new = self.events.stage(new_alarms(messages, self.events.read(), self._rejects_folder))
+        touched = new.rows.select(event_hour(), *PLACE).distinct()
         earlier = lookup_join(self.events.read_days_of(new).select("*", event_hour()), touched, ROLLUP.key, "left_semi")
-        changed = self.figures.upsert(_figures_of(earlier.drop("janela_inicio").unionByName(new)))
+        changed = self.figures.upsert(_figures_of(earlier.drop("janela_inicio").unionByName(new.rows)))
         added = self.events.append(new)
         report(f"merged {added} alarms into {changed} hourly groups")
 

@@ -38,6 +38,7 @@ from tests.building import (
     register_text,
     rows_of,
 )
+from tests.comparing import counted_work
 from tests.comparing import assert_same_table, plan_of, run_sql
 
 
@@ -240,6 +241,30 @@ def test_a_rollup_merge_equals_a_rebuild_even_if_it_stops_halfway(spark, tmp_pat
     assert rows_of(again, *ROLLUP.content.names) == rows_of(exact_rollup(rollup.events.read()))
 
 
+def test_a_rollup_merge_reads_new_alarms_only_for_their_ids_groups_figures_and_table(spark, tmp_path, no_broadcasts):
+    rollup = ExactRollup(spark, str(tmp_path))
+    rollup.start_from(frame(spark, EVENTS.schema, [event("1", feb(1))]))
+    messages = frame(spark, MESSAGES, [message(body("2", feb(1 + number % 2))) for number in range(1_000)])
+    with counted_work(spark) as work:
+        merged = rows_of(rollup.merge(messages), "erbs_afetadas", "total_alarmes", "outcome")
+    assert merged == [(1, 500, "inserted"), (2, 501, "updated")]
+    assert 1_000 <= work["read"] < 4_100
+
+
+def test_a_rollup_merge_of_repeated_placeless_and_broken_alarms(spark, tmp_path, no_broadcasts):
+    rollup, early, stored = ExactRollup(spark, str(tmp_path)), feb(1).replace(year=1960), event("1", feb(1))
+    rollup.start_from(frame(spark, EVENTS.schema, [stored, stored, event("1", early), event("1", None)]))
+    bodies = [body("2", feb(5), id_alarme=stored["id_alarme"]), body("2", early), body("2", feb(1), uf=None)]
+    bodies += [*(body("2", feb(day), id_alarme="twice") for day in (2, 3)), body(None), body("2", None), b"", None]
+    messages, columns = frame(spark, MESSAGES, map(message, bodies)), ("janela_inicio", "total_alarmes", "outcome")
+
+    merged = rows_of(rollup.merge(messages), *columns)
+    assert merged == [(early, 2, "updated"), (feb(1), 2, "unchanged"), (feb(2), 1, "inserted")]
+    for nothing_new in (messages, messages.limit(0)):
+        assert rows_of(rollup.merge(nothing_new), *columns) == [(*row[:2], "unchanged") for row in merged]
+    assert rollup.events.read().count() == 7
+
+
 def test_an_empty_event_table_is_reported_and_empties_the_dashboard(spark, tmp_path, caplog):
     refresh_dashboard(frame(spark, EVENTS.schema, [event()]), str(tmp_path))
     assert "no alarms" not in caplog.text

@@ -11,7 +11,7 @@ from stormcell.schemas import LONG, TEXT, TIME, schema_of
 from stormcell.sources.parquet_table import ParquetTable
 from stormcell.storage import Folder, materialize, scratch_folder, scratch_scope
 from tests.building import feb, frame, rows_of
-from tests.comparing import most_rows_of_one_task, plan_of
+from tests.comparing import counted_work, most_rows_of_one_task, plan_of
 
 PAIRS = schema_of(name=TEXT, number=LONG)
 
@@ -163,6 +163,17 @@ def test_a_large_write_by_day_is_shared_among_tasks_even_if_its_rows_are_copies(
     assert set(shared.glob("*")) == scratch
 
 
+def test_staged_rows_are_read_once_and_still_shared_among_tasks(spark, tmp_path, no_broadcasts, two_files_per_task):
+    table = ParquetTable(spark, str(tmp_path), schema_of(hour=TIME), by_day="hour")
+    hour = F.when(F.col("id") >= 10, at(feb(2))).when(F.col("id") >= 3, at(feb(1)))
+    staged = table.stage(spark.range(200_000, numPartitions=1).select(hour.alias("hour")))
+    with counted_work(spark) as work:
+        assert table.append(staged) == 200_000
+        touched = table.read_days_of(staged)
+    assert (work["stages"], work["read"], touched.count()) == (1, 200_000, 199_997)
+    assert most_rows_of_one_task(table.read()) <= 64_000
+
+
 def test_misuse_is_reported(spark, tmp_path, pairs):
     with pytest.raises(FileNotFoundError):
         ParquetTable.open(spark, str(tmp_path))
