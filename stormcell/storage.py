Read each row of a consumer batch back only once

Symptom: consumer_restart_job read 5,543,691 rows for 1,000,000 messages.
Evidence: The quarantine and the event table scanned the same scratch files. The quarantine read 480,000 rows of them to keep 13,823.
Fix: The one scratch write now puts valid and invalid messages in separate files, without a sort, and each table reads only its own.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1668 -> 1401 s, shuffle 1.56 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 3.37 GB, longest task 40 -> 30 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 9493 -> 6006 s, shuffle 13.45 -> 9.35 GB, spill 0.00 -> 0.00 GB, read 23.57 -> 19.99 GB, longest task 54 -> 52 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1372 -> 1530 s, shuffle 1.56 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 3.37 GB, longest task 30 -> 36 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -5,13 +5,17 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from stormcell.session import on_one_machine
+from stormcell.session import on_one_machine, session_settings
 
 # By default, Spark gives a task at most 32 files however small they are: maxPartitionBytes / openCostInBytes.
 _SLICE_ROWS = 32_000
+# Spark sorts the rows of a partitioned write, unless it may keep more files open than there are partitions.
+_TWO_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+# Each open file buffers a row group. At half the usual size, two take the memory of one.
+_HALF_ROW_GROUPS = {"parquet.block.size": 64 << 20}
 
 _scoped_entries: ContextVar[list["OwnEntry"] | None] = ContextVar("scoped_entries", default=None)
 
@@ -136,12 +140,12 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once into scratch space and read it back.
+def materialize(frame: DataFrame, **options: int | str) -> DataFrame:
+    """Compute a frame once into scratch space, with any options for the writer, and read it back.
 
     This cuts its lineage in a way that survives the loss of executors, and tells the planner its true size.
     """
-    return _write_and_read(frame, scratch_folder(frame.sparkSession, "rows"))
+    return _write_and_read(frame, scratch_folder(frame.sparkSession, "rows"), **options)
 
 
 def materialize_in_slices(frame: DataFrame) -> DataFrame:
@@ -150,7 +154,15 @@ def materialize_in_slices(frame: DataFrame) -> DataFrame:
     Spark sizes a scan's tasks by compressed bytes. Narrow rows pack into a few bytes each, so a task that sorts or
     shuffles a plain scan of them would hold gigabytes.
     """
-    return _write_and_read(frame, scratch_folder(frame.sparkSession, "rows"), maxRecordsPerFile=_SLICE_ROWS)
+    return materialize(frame, maxRecordsPerFile=_SLICE_ROWS)
+
+
+def materialize_split(frame: DataFrame, condition: Column) -> tuple[DataFrame, DataFrame]:
+    """Materialize the rows that meet a condition and the others in one pass, so that each can be read alone."""
+    sided = frame.withColumn("_meets", F.coalesce(condition, F.lit(False)))
+    with session_settings(frame.sparkSession, _TWO_OPEN_FILES):
+        rows = materialize(sided, partitionBy="_meets", **_HALF_ROW_GROUPS)
+    return rows.where(F.col("_meets")).drop("_meets"), rows.where(~F.col("_meets")).drop("_meets")
 
 
 def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
@@ -176,6 +188,6 @@ def shared_root(spark: SparkSession) -> Folder:
     return fallback
 
 
-def _write_and_read(frame: DataFrame, folder: str, **options: int) -> DataFrame:
-    frame.write.mode("append").options(**options).parquet(folder, compression="zstd")
+def _write_and_read(frame: DataFrame, folder: str, **options: int | str) -> DataFrame:
+    frame.write.save(folder, format="parquet", mode="append", compression="zstd", **options)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)

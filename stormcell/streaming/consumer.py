@@ -17,7 +17,7 @@ from stormcell.schemas import ARRIVAL_ORDER, EVENTS, MESSAGE_KEY, MESSAGES, ROLL
 from stormcell.sources.jdbc_table import Database, JdbcTable
 from stormcell.sources.parquet_table import ParquetTable
 from stormcell.sources.tables import Table
-from stormcell.storage import cached, materialize
+from stormcell.storage import cached, materialize_split
 from stormcell.streaming.rollups import message_rollup
 from stormcell.streaming.runner import Schedule, await_all, start, start_writing
 from stormcell.streaming.state import SeededKeys, new_keys
@@ -86,10 +86,10 @@ def start_event_load(messages: DataFrame, tables: ConsumerTables, schedule: Sche
     new = new_keys(arriving.unionByName(known, allowMissingColumns=True), ["key"], first).dropna().select("first.*")
 
     def write(batch: DataFrame, label: str) -> int:
-        screened = materialize(batch)
-        if rejected := rejects.insert(rejected_messages(screened), label):
+        valid, invalid = materialize_split(batch, is_valid)
+        if rejected := rejects.insert(rejected_messages(invalid), label):
             log.warning("quarantined %d messages", rejected)
-        return events.insert(screened.where(is_valid).withColumn(EVENTS.stamp, utc_now()), label)
+        return events.insert(valid.withColumn(EVENTS.stamp, utc_now()), label)
 
     return start_writing(new, "update", tables.events, write, schedule)
 

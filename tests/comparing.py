@@ -28,7 +28,7 @@ def most_rows_of_one_task(stored: DataFrame) -> int:
 
 @contextmanager
 def counted_work(spark: SparkSession) -> Iterator[Counter]:
-    """Once a block has ended: its ``stages``, the rows they ``read`` from files, and the rows they ``shuffled``."""
+    """Once a block has ended: its ``stages``, their rows ``read`` and ``shuffled``, and their execution ``memory``."""
     context, work = spark.sparkContext._jsc.sc(), Counter()
     first_stage = context.dagScheduler().nextStageId()
     yield work
@@ -37,6 +37,7 @@ def counted_work(spark: SparkSession) -> Iterator[Counter]:
         stage = context.statusStore().lastStageAttempt(number)
         if stage.numCompleteTasks():
             work.update(stages=1, read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+            work.update(memory=stage.peakExecutionMemory())
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:

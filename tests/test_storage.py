@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stormcell.functions.times import at
 from stormcell.schemas import LONG, TEXT, TIME, schema_of
 from stormcell.sources.parquet_table import ParquetTable
-from stormcell.storage import Folder, materialize, scratch_folder, scratch_scope
+from stormcell.storage import Folder, materialize, materialize_split, scratch_folder, scratch_scope
 from tests.building import feb, frame, rows_of
 from tests.comparing import counted_work, most_rows_of_one_task, plan_of
 
@@ -31,6 +31,26 @@ def test_scratch_space_lies_in_the_shared_folder(spark, pairs):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_split_needs_no_sort_and_each_side_reads_only_its_own_rows(spark):
+    with counted_work(spark) as work:
+        tens, others = materialize_split(spark.range(1_000, numPartitions=2), F.col("id") % 10 == 0)
+    assert (work["stages"], work["memory"]) == (1, 0)
+    for side, size in [(tens, 100), (others, 900)]:
+        with counted_work(spark) as work:
+            assert len(side.collect()) == size
+        assert work["read"] == size
+
+
+def test_a_split_keeps_repeated_and_undecided_rows_and_may_have_empty_sides(pairs):
+    def sides(*rows):
+        return [rows_of(side) for side in materialize_split(pairs(*rows), F.col("number") > 0)]
+
+    assert sides(("a", 1), ("a", 1), ("b", None), (None, 0)) == [[("a", 1)] * 2, [(None, 0), ("b", None)]]
+    assert sides(("a", 1)) == [[("a", 1)], []]
+    assert sides(("a", 0)) == [[], [("a", 0)]]
+    assert sides() == [[], []]
+
+
 def test_a_scope_removes_only_its_own_scratch_folders(spark):
     outer = Path(scratch_folder(spark, "outer"))
     with scratch_scope():

@@ -25,7 +25,7 @@ from stormcell.streaming.consumer import ConsumerTables
 from stormcell.streaming.replay import Backlog, arrival_day
 from stormcell.streaming.runner import Schedule, await_all, running
 from tests.building import body, deliver, event, feb, frame, message, reading, register_row, rows_of
-from tests.comparing import assert_same_table, most_rows_of_one_task, run_sql
+from tests.comparing import assert_same_table, counted_work, most_rows_of_one_task, run_sql
 
 VIEWS = {
     "alarm_rollup_stream": rollups.start_rollup_view,
@@ -173,6 +173,17 @@ def test_a_restart_reads_only_new_messages_and_a_new_checkpoint_stores_nothing_t
     assert [stamp >= started for stamp, in rows_of(tables.events.read(), EVENTS.stamp)] == [True] * 3
 
 
+def test_events_and_quarantine_each_read_only_their_own_rows_of_a_batch(spark, topic, tables, schedule):
+    broken = message(b"not json")
+    alarms = [body(str(number), id_alarme=str(number % 100)) for number in range(120)]
+    deliver(topic, *alarms, broken, broken, None, b"", body(id_alarme=None))
+    with counted_work(spark) as work:
+        await_all([consumer.start_event_load(topic.stream(), tables, schedule)])
+    assert rows_of(tables.events.read(), "id_alarme", "numero_estacao") == sorted((str(n), str(n)) for n in range(100))
+    assert rows_of(tables.rejected_messages.read(), "reason") == [("broken_body",)] * 3 + [("no_id",)]
+    assert work["read"] == 125 + 100 + 4
+
+
 def test_an_invalid_first_message_does_not_take_an_id(spark, topic, tables, schedule):
     tables.events.replace(frame(spark, EVENTS.schema, [event("stored", id_alarme="a")]))
     deliver(topic, body("again", id_alarme="a"), body(None, id_alarme="b"), *(body(n, id_alarme="b") for n in "12"))
