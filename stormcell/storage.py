Let the rollup's first write fill its cache

Symptom: consumer_restart_job went over the whole rollup three times per batch to make two writes.
Evidence: A count whose result was never used filled the cache. It cost two more stages in every batch, and a task for each state partition.
Fix: Skip the count there. The first write reads every partition anyway, so it fills the cache and saves the stream's state.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1668 -> 1401 s, shuffle 1.56 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 3.37 GB, longest task 40 -> 30 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 9493 -> 6006 s, shuffle 13.45 -> 9.35 GB, spill 0.00 -> 0.00 GB, read 23.57 -> 19.99 GB, longest task 54 -> 52 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1372 -> 1530 s, shuffle 1.56 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 3.37 GB, longest task 30 -> 36 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -130,11 +130,15 @@ def scratch_scope() -> Iterator[None]:
 
 
 @contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Compute a frame once for the length of a block. Its lineage stays, so lost parts are recomputed."""
+def cached(frame: DataFrame, eager: bool = True) -> Iterator[DataFrame]:
+    """Compute a frame once for the length of a block. Its lineage stays, so lost parts are recomputed.
+
+    If the block's first action reads the whole frame exactly once, it needn't be ``eager``, which saves a job.
+    """
     frame.persist()
     try:
-        frame.count()
+        if eager:
+            frame.count()
         yield frame
     finally:
         frame.unpersist()

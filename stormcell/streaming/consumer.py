@@ -103,7 +103,7 @@ def start_rollup_refresh(messages: DataFrame, tables: ConsumerTables, schedule:
     fits = F.col("reason").isNull()
 
     def write(groups: DataFrame, label: str) -> int:
-        with cached(groups):
+        with cached(groups, eager=False):
             tables.rejected_groups.replace(groups.where(~fits), label)
             return tables.rollup.replace(groups.where(fits).withColumn(ROLLUP.stamp, utc_now()), label)
 

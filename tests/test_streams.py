@@ -184,6 +184,30 @@ def test_events_and_quarantine_each_read_only_their_own_rows_of_a_batch(spark, t
     assert work["read"] == 125 + 100 + 4
 
 
+def test_the_rollup_is_computed_once_by_its_first_write(spark, topic, tables, schedule):
+    deliver(topic, body(), body(id_alarme=None), body(uf=None), body(start=None), None)
+    with counted_work(spark) as work:
+        await_all([query := consumer.start_rollup_refresh(topic.stream(), tables, schedule)])
+    assert rows_of(tables.rollup.read(), "total_alarmes") == [(1,)]
+    assert rows_of(tables.rejected_groups.read(), "reason") == [("no_uf",)]
+    assert (query.lastProgress.stateOperators[0].numRowsUpdated, work["stages"]) == (2, 3)
+
+
+def test_the_rollup_keeps_its_state_after_a_crash_between_its_two_tables(topic, tables, schedule):
+    def catch_up():
+        await_all([consumer.start_rollup_refresh(topic.stream(), tables, schedule)])
+
+    alarms = [body(uf=None), *(body(start=feb(day)) for day in range(1, 21))]
+    deliver(topic, *alarms)
+    with crash_at_second_commit(), pytest.raises(StreamingQueryException, match="crashed on purpose"):
+        catch_up()
+    catch_up()
+    deliver(topic, *alarms)
+    catch_up()
+    assert rows_of(tables.rollup.read(), "total_alarmes") == [(2,)] * 20
+    assert rows_of(tables.rejected_groups.read(), "total_alarmes") == [(2,)]
+
+
 def test_an_invalid_first_message_does_not_take_an_id(spark, topic, tables, schedule):
     tables.events.replace(frame(spark, EVENTS.schema, [event("stored", id_alarme="a")]))
     deliver(topic, body("again", id_alarme="a"), body(None, id_alarme="b"), *(body(n, id_alarme="b") for n in "12"))
