@@ -41,7 +41,8 @@ class ExactRollup:
     def _store_new(self, messages: DataFrame) -> None:
         """Commit the figures before the alarms, so that a merge which stops in between is simply run again."""
         new = self.events.stage(new_alarms(messages, self.events.read(), self._rejects_folder))
-        touched = new.rows.select(event_hour(), *PLACE).distinct()
+        # Only on a day that is stored already can a touched group have earlier alarms.
+        touched = self.events.on_stored_days(new).select(event_hour(), *PLACE).distinct()
         earlier = lookup_join(self.events.read_days_of(new).select("*", event_hour()), touched, ROLLUP.key, "left_semi")
         changed = self.figures.upsert(_figures_of(earlier.drop("janela_inicio").unionByName(new.rows)))
         added = self.events.append(new)

@@ -10,7 +10,7 @@ import pytest
 from stormcell.functions.bands import Band, RiskRule
 from stormcell.functions.places import Locality
 from stormcell.functions.times import Period
-from stormcell.jobs import rain, register
+from stormcell.jobs import rain, register, rollup_merge
 from stormcell.jobs.archive import AlarmArchive
 from stormcell.jobs.dashboard import live_panels, outages_to_dashboard, refresh_dashboard
 from stormcell.jobs.publishing import publish_outages
@@ -19,6 +19,7 @@ from stormcell.jobs.rollup_merge import ExactRollup
 from stormcell.jobs.storm import sample_storm_outages
 from stormcell.operators.rollups import exact_rollup
 from stormcell.plans.topic.queries import alarm_publish_job
+from stormcell.scaling.joins import lookup_join
 from stormcell.schemas import EVENTS, MESSAGE_KEY, MESSAGES, OUTAGES, RAW_FILES, REGISTER, ROLLUP
 from stormcell.session import session_settings
 from stormcell.sources.datasets import Datasets
@@ -251,6 +252,20 @@ def test_a_rollup_merge_reads_new_alarms_only_for_their_ids_groups_figures_and_t
     assert 1_000 <= work["read"] < 4_100
 
 
+def test_a_rollup_merge_seeks_no_earlier_alarms_for_the_groups_of_a_new_day(spark, tmp_path, monkeypatch):
+    rollup, sought = ExactRollup(spark, str(tmp_path)), []
+
+    def watched_join(rows, groups, *arguments):
+        sought.extend(rows_of(groups, "janela_inicio"))
+        return lookup_join(rows, groups, *arguments)
+
+    monkeypatch.setattr(rollup_merge, "lookup_join", watched_join)
+    rollup.start_from(frame(spark, EVENTS.schema, [event("1", feb(1, 23))]))
+    merged = rollup.merge(frame(spark, MESSAGES, map(message, [body("2", feb(1, 23, 59)), body("2", feb(2))])))
+    assert rows_of(merged, "erbs_afetadas", "outcome") == [(1, "inserted"), (2, "updated")]
+    assert sought == [(feb(1, 23),)]
+
+
 def test_a_rollup_merge_of_repeated_placeless_and_broken_alarms(spark, tmp_path, no_broadcasts):
     rollup, early, stored = ExactRollup(spark, str(tmp_path)), feb(1).replace(year=1960), event("1", feb(1))
     rollup.start_from(frame(spark, EVENTS.schema, [stored, stored, event("1", early), event("1", None)]))

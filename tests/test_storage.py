@@ -194,6 +194,17 @@ def test_staged_rows_are_read_once_and_still_shared_among_tasks(spark, tmp_path,
     assert most_rows_of_one_task(table.read()) <= 64_000
 
 
+def test_staged_rows_on_the_days_of_any_part_or_of_none(spark, tmp_path):
+    timed, early = schema_of(hour=TIME), feb(1).replace(year=1960)
+    table = ParquetTable(spark, str(tmp_path), timed, by_day="hour")
+    staged = table.stage(frame(spark, timed, [(early,), (feb(2, 23),), (feb(2, 23),), (feb(3),), (None,)]))
+    assert rows_of(table.on_stored_days(staged)) == []
+    for hour in (feb(1), early, None, feb(2)):
+        table.append(frame(spark, timed, [(hour,)]))
+    assert rows_of(table.on_stored_days(staged)) == [(early,), (feb(2, 23),), (feb(2, 23),)]
+    assert rows_of(table.on_stored_days(table.stage(frame(spark, timed, [])))) == []
+
+
 def test_misuse_is_reported(spark, tmp_path, pairs):
     with pytest.raises(FileNotFoundError):
         ParquetTable.open(spark, str(tmp_path))
